@@ -8,11 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranksmith.operators.classification.evaluation import compare_classifiers
 from ranksmith.operators.classification.features import FEATURES, flag_bad_wages, to_cases
 from ranksmith.operators.classification.records import parse_application_lines
-from ranksmith.operators.common.sampling import train_test_split
+from ranksmith.operators.common.sampling import sample_n, train_test_split
+from ranksmith.runtime.scratch import scratch_path
 from ranksmith.sources.model_store import load_bayes_model
 from ranksmith.sources.output_folder import publish_table, publishing
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
@@ -31,14 +33,22 @@ def ingest_applications(spark: SparkSession, source: str, output: str, strict: b
     return spark.read.schema(records.schema).parquet(output).unionByName(rejected, allowMissingColumns=True)
 
 
-def compare_models(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
-    """Train both Naive Bayes models on 70% of the records in CSV exports, and test them on the rest.
+def compare_models(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False, sample: int | None = None
+) -> DataFrame:
+    """Train both Naive Bayes models on 70% of the records in CSV exports, and report their accuracy on the rest.
 
     Records have no id, so the text of the line decides the side and equal lines stay together.
+    Without an output folder, the report and the quarantine last only as long as the application.
     """
+    output = output or scratch_path(spark, "comparison")
     with publishing(spark, output) as staging:
         parsed = train_test_split(parse_application_lines(read_lines(spark, source)), "line")
-        report = compare_classifiers(to_cases(screen_lines(parsed, staging, strict)))
+        if sample is None:
+            records = screen_lines(parsed, staging, strict)
+        else:
+            records = sample_n(screen_lines(parsed.withColumn("digest", F.md5("line")), staging, strict), "digest", sample)
+        report = compare_classifiers(to_cases(records))
         report.write.mode("append").parquet(str(staging))
     return spark.read.schema(report.schema).parquet(output)
 

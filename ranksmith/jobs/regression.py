@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ranksmith.operators.regression.datasets import parse_xy_lines, profile_fields
 from ranksmith.operators.regression.least_squares import fit_groups
 from ranksmith.runtime.locations import Location
+from ranksmith.runtime.scratch import scratch_path
 from ranksmith.sources.model_store import load_linear_model
 from ranksmith.sources.output_folder import publish_table, publishing
 from ranksmith.sources.quarantine import read_quarantine, screen
@@ -23,11 +24,13 @@ def ingest_xy(spark: SparkSession, source: str, output: str, strict: bool = Fals
     return profile_fields(spark.read.parquet(output), read_quarantine(spark, output))
 
 
-def fit_files(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
+def fit_files(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Fit least squares to each CSV file and report its coefficients, intercept first.
 
-    A dataset without a unique solution is marked ``singular`` and gets no coefficients.
+    A dataset without a unique solution is marked ``singular`` and gets no coefficients. Without
+    an output folder, the report and the quarantine last only as long as the application.
     """
+    output = output or scratch_path(spark, "coefficients")
     with publishing(spark, output) as staging:
         fits = fit_groups(_read_rows(spark, source, staging, strict), ["dataset"])
         fits.write.mode("append").parquet(str(staging))

@@ -26,8 +26,7 @@ def application_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV exports to the accuracy of both Naive Bayes models on one 70/30 split."""
-    source = as_folder(spark, data_dir, "application_lines")
-    return jobs.compare_models(spark, source, scratch_path(spark, "comparison"))
+    return jobs.compare_models(spark, as_folder(spark, data_dir, "application_lines"))
 
 
 def label_and_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

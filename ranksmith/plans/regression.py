@@ -31,7 +31,7 @@ def normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients for each numeric CSV file, whatever its number of features."""
-    return jobs.fit_files(spark, as_folder(spark, data_dir, "xy_lines"), scratch_path(spark, "coefficients"))
+    return jobs.fit_files(spark, as_folder(spark, data_dir, "xy_lines"))
 
 
 def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:

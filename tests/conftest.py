@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ranksmith.runtime.session import build_session, session_settings
+from tests.awkward_tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -34,6 +35,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     with session_settings(spark, NOTHING_IS_SMALL):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ranksmith.errors import SingleClassError, SingularFitError
 from ranksmith.plans import (
     classification,
     classification_sql,
@@ -20,6 +21,7 @@ from ranksmith.plans import (
     wiki,
     wiki_sql,
 )
+from ranksmith.runtime.session import session_settings
 from tests.support import assert_matches_sql
 
 DEFINITIONS = {
@@ -98,6 +100,21 @@ DEFINITIONS = {
     streams.stream_application_scoring: streams_sql.DAILY_ACCURACY,
 }
 
+# The queries that have no model to offer without training rows.
+REFUSALS = {
+    regression.regression_summary: SingularFitError,
+    regression.regression_scoring: SingularFitError,
+    regression.regression_holdout: SingularFitError,
+    classification.classifier_comparison_job: SingleClassError,
+    classification.presence_bayes_model: SingleClassError,
+    classification.multinomial_bayes_model: SingleClassError,
+    classification.presence_bayes_predictions: SingleClassError,
+    classification.multinomial_bayes_scoring: SingleClassError,
+    classification.classifier_confusion: SingleClassError,
+    classification.classifier_auc: SingleClassError,
+    streams.stream_application_scoring: SingleClassError,
+}
+
 every_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
 
 
@@ -105,3 +122,18 @@ every_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: qu
 def test_on_the_sample_tables(spark, data_root, query):
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(query(spark, data_dir), data_dir, DEFINITIONS[query])
+
+
+@every_query
+def test_on_awkward_tables(spark, awkward_dir, any_plans, query):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, DEFINITIONS[query])
+
+
+@every_query
+def test_on_empty_tables(spark, empty_dir, query):
+    if query in REFUSALS:
+        with pytest.raises(REFUSALS[query]):
+            query(spark, empty_dir)
+    else:
+        assert_matches_sql(query(spark, empty_dir), empty_dir, DEFINITIONS[query])
