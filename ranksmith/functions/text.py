@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column
@@ -20,7 +23,9 @@ _MARK = r"[^\p{L}\p{Nd}_\r\n \t\x0B\f]"
 
 # The group takes a word, a run of other characters that ends its line, or such a run up to its
 # last mark before a word. Blanks that touch a word are consumed outside the group.
-_TERM = rf"(?:{_BLANK}++(?={_WORD}))?({_WORD}++|{_OTHER}++(?!{_WORD})|{_OTHER}*{_MARK}){_BLANK}*+"
+_TERM = rf"(?:{_BLANK}+(?={_WORD}))?({_WORD}+|{_OTHER}++(?!{_WORD})|{_OTHER}*{_MARK}){_BLANK}*"
+
+_MOST_SUBSTRING_TESTS = 8
 
 
 def cased_terms(text: Column | str) -> Column:
@@ -32,6 +37,14 @@ def cased_terms(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 1)
 
 
+def may_hold_any(text: Column, words: Collection[str]) -> Column:
+    """A test, far cheaper than cutting ``text``, that is true if any of ``words`` is one of its terms."""
+    # Sigma is the one letter whose lower case depends on its neighbours.
+    if len(words) > _MOST_SUBSTRING_TESTS or any(sigma in word for word in words for sigma in "σς"):
+        return F.lit(True)
+    return reduce(operator.or_, (F.lower(text).contains(word) for word in words), F.lit(False))
+
+
 def typed_words(query_text: Column | str) -> Column:
     """The non-empty pieces of a query between spaces, with their case and their repeats."""
     return F.array_remove(F.split(query_text, " "), "")

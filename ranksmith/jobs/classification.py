@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.classification.evaluation import compare_classifiers
 from ranksmith.operators.classification.features import FEATURES, flag_bad_wages, to_cases
 from ranksmith.operators.classification.records import parse_application_lines
@@ -26,7 +27,7 @@ def ingest_applications(spark: SparkSession, source: str, output: str, strict: b
 
     Returns one row per record, with the ``problem`` of those that were rejected.
     """
-    with publishing(spark, output) as staging:
+    with folder_job(spark, output) as staging:
         records = screen_lines(parse_application_lines(read_lines(spark, source)), staging, strict)
         records.write.mode("append").parquet(str(staging))
     rejected = read_quarantine(spark, output).drop("line")
@@ -42,12 +43,13 @@ def compare_models(
     Without an output folder, the report and the quarantine last only as long as the application.
     """
     output = output or scratch_path(spark, "comparison")
-    with publishing(spark, output) as staging:
+    with folder_job(spark, output) as staging:
         parsed = train_test_split(parse_application_lines(read_lines(spark, source)), "line")
         if sample is None:
             records = screen_lines(parsed, staging, strict)
         else:
-            records = sample_n(screen_lines(parsed.withColumn("digest", F.md5("line")), staging, strict), "digest", sample)
+            accepted = screen_lines(parsed.withColumn("digest", F.md5("line")), staging, strict)
+            records = sample_n(accepted, "digest", sample)
         report = compare_classifiers(to_cases(records))
         report.write.mode("append").parquet(str(staging))
     return spark.read.schema(report.schema).parquet(output)

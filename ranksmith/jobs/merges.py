@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from ranksmith.functions.wiki import link_targets
 from ranksmith.operators.common.changes import newer_than
-from ranksmith.operators.common.joins import lookup_join
-from ranksmith.operators.text.terms import MARKER, marked_word_count
-from ranksmith.operators.text.tfidf import document_frequency, tfidf_weight
-from ranksmith.runtime.scratch import measure
+from ranksmith.operators.text.terms import marked_word_count
+from ranksmith.operators.text.tfidf import Vocabulary
 from ranksmith.sources.versioned import KeyedTable, VersionedTable
 
 
@@ -65,10 +63,8 @@ class DocumentIndex(MergedTable):
     def read(self) -> DataFrame:
         """``(term, file_name, n, tfidf)``."""
         counts = self._table.read().where(~F.col("removed")).select("term", "file_name", "n")
-        is_marker = F.col("term") == MARKER
-        vocabulary = measure(document_frequency(counts), n_docs=F.max(F.when(is_marker, F.col("df"))))
-        weight = tfidf_weight(vocabulary.totals["n_docs"] or 0).alias("tfidf")
-        return lookup_join(counts.where(~is_marker), vocabulary, "term").select("term", "file_name", "n", weight)
+        vocabulary = Vocabulary.of(counts)
+        return vocabulary.attach(counts).select("term", "file_name", "n", vocabulary.weight().alias("tfidf"))
 
     def _rows_for(self, changes: DataFrame) -> DataFrame:
         text = F.when(~F.col("removed"), F.col("body")).alias("text")

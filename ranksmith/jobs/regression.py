@@ -7,19 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.regression.datasets import parse_xy_lines, profile_fields
 from ranksmith.operators.regression.least_squares import fit_groups
 from ranksmith.runtime.locations import Location
 from ranksmith.runtime.scratch import scratch_path
 from ranksmith.sources.model_store import load_linear_model
-from ranksmith.sources.output_folder import publish_table, publishing
+from ranksmith.sources.output_folder import publish_table
 from ranksmith.sources.quarantine import read_quarantine, screen
 from ranksmith.sources.text_files import read_lines
 
 
 def ingest_xy(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Load numeric CSV files into a Parquet table ``(dataset, y, x)``, and profile each field."""
-    with publishing(spark, output) as staging:
+    with folder_job(spark, output) as staging:
         _read_rows(spark, source, staging, strict).write.mode("append").parquet(str(staging))
     return profile_fields(spark.read.parquet(output), read_quarantine(spark, output))
 
@@ -31,7 +32,7 @@ def fit_files(spark: SparkSession, source: str, output: str | None = None, stric
     an output folder, the report and the quarantine last only as long as the application.
     """
     output = output or scratch_path(spark, "coefficients")
-    with publishing(spark, output) as staging:
+    with folder_job(spark, output) as staging:
         fits = fit_groups(_read_rows(spark, source, staging, strict), ["dataset"])
         fits.write.mode("append").parquet(str(staging))
     return spark.read.schema(fits.schema).parquet(output)

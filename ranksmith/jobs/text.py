@@ -5,40 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksmith.functions.text import IdfForm
+from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.text.search import query_words, search, search_corpus, single_query
 from ranksmith.operators.text.terms import doc_word_count, term_frequency
 from ranksmith.operators.text.tfidf import tfidf
 from ranksmith.sources.index_store import load_index, narrow_to, save_index
 from ranksmith.sources.keyed_text import write_keyed_text
-from ranksmith.sources.output_folder import publishing, require_free
-from ranksmith.sources.text_files import read_corpus
+from ranksmith.sources.output_folder import require_free
+from ranksmith.sources.text_files import balanced_text_splits, read_corpus, read_document_lines
 
 
 def count_words(spark: SparkSession, source: str, output: str, keep_case: bool = False) -> DataFrame:
     """Count every term in every document, as sorted lines of ``term#####file<TAB>count``."""
-    with publishing(spark, output) as staging:
-        counts = doc_word_count(read_corpus(spark, source).lines, lowercase=not keep_case)
+    with folder_job(spark, output) as staging:
+        counts = doc_word_count(read_document_lines(spark, source), lowercase=not keep_case)
         return write_keyed_text(counts, str(staging), ["term", "doc"], "n")
 
 
 def weigh_term_frequencies(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write log-scaled term frequencies, as sorted lines of ``term#####file<TAB>tf``."""
-    with publishing(spark, output) as staging:
-        return write_keyed_text(term_frequency(read_corpus(spark, source).lines), str(staging), ["term", "doc"], "tf")
+    with folder_job(spark, output) as staging:
+        return write_keyed_text(term_frequency(read_document_lines(spark, source)), str(staging), ["term", "doc"], "tf")
 
 
 def weigh_tfidf(spark: SparkSession, source: str, output: str, idf: IdfForm = "floor") -> DataFrame:
     """Write TF-IDF weights, as sorted lines of ``term#####file<TAB>tfidf``."""
-    with publishing(spark, output) as staging:
-        corpus = read_corpus(spark, source)
-        return write_keyed_text(tfidf(corpus.lines, idf, corpus.size()), str(staging), ["term", "doc"], "tfidf")
+    with folder_job(spark, output) as staging:
+        return write_keyed_text(tfidf(read_corpus(spark, source), idf), str(staging), ["term", "doc"], "tfidf")
 
 
 def search_folder(spark: SparkSession, source: str, output: str, query: str) -> DataFrame:
     """Score the documents for one keyword query, as lines of ``file<TAB>score`` in name order."""
-    with publishing(spark, output) as staging:
-        corpus = read_corpus(spark, source)
-        return write_keyed_text(search_corpus(corpus.lines, query, corpus.size()), str(staging), ["doc"], "score")
+    with folder_job(spark, output) as staging:
+        return write_keyed_text(search_corpus(read_corpus(spark, source), query), str(staging), ["doc"], "score")
 
 
 def ingest_corpus(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -47,8 +46,8 @@ def ingest_corpus(spark: SparkSession, source: str, output: str) -> DataFrame:
     The table has a row per line, so no document has to fit in one row, and a row with null text per
     document, so that empty files are kept.
     """
-    with publishing(spark, output) as staging:
-        documents = read_corpus(spark, source).documents()
+    with folder_job(spark, output) as staging:
+        documents = read_corpus(spark, source)
         # A folder of small files is read by many small tasks; this gives the table full-sized files.
         documents.hint("rebalance").write.mode("append").parquet(str(staging))
     return spark.read.schema(documents.schema).parquet(output)
@@ -57,8 +56,8 @@ def ingest_corpus(spark: SparkSession, source: str, output: str) -> DataFrame:
 def build_index(spark: SparkSession, source: str, index: str, replace: bool = False) -> DataFrame:
     """Store the TF-IDF index of a folder of text files, for searching it many times."""
     require_free(spark, index, replace)
-    corpus = read_corpus(spark, source)
-    save_index(tfidf(corpus.lines, n_docs=corpus.size()), index, replace)
+    with balanced_text_splits(spark):
+        save_index(tfidf(read_corpus(spark, source)), index, replace)
     return load_index(spark, index)
 
 
@@ -70,6 +69,6 @@ def answer_queries(queries: DataFrame, index: str) -> DataFrame:
 
 def search_index(spark: SparkSession, index: str, output: str, query: str) -> DataFrame:
     """Answer one keyword query from a stored index, as lines of ``file<TAB>score`` in name order."""
-    with publishing(spark, output) as staging:
+    with folder_job(spark, output) as staging:
         scores = answer_queries(single_query(spark, query), index).drop("query_id")
         return write_keyed_text(scores, str(staging), ["doc"], "score")

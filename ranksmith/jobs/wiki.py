@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.common.small import small_frame
-from ranksmith.operators.graph.links import LinkGraph, backlinks, with_targets
+from ranksmith.operators.graph.links import LinkGraph, backlink_lists, backlinks, with_targets
 from ranksmith.operators.graph.pagerank import DAMPING, STEPS, pagerank, rank_flow, refreshed_pagerank, start_rank
 from ranksmith.operators.graph.pages import extract_pages, parse_lines
 from ranksmith.runtime.locations import Location
 from ranksmith.runtime.scratch import measure
-from ranksmith.sources.keyed_text import write_keyed_text
-from ranksmith.sources.output_folder import publishing
+from ranksmith.sources.keyed_text import write_keyed_lists, write_keyed_text
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
 from ranksmith.sources.text_files import read_lines
 from ranksmith.sources.versioned import VersionedTable
@@ -26,7 +26,7 @@ from ranksmith.sources.versioned import VersionedTable
 def store_pages(lines: DataFrame, output: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse dump lines into a Parquet table of titles and bodies. Returns the table and the quarantine."""
     spark = lines.sparkSession
-    with publishing(spark, output) as staging:
+    with folder_job(spark, output) as staging:
         pages = screen(parse_lines(lines), lines.columns, staging, strict).drop("line")
         pages.write.mode("append").parquet(str(staging))
     return spark.read.parquet(output), read_quarantine(spark, output)
@@ -40,8 +40,9 @@ def ingest_pages(spark: SparkSession, source: str, output: str, strict: bool = F
 
 def index_backlinks(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Write each link target with the sorted pages that link to it, replacing any earlier index."""
-    with publishing(spark, output, replace=True) as staging:
-        return write_keyed_text(backlinks(_read_graph(spark, source, staging, strict)), str(staging), ["dst"], "sources")
+    with folder_job(spark, output, replace=True) as staging:
+        graph = _read_graph(spark, source, staging, strict)
+        return backlinks(write_keyed_lists(backlink_lists(graph), str(staging)))
 
 
 def rank_pages(
@@ -52,9 +53,9 @@ def rank_pages(
     The backlink index and the page count are written beside the ranks, in ``_backlinks`` and
     ``_page_count``. All three come from one reading of the dump.
     """
-    with publishing(spark, output) as staging:
+    with folder_job(spark, output) as staging:
         graph = _read_graph(spark, source, staging, strict)
-        write_keyed_text(backlinks(graph), f"{staging}/_backlinks", ["dst"], "sources")
+        write_keyed_lists(backlink_lists(graph), f"{staging}/_backlinks")
         small_frame(spark, [(f"n_pages\t{graph.n_pages}",)], "line string").write.text(f"{staging}/_page_count")
         ranks = pagerank(graph, steps, damping)
         return write_keyed_text(ranks, str(staging), ["node"], "page_rank", order=[F.desc("page_rank"), "node"])
@@ -88,9 +89,9 @@ def rank_resumably(
         graph = LinkGraph.from_pages(extract_pages(lines))
         with rank_flow(graph.edges) as flow:
             for done in range(first_step, last_step, save_every):
-                ranks = saved.read() if done else flow.start(start_rank(graph.n_pages))
+                ranks = flow.resume(saved.read()) if done else flow.start(start_rank(graph.n_pages))
                 step = min(done + save_every, last_step)
-                saved.commit(flow.steps(ranks, step - done), step)
+                saved.commit(flow.keys.named(flow.steps(ranks, step - done)), step)
                 saved.discard_own(before=step)
     return RankRun(first_step, max(first_step, last_step), saved.read(), resumed)
 

@@ -1,4 +1,4 @@
-"""Judging both Naive Bayes models on held-out cases. Cases need a ``side`` of ``'train'`` or ``'test'``."""
+"""Testing both Naive Bayes models on held-out cases. Cases need a ``side`` of ``'train'`` or ``'test'``."""
 
 from __future__ import annotations
 
@@ -29,7 +29,8 @@ def count_cases(condition: Column | None = None) -> Column:
 def accuracy_columns() -> list[Column]:
     """The aggregates ``n_test``, ``correct`` and ``accuracy`` over cells with a ``prediction``."""
     correct = count_cases(F.col("prediction") == F.col("label"))
-    return [count_cases().alias("n_test"), correct.alias("correct"), F.try_divide(correct, count_cases()).alias("accuracy")]
+    tested = count_cases()
+    return [tested.alias("n_test"), correct.alias("correct"), F.try_divide(correct, tested).alias("accuracy")]
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -108,4 +109,5 @@ def _score_held_out(cases: DataFrame) -> tuple[tuple[int, int], dict[str, DataFr
 
 
 def _per_model(scored: dict[str, DataFrame], *figures: Column) -> DataFrame:
-    return reduce(DataFrame.unionByName, (cells.agg(F.lit(name).alias("model"), *figures) for name, cells in scored.items()))
+    rows = (cells.agg(F.lit(name).alias("model"), *figures) for name, cells in scored.items())
+    return reduce(DataFrame.unionByName, rows)

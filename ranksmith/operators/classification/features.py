@@ -60,7 +60,9 @@ def sum_by_category(cases: DataFrame, by: Sequence[str] = (), **amounts: Column)
     """
     categories = F.create_map(*(part for name in FEATURES for part in (F.lit(name), F.col(name).cast("string"))))
     seen = cases.select(
-        F.explode(categories).alias("feature", "category"), *by, *(amount.alias(name) for name, amount in amounts.items())
+        F.explode(categories).alias("feature", "category"), *by, *(
+            amount.alias(name) for name, amount in amounts.items()
+        )
     )
     buckets = cases.sparkSession.range(len(WAGE_BOUNDS) + 1, numPartitions=1).select(
         F.lit("bucket").alias("feature"), F.col("id").cast("string").alias("category")
@@ -74,9 +76,10 @@ def sum_by_category(cases: DataFrame, by: Sequence[str] = (), **amounts: Column)
 
 def look_up_categories(cases: DataFrame, table: Measured, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``<feature>_<value>`` from a table keyed by ``(feature, category, *by)``; null where it has no row."""
+    key = F.col("category").alias("_category")
     for feature in FEATURES:
-        columns = [F.col("category").alias("_category"), *by, *(F.col(name).alias(f"{feature}_{name}") for name in values)]
-        rows = table.frame.where(F.col("feature") == feature).select(*columns)
+        prefixed = (F.col(name).alias(f"{feature}_{name}") for name in values)
+        rows = table.frame.where(F.col("feature") == feature).select(key, *by, *prefixed)
         keyed = cases.withColumn("_category", F.col(feature).cast("string"))
         cases = lookup_join(keyed, table.like(rows), ["_category", *by], "left").drop("_category")
     return cases

@@ -23,11 +23,14 @@ def parse_application_lines(lines: DataFrame, positions: Mapping[str, int] = FIE
     is no finite decimal number. The four values of such a line are null.
     """
     line = F.col("line")
-    records = with_costly_columns(lines.where(has_content(line) & ~line.startswith(HEADER_START)), _fields=raw_fields(line))
+    is_record = has_content(line) & ~line.startswith(HEADER_START)
+    records = with_costly_columns(lines.where(is_record), _fields=raw_fields(line))
     values = {name: unquote(F.get("_fields", position)) for name, position in positions.items()}
     typed = with_costly_columns(records, **{**values, "wage": decimal_number(values["wage"])})
     is_complete = F.coalesce(F.array_size("_fields") > max(positions.values()), F.lit(False))
     problem = F.when(~is_complete, "fields").when(~is_finite("wage"), "wage")
     return typed.select(
-        *lines.columns, *(F.when(problem.isNull(), F.col(name)).alias(name) for name in positions), problem.alias("problem")
+        *lines.columns, *(
+            F.when(problem.isNull(), F.col(name)).alias(name) for name in positions
+        ), problem.alias("problem")
     )

@@ -72,7 +72,9 @@ def _with_training_counts(cases: DataFrame, period: str, learnable: Callable[[st
     )
     # A category has one row per period, so these windows stay small however many cases it has.
     periods = Window.partitionBy("feature", "category")
-    counts = measure(by_category.unionByName(by_class).withColumns({name: learnable(name, periods) for name in amounts}))
+    counts = measure(
+        by_category.unionByName(by_class).withColumns({name: learnable(name, periods) for name in amounts})
+    )
     sizes = counts.view(
         lambda rows: rows.where((F.col("feature") == _ALL) & (F.col("n_0") > 0) & (F.col("n_1") > 0))
         .select(period, "n_0", "n_1")

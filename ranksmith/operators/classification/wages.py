@@ -13,7 +13,9 @@ from ranksmith.operators.regression.effects import fit_two_way_effects
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
-def wage_quantiles(applications: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000) -> DataFrame:
+def wage_quantiles(
+    applications: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000
+) -> DataFrame:
     """``(is_total, soc, pct, n, wage)`` per occupation and overall, from sketches that merge across tasks.
 
     Each ``wage`` is one of the group's own, and its rank is off by at most ``n / accuracy``.

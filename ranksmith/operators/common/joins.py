@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.runtime.limits import HOT_KEY_ROWS
+from ranksmith.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from ranksmith.runtime.scratch import Measured, measure
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -31,6 +31,8 @@ class HotKeys:
     columns: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     salts: int = 1
+    tasks: int = 1
+    """The number of tasks over which the rows of all hot keys are no longer a burden."""
 
     @classmethod
     def find(cls, rows: DataFrame | Measured, columns: Sequence[str]) -> HotKeys:
@@ -49,7 +51,8 @@ class HotKeys:
         if not heaviest:
             return cls(tuple(columns))
         salts = min(_MOST_SALTS, 4 * heaviest[0].n // limit)
-        return cls(tuple(columns), tuple(row.key for row in heaviest), salts)
+        tasks = sum(row.n for row in heaviest) // limit + 1
+        return cls(tuple(columns), tuple(row.key for row in heaviest), salts, tasks)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -98,5 +101,24 @@ def lookup_join(
     return hot.join(hot.scatter(frame), measured.frame, how).drop(_SALT)
 
 
+def join_back(rows: DataFrame | Measured, groups: Measured, on: str, count: str) -> DataFrame:
+    """Join ``rows`` to an aggregate of them by ``on``, in which ``count`` is each key's number of rows.
+
+    If the aggregate is too large to broadcast, its heaviest keys alone are. Under a distribution
+    like that of words they cover most rows, which are then not shuffled, and leave no key hot.
+    """
+    if groups.fits_broadcast:
+        return lookup_join(rows, groups, on)
+    frame = frame_of(rows)
+    room = max(1, groups.rows * BROADCAST_BYTES.of(frame.sparkSession) // (2 * max(groups.size, 1)))
+    # At most ``room`` keys can each hold that share of all rows.
+    is_heavy = F.col(count) >= (groups.frame.agg(F.sum(count)).first()[0] or 0) / room
+    heavy = measure(groups.frame.where(is_heavy))
+    if not heavy.fits_broadcast:
+        return lookup_join(rows, groups, on)
+    light = lookup_join(frame, heavy, on, "left_anti").join(groups.frame.where(~is_heavy), on)
+    return lookup_join(frame, heavy, on).unionByName(light)
+
+
 def frame_of(table: DataFrame | Measured) -> DataFrame:
     return table.frame if isinstance(table, Measured) else table

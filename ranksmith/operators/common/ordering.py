@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ranksmith.functions.numbers import to_decimals
 from ranksmith.operators.common.joins import HotKeys, frame_of
 from ranksmith.runtime.scratch import Measured, checkpoint
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 def best_first(score: str, name: str) -> list[Column]:
@@ -55,46 +56,68 @@ def with_total_before(
     slices before it. ``slice_by`` may give a slice number that never falls along ``order``;
     without it the rows are range-partitioned to get one.
     """
-    sliced = _with_range_slices(rows, [*group, *order]) if slice_by is None else rows.withColumn(_SLICE, slice_by)
+    if slice_by is None:
+        sliced = _numbered(rows.repartitionByRange(*group, *order))
+    else:
+        sliced = rows.withColumn(SLICE, slice_by)
 
     def total_before(amount: Column | str, keys: Sequence[str], along: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*keys).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
-    keys = [*group, _SLICE]
+    keys = [*group, SLICE]
     offsets = (
         sliced.groupBy(*keys)
         .agg(F.sum(value).alias("_total"))
-        .select(*keys, total_before("_total", group, [_SLICE]).alias("_offset"))
+        .select(*keys, total_before("_total", group, [SLICE]).alias("_offset"))
     )
     return sliced.join(offsets, keys).select(
         *rows.columns, (F.col("_offset") + total_before(value, keys, order)).alias(name)
     )
 
 
+@dataclass(frozen=True)
+class OrderedLists:
+    """One list of texts per key, joined by ``separator``. See :func:`join_in_order`."""
+
+    key: str
+    separator: str
+    whole: DataFrame
+    """``(key, total, joined)`` for the ordinary keys."""
+
+    pieces: DataFrame | None
+    """The same for consecutive pieces, numbered in ``SLICE``, of the hot keys' lists, if there are any."""
+
+    def rows(self) -> DataFrame:
+        """``(key, total, joined)`` for all keys. Only here must a hot key's list fit in one row."""
+        if self.pieces is None:
+            return self.whole
+        return self.whole.unionByName(_join_groups(self.pieces, [self.key], [SLICE], self.separator))
+
+
 def join_in_order(
     rows: DataFrame | Measured, key: str, order: Sequence[str], text: Column, weight: Column, separator: str
-) -> DataFrame:
-    """``(key, total, joined)``: the sum of ``weight`` and every ``text`` of the key, joined in order.
+) -> OrderedLists:
+    """For each key, its ``text`` values ``joined`` in order and the ``total`` of its ``weight`` values.
 
-    The rows of a hot key are sorted and joined by many tasks, a range each. Only the finished
-    pieces meet, in the one row that the result has for that key.
+    The rows of a hot key are sorted and joined by many tasks, a range each.
     """
-
-    def join_groups(parts: DataFrame, keys: Sequence[str], along: Sequence[str]) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(*along, "joined")))
-        return parts.groupBy(*keys).agg(
-            F.sum("total").alias("total"), F.array_join(in_order["joined"], separator).alias("joined")
-        )
-
     hot = HotKeys.find(rows, [key])
     items = frame_of(rows).select(key, *order, weight.alias("total"), text.alias("joined"))
     if not hot:
-        return join_groups(items, [key], order)
-    pieces = join_groups(_with_range_slices(items.where(hot.is_hot), [key, *order]), [key, _SLICE], order)
-    return join_groups(items.where(~hot.is_hot), [key], order).unionByName(join_groups(pieces, [key], [_SLICE]))
+        return OrderedLists(key, separator, _join_groups(items, [key], order, separator), None)
+    ranges = _numbered(items.where(hot.is_hot).repartitionByRange(hot.tasks, key, *order))
+    whole = _join_groups(items.where(~hot.is_hot), [key], order, separator)
+    return OrderedLists(key, separator, whole, _join_groups(ranges, [key, SLICE], order, separator))
+
+
+def _join_groups(parts: DataFrame, keys: Sequence[str], order: Sequence[str], separator: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "joined")))
+    return parts.groupBy(*keys).agg(
+        F.sum("total").alias("total"), F.array_join(in_order["joined"], separator).alias("joined")
+    )
 
 
-def _with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number consecutive ranges of ``order``. The bounds are sampled, so the outcome is stored."""
-    return checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def _numbered(ranges: DataFrame) -> DataFrame:
+    """Number the partitions of range-partitioned rows. Their bounds are sampled, so the outcome is stored."""
+    return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))

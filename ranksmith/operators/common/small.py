@@ -30,7 +30,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def sum_over_batches(frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_batches(
+    frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """Add up ``summand``, an array of a fixed ``shape``, over all Arrow batches of ``frame``.
 
     Tasks add up their own batches and Spark adds up the tasks, so only one array is collected.

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.runtime.scratch import Generations, Measured, measure
+from ranksmith.runtime.tasks import send_with_tasks
+
+send_with_tasks(__name__)
+
+# The Arrow batches of edges that a task holds at a time: two million edges, by default.
+_BATCHES_AT_ONCE = 200
 
 
 def connected_components(graph: LinkGraph) -> DataFrame:
     """``(node, component, component_size)``, ignoring direction. A component bears its smallest name.
 
-    In each pass every node joins a leader chosen by hash from near by, and the edges between
-    leaders form the next graph. Even a long chain shrinks by more than half, so the number of
-    passes is logarithmic and only the first one handles all the edges.
+    In each pass every task connects its own edges, every node joins the leader with the lowest
+    hash that any task connected it to, and the edges between leaders form the next graph. Even a
+    long chain at least halves on average, so only the first of a few passes handles all the edges.
     """
     generations = Generations("contracted")
     edges = graph.links.view(lambda links: links.select("src", F.coalesce("dst", "src").alias("dst")))
@@ -23,7 +34,7 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     while not levels or edges.rows:
         leaders = _choose_leaders(edges.frame, seed=len(levels))
         levels.append(leaders)
-        edges = generations.save(_contract(edges, leaders))
+        edges = generations.save(_edges_between_leaders(edges, leaders))
 
     members = levels.pop()
     while levels:
@@ -35,11 +46,34 @@ def connected_components(graph: LinkGraph) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Measured:
-    """``(node, leader)``: the favourite of the node's favourite, each the lowest hash among a node and its neighbours."""
-    tickets = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ("src", "dst")]
-    ends = edges.select(F.least(*tickets).alias("ticket"), F.explode(F.array("src", "dst")).alias("node"))
-    favourites = measure(ends.groupBy("node").agg(F.min("ticket")["name"].alias("leader")))
-    return _follow(favourites, favourites)
+    """``(node, leader)`` for both ends of all edges."""
+    drawn = edges.select("src", "dst", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in ("src", "dst")))
+    offers = drawn.mapInArrow(_local_leaders, "node string, leader string, draw bigint")
+    return measure(offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader")))
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a bounded run of edges, the node with the lowest draw that the run connects it to."""
+    for run in batched(batches, _BATCHES_AT_ONCE):
+        ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in run]).dictionary_encode()
+        draws = np.empty(len(ends.dictionary), dtype=np.int64)
+        draws[ends.indices] = np.concatenate([batch[end] for end in ("src_draw", "dst_draw") for batch in run])
+        by_draw = np.argsort(draws)
+        lowest = _lowest_connected(np.argsort(by_draw)[ends.indices].reshape(2, -1), len(draws))
+        names = ends.dictionary.take(by_draw)
+        yield pa.record_batch({"node": names, "leader": names.take(lowest), "draw": draws[by_draw][lowest]})
+
+
+def _lowest_connected(pairs: np.ndarray, size: int) -> np.ndarray:
+    """For the numbers below ``size``, the lowest number that the columns of ``pairs`` connect each to."""
+    lowest = np.arange(size)
+    while pairs.size:
+        np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+        pairs = lowest[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return lowest
 
 
 def _follow(members: Measured, above: Measured) -> Measured:
@@ -48,7 +82,7 @@ def _follow(members: Measured, above: Measured) -> Measured:
     return measure(joined.select("node", F.coalesce("higher", "leader").alias("leader")))
 
 
-def _contract(edges: Measured, leaders: Measured) -> DataFrame:
+def _edges_between_leaders(edges: Measured, leaders: Measured) -> DataFrame:
     """The distinct edges between different leaders."""
     half = lookup_join(edges, leaders.renamed(node="src", leader="a"), "src").select("a", "dst")
     if not leaders.fits_broadcast:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.operators.common.joins import lookup_join
+from ranksmith.operators.common.keys import Keys
 from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.operators.graph.pointers import follow_pointers
-from ranksmith.operators.graph.propagation import Routes, fixed_partitioning
+from ranksmith.operators.graph.propagation import fixed_partitioning, keyed_edges, routes
 from ranksmith.runtime.scratch import Measured, measure
 
 _LEVELS_PER_BLOCK = 7
@@ -24,24 +25,22 @@ def distance_to_most_linked(graph: LinkGraph) -> DataFrame:
 
     ``distance`` is null where there is no path. Among equally linked targets the smallest name wins.
     """
-    contender = F.when(F.col("in_links") > 0, F.struct(-F.col("in_links"), "node"))
-    nodes = measure(graph.nodes().select("node", "in_links"), goal=F.min(contender)["node"])
-    goal = F.lit(nodes.totals["goal"]).cast("string")
-    found = distances_to(graph.edges, nodes.view(lambda rows: rows.where(F.col("node") == goal).select("node")))
-    return nodes.frame.join(found, "node", "left").select("node", goal.alias("goal"), "distance")
+    contender = F.when(F.col("in_links") > 0, F.struct(-F.col("in_links"), "name"))
+    keys = Keys.assign(graph.nodes().select("node", "in_links"), "node", goal=F.min(contender)["name"])
+    goal = F.lit(keys.table.totals["goal"]).cast("string")
+    goals = measure(keys.table.frame.where(F.col("name") == goal).select("node"))
+    distances = distances_to(keyed_edges(graph.edges, keys), goals)
+    return keys.named(distances).select("node", goal.alias("goal"), "distance")
 
 
 def distances_to(edges: Measured, goals: Measured) -> DataFrame:
-    """``(node, distance)`` for every node with a path to one of the distinct ``node`` values of ``goals``.
+    """``(node, distance)`` for every node from which edges ``(node, to)`` lead to a ``node`` of ``goals``.
 
     After each block of levels the links of the nodes already reached are dropped, so the long tail
     of the search runs on a small part of the graph.
     """
-    hops = edges.view(
-        lambda links: links.where(F.col("src") != F.col("dst")).select(
-            F.col("dst").alias("node"), F.col("src").alias("to"), F.lit(1).cast("long").alias("length")
-        )
-    )
+    backwards = edges.renamed(node="to", to="node").frame.where(F.col("node") != F.col("to"))
+    hops = edges.like(backwards.select("node", "to", F.lit(1).cast("long").alias("length")))
     found = goals.view(lambda rows: rows.withColumns({"distance": F.lit(0).cast("long"), "is_new": F.lit(True)}))
     reached = [found.frame]
     for block in range(_PLAIN_BLOCKS + 1):
@@ -64,12 +63,12 @@ def _spread(hops: Measured, frontier: DataFrame, to_the_end: bool) -> Measured:
     is_new = ~F.min(offered).eqNullSafe(F.min(F.when(is_own, offered)))
     sent, receiver = is_own | F.col("is_new"), F.col("to").alias("node")
     best = [F.min(offered).alias("distance"), is_new.alias("is_new")]
-    with fixed_partitioning(hops):
-        routes = Routes(hops, loops=hops.frame.select(receiver, F.lit(0).cast("long").alias("length")).distinct())
+    loops = hops.frame.select(receiver, F.lit(0).cast("long").alias("length")).distinct()
+    with fixed_partitioning(hops), routes(hops, ["length"], loops) as links:
         state = frontier
         while True:
             for _ in range(_LEVELS_PER_BLOCK):
-                state = routes.send(state).where(sent).groupBy(receiver).agg(*best)
+                state = links.send(state).where(sent).groupBy(receiver).agg(*best)
             found = measure(state, n_new=F.count_if("is_new"))
             if not (to_the_end and found.totals["n_new"]):
                 return found

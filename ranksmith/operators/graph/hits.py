@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.operators.graph.links import LinkGraph
-from ranksmith.operators.graph.propagation import Routes, fixed_partitioning
-from ranksmith.runtime.scratch import measure
+from ranksmith.operators.common.keys import Keys
+from ranksmith.operators.graph.links import LinkGraph, link_degrees
+from ranksmith.operators.graph.propagation import Routes, fixed_partitioning, keyed_edges, routes
+from ranksmith.runtime.scratch import checkpoint, measure
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -25,21 +26,24 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = 10) -> DataFrame:
     # A constant factor that keeps scores far from overflow between two checkpoints.
     total = (F.sum(F.col("n_links") * F.col("score")) / math.sqrt(max(edges.rows, 1))).alias("score")
 
-    def gather(routes: Routes, scores: DataFrame) -> DataFrame:
-        return routes.send(scores).groupBy(receiver).agg(total)
+    def gather(links: Routes, scores: DataFrame) -> DataFrame:
+        return links.send(scores).groupBy(receiver).agg(total)
 
     def scaled(scores: DataFrame) -> DataFrame:
         stored = measure(scores, total=F.sum("score"))
         return stored.frame.withColumn("score", F.col("score") / (stored.totals["total"] or 1.0))
 
     with fixed_partitioning(edges):
-        forward = Routes(edges.renamed(src="node", dst="to"))
-        backward = Routes(edges.renamed(dst="node", src="to"))
-        authorities = edges.renamed(dst="to").frame.withColumn("score", F.lit(1.0)).groupBy(receiver).agg(total)
-        for done in range(1, iterations):
-            if done % _ITERATIONS_PER_CHECKPOINT == 0:
-                authorities = scaled(authorities)
-            authorities = gather(forward, gather(backward, authorities))
-        authorities = scaled(authorities)
-        hubs = scaled(gather(backward, authorities))
-    return hubs.toDF("node", "hub").join(authorities.toDF("node", "authority"), "node", "full").fillna(0.0)
+        keys = Keys.assign(link_degrees(edges.frame).select("node"), "node")
+        keyed = keyed_edges(edges, keys)
+        turned = keyed.renamed(node="to", to="node")
+        with routes(keyed, ["n_links"]) as forward, routes(turned, ["n_links"]) as backward:
+            authorities = gather(forward, keys.table.frame.select("node", F.lit(1.0).alias("score")))
+            for done in range(1, iterations):
+                if done % _ITERATIONS_PER_CHECKPOINT == 0:
+                    authorities = scaled(authorities)
+                authorities = gather(forward, gather(backward, authorities))
+            authorities = scaled(authorities)
+            hubs = scaled(gather(backward, authorities))
+        scores = hubs.toDF("node", "hub").join(authorities.toDF("node", "authority"), "node", "full")
+        return checkpoint(keys.named(scores).fillna(0.0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ranksmith.functions.text import LIST_SEPARATOR
 from ranksmith.functions.wiki import link_targets
-from ranksmith.operators.common.ordering import join_in_order
+from ranksmith.operators.common.ordering import OrderedLists, join_in_order
 from ranksmith.runtime.scratch import Measured, measure
 
 
@@ -86,9 +86,13 @@ def link_degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def backlinks(graph: LinkGraph) -> DataFrame:
-    """``(dst, n_links, sources)``: each target with the sorted titles that link to it, once per link."""
+def backlink_lists(graph: LinkGraph) -> OrderedLists:
+    """For each target ``dst``, the sorted titles that link to it, once per link."""
     further_links = (F.col("n_links") - 1).cast("int")
     once_per_link = F.concat("src", F.repeat(F.concat(F.lit(LIST_SEPARATOR), "src"), further_links))
-    index = join_in_order(graph.edges, "dst", ["src"], once_per_link, F.col("n_links"), LIST_SEPARATOR)
-    return index.toDF("dst", "n_links", "sources")
+    return join_in_order(graph.edges, "dst", ["src"], once_per_link, F.col("n_links"), LIST_SEPARATOR)
+
+
+def backlinks(lists: OrderedLists) -> DataFrame:
+    """``(dst, n_links, sources)``: the result of :func:`backlink_lists` with one row per target."""
+    return lists.rows().toDF("dst", "n_links", "sources")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.operators.graph.pagerank import base_rank, biased_pagerank, pagerank
-from ranksmith.operators.text.search import best_documents, index_for_words, query_words, search
+from ranksmith.operators.text.search import best_documents, query_words, search
 from ranksmith.operators.text.terms import tokenize
+from ranksmith.operators.text.tfidf import tfidf
 from ranksmith.runtime.scratch import checkpoint
 
 
@@ -26,8 +27,7 @@ def ranked_page_search(pages: DataFrame, queries: DataFrame, k: int = 10) -> Dat
     """
     graph = LinkGraph.from_pages(pages)
     words = query_words(queries)
-    n_titles = graph.links.frame.select("src").distinct().count()
-    index = index_for_words(pages.select("title", "body").toDF("doc", "text"), words, n_titles)
+    index = tfidf(pages.select("title", "body").toDF("doc", "text"), wanted=words)
     matches = search(index, words).withColumnRenamed("score", "text_score")
     scored = (
         lookup_join(matches, pagerank(graph).toDF("doc", "page_rank"), "doc", "left")

@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from ranksmith.errors import NotSettledError
 from ranksmith.functions.text import LIST_SEPARATOR
 from ranksmith.operators.common.joins import lookup_join
+from ranksmith.operators.common.keys import Keys
 from ranksmith.operators.common.ordering import join_in_order, top_overall
 from ranksmith.operators.common.small import small_frame
 from ranksmith.operators.graph.links import LinkGraph, link_degrees, with_targets
-from ranksmith.operators.graph.propagation import Routes, fixed_partitioning
+from ranksmith.operators.graph.propagation import Routes, fixed_partitioning, keyed_edges, routes
 from ranksmith.runtime.scratch import Generations, Measured, checkpoint, measure
 
 DAMPING = 0.85
 STEPS = 10
 
 # The most steps that the loss of an executor can cost.
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 6
+
+# Ranks are compared, and once extrapolated, over a number of steps that rings of 1, 2, 3 and 6
+# pages all divide (Haveliwala and others, "Computing PageRank using power extrapolation", 2003).
+_SETTLING_BLOCK = 6
+_EXTRAPOLATED_BLOCK = 3
 
 
 def base_rank(damping: float = DAMPING) -> float:
@@ -37,35 +43,30 @@ def base_rank(damping: float = DAMPING) -> float:
 
 
 class RankFlow:
-    """A graph prepared for PageRank steps over ranks ``(node, page_rank)``. See :func:`rank_flow`."""
+    """A graph prepared for PageRank steps over ranks ``(node, page_rank)`` by node key. See :func:`rank_flow`."""
 
-    def __init__(self, edges: Measured, nodes: DataFrame, damping: float):
+    def __init__(self, keys: NodeKeys, links: Routes, damping: float):
+        self.keys = keys
         self.base = base_rank(damping)
-        self.nodes = measure(nodes, n_jumps=F.count_if("takes_jumps"))
-        # An edge of no links from each node to itself keeps nodes without in-links in every aggregate.
-        self._routes = Routes(
-            edges.renamed(src="node", dst="to"),
-            loops=self.nodes.frame.select("node", F.lit(0).cast("long").alias("n_links")),
-            senders=self.nodes.frame.select("node", "out_links", "takes_jumps"),
-        )
-        self._is_own = F.col("n_links") == 0
-        self._passed_on = F.col("n_links") * F.col("page_rank") / F.col("out_links")
-        self._received = damping * F.sum(F.when(self._is_own, 0.0).otherwise(self._passed_on))
+        self._links = links
         self._receiver = F.col("to").alias("node")
-        self._usual_rank = self._rank(self.base)
+        self._rank = F.sum(damping * F.col("share") * F.col("page_rank") + self.base * F.col("jump")).alias("page_rank")
 
     def start(self, rank: Column) -> DataFrame:
         """Ranks for all nodes, from an expression over the columns of the node table."""
-        return self.nodes.frame.select("node", rank.cast("double").alias("page_rank"))
+        return self.keys.table.frame.select("node", rank.cast("double").alias("page_rank"))
 
-    def step(self, ranks: DataFrame, jump: float | None = None, **carried: str) -> DataFrame:
-        """One step, not yet computed. ``jump`` replaces the base rank that nodes get for nothing.
+    def resume(self, ranks_by_name: DataFrame) -> DataFrame:
+        """Ranks for all nodes, from earlier ones. A node that had none gets the base rank."""
+        earlier = self.keys.table.frame.join(ranks_by_name.withColumnRenamed("node", "name"), "name", "left")
+        return earlier.select("node", F.coalesce("page_rank", F.lit(self.base)).alias("page_rank"))
 
-        ``carried`` adds columns that hold the node's ``out_links`` or its earlier ``page_rank``.
-        """
-        extras = [F.max(F.when(self._is_own, F.col(column))).alias(name) for name, column in carried.items()]
-        rank = self._usual_rank if jump is None else self._rank(jump)
-        return self._routes.send(ranks).groupBy(self._receiver).agg(rank, *extras)
+    def step(self, ranks: DataFrame, keep_earlier: bool = False) -> DataFrame:
+        """One step, not yet computed. ``keep_earlier`` adds each node's rank before it, as ``earlier``."""
+        figures = [self._rank]
+        if keep_earlier:
+            figures.append(F.max(F.when(F.col("node") == F.col("to"), F.col("page_rank"))).alias("earlier"))
+        return self._links.send(ranks).groupBy(self._receiver).agg(*figures)
 
     def steps(self, ranks: DataFrame, count: int) -> DataFrame:
         """``count`` steps, of which the last few are not yet computed."""
@@ -75,32 +76,33 @@ class RankFlow:
             ranks = self.step(ranks)
         return ranks
 
-    def contributions(self, ranks: DataFrame) -> DataFrame:
-        """``(src, dst, n_links, contribution)``: what the next step would pass along each pair."""
-        return (
-            self._routes.send(ranks)
-            .where(~self._is_own)
-            .select("node", "to", "n_links", self._passed_on)
-            .toDF("src", "dst", "n_links", "contribution")
-        )
-
-    def _rank(self, jump: float) -> Column:
-        takes_jump = F.bool_or(self._is_own & F.col("takes_jumps"))
-        return (F.when(takes_jump, jump).otherwise(0.0) + self._received).alias("page_rank")
+    def finish(self, ranks: DataFrame, *attributes: str) -> DataFrame:
+        """Store ranks under their node names, with some columns of the node table."""
+        return checkpoint(self.keys.named(ranks, *attributes))
 
 
 @contextmanager
-def rank_flow(edges: Measured, nodes: DataFrame | None = None, damping: float = DAMPING) -> Iterator[RankFlow]:
+def rank_flow(
+    edges: Measured, nodes: DataFrame | None = None, damping: float = DAMPING, takes_jumps: Column | None = None
+) -> Iterator[RankFlow]:
     """Prepare ``edges`` ``(src, dst, n_links)`` for stepping. Store any result before leaving the block.
 
-    ``nodes`` defaults to the ends of the edges. It needs the columns ``node`` and ``out_links``,
-    and may limit the random jumps to some nodes with a column ``takes_jumps``.
+    ``nodes`` needs the columns ``node`` and ``out_links``, and defaults to the ends of the edges.
+    ``takes_jumps`` picks the nodes that get the base rank for nothing, by default all.
     """
     nodes = link_degrees(edges.frame).select("node", "out_links") if nodes is None else nodes
-    if "takes_jumps" not in nodes.columns:
-        nodes = nodes.withColumn("takes_jumps", F.lit(True))
+    takes_jumps = F.lit(True) if takes_jumps is None else takes_jumps
+    # An edge of no links from each node to itself brings its jump, and keeps it in every aggregate.
+    is_own = F.col("n_links") == 0
+    payload = [
+        F.when(is_own, 0.0).otherwise(F.col("n_links") / F.col("out_links")).alias("share"),
+        (is_own & takes_jumps).cast("double").alias("jump"),
+    ]
     with fixed_partitioning(edges):
-        yield RankFlow(edges, nodes, damping)
+        keys = Keys.assign(nodes, "node", n_jumps=F.count_if(takes_jumps))
+        loops = keys.table.frame.select("node", F.lit(0).cast("long").alias("n_links"))
+        with routes(keyed_edges(edges, keys), payload, loops, senders=keys.table.frame) as links:
+            yield RankFlow(keys, links, damping)
 
 
 def start_rank(n_pages: int) -> Column:
@@ -113,7 +115,7 @@ def initial_ranks(pages: DataFrame) -> DataFrame:
     lines = measure(with_targets(pages).select("title", "file_name", "line_no", "targets"))
     n_links = F.size("targets").cast("long")
     listed = F.when(n_links > 0, F.array_join("targets", LIST_SEPARATOR))
-    merged = join_in_order(lines, "title", ["file_name", "line_no"], listed, n_links, LIST_SEPARATOR)
+    merged = join_in_order(lines, "title", ["file_name", "line_no"], listed, n_links, LIST_SEPARATOR).rows()
     return merged.select("title", start_rank(lines.rows), "total", "joined").toDF(
         "node", "page_rank", "out_degree", "links"
     )
@@ -122,20 +124,22 @@ def initial_ranks(pages: DataFrame) -> DataFrame:
 def pagerank(graph: LinkGraph, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """``(node, page_rank)`` after exactly ``steps`` steps."""
     with rank_flow(graph.edges, damping=damping) as flow:
-        return checkpoint(flow.steps(flow.start(start_rank(graph.n_pages)), steps))
+        return flow.finish(flow.steps(flow.start(start_rank(graph.n_pages)), steps))
 
 
 def refreshed_pagerank(edges: Measured, ranks: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Ranks for a changed graph, stepping on from the old ``ranks``. New nodes start at the base rank."""
     with rank_flow(edges, damping=damping) as flow:
-        start = flow.nodes.frame.join(ranks, "node", "left").select("node", "page_rank").fillna(flow.base)
-        return checkpoint(flow.steps(start, steps))
+        return flow.finish(flow.steps(flow.resume(ranks), steps))
 
 
 def rank_contributions(graph: LinkGraph, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """``(src, dst, n_links, contribution)``: what each page passes to each target in the last step."""
     with rank_flow(graph.edges, damping=damping) as flow:
-        return checkpoint(flow.contributions(flow.steps(flow.start(start_rank(graph.n_pages)), steps - 1)))
+        ranks = flow.keys.named(flow.steps(flow.start(start_rank(graph.n_pages)), steps - 1), "out_links")
+        sources = measure(ranks.where(F.col("out_links") > 0).withColumnRenamed("node", "src"))
+    contribution = F.col("n_links") * F.col("page_rank") / F.col("out_links")
+    return lookup_join(graph.edges, sources, "src").select("src", "dst", "n_links", contribution.alias("contribution"))
 
 
 def top_pages(graph: LinkGraph, ranks: DataFrame, k: int = 100) -> DataFrame:
@@ -153,14 +157,15 @@ def step_trace(graph: LinkGraph, steps: int = STEPS, damping: float = DAMPING) -
         "total_rank": F.sum(rank),
         "max_rank": F.max(rank),
         "total_change": F.sum(F.abs(rank - F.col("earlier"))),
-        "dead_end_rank": F.sum(F.when(F.col("exits") == 0, rank).otherwise(0.0)),
+        "dead_end_rank": F.sum(F.when(F.col("out_links") == 0, rank).otherwise(0.0)),
     }
     linked = graph.nodes().where(F.col("out_links") + F.col("in_links") > 0).select("node", "out_links", "has_page")
     trace = []
     with rank_flow(graph.edges, linked, damping) as flow:
         ranks = flow.start(F.when(F.col("has_page"), start_rank(graph.n_pages)).otherwise(0.0))
-        for step_no in range(1, steps + 1) if flow.nodes.rows else ():
-            stepped = measure(flow.step(ranks, earlier="page_rank", exits="out_links"), **figures)
+        exits = flow.keys.table.frame.select("node", "out_links")
+        for step_no in range(1, steps + 1) if flow.keys.table.rows else ():
+            stepped = measure(flow.step(ranks, keep_earlier=True).join(exits, "node"), **figures)
             trace.append((step_no, *(stepped.totals[name] for name in figures)))
             ranks = stepped.frame.select("node", "page_rank")
     return small_frame(linked.sparkSession, trace, ", ".join(["step_no int", *(f"{name} double" for name in figures)]))
@@ -176,45 +181,47 @@ def converged_pagerank(
     is their change over the next block plus everything carried on from that. So once no node
     changes by more than ``tolerance`` yardsticks, no error exceeds ``tolerance`` of the limit.
     """
-    block = _STEPS_PER_CHECKPOINT
-    largest_change = F.max(F.abs(F.col("page_rank") - F.col("earlier")) / F.col("yardstick"))
+    rank, earlier = F.col("page_rank"), F.col("earlier")
+    largest_change = F.max(F.abs(rank - earlier) / F.col("yardstick"))
+
+    def extrapolated(steps: int) -> Column:
+        """Closed rings settle last, by the factor ``damping`` a step. This goes straight to where they tend."""
+        return earlier + (rank - earlier) / (1 - damping**steps)
+
+    generations = Generations("ranks")
     with rank_flow(graph.edges, damping=damping) as flow:
-        from_nothing = flow.steps(flow.start(F.lit(flow.base)), block - 1)
-        first = flow.step(from_nothing, yardstick="page_rank")
-        # These are the ranks that a start at 1 leads to, which is already the limit in a closed ring.
-        from_ones = F.col("yardstick") + (F.col("page_rank") - F.col("yardstick")) / flow.base
-        state = checkpoint(first.withColumn("page_rank", from_ones))
-        generations = Generations("ranks")
-        for _ in range(block, max_steps, block):
-            earlier = state.select("node", "yardstick", F.col("page_rank").alias("earlier"))
-            later = flow.steps(state.select("node", "page_rank"), block)
-            stepped = generations.save(later.join(earlier, "node"), change=largest_change)
-            state = stepped.frame
+        first = flow.step(flow.steps(flow.start(F.lit(flow.base)), _SETTLING_BLOCK - 1), keep_earlier=True)
+        state = checkpoint(first.select("node", earlier.alias("yardstick"), extrapolated(1).alias("page_rank")))
+        for block in range(2, max_steps // _SETTLING_BLOCK + 1):
+            later = flow.steps(state.drop("yardstick"), _SETTLING_BLOCK)
+            stepped = generations.save(
+                state.withColumnRenamed("page_rank", "earlier").join(later, "node"), change=largest_change
+            )
             if (stepped.totals["change"] or 0) <= tolerance:
-                return state.select("node", "page_rank")
+                return flow.finish(stepped.frame.select("node", "page_rank"))
+            onward = extrapolated(_SETTLING_BLOCK) if block == _EXTRAPOLATED_BLOCK else rank
+            state = stepped.frame.select("node", "yardstick", onward.alias("page_rank"))
     raise NotSettledError(f"the ranks did not come within {tolerance:g} of their limit in {max_steps} steps")
 
 
 def normalized_pagerank(graph: LinkGraph, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Ranks that add up to 1, over all titles and targets. Dead ends hand their rank to every node."""
-    with rank_flow(graph.edges, graph.nodes().select("node", "out_links"), damping) as flow:
-        n_nodes = max(flow.nodes.rows, 1)
+    with rank_flow(graph.edges, graph.nodes().select("node", "out_links"), damping, F.lit(False)) as flow:
+        n_nodes = max(flow.keys.table.rows, 1)
         ranks = flow.start(F.lit(1 / n_nodes))
         for _ in range(steps):
             # Whatever does not arrive over a link, by damping or from a dead end, is shared equally.
-            arrived = measure(flow.step(ranks, jump=0.0), total=F.sum("page_rank"))
+            arrived = measure(flow.step(ranks), total=F.sum("page_rank"))
             share = (1 - (arrived.totals["total"] or 0)) / n_nodes
             ranks = arrived.frame.withColumn("page_rank", F.col("page_rank") + share)
-        return ranks
+        return flow.finish(ranks)
 
 
 def biased_pagerank(graph: LinkGraph, chosen: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """``(node, is_chosen, page_rank)`` when all random jumps go to the ``node`` values of ``chosen``."""
-    marks = chosen.select("node", F.lit(True).alias("takes_jumps")).distinct()
+    """``(node, is_chosen, page_rank)`` when all random jumps go to the distinct ``node`` values of ``chosen``."""
+    marks = chosen.select("node", F.lit(True).alias("is_chosen"))
     nodes = graph.nodes().select("node", "out_links").join(marks, "node", "left").fillna(False)
-    with rank_flow(graph.edges, nodes, damping) as flow:
-        jump = 1 / max(flow.nodes.totals["n_jumps"], 1)
-        # The steps are linear, so the ranks can be scaled to one jump in all at the end.
-        ranks = flow.steps(flow.start(F.col("takes_jumps")), steps - 1)
-        last = flow.step(ranks, is_chosen="takes_jumps")
-        return checkpoint(last.select("node", "is_chosen", (F.col("page_rank") * jump).alias("page_rank")))
+    with rank_flow(graph.edges, nodes, damping, F.col("is_chosen")) as flow:
+        ranks = flow.finish(flow.steps(flow.start(F.col("is_chosen")), steps), "is_chosen")
+    # The steps are linear, so the ranks can be scaled to one jump in all at the end.
+    return ranks.withColumn("page_rank", F.col("page_rank") / max(flow.keys.table.totals["n_jumps"], 1))

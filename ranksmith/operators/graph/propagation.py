@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.operators.common.joins import HotKeys
+from ranksmith.operators.common.keys import Keys
 from ranksmith.runtime.limits import partitions_for
 from ranksmith.runtime.scratch import Measured, checkpoint
 from ranksmith.runtime.session import session_settings
@@ -33,24 +36,44 @@ def fixed_partitioning(edges: Measured) -> AbstractContextManager[None]:
     )
 
 
-class Routes:
-    """Edges ``(node, to, ...)``, stored partitioned and sorted by sender. Use inside :func:`fixed_partitioning`.
+def keyed_edges(links: Measured, keys: Keys) -> Measured:
+    """Turn ``(src, dst, n_links)`` by name into ``(node, to, n_links)`` by key."""
+    return links.like(links.frame.select(keys.of("src").alias("node"), keys.of("dst").alias("to"), "n_links"))
 
-    The edges of a hot sender are spread over several partitions. A hot receiver needs no care,
-    because what is sent to it is aggregated before the shuffle.
-    """
 
-    def __init__(self, edges: Measured, loops: DataFrame | None = None, senders: DataFrame | None = None):
-        """``loops`` has the columns of ``edges`` but ``to``, and adds an edge from each of its nodes to
-        itself. ``senders`` has one row per node, whose other columns are copied onto that node's edges.
-        """
-        self._hot = HotKeys.find(edges, ["node"])
-        rows = edges.frame if loops is None else edges.frame.unionByName(loops.withColumn("to", F.col("node")))
-        scattered = self._hot.scatter(rows)
-        keys = self._hot.join_keys
-        placed = scattered.repartition(*keys) if senders is None else self._hot.join(scattered, senders)
-        self._edges = checkpoint(placed.sortWithinPartitions(*keys))
+@dataclass(frozen=True)
+class Routes:
+    """Edges that stay put, partitioned and sorted by sender. See :func:`routes`."""
+
+    edges: DataFrame
+    hot: HotKeys
 
     def send(self, values: DataFrame) -> DataFrame:
         """Every edge whose sender has a row in ``values``, with that row's columns."""
-        return self._hot.join(self._edges, values)
+        return self.hot.join(self.edges, values)
+
+
+@contextmanager
+def routes(
+    edges: Measured, payload: Sequence[
+        Column | str
+    ] = (), loops: DataFrame | None = None, senders: DataFrame | None = None
+) -> Iterator[Routes]:
+    """Lay out edges ``(node, to, ...)``, each with the columns ``payload``, inside :func:`fixed_partitioning`.
+
+    ``loops`` has the columns of ``edges`` but ``to``, and adds an edge from each of its nodes to
+    itself. ``senders`` has one row per node, whose columns the payload may use.
+
+    The edges of a hot sender are spread over several partitions. A hot receiver needs no care,
+    because what is sent to it is aggregated before the shuffle. Executors cache their partitions,
+    and reload from a checkpoint any that they lose.
+    """
+    hot = HotKeys.find(edges, ["node"])
+    rows = edges.frame if loops is None else edges.frame.unionByName(loops.withColumn("to", F.col("node")))
+    scattered = hot.scatter(rows)
+    placed = scattered.repartition(*hot.join_keys) if senders is None else hot.join(scattered, senders)
+    stored = checkpoint(placed.select(*hot.join_keys, "to", *payload).sortWithinPartitions(*hot.join_keys)).persist()
+    try:
+        yield Routes(stored, hot)
+    finally:
+        stored.unpersist()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksmith.operators.common.keys import Keys
 from ranksmith.operators.graph.links import LinkGraph, link_degrees
-from ranksmith.operators.graph.propagation import Routes, fixed_partitioning
+from ranksmith.operators.graph.propagation import fixed_partitioning, keyed_edges, routes
 from ranksmith.runtime.scratch import checkpoint
 from ranksmith.runtime.session import session_settings
 
@@ -28,9 +29,10 @@ def approximate_reach(graph: LinkGraph, clicks: int = 3) -> DataFrame:
     edges = graph.edges
     receiver = F.col("to").alias("node")
     with fixed_partitioning(edges), session_settings(edges.frame.sparkSession, _MERGE_IN_MEMORY):
-        nodes = checkpoint(link_degrees(edges.frame).select("node"))
-        routes = Routes(edges.view(lambda links: links.select("src", "dst").toDF("node", "to")), loops=nodes)
-        sketches = routes.send(nodes).groupBy(receiver).agg(F.hll_sketch_agg(F.xxhash64("node"), _HLL_BITS).alias("sketch"))
-        for _ in range(clicks - 1):
-            sketches = routes.send(sketches).groupBy(receiver).agg(F.hll_union_agg("sketch").alias("sketch"))
-        return checkpoint(sketches.select("node", F.hll_sketch_estimate("sketch").alias("reach")))
+        keys = Keys.assign(link_degrees(edges.frame).select("node"), "node")
+        state = keys.table.frame.select("node")
+        with routes(keyed_edges(edges, keys).view(lambda links: links.drop("n_links")), loops=state) as links:
+            for click in range(clicks):
+                sketch = F.hll_union_agg("sketch") if click else F.hll_sketch_agg(F.xxhash64("node"), _HLL_BITS)
+                state = links.send(state).groupBy(receiver).agg(sketch.alias("sketch"))
+            return checkpoint(keys.named(state.select("node", F.hll_sketch_estimate("sketch").alias("reach"))))

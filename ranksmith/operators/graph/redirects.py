@@ -11,7 +11,7 @@ from ranksmith.operators.common.ordering import first_per_group
 from ranksmith.operators.graph.links import LinkGraph, link_degrees
 from ranksmith.operators.graph.pagerank import DAMPING, STEPS, rank_flow, start_rank
 from ranksmith.operators.graph.pointers import follow_pointers
-from ranksmith.runtime.scratch import Measured, checkpoint, measure
+from ranksmith.runtime.scratch import Measured, measure
 
 
 def resolve_redirects(pages: DataFrame) -> DataFrame:
@@ -39,8 +39,7 @@ def article_pagerank(pages: DataFrame, steps: int = STEPS, damping: float = DAMP
     degrees = link_degrees(edges.frame).select("node", "out_links", "in_links")
     nodes = articles.frame.toDF("node").join(degrees, "node", "left").fillna(0)
     with rank_flow(edges, nodes, damping) as flow:
-        ranks = flow.steps(flow.start(start_rank(flow.nodes.rows)), steps)
-        return checkpoint(flow.nodes.frame.join(ranks, "node").select("node", "in_links", "page_rank"))
+        return flow.finish(flow.steps(flow.start(start_rank(flow.keys.table.rows)), steps), "in_links")
 
 
 def _titles(pages: DataFrame) -> Measured:

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from ranksmith.errors import NotSettledError
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.small import small_frame, sum_over_batches
-from ranksmith.runtime.limits import Limit
+from ranksmith.runtime.limits import DENSE_UNKNOWNS
 from ranksmith.runtime.scratch import Generations, Measured, measure
 
-# The largest system of equations that is solved directly.
-DIRECT_CATEGORIES = Limit("spark.ranksmith.directCategories", 1000)
-
 _GROUPS_PER_BLOCK = 1024
 
 
@@ -34,7 +31,7 @@ def fit_two_way_effects(
         )
     )
     categories = measure(cells.frame.select("narrow").distinct())
-    if 0 < categories.rows <= DIRECT_CATEGORIES.of(rows.sparkSession):
+    if 0 < categories.rows <= DENSE_UNKNOWNS.of(rows.sparkSession):
         fitted = _solve_directly(cells, categories)
     else:
         fitted = _take_turns(cells, tolerance, max_sweeps)

@@ -50,7 +50,9 @@ def partial_factors(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     matrix = rows.select(*keys, F.concat(F.array(F.lit(1.0)), "x", F.array("y")).alias("row"))
     grouped = matrix.sortWithinPartitions(*keys) if keys else matrix
-    return grouped.mapInArrow(lambda batches: _reduce_runs(as_factors(batches), key_names), _schema(rows, keys, _FACTOR_FIELDS))
+    return grouped.mapInArrow(
+        lambda batches: _reduce_runs(as_factors(batches), key_names), _schema(rows, keys, _FACTOR_FIELDS)
+    )
 
 
 def merge_factors(factors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

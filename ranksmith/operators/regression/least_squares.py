@@ -103,7 +103,7 @@ class LinearModel:
         return F.when(all_finite(self.features), sum(terms, F.lit(intercept)))
 
     def score(self, table: DataFrame, outlier_rmses: float = 3.0) -> DataFrame:
-        """Add ``prediction`` and ``is_outlier``, which is null where there is no residual to judge."""
+        """Add ``prediction`` and ``is_outlier``, which is null where there is no residual."""
         far_off = F.abs(F.col(self.response) - F.col("prediction")) > outlier_rmses * self.rmse
         return table.withColumn("prediction", self.prediction()).withColumn(
             "is_outlier", F.when(is_finite(self.response), far_off)

@@ -13,61 +13,71 @@ from pyspark.sql import functions as F
 
 from ranksmith.errors import NotSettledError
 from ranksmith.functions.numbers import to_decimals
-from ranksmith.operators.common.joins import lookup_join
-from ranksmith.runtime.scratch import Generations, Measured, measure
+from ranksmith.operators.common.joins import join_back, lookup_join
+from ranksmith.operators.text.vectors import DocumentVectors
+from ranksmith.runtime.scratch import Generations, Measured, cached, measure
 
 
-def cluster_documents(vectors: Measured, k: int = 8, settled_share: float = 0.95, max_passes: int = 100) -> DataFrame:
-    """``(doc, cluster, similarity)`` from unit vectors ``(doc, term, weight)``.
+def cluster_documents(
+    vectors: DocumentVectors, k: int = 8, settled_share: float = 0.95, max_passes: int = 100
+) -> DataFrame:
+    """``(doc, cluster, similarity)`` for every document that has terms.
 
     Passes end once ``settled_share`` of the documents are nearest to their own cluster's centre;
     ``similarity`` is the cosine with that centre. All ``k`` clusters are used if there are that
     many distinct vectors. Seeds are picked by a hash of the vector, so equal vectors stay together
     and the same input gives the same clusters.
     """
-    fingerprint = F.bit_xor(F.xxhash64("term", to_decimals("weight"))).alias("fingerprint")
-    members = measure(vectors.frame.groupBy("doc").agg(fingerprint))
-    documents = members.frame
-    seeds = [row.fingerprint for row in documents.select("fingerprint").distinct().orderBy("fingerprint").take(k)]
-    if not seeds:
-        return documents.select("doc", F.lit(0).alias("cluster"), F.lit(1.0).alias("similarity"))
-    clusters = range(len(seeds))
-    members = members.like(documents.withColumn("cluster", _position(F.lit(seeds), F.col("fingerprint"))))
-
     generations = Generations("clusters")
-    sizes = {f"size_{cluster}": F.count_if(F.col("nearest") == cluster) for cluster in clusters}
-    for done in range(max_passes):
-        compared = _compare_with_centres(vectors, members, len(seeds))
-        state = generations.save(compared, settled=F.count_if(F.col("nearest") == F.col("cluster")), **sizes)
-        if done and state.totals["settled"] >= settled_share * state.rows:
-            return state.frame.select("doc", "cluster", F.col("cosines")[F.col("cluster")].alias("similarity"))
-        moved = state.frame.withColumn("cluster", F.col("nearest"))
-        for cluster in clusters:
-            if not state.totals[f"size_{cluster}"]:
-                moved = _reseed(moved, cluster)
-        members = state.like(moved.select("doc", "fingerprint", "cluster"))
+    with cached(vectors.entries) as entries:
+        members, n_clusters = _seed(entries, k)
+        if not n_clusters:
+            return vectors.docs.named(members.frame.select("doc", "cluster", F.lit(1.0).alias("similarity")))
+        sizes = {f"size_{cluster}": F.count_if(F.col("nearest") == cluster) for cluster in range(n_clusters)}
+        for done in range(max_passes):
+            compared = _compare_with_centres(entries, members, n_clusters)
+            state = generations.save(compared, settled=F.count_if(F.col("nearest") == F.col("cluster")), **sizes)
+            if done and state.totals["settled"] >= settled_share * state.rows:
+                similarity = F.col("cosines")[F.col("cluster")].alias("similarity")
+                return vectors.docs.named(state.frame.select("doc", "cluster", similarity))
+            moved = state.frame.withColumn("cluster", F.col("nearest"))
+            for cluster, size in enumerate(sizes):
+                if not state.totals[size]:
+                    moved = _reseed(moved, cluster)
+            members = state.like(moved.select("doc", "fingerprint", "cluster"))
     raise NotSettledError(f"the clusters did not settle in {max_passes} passes")
 
 
-def _compare_with_centres(vectors: Measured, members: Measured, k: int) -> DataFrame:
+def _seed(entries: Measured, k: int) -> tuple[Measured, int]:
+    """``(doc, fingerprint, cluster)`` with one vector per cluster and -1 for the rest; and the cluster count."""
+    fingerprint = F.bit_xor(F.xxhash64("term", to_decimals("weight"))).alias("fingerprint")
+    documents = measure(entries.frame.groupBy("doc").agg(fingerprint))
+    seeds = [row.fingerprint for row in documents.frame.select("fingerprint").distinct().orderBy("fingerprint").take(k)]
+    cluster = _position(F.lit(seeds).cast("array<bigint>"), F.col("fingerprint"))
+    return documents.like(documents.frame.withColumn("cluster", cluster)), len(seeds)
+
+
+def _compare_with_centres(entries: Measured, members: Measured, k: int) -> DataFrame:
     """Add each member's ``cosines`` with all centres, and the ``nearest`` cluster; its own wins a tie."""
     names = [f"centre_{cluster}" for cluster in range(k)]
+    sums = (F.expr(f"sum(if(cluster = {cluster}, weight, 0)) AS {name}") for cluster, name in enumerate(names))
     centres = measure(
-        lookup_join(vectors, members, "doc")
-        .where(F.col("cluster") >= 0)
-        .groupBy("term")
-        .agg(*(F.expr(f"sum(if(cluster = {cluster}, weight, 0))").alias(name) for cluster, name in enumerate(names))),
+        lookup_join(entries, members, "doc").groupBy("term").agg(F.count("*").alias("df"), *sums),
         **{name: F.expr(f"sum({name} * {name})") for name in names},
     )
-    cosines = (F.expr(f"coalesce(sum(weight * {name}), 0)") / math.sqrt(centres.totals[name]) for name in names)
+    dots = F.array(*(F.expr(f"sum(weight * {name})") for name in names))
+    lengths = F.lit([math.sqrt(centres.totals[name]) for name in names])
     comparable = F.transform("cosines", lambda cosine: to_decimals(cosine))
-    stays = F.get(comparable, F.col("cluster")) == F.array_max(comparable)
+    best = F.array_max(comparable)
+    own = F.col("cluster")
+    nearest = F.when(F.get(comparable, own) == best, own).otherwise(_position(comparable, best))
     return (
-        lookup_join(vectors, centres, "term", "left")
+        join_back(entries, centres, "term", "df")
         .groupBy("doc")
-        .agg(F.array(*cosines).alias("cosines"))
+        .agg(dots.alias("cosines"))
         .join(members.frame, "doc")
-        .withColumn("nearest", F.when(stays, F.col("cluster")).otherwise(_position(comparable, F.array_max(comparable))))
+        .withColumn("cosines", F.zip_with("cosines", lengths, lambda dot, length: dot / length))
+        .withColumn("nearest", nearest)
     )
 
 

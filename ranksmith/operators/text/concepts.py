@@ -19,10 +19,11 @@ from pyspark.sql.types import DoubleType, StructType
 
 from ranksmith.functions.text import inverse_frequency
 from ranksmith.functions.vectors import to_lists, to_matrix
-from ranksmith.operators.common.joins import lookup_join
+from ranksmith.operators.common.joins import join_back, lookup_join
 from ranksmith.operators.common.small import sum_over_batches
 from ranksmith.operators.text.search import best_documents
-from ranksmith.runtime.scratch import Measured, checkpoint, measure
+from ranksmith.operators.text.vectors import DocumentVectors
+from ranksmith.runtime.scratch import Measured, cached, checkpoint, measure
 from ranksmith.runtime.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -34,57 +35,62 @@ _QUERIES_PER_SCAN = 1024
 
 @dataclass(frozen=True)
 class ConceptSpace:
+    vectors: DocumentVectors
     terms: DataFrame
-    """``(term, size, vector)``, where ``size`` is the term's document frequency."""
+    """``(term, vector)`` by term key."""
 
     documents: DataFrame
-    """``(doc, size, vector)``, where ``size`` is the document's number of distinct terms."""
+    """``(doc, vector)`` by document key."""
 
     strengths: tuple[float, ...]
     """The singular value of each concept, largest first."""
 
 
-def learn_concepts(vectors: Measured, rank: int = 16, iterations: int = 2) -> ConceptSpace:
-    """The strongest ``rank`` concepts of the unit vectors ``(doc, term, weight)``."""
+def learn_concepts(vectors: DocumentVectors, rank: int = 16, iterations: int = 2) -> ConceptSpace:
+    """The strongest ``rank`` concepts of a corpus."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     width = rank + _SPARE_DIRECTIONS
     signs = ", ".join(f"bit_get(xxhash64(term, {slot // 64}), {slot % 64}) - 0.5D" for slot in range(width))
-    documents = checkpoint(_combine(vectors.frame.withColumn("vector", F.expr(f"array({signs})")), "doc", width))
-    for _ in range(iterations):
-        basis = _transform(documents, _whitening(_gram(documents, width)))
-        terms = measure(_combine(lookup_join(vectors, basis, "doc"), "term", width))
-        documents = checkpoint(_combine(lookup_join(vectors, terms, "term"), "doc", width))
+    with cached(vectors.entries) as entries:
+        documents = checkpoint(_combine(entries.frame.withColumn("vector", F.expr(f"array({signs})")), "doc", width))
+        for _ in range(iterations):
+            basis = measure(_transform(documents, _whitening(_gram(documents, width))))
+            terms = measure(_combine(join_back(entries, basis, "doc", "size"), "term", width))
+            documents = checkpoint(_combine(join_back(entries, terms, "term", "size"), "doc", width))
 
     whitening = _whitening(_gram(terms.frame, width))
     energies, axes = np.linalg.eigh(whitening.T @ _gram(documents, width) @ whitening)
     projection = whitening @ axes[:, ::-1][:, :rank]
     strengths = np.sqrt(np.maximum(energies[::-1][:rank], 0))
-    return ConceptSpace(_transform(terms.frame, projection), _transform(documents, projection), tuple(strengths))
+    placed = (_transform(table.drop("size"), projection) for table in (terms.frame, documents))
+    return ConceptSpace(vectors, *placed, tuple(strengths))
 
 
-def concept_search(space: ConceptSpace, words: Measured, n_docs: int, k: int = 10) -> DataFrame:
-    """``(query_id, place, doc, score)``: the ``k`` documents nearest to each query by cosine in the space.
+def concept_search(space: ConceptSpace, words: Measured, k: int = 10) -> DataFrame:
+    """``(query_id, place, doc, score, shared_words)``: the ``k`` documents nearest to each query by cosine.
 
-    A query is the IDF-weighted sum of its words, and one without a known word has no rows. Tasks
-    multiply their documents by a bounded block of queries and pass on only the best of each batch.
+    A query is the IDF-weighted sum of its words, and one without a known word has no rows.
+    ``shared_words`` counts the distinct words of the query that the document holds, possibly none.
+    Tasks multiply their documents by a bounded block of queries and pass on only each batch's best.
     """
-    rank = len(space.strengths)
-    weight = F.col("repeats") * inverse_frequency(n_docs, "size")
-    queries = measure(_combine(lookup_join(space.terms, words, "term").withColumn("weight", weight), "query_id", rank))
+    vectors, rank = space.vectors, len(space.strengths)
+    weight = (F.col("repeats") * inverse_frequency(vectors.n_docs, "df")).alias("weight")
+    known = measure(
+        lookup_join(vectors.terms.table, words.renamed(term="name"), "name").select("query_id", "term", weight)
+    )
+    queries = measure(_combine(lookup_join(space.terms, known, "term"), "query_id", rank))
     scans = max(1, math.ceil(queries.rows / _QUERIES_PER_SCAN))
     blocks = (queries.frame.where(F.pmod(F.xxhash64("query_id"), F.lit(scans)) == scan) for scan in range(scans))
-    nearby = (_nearby_documents(space.documents, block, rank, k) for block in blocks)
-    return best_documents(reduce(DataFrame.unionByName, nearby), k).select("query_id", "place", "doc", "score")
-
+    nearby = measure(
+        reduce(DataFrame.unionByName, (_nearby_documents(space.documents, block, rank, k) for block in blocks))
+    )
 
-def with_shared_words(results: DataFrame, words: Measured, vectors: Measured) -> DataFrame:
-    """Add ``shared_words``: how many of the query's distinct words the document holds, possibly none."""
-    stored = checkpoint(results)
-    wanted = stored.join(words.frame, "query_id").select("query_id", "doc", "term")
-    shared = lookup_join(vectors, wanted, ["doc", "term"]).groupBy("query_id", "doc").agg(F.count("*").alias("shared_words"))
-    return stored.join(shared, ["query_id", "doc"], "left").select(
-        *results.columns, F.coalesce("shared_words", F.lit(0)).alias("shared_words")
+    wanted = nearby.frame.join(known.frame, "query_id").select("query_id", "doc", "term")
+    shared = lookup_join(vectors.entries, wanted, ["doc", "term"]).groupBy("query_id", "doc").count()
+    results = nearby.like(nearby.frame.join(shared, ["query_id", "doc"], "left"))
+    return best_documents(vectors.docs.restore(results, "doc"), k).select(
+        "query_id", "place", "doc", "score", F.coalesce("count", F.lit(0)).alias("shared_words")
     )
 
 
@@ -132,7 +138,9 @@ def _nearby_documents(documents: DataFrame, queries: DataFrame, rank: int, k: in
             kept = min(k, batch.num_rows)
             # Near ties are passed on too, so that the final order does not depend on the batches.
             docs, asked = np.nonzero(cosines >= np.partition(cosines, -kept, axis=0)[-kept] - 1e-9)
-            yield pa.record_batch({"query_id": query_ids.take(asked), "doc": batch["doc"].take(docs), "score": cosines[docs, asked]})
+            yield pa.record_batch(
+                {"query_id": query_ids.take(asked), "doc": batch["doc"].take(docs), "score": cosines[docs, asked]}
+            )
 
     schema = StructType([queries.schema["query_id"], documents.schema["doc"]]).add("score", DoubleType())
     return documents.mapInArrow(best_of_batches, schema)

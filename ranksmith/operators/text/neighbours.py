@@ -16,87 +16,96 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.operators.common.joins import lookup_join
+from ranksmith.operators.common.joins import frame_of, join_back, lookup_join
 from ranksmith.operators.common.ordering import best_first, top_k
-from ranksmith.operators.text.terms import MARKER
-from ranksmith.runtime.scratch import Measured, measure
+from ranksmith.operators.text.vectors import DocumentVectors
+from ranksmith.runtime.scratch import Measured, cached, measure
 
 _FIRST_WIDTH = 3
 _AUDITED_DOCUMENTS = 32
 
 
-def similar_documents(vectors: Measured, k: int = 5, quality: float = 0.9) -> DataFrame:
+def similar_documents(vectors: DocumentVectors, k: int = 5, quality: float = 0.9) -> DataFrame:
     """``(doc, place, neighbour, cosine)``: up to ``k`` other documents for each, with their true cosines.
 
     For the audited documents, the cosines found add up to at least ``quality`` of the best possible.
     """
-    terms = measure(
-        vectors.frame.groupBy("term").agg(F.count("*").alias("df"), F.sum("weight").alias("mass")).where("df > 1"),
-        largest_df=F.max("df"),
-    )
-    probes = measure(vectors.frame.select("doc").distinct().orderBy(F.xxhash64("doc"), "doc").limit(_AUDITED_DOCUMENTS))
-    exact = _products(vectors, _as_neighbours(lookup_join(vectors, probes, "doc", "left_semi")))
-    ideal = _total(top_k(exact, ["neighbour"], best_first("cosine", "doc"), k))
-
-    width = _FIRST_WIDTH
-    while True:
-        pairs = _promising_pairs(vectors, terms, champions=width, pairs_per_doc=width * k)
-        found = measure(top_k(_true_cosines(pairs, vectors), ["doc"], best_first("cosine", "neighbour"), k))
-        is_exact = width >= (terms.totals["largest_df"] or 0)
-        if is_exact or _total(lookup_join(found, probes, "doc", "left_semi")) >= quality * ideal:
-            return found.frame.select("doc", "place", "neighbour", "cosine")
-        width *= 2
-
-
-def _promising_pairs(vectors: Measured, terms: Measured, champions: int, pairs_per_doc: int) -> Measured:
+    # Keys are hashes, so the smallest ones are a fair and repeatable choice.
+    audited = [row.doc for row in vectors.docs.table.frame.select("doc").orderBy("doc").take(_AUDITED_DOCUMENTS)]
+    is_audited = F.col("doc").isin(audited)
+
+    def best_total(pairs: DataFrame, per: str) -> float:
+        return top_k(pairs, [per], [F.desc("cosine")], k).agg(F.sum("cosine")).first()[0] or 0.0
+
+    with cached(vectors.entries) as entries:
+        ideal = best_total(_sum_products(_meet(entries, _as_neighbours(entries.frame.where(is_audited)))), "neighbour")
+        width = _FIRST_WIDTH
+        while True:
+            found = measure(_true_cosines(_promising_pairs(entries, champions=width, pairs_per_doc=width * k), entries))
+            is_exact = width >= (vectors.terms.table.totals["largest_df"] or 0)
+            if is_exact or best_total(found.frame.where(is_audited), "doc") >= quality * ideal:
+                break
+            width *= 2
+    best = top_k(vectors.docs.restore(found, "neighbour"), ["doc"], best_first("cosine", "neighbour"), k)
+    return vectors.docs.restore(best, "doc").select("doc", "place", "neighbour", "cosine")
+
+
+def _promising_pairs(entries: Measured, champions: int, pairs_per_doc: int) -> Measured:
     """``(doc, neighbour, is_shorter)`` for each document's highest estimated cosines."""
-    common = measure(terms.frame.where(F.col("df") > champions), squares=F.sum(F.col("mass") * F.col("mass")))
-    closeness = F.coalesce(F.sum(F.col("weight") * F.col("mass")), F.lit(0.0)) / math.sqrt(common.totals["squares"] or 1)
-    documents = measure(
-        lookup_join(vectors, common, "term", "left").groupBy("doc").agg(closeness.alias("closeness"), F.count("*").alias("size"))
-    )
-    # A made-up term of no weight, which every document has, lets each meet the most average ones.
-    postings = vectors.frame.withColumn("merit", F.col("weight")).unionByName(
-        documents.frame.select("doc", F.lit(MARKER).alias("term"), F.lit(0.0).alias("weight"), F.col("closeness").alias("merit"))
+    documents = _closeness_to_average(entries, champions)
+    best_per_term = top_k(entries.frame, ["term"], best_first("weight", "doc"), champions)
+    met = _meet(entries, _as_neighbours(best_per_term)).drop("term")
+    # The most average documents are good neighbours to many, without being champions of any term.
+    most_average = documents.frame.where("closeness > 0").orderBy(*best_first("closeness", "doc")).limit(2 * champions)
+    introduced = documents.frame.select("doc", most_average.agg(F.collect_list("doc")).scalar().alias("usual")).select(
+        "doc", F.explode("usual").alias("neighbour")
     )
-    best = top_k(postings, ["term"], best_first("merit", "doc"), champions)
-    met = measure(_products(postings.drop("merit"), _as_neighbours(best)))
+    pairs = _sum_products(met.unionByName(introduced.where("doc <> neighbour"), allowMissingColumns=True))
     others = documents.renamed(doc="neighbour", closeness="other_closeness", size="other_size")
-    estimated = lookup_join(lookup_join(met, others, "neighbour"), documents, "doc").select(
+    if not documents.fits_broadcast:
+        pairs = measure(pairs)
+    estimated = lookup_join(lookup_join(pairs, others, "neighbour"), documents, "doc").select(
         "doc",
         "neighbour",
         (F.col("size") <= F.col("other_size")).alias("is_shorter"),
-        (F.col("cosine") + F.col("closeness") * F.col("other_closeness")).alias("estimate"),
+        (F.coalesce("cosine", F.lit(0.0)) + F.col("closeness") * F.col("other_closeness")).alias("estimate"),
     )
-    return measure(top_k(estimated, ["doc"], best_first("estimate", "neighbour"), pairs_per_doc).drop("estimate", "place"))
+    promising = top_k(estimated, ["doc"], best_first("estimate", "neighbour"), pairs_per_doc)
+    return measure(promising.select("doc", "neighbour", "is_shorter"))
 
 
-def _true_cosines(pairs: Measured, vectors: Measured) -> DataFrame:
+def _closeness_to_average(entries: Measured, champions: int) -> Measured:
+    """``(doc, closeness, size)``: the cosine with the sum of all documents, over terms too common to be covered."""
+    mass = F.when(F.count("*") > champions, F.sum("weight")).otherwise(0.0).alias("mass")
+    terms = measure(entries.frame.groupBy("term").agg(F.count("*").alias("df"), mass), squares=F.sum(F.pow("mass", 2)))
+    closeness = F.sum(F.col("weight") * F.col("mass")) / math.sqrt(terms.totals["squares"] or 1)
+    by_document = join_back(entries, terms, "term", "df").groupBy("doc")
+    return measure(by_document.agg(closeness.alias("closeness"), F.count("*").alias("size")))
+
+
+def _true_cosines(pairs: Measured, entries: Measured) -> DataFrame:
     """Look up the terms of each pair's shorter document in the longer one, so a huge document costs no more."""
-    is_shorter = F.col("is_shorter")
 
-    def swapped(frame: DataFrame) -> DataFrame:
-        doc, neighbour = F.col("doc"), F.col("neighbour")
-        return frame.withColumns(
-            {"doc": F.when(is_shorter, doc).otherwise(neighbour), "neighbour": F.when(is_shorter, neighbour).otherwise(doc)}
-        )
+    def swapped(rows: DataFrame) -> DataFrame:
+        own, other, keep = F.col("doc"), F.col("neighbour"), F.col("is_shorter")
+        first, second = F.when(keep, own).otherwise(other), F.when(keep, other).otherwise(own)
+        return rows.withColumns({"doc": first, "neighbour": second})
 
-    wanted = lookup_join(vectors, pairs.view(swapped), "doc")
-    shared = lookup_join(wanted, vectors.view(_as_neighbours), ["neighbour", "term"])
+    # A key of this join is asked for once per pair at most, beside all other terms of the pair, so
+    # none is hot. Leading with its hash spares the sort most of its comparisons.
+    entry = F.xxhash64("neighbour", "term")
+    wanted = lookup_join(entries, pairs.view(swapped), "doc").withColumn("entry", entry)
+    shared = wanted.join(_as_neighbours(entries).withColumn("entry", entry), ["entry", "neighbour", "term"])
     return swapped(_sum_products(shared, "is_shorter")).drop("is_shorter")
 
 
-def _as_neighbours(postings: DataFrame) -> DataFrame:
-    return postings.select(F.col("doc").alias("neighbour"), "term", F.col("weight").alias("other_weight"))
+def _as_neighbours(entries: DataFrame | Measured) -> DataFrame:
+    return frame_of(entries).select(F.col("doc").alias("neighbour"), "term", F.col("weight").alias("other_weight"))
 
 
-def _products(postings: DataFrame | Measured, few_per_term: DataFrame) -> DataFrame:
-    return _sum_products(lookup_join(postings, few_per_term, "term").where(F.col("doc") != F.col("neighbour")))
+def _meet(entries: Measured, few_per_term: DataFrame) -> DataFrame:
+    return lookup_join(entries, few_per_term, "term").where(F.col("doc") != F.col("neighbour"))
 
 
 def _sum_products(shared: DataFrame, *kept: str) -> DataFrame:
     return shared.groupBy("doc", "neighbour", *kept).agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
-
-
-def _total(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("cosine")).first()[0] or 0.0

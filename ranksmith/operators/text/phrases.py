@@ -9,6 +9,7 @@ from ranksmith.functions.text import cased_terms
 from ranksmith.operators.common.columns import with_costly_columns
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.ordering import with_total_before
+from ranksmith.operators.text.terms import MARKER
 from ranksmith.runtime.scratch import checkpoint, measure
 
 # Term offsets are summed over at most 2**16 consecutive line numbers in one task.
@@ -19,16 +20,24 @@ def phrase_matches(lines: DataFrame, queries: DataFrame) -> DataFrame:
     """``(query_id, doc, n_matches, first_line_no)`` for lines ``(doc, line_no, text)``.
 
     Queries are cut into terms as documents are, and overlapping matches each count. No document
-    is ever put together: every line reports the parts of phrases that it holds, and a phrase
-    matches where the parts that imply the same start add up to its length.
+    is ever put together: every line reports the parts of phrases that it holds. A phrase that wraps
+    matches where the parts that imply the same start in the document add up to its length.
     """
-    start = (F.col("line_offset") + F.col("shift")).alias("start")
-    return (
-        _phrase_parts(lines, queries)
-        .join(_line_offsets(lines), ["doc", "line_no"])
-        .groupBy("query_id", "doc", "length", start)
+    parts = checkpoint(_phrase_parts(lines, queries))
+    is_whole = F.col("covered") == F.col("length")
+    line_size = F.when(F.col("ends_line"), F.col("shift"))
+    block = F.shiftright("line_no", _LINE_BLOCK_BITS)
+    wrapped = (
+        with_total_before(parts.where(~is_whole), "line_offset", line_size, ["doc"], ["line_no", "ends_line"], block)
+        .where(~F.col("ends_line"))
+        .groupBy("query_id", "doc", "length", F.col("line_offset") + F.col("shift"))
         .agg(F.sum("covered").alias("covered"), F.min("line_no").alias("line_no"))
-        .where(F.col("covered") == F.col("length"))
+    )
+    within_lines, across_lines = (
+        rows.where(is_whole).select("query_id", "doc", "line_no") for rows in (parts, wrapped)
+    )
+    return (
+        within_lines.union(across_lines)
         .groupBy("query_id", "doc")
         .agg(F.count("*").alias("n_matches"), F.min("line_no").alias("first_line_no"))
     )
@@ -38,23 +47,21 @@ def _phrase_parts(lines: DataFrame, queries: DataFrame) -> DataFrame:
     """Every way to lay a phrase over a line so that all the terms that overlap agree.
 
     ``shift`` is the position in the line at which the phrase starts, negative if it starts on an
-    earlier line. ``covered`` is the number of its terms on this line.
+    earlier line. ``covered`` is the number of its terms on this line. One more row per line, marked
+    ``ends_line``, starts just behind the last term, so its ``shift`` is the line's number of terms.
     """
+    line_end = queries.sparkSession.range(1, numPartitions=1).select(F.array(F.lit(MARKER)).alias("phrase"))
     phrases = queries.select("query_id", F.transform(cased_terms("query_text"), F.lower).alias("phrase"))
     suffixes = measure(
-        phrases.select("*", F.posexplode("phrase").alias("slot", "term")).select(
-            "query_id",
-            "slot",
-            "term",
-            F.size("phrase").alias("length"),
-            F.slice("phrase", F.col("slot") + 1, F.size("phrase")).alias("suffix"),
-        ),
+        phrases.unionByName(line_end, allowMissingColumns=True)
+        .select("*", F.size("phrase").alias("length"), F.posexplode("phrase").alias("slot", "term"))
+        .select("query_id", "slot", "term", "length", F.slice("phrase", F.col("slot") + 1, "length").alias("suffix")),
         longest=F.max("length"),
     )
-    ahead = F.slice("terms", F.col("pos") + 1, suffixes.totals["longest"] or 1)
+    ahead = F.slice("terms", F.col("pos") + 1, suffixes.totals["longest"])
     tokens = (
         with_costly_columns(lines, terms=F.transform(cased_terms("text"), F.lower))
-        .select("doc", "line_no", "terms", F.posexplode("terms").alias("pos", "term"))
+        .select("doc", "line_no", "terms", F.posexplode(F.array_append("terms", MARKER)).alias("pos", "term"))
         .select("doc", "line_no", "pos", "term", ahead.alias("ahead"))
     )
     covered = F.least(F.size("ahead"), F.size("suffix"))
@@ -67,14 +74,8 @@ def _phrase_parts(lines: DataFrame, queries: DataFrame) -> DataFrame:
             "doc",
             "line_no",
             "length",
+            (F.col("term") == MARKER).alias("ends_line"),
             (F.col("pos") - F.col("slot")).alias("shift"),
             covered.alias("covered"),
         )
     )
-
-
-def _line_offsets(lines: DataFrame) -> DataFrame:
-    """``(doc, line_no, line_offset)``: the number of terms on the earlier lines of the document."""
-    sizes = checkpoint(lines.select("doc", "line_no", F.array_size(cased_terms("text")).alias("n_terms")))
-    block = F.shiftright("line_no", _LINE_BLOCK_BITS)
-    return with_total_before(sizes, "line_offset", F.col("n_terms"), ["doc"], ["line_no"], block).drop("n_terms")

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ranksmith.functions.text import typed_words
+from ranksmith.functions.text import may_hold_any, typed_words
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.ordering import best_first, top_k
-from ranksmith.operators.text.terms import corpus_size, count_wanted_terms
-from ranksmith.operators.text.tfidf import document_frequency, document_lengths, weigh_counts
-from ranksmith.runtime.scratch import Measured, checkpoint, measure
+from ranksmith.operators.text.terms import marked_word_count
+from ranksmith.operators.text.tfidf import document_frequency, document_lengths, tfidf
+from ranksmith.runtime.scratch import Measured, measure
 
 
 def single_query(spark: SparkSession, text: str) -> DataFrame:
@@ -32,11 +32,6 @@ def query_words(queries: DataFrame) -> Measured:
     )
 
 
-def index_for_words(docs: DataFrame, words: Measured, n_docs: int | None = None) -> DataFrame:
-    """The part of a corpus's index that ``words`` can match, without building the rest of it."""
-    return weigh_counts(count_wanted_terms(docs, words), corpus_size(docs) if n_docs is None else n_docs)
-
-
 def match_terms(index: DataFrame, words: Measured) -> DataFrame:
     """One row per query word and document that holds it, with the word's ``contribution`` to the score."""
     return lookup_join(index, words, "term").withColumn("contribution", F.col("repeats") * F.col("tfidf"))
@@ -47,10 +42,11 @@ def search(index: DataFrame, words: Measured) -> DataFrame:
     return match_terms(index, words).groupBy("query_id", "doc").agg(F.sum("contribution").alias("score"))
 
 
-def search_corpus(docs: DataFrame, text: str, n_docs: int | None = None) -> DataFrame:
-    """``(doc, score)`` for one query, straight from the documents."""
+def search_corpus(docs: DataFrame, text: str) -> DataFrame:
+    """``(doc, score)`` for one query, straight from the documents. Rows that cannot match are not cut into terms."""
     words = query_words(single_query(docs.sparkSession, text))
-    return search(index_for_words(docs, words, n_docs), words).select("doc", "score")
+    promising = F.when(may_hold_any(F.col("text"), sorted(set(text.split(" ")) - {""})), F.col("text"))
+    return search(tfidf(docs.withColumn("text", promising), wanted=words), words).select("doc", "score")
 
 
 def match_details(index: DataFrame, words: Measured) -> DataFrame:
@@ -68,15 +64,15 @@ def best_documents(scores: DataFrame, k: int = 10) -> DataFrame:
 
 def result_pages(scores: DataFrame, k: int = 10) -> DataFrame:
     """:func:`best_documents` with ``n_hits``, the number of all documents that match the query."""
-    stored = checkpoint(scores)
-    hits = stored.groupBy("query_id").agg(F.count("*").alias("n_hits"))
-    return best_documents(stored, k).join(hits, "query_id")
+    # Counting the scores, not the rows, makes both sides need the same shuffle, which Spark then shares.
+    hits = scores.groupBy("query_id").agg(F.count("score").alias("n_hits"))
+    return best_documents(scores, k).join(hits, "query_id")
 
 
 def length_normalized_search(index: DataFrame, words: Measured) -> DataFrame:
     """Like :func:`search` over a whole index, with each score divided by its document's length."""
-    with_length = lookup_join(index, document_lengths(index), "doc")
-    return search(with_length.select("term", "doc", (F.col("tfidf") / F.col("length")).alias("tfidf")), words)
+    scores = search(index, words).join(document_lengths(index), "doc")
+    return scores.select("query_id", "doc", (F.col("score") / F.col("length")).alias("score"))
 
 
 def unmatched_words(requests: DataFrame, docs: DataFrame) -> DataFrame:
@@ -90,7 +86,7 @@ def unmatched_words(requests: DataFrame, docs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_requests"))
         .withColumn("term", F.lower("word"))
     )
-    found = document_frequency(count_wanted_terms(docs, asked))
+    found = document_frequency(marked_word_count(docs, asked))
     # Terms are lower case, so a word is a term exactly if it is its own lowered form and that is found.
     return (
         asked.frame.join(found, "term", "left")

@@ -22,29 +22,28 @@ def tokenize(docs: DataFrame, lowercase: bool = True) -> DataFrame:
 
 def doc_word_count(docs: DataFrame, lowercase: bool = True) -> DataFrame:
     """``(term, doc, n)``: how often each document holds each term."""
-    return _count(tokenize(docs, lowercase))
+    return _count(tokenize(docs, lowercase).select("term", "doc"))
 
 
-def marked_word_count(docs: DataFrame) -> DataFrame:
+def marked_word_count(docs: DataFrame, wanted: Measured | None = None) -> DataFrame:
     """Like :func:`doc_word_count`, with a row for ``MARKER`` in every document, even an empty one.
 
-    Any other columns are kept and must have one value per document.
+    The marker's document frequency is the size of the corpus, which so needs no pass of its own.
+    Any other columns of ``docs`` are kept and must have one value per document.
+
+    With ``wanted``, only the values of its ``term`` column are counted. A small list filters the
+    tokens where they are read, so that no other term reaches a shuffle.
     """
     kept = [column for column in docs.columns if column != "text"]
     terms = F.array_prepend(cased_terms(F.coalesce("text", F.lit(""))), MARKER)
-    tokens = docs.select(F.explode(terms).alias("term"), *kept)
-    return tokens.groupBy(F.lower("term").alias("term"), *kept).agg(F.count("*").alias("n"))
-
-
-def count_wanted_terms(docs: DataFrame, wanted: Measured) -> DataFrame:
-    """The rows of :func:`doc_word_count` whose term is in the ``term`` column of ``wanted``.
-
-    A small list filters the tokens where they are read, so no other term reaches a shuffle.
-    """
-    terms = wanted.view(lambda frame: frame.select("term"))
-    if terms.fits_broadcast:
-        return _count(lookup_join(tokenize(docs), terms, "term", "left_semi"))
-    return lookup_join(measure(doc_word_count(docs)), terms, "term", "left_semi")
+    tokens = docs.select(F.explode(terms).alias("term"), *kept).withColumn("term", F.lower("term"))
+    if wanted is None:
+        return _count(tokens)
+    marker = docs.sparkSession.range(1, numPartitions=1).select(F.lit(MARKER))
+    allowed = wanted.like(wanted.frame.select("term").union(marker))
+    if allowed.fits_broadcast:
+        return _count(lookup_join(tokens, allowed, "term", "left_semi"))
+    return lookup_join(measure(_count(tokens)), allowed, "term", "left_semi")
 
 
 def term_frequency(docs: DataFrame) -> DataFrame:
@@ -65,4 +64,4 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def _count(tokens: DataFrame) -> DataFrame:
-    return tokens.groupBy("term", "doc").agg(F.count("*").alias("n"))
+    return tokens.groupBy(*tokens.columns).agg(F.count("*").alias("n"))

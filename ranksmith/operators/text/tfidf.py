@@ -6,12 +6,14 @@ A term found ``n`` times in a document and in ``df`` of ``N`` documents weighs
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.functions.text import IdfForm, inverse_frequency, log_frequency
-from ranksmith.operators.common.joins import lookup_join
-from ranksmith.operators.text.terms import corpus_size, doc_word_count
+from ranksmith.operators.common.joins import join_back
+from ranksmith.operators.text.terms import MARKER, marked_word_count
 from ranksmith.runtime.scratch import Measured, measure
 
 
@@ -20,45 +22,55 @@ def document_frequency(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def inverse_document_frequency(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
-    """The vocabulary: ``(term, df, n_docs, idf, idf_exact)``."""
-    n_docs = corpus_size(docs) if n_docs is None else n_docs
-    return document_frequency(doc_word_count(docs)).select(
-        "term",
-        "df",
-        F.lit(n_docs).cast("long").alias("n_docs"),
-        inverse_frequency(n_docs, "df").alias("idf"),
-        inverse_frequency(n_docs, "df", "exact").alias("idf_exact"),
-    )
+@dataclass(frozen=True)
+class Vocabulary:
+    terms: Measured
+    """``(term, df)``."""
 
+    n_docs: int
 
-def with_document_frequency(counts: DataFrame) -> DataFrame:
-    """Add ``df`` to ``(term, doc, n)`` rows. They are stored first, so the text is cut only once."""
-    stored = measure(counts)
-    return lookup_join(stored, document_frequency(stored.frame), "term")
+    @classmethod
+    def of(cls, marked_counts: DataFrame) -> Vocabulary:
+        """From the result of :func:`marked_word_count`."""
+        is_marker = F.col("term") == MARKER
+        stored = measure(document_frequency(marked_counts), n_docs=F.max(F.when(is_marker, F.col("df"))))
+        return cls(stored.like(stored.frame.where(~is_marker)), stored.totals["n_docs"] or 0)
 
+    def attach(self, counts: DataFrame | Measured) -> DataFrame:
+        """Add ``df`` to the counts that the vocabulary was made from, and drop their markers."""
+        return join_back(counts, self.terms, "term", "df")
 
-def tfidf_weight(n_docs: int, idf: IdfForm = "floor") -> Column:
-    """The weight of a row that has the columns ``n`` and ``df``."""
-    return log_frequency("n") * inverse_frequency(n_docs, "df", idf)
+    def weight(self, idf: IdfForm = "floor") -> Column:
+        """The weight of a row that has the columns ``n`` and ``df``."""
+        return log_frequency("n") * inverse_frequency(self.n_docs, "df", idf)
 
 
-def weigh_counts(counts: DataFrame, n_docs: int, idf: IdfForm = "floor") -> DataFrame:
-    """``(term, doc, tfidf)`` from counts that are complete for every term they mention."""
-    return with_document_frequency(counts).select("term", "doc", tfidf_weight(n_docs, idf).alias("tfidf"))
+def inverse_document_frequency(docs: DataFrame) -> DataFrame:
+    """The vocabulary: ``(term, df, n_docs, idf, idf_exact)``."""
+    vocabulary = Vocabulary.of(marked_word_count(docs))
+    return vocabulary.terms.frame.select(
+        "term",
+        "df",
+        F.lit(vocabulary.n_docs).cast("long").alias("n_docs"),
+        inverse_frequency(vocabulary.n_docs, "df").alias("idf"),
+        inverse_frequency(vocabulary.n_docs, "df", "exact").alias("idf_exact"),
+    )
 
 
-def tfidf(docs: DataFrame, idf: IdfForm = "floor", n_docs: int | None = None) -> DataFrame:
-    """The index of a corpus: ``(term, doc, tfidf)``. Pass ``n_docs`` if it is already known."""
-    return weigh_counts(doc_word_count(docs), corpus_size(docs) if n_docs is None else n_docs, idf)
+def postings(docs: DataFrame, wanted: Measured | None = None) -> tuple[DataFrame, Vocabulary]:
+    """``(term, doc, n, df)`` and the vocabulary. The counts are stored, so the text is cut only once."""
+    counts = measure(marked_word_count(docs, wanted))
+    vocabulary = Vocabulary.of(counts.frame)
+    return vocabulary.attach(counts), vocabulary
 
 
-def document_lengths(index: DataFrame) -> DataFrame:
-    """``(doc, length)``: the Euclidean length of each document's vector of weights."""
-    return index.groupBy("doc").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
+def tfidf(docs: DataFrame, idf: IdfForm = "floor", wanted: Measured | None = None) -> DataFrame:
+    """The index of a corpus, ``(term, doc, tfidf)``, or only its part for the ``term`` values of ``wanted``."""
+    rows, vocabulary = postings(docs, wanted)
+    return rows.select("term", "doc", vocabulary.weight(idf).alias("tfidf"))
 
 
-def unit_vectors(index: DataFrame) -> Measured:
-    """``(doc, term, weight)``, stored, with every document scaled to length 1."""
-    with_length = lookup_join(index, document_lengths(index), "doc")
-    return measure(with_length.select("doc", "term", (F.col("tfidf") / F.col("length")).alias("weight")))
+def document_lengths(index: DataFrame) -> DataFrame:
+    """``(doc, length, size)``: the Euclidean length of each document's weights, and their number."""
+    length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")))
+    return index.groupBy("doc").agg(length.alias("length"), F.count("*").alias("size"))

@@ -27,7 +27,8 @@ def trained(applications: str) -> str:
     facts AS ({categories_of("cases")}),
     dictionary AS (SELECT feature, category FROM facts UNION SELECT 'bucket', unnest(['0', '1', '2'])),
     tallies AS (
-        SELECT label, feature, category, count(side) AS n, sum(count(side)) OVER (PARTITION BY feature, label) AS in_class,
+        SELECT label, feature, category, count(side) AS n,
+               sum(count(side)) OVER (PARTITION BY feature, label) AS in_class,
                sum(count(side)) OVER (PARTITION BY feature) AS in_all, count(*) OVER (PARTITION BY label) AS width
         FROM (SELECT *, unnest([0, 1]) AS label FROM dictionary)
         LEFT JOIN (FROM facts WHERE side = 'train') USING (label, feature, category)
@@ -61,16 +62,18 @@ def predicted(cases: str) -> str:
 
 
 def _validated(period: str, learns_from: str, alphas: str, skip_unseen: bool) -> str:
-    """The table ``verdicts``: each case under the presence model of the periods that stand in ``learns_from`` to its own."""
+    """The table ``verdicts``: each case as predicted from the periods that are ``learns_from`` its own."""
     return f"""
-    facts AS (FROM (SELECT *, {period} AS period FROM ({categories_of(f"({cases_of('applications')})")})) WHERE period IS NOT NULL),
+    cases AS (SELECT *, {period} AS period FROM ({cases_of("applications")}) WHERE period IS NOT NULL),
+    facts AS ({categories_of("cases")}),
     tallies AS (
         SELECT period, feature, category, count(*) FILTER (label = 0) AS n_0, count(*) FILTER (label = 1) AS n_1
         FROM facts GROUP BY ALL
     ),
     learned AS (
         SELECT tested.period, feature, category, sum(n_0) AS k_0, sum(n_1) AS k_1
-        FROM (SELECT DISTINCT period FROM facts) AS tested JOIN tallies ON tallies.period {learns_from} tested.period GROUP BY ALL
+        FROM (SELECT DISTINCT period FROM facts) AS tested
+        JOIN tallies ON tallies.period {learns_from} tested.period GROUP BY ALL
     ),
     sizes AS (
         SELECT period, sum(k_0) AS c_0, sum(k_1) AS c_1, unnest({alphas})::DOUBLE AS alpha
@@ -78,7 +81,8 @@ def _validated(period: str, learns_from: str, alphas: str, skip_unseen: bool) ->
     ),
     evidence AS (
         SELECT *, {skip_unseen} AND k_0 IS NULL AND feature <> 'bucket' AS skipped,
-               ln((coalesce(k_1, 0) + alpha) / (c_1 + 2 * alpha)) - ln((coalesce(k_0, 0) + alpha) / (c_0 + 2 * alpha)) AS log_odds
+               ln((coalesce(k_1, 0) + alpha) / (c_1 + 2 * alpha))
+               - ln((coalesce(k_0, 0) + alpha) / (c_0 + 2 * alpha)) AS log_odds
         FROM facts JOIN sizes USING (period) LEFT JOIN learned USING (period, feature, category)
     ),
     verdicts AS (
@@ -98,7 +102,8 @@ split_lines AS (
 ),
 records AS (
     SELECT file_name, line, fields[1] AS status, fields[3] AS soc, fields[9] AS state,
-           CASE WHEN regexp_full_match(trim(fields[6], E' \\t'), '{NUMBER}') THEN TRY_CAST(fields[6] AS DOUBLE) END AS wage,
+           CASE WHEN regexp_full_match(trim(fields[6], E' \\t'), '{NUMBER}')
+                THEN TRY_CAST(fields[6] AS DOUBLE) END AS wage,
            CASE WHEN NOT is_whole THEN 'fields' WHEN NOT coalesce(isfinite(wage), false) THEN 'wage' END AS problem
     FROM split_lines
 )"""
@@ -124,7 +129,8 @@ WITH {_RECORDS},
 {trained(f"(SELECT *, row_number() OVER () AS id, {side_of('line')} AS side FROM records WHERE problem IS NULL)")},
 {_HELD_OUT}
 SELECT model, (SELECT count(*) FROM cases WHERE side = 'train') AS n_train, count(is_right) AS n_test, {_ACCURACY}
-FROM {_BOTH_MODELS} LEFT JOIN (SELECT model, prediction = label AS is_right FROM predictions) USING (model) GROUP BY model
+FROM {_BOTH_MODELS} LEFT JOIN (SELECT model, prediction = label AS is_right FROM predictions) USING (model)
+GROUP BY model
 """
 
 CASES = f"SELECT case_id, label, bucket, soc, state FROM ({cases_of('applications')})"
@@ -138,7 +144,10 @@ FROM dictionary LEFT JOIN facts USING (feature, category) GROUP BY feature, cate
 ONE_HOT_POSITIONS = f"""
 SELECT case_id, label, (3 + max(soc_no) OVER () + max(state_no) OVER ())::INT AS width, bucket AS bucket_pos,
        (2 + soc_no)::INT AS soc_pos, (2 + max(soc_no) OVER () + state_no)::INT AS state_pos
-FROM (SELECT *, dense_rank() OVER (ORDER BY soc) AS soc_no, dense_rank() OVER (ORDER BY state) AS state_no FROM ({CASES}))
+FROM (
+    SELECT *, dense_rank() OVER (ORDER BY soc) AS soc_no, dense_rank() OVER (ORDER BY state) AS state_no
+    FROM ({CASES})
+)
 """
 
 SIDES = f"SELECT case_id, {side_of('case_id')} AS side FROM applications"
@@ -170,12 +179,15 @@ WITH {REGISTER_MODELS}, {_HELD_OUT},
 guesses AS (
     SELECT model, label, prediction FROM {_BOTH_MODELS} LEFT JOIN predictions USING (model)
     UNION ALL
-    SELECT 'majority', CASE WHEN side = 'test' THEN label END, (SELECT (avg(label) >= 0.5)::INT FROM cases WHERE side = 'train')
+    SELECT 'majority', CASE WHEN side = 'test' THEN label END,
+           (SELECT (avg(label) >= 0.5)::INT FROM cases WHERE side = 'train')
     FROM cases
 )
 SELECT model,
-       count(*) FILTER (label = 1 AND prediction = 1) AS true_pos, count(*) FILTER (label = 0 AND prediction = 1) AS false_pos,
-       count(*) FILTER (label = 1 AND prediction = 0) AS false_neg, count(*) FILTER (label = 0 AND prediction = 0) AS true_neg,
+       count(*) FILTER (label = 1 AND prediction = 1) AS true_pos,
+       count(*) FILTER (label = 0 AND prediction = 1) AS false_pos,
+       count(*) FILTER (label = 1 AND prediction = 0) AS false_neg,
+       count(*) FILTER (label = 0 AND prediction = 0) AS true_neg,
        (true_pos + true_neg) / nullif(count(label), 0) AS accuracy,
        true_neg / nullif(true_neg + false_neg, 0) AS precision_0, true_neg / nullif(true_neg + false_pos, 0) AS recall_0
 FROM guesses GROUP BY model

@@ -10,7 +10,6 @@ from ranksmith.operators.common.sampling import train_test_split
 from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.operators.graph.pages import extract_pages
 from ranksmith.operators.text.search import query_words
-from ranksmith.operators.text.terms import corpus_size
 from ranksmith.operators.text.tfidf import tfidf
 from ranksmith.runtime.scratch import Measured, scratch_path
 from ranksmith.sources.line_files import write_line_files
@@ -31,12 +30,8 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "corpus_lines").select("file_name", "line").toDF("doc", "text")
 
 
-def corpus_files(spark: SparkSession, data_dir: str) -> int:
-    return corpus_size(read_table(spark, data_dir, "corpus_lines").withColumnRenamed("file_name", "doc"))
-
-
 def corpus_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf(corpus(spark, data_dir), n_docs=corpus_files(spark, data_dir))
+    return tfidf(corpus(spark, data_dir))
 
 
 def by_file_name(rows: DataFrame) -> DataFrame:

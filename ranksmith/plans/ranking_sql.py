@@ -128,7 +128,8 @@ _HITS_ITERATIONS = ",".join(
 
 HUBS_AND_AUTHORITIES = f"""
 WITH {GRAPH}, hubs0 AS (SELECT DISTINCT src AS node, 1::DOUBLE AS hub FROM links), {_HITS_ITERATIONS}
-SELECT node, coalesce(hub, 0) AS hub, coalesce(authority, 0) AS authority FROM hubs10 FULL JOIN authorities10 USING (node)
+SELECT node, coalesce(hub, 0) AS hub, coalesce(authority, 0) AS authority
+FROM hubs10 FULL JOIN authorities10 USING (node)
 """
 
 RANKED_PAGE_SEARCH = f"""

@@ -53,7 +53,8 @@ split_lines AS (
 numeric_lines AS (
     SELECT dataset, [TRY_CAST(field AS DOUBLE) FOR field IN fields] AS vals FROM split_lines
     WHERE len(fields) >= 2 AND list_bool_and(
-        [regexp_full_match(field, '{NUMBER}') AND coalesce(isfinite(TRY_CAST(field AS DOUBLE)), false) FOR field IN fields]
+        [regexp_full_match(field, '{NUMBER}') AND coalesce(isfinite(TRY_CAST(field AS DOUBLE)), false)
+         FOR field IN fields]
     )
 ),
 widths AS (
@@ -66,11 +67,13 @@ field_values AS (SELECT *, (generate_subscripts(vals, 1) - 1)::INT AS i, unnest(
 USABLE = """
 usable AS (
     SELECT *, [y, x1, x2, x3, x4, x5, x6] AS vals, [1, x1, x2, x3, x4, x5, x6] AS design FROM observations
-    WHERE isfinite(y) AND isfinite(x1) AND isfinite(x2) AND isfinite(x3) AND isfinite(x4) AND isfinite(x5) AND isfinite(x6)
+    WHERE isfinite(y) AND isfinite(x1) AND isfinite(x2) AND isfinite(x3)
+      AND isfinite(x4) AND isfinite(x5) AND isfinite(x6)
 )"""
 
 _ONE_FIT = f"{USABLE}, {least_squares('SELECT 0, vals, 0 FROM usable')}"
-_MODELS = "models AS (SELECT problem, list(coefficient ORDER BY i) AS weights FROM fits WHERE NOT singular GROUP BY problem)"
+_MODELS = """
+models AS (SELECT problem, list(coefficient ORDER BY i) AS weights FROM fits WHERE NOT singular GROUP BY problem)"""
 _PREDICTION = "list_dot_product(design, (SELECT weights FROM models))"
 
 FIELD_PROFILES = f"""
@@ -100,7 +103,9 @@ leverages AS (
     SELECT 0, 1 - sum(swept.v * swept.mean * spread.mean)
     FROM swept JOIN spread ON spread.i = swept.j AND spread.j = 0 WHERE swept.i > 0 AND swept.j > 0
 ),
-residual AS (SELECT problem, v AS mean_square, CASE WHEN varies THEN covariance END AS total FROM swept WHERE i = 0 AND j = 0)
+residual AS (
+    SELECT problem, v AS mean_square, CASE WHEN varies THEN covariance END AS total FROM swept WHERE i = 0 AND j = 0
+)
 SELECT {TERM_NAME}, coefficient, sqrt(mean_square / nullif(n - 7, 0) * leverage) AS std_error, n,
        sqrt(mean_square) AS rmse, 1 - mean_square / total AS r_squared
 FROM fits JOIN leverages USING (i) JOIN residual USING (problem)
@@ -119,7 +124,8 @@ predictions AS (
     WHERE len(design) = 7
 )
 SELECT obs_id, prediction,
-       CASE WHEN isfinite(y) THEN abs(y - prediction) > 3 * (SELECT sqrt(v) FROM swept WHERE i = 0 AND j = 0) END AS is_outlier
+       CASE WHEN isfinite(y)
+            THEN abs(y - prediction) > 3 * (SELECT sqrt(v) FROM swept WHERE i = 0 AND j = 0) END AS is_outlier
 FROM observations LEFT JOIN predictions USING (obs_id)
 """
 
@@ -144,7 +150,10 @@ FROM folded JOIN trials USING (fold) LEFT JOIN models USING (problem) GROUP BY A
 
 COLLINEARITY = f"""
 WITH RECURSIVE {_ONE_FIT},
-own AS (SELECT i, CASE WHEN varies THEN covariance END AS variance, CASE WHEN NOT singular THEN -v END AS inverse FROM swept WHERE i = j),
+own AS (
+    SELECT i, CASE WHEN varies THEN covariance END AS variance, CASE WHEN NOT singular THEN -v END AS inverse
+    FROM swept WHERE i = j
+),
 pairs AS (SELECT i, unnest(range(1, 7)) AS j FROM range(1, 7) AS features (i))
 SELECT 'x' || pairs.i AS feature, 'x' || pairs.j AS other_feature,
        covariance / sqrt(own.variance * other.variance) AS correlation, own.variance * own.inverse AS inflation

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ranksmith.jobs import text as jobs
 from ranksmith.operators.text import concepts, search
 from ranksmith.operators.text.phrases import phrase_matches
-from ranksmith.operators.text.tfidf import tfidf, unit_vectors
-from ranksmith.plans.inputs import as_folder, by_file_name, corpus, corpus_files, corpus_index, saved_words
+from ranksmith.operators.text.tfidf import tfidf
+from ranksmith.operators.text.vectors import DocumentVectors
+from ranksmith.plans.inputs import as_folder, by_file_name, corpus, corpus_index, saved_words
 from ranksmith.runtime.scratch import scratch_path
 from ranksmith.sources.index_store import save_index
 from ranksmith.sources.tables import read_for_parsing, read_table
@@ -33,7 +34,7 @@ def saved_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best files for every saved query, with its number of hits."""
     words = saved_words(spark, data_dir)
-    index = search.index_for_words(corpus(spark, data_dir), words, corpus_files(spark, data_dir))
+    index = tfidf(corpus(spark, data_dir), wanted=words)
     pages = search.result_pages(search.search(index, words))
     return by_file_name(pages.select("query_id", "place", "doc", "score", "n_hits"))
 
@@ -41,7 +42,7 @@ def search_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each word of a saved query adds to each file's score, and which files hold all the words."""
     words = saved_words(spark, data_dir)
-    index = search.index_for_words(corpus(spark, data_dir), words, corpus_files(spark, data_dir))
+    index = tfidf(corpus(spark, data_dir), wanted=words)
     return by_file_name(search.match_details(index, words))
 
 
@@ -68,7 +69,5 @@ def latent_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``shared_words`` is 0 for a file that keyword search could not have found.
     """
-    n_docs, words = corpus_files(spark, data_dir), saved_words(spark, data_dir)
-    vectors = unit_vectors(tfidf(corpus(spark, data_dir), n_docs=n_docs))
-    results = concepts.concept_search(concepts.learn_concepts(vectors), words, n_docs)
-    return by_file_name(concepts.with_shared_words(results, words, vectors))
+    space = concepts.learn_concepts(DocumentVectors.of(corpus(spark, data_dir)))
+    return by_file_name(concepts.concept_search(space, saved_words(spark, data_dir)))

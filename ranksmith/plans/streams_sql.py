@@ -27,7 +27,8 @@ written AS (
     FROM (SELECT *, unnest({terms("body")}) AS term FROM (SELECT DISTINCT * FROM corpus_changes WHERE NOT removed))
     GROUP BY ALL
 )
-SELECT change_id, query_id, file_name, sum(repeats * (1 + log10(n)) * log10(1 + (FROM corpus) // coalesce(df, 1))) AS score
+SELECT change_id, query_id, file_name,
+       sum(repeats * (1 + log10(n)) * log10(1 + (FROM corpus) // coalesce(df, 1))) AS score
 FROM written JOIN words USING (term) LEFT JOIN frequencies USING (term)
 GROUP BY change_id, query_id, file_name, n_words HAVING count(*) = n_words
 """

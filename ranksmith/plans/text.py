@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ranksmith.jobs import text as jobs
 from ranksmith.operators.common.ordering import best_first, top_k
 from ranksmith.operators.text import clusters, neighbours, sketches, terms, tfidf, topics
-from ranksmith.plans.inputs import as_folder, by_file_name, corpus, corpus_files, corpus_index
+from ranksmith.operators.text.vectors import DocumentVectors
+from ranksmith.plans.inputs import as_folder, by_file_name, corpus, corpus_index
 from ranksmith.runtime.scratch import scratch_path
 from ranksmith.sources.tables import read_for_parsing, read_table
 
@@ -49,20 +50,14 @@ def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary, with each term's document frequency and both forms of its IDF."""
-    return tfidf.inverse_document_frequency(corpus(spark, data_dir), corpus_files(spark, data_dir))
+    return tfidf.inverse_document_frequency(corpus(spark, data_dir))
 
 
 def documents_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and both forms of TF-IDF for a table of whole documents with numeric keys."""
-    n_docs = read_table(spark, data_dir, "documents").count()
-    counts = terms.doc_word_count(read_for_parsing(spark, data_dir, "documents").toDF("doc", "text"))
-    return tfidf.with_document_frequency(counts).select(
-        "term",
-        F.col("doc").alias("doc_id"),
-        "n",
-        tfidf.tfidf_weight(n_docs).alias("tfidf"),
-        tfidf.tfidf_weight(n_docs, "exact").alias("tfidf_exact"),
-    )
+    rows, vocabulary = tfidf.postings(read_for_parsing(spark, data_dir, "documents").toDF("doc", "text"))
+    weights = [vocabulary.weight().alias("tfidf"), vocabulary.weight("exact").alias("tfidf_exact")]
+    return rows.select("term", F.col("doc").alias("doc_id"), "n", *weights)
 
 
 def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -89,9 +84,9 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the files into eight clusters by their TF-IDF vectors."""
-    return by_file_name(clusters.cluster_documents(tfidf.unit_vectors(corpus_index(spark, data_dir))))
+    return by_file_name(clusters.cluster_documents(DocumentVectors.of(corpus(spark, data_dir))))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five "more like this" suggestions for every file."""
-    return by_file_name(neighbours.similar_documents(tfidf.unit_vectors(corpus_index(spark, data_dir))))
+    return by_file_name(neighbours.similar_documents(DocumentVectors.of(corpus(spark, data_dir))))

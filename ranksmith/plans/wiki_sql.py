@@ -22,7 +22,10 @@ elements AS (
            regexp_extract(line, '(?s)<text(.+?)</text>', 1) AS body
     FROM wiki_dump
 ),
-parsed AS (SELECT file_name, line_no, {trimmed("title")} AS title, body FROM elements WHERE elements.title <> '' AND body <> ''),
+parsed AS (
+    SELECT file_name, line_no, {trimmed("title")} AS title, body
+    FROM elements WHERE elements.title <> '' AND body <> ''
+),
 links AS (
     SELECT file_name, line_no, (generate_subscripts(names, 1) - 1)::INT AS pos, title AS src, unnest(names) AS dst
     FROM (SELECT *, {targets("body")} AS names FROM parsed)
@@ -108,5 +111,6 @@ levels (node, distance, level) AS (
     SELECT src, min(distance + length), min(level) + 1
     FROM levels JOIN hops ON dst = node WHERE EXISTS (FROM levels WHERE distance = level) GROUP BY src
 )
-SELECT node, (FROM most_linked) AS goal, min(distance) AS distance FROM nodes LEFT JOIN levels USING (node) GROUP BY node
+SELECT node, (FROM most_linked) AS goal, min(distance) AS distance
+FROM nodes LEFT JOIN levels USING (node) GROUP BY node
 """

@@ -20,7 +20,7 @@ class Limit:
 
 
 # The largest measured table that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.ranksmith.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.ranksmith.broadcastBytes", 32 * 1024 * 1024)
 
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.ranksmith.hotKeyRows", 200_000)
@@ -28,10 +28,19 @@ HOT_KEY_ROWS = Limit("spark.ranksmith.hotKeyRows", 200_000)
 # The most rows per partition that an iterative job plans for.
 PARTITION_ROWS = Limit("spark.ranksmith.partitionRows", 4_000_000)
 
+# The most unknowns for which a fit solves a dense system of equations instead of iterating.
+DENSE_UNKNOWNS = Limit("spark.ranksmith.denseUnknowns", 2500)
+
 # Below this many rows, starting a task costs more than the task's work.
 _WORTHWHILE_TASK_ROWS = 20_000
 
 
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes may be sent to every executor. Never, if the session turns broadcast joins off."""
+    is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not is_off and size <= BROADCAST_BYTES.of(spark)
+
+
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Enough partitions to use the cores and to keep each one small, but none that is nearly empty."""
     to_use_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _WORTHWHILE_TASK_ROWS))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """Like ``scan.inputFiles()``, which makes a call to the JVM for each file, but in one call."""
+    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+
+
 class Location:
     """A fully qualified path, resolved through the session's Hadoop configuration."""
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranksmith.errors import ConfigurationError
-from ranksmith.runtime.limits import BROADCAST_BYTES
+from ranksmith.runtime.limits import may_broadcast
 from ranksmith.runtime.locations import OwnFolder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -70,7 +71,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size <= BROADCAST_BYTES.of(self.frame.sparkSession)
+        return may_broadcast(self.frame.sparkSession, self.size)
 
     def like(self, frame: DataFrame) -> Measured:
         """Lend the measurements, as upper bounds, to a filtered or renamed form of the table."""
@@ -88,6 +89,16 @@ def measure(frame: DataFrame, **totals: Column) -> Measured:
     return _store_measured(frame, totals, checkpoint)
 
 
+@contextmanager
+def cached(table: Measured) -> Iterator[Measured]:
+    """Keep a stored table on the executors for a block that reads it many times. Lost parts are read again."""
+    table.frame.persist()
+    try:
+        yield table
+    finally:
+        table.frame.unpersist()
+
+
 class Generations:
     """The successive states of an open-ended loop, each written as a table.
 

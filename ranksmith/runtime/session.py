@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An iteration or a micro-batch generates more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -40,3 +42,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int | boo
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> AbstractContextManager[None]:
+    """Like :func:`session_settings`, but only for the settings that the session does not make itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)

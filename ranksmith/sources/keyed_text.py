@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranksmith.functions.text import LIST_SEPARATOR
+from ranksmith.operators.common.ordering import SLICE, OrderedLists
+from ranksmith.runtime.locations import Location
 from ranksmith.runtime.scratch import checkpoint
+from ranksmith.sources.line_files import stream_to_files
 
 
 def write_keyed_text(
@@ -25,3 +29,27 @@ def write_keyed_text(
     line = F.concat(key, F.lit("\t"), F.col(value).cast("string"))
     stored.orderBy(*(order or keys)).select(line).write.mode("append").text(path)
     return stored
+
+
+def write_keyed_lists(lists: OrderedLists, path: str) -> OrderedLists:
+    """Write one line per key, in key order, with its whole list as the value. Returns the lists as stored.
+
+    The line of a hot key is streamed to its file piece by piece, so it may be longer than any row
+    can be and is never held in memory.
+    """
+    key = lists.key
+    if lists.pieces is None:
+        return replace(lists, whole=write_keyed_text(lists.whole, path, [key], "joined"))
+    stored = replace(lists, whole=checkpoint(lists.whole), pieces=checkpoint(lists.pieces))
+    along_line = Window.partitionBy(key).orderBy(SLICE)
+    opening = F.when(F.lag(SLICE).over(along_line).isNull(), F.concat(key, F.lit("\t"))).otherwise(lists.separator)
+    closing = F.when(F.lead(SLICE).over(along_line).isNull(), "\n").otherwise("")
+    chunks = (
+        stored.pieces.unionByName(stored.whole.withColumn(SLICE, F.lit(0)))
+        .repartitionByRange(key)
+        .withColumn("content", F.concat(opening, "joined", closing).cast("binary"))
+        .sortWithinPartitions(key, SLICE)
+        .select(F.format_string("part-%07d", F.spark_partition_id()).alias("name"), "content")
+    )
+    stream_to_files(chunks, Location(chunks.sparkSession, path))
+    return stored

@@ -13,18 +13,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksmith.runtime.locations import Location
 from ranksmith.sources.output_folder import publishing
 
 # A chunk joins at most 2**12 consecutive line numbers.
 _CHUNK_BITS = 12
+_BUFFER_BYTES = 64 * 1024
 
 
 def write_line_files(lines: DataFrame, path: str) -> None:
     """Write ``(file name, line number, line)`` rows as one file per name, each line followed by LF.
 
-    Null lines are left out, so a name with no other line becomes a file of zero bytes. Spark's
-    writers cannot choose file names, so the tasks write the files themselves. Lines are sorted and
-    joined in chunks by all tasks; the task that owns a file only streams its finished chunks.
+    Null lines are left out, so a name with no other line becomes a file of zero bytes. Lines are
+    sorted and joined in chunks by all tasks; the task that owns a file only streams its chunks.
     """
     numbered = lines.toDF("name", "line_no", "line")
     ended = F.struct("line_no", F.concat("line", F.lit("\n")).alias("line"))
@@ -35,24 +36,31 @@ def write_line_files(lines: DataFrame, path: str) -> None:
         .sortWithinPartitions("name", "chunk")
     )
     with publishing(lines.sparkSession, path) as staging:
-        folder_uri = re.sub(r"^s3[an]:", "s3:", staging.uri)
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, folder = arrow_fs.FileSystem.from_uri(folder_uri)
-            # A file gets its name only once it is whole, so a lost or doubled task does no harm.
-            unfinished = f"{folder}/.attempt-{TaskContext.get().taskAttemptId()}"
-            pieces = (
-                piece for batch in batches for piece in zip(batch["name"].to_pylist(), batch["content"], strict=True)
-            )
-            written = 0
-            for name, own_pieces in groupby(pieces, key=itemgetter(0)):
-                if not name or "/" in name or name[0] in "._":
-                    raise ValueError(f"{name!r} is not the base name of a visible file")
-                with file_system.open_output_stream(unfinished, compression=None) as sink:
-                    for _, content in own_pieces:
-                        sink.write(content.as_buffer())
-                file_system.move(unfinished, f"{folder}/{name}")
-                written += 1
-            yield pa.record_batch([pa.array([written], pa.int64())], names=["files"])
-
-        chunks.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
+        stream_to_files(chunks, staging)
+
+
+def stream_to_files(chunks: DataFrame, folder: Location) -> None:
+    """Append each row's ``content`` to the file ``name``. A file's rows must be in order in one partition.
+
+    Spark's own writers can neither choose file names nor write part of a line.
+    """
+    folder.make_folder()
+    folder_uri = re.sub(r"^s3[an]:", "s3:", folder.uri)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = arrow_fs.FileSystem.from_uri(folder_uri)
+        # A file gets its name only once it is whole, so a lost or doubled task does no harm.
+        unfinished = f"{path}/.attempt-{TaskContext.get().taskAttemptId()}"
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        written = 0
+        for name, own_rows in groupby(rows, key=itemgetter(0)):
+            if not name or "/" in name or name[0] in "._":
+                raise ValueError(f"{name!r} is not the base name of a visible file")
+            with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as sink:
+                for _, content in own_rows:
+                    sink.write(content)
+            file_system.move(unfinished, f"{path}/{name}")
+            written += 1
+        yield pa.record_batch({"files": pa.array([written], pa.int64())})
+
+    chunks.select("name", "content").mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()

@@ -1,15 +1,21 @@
-"""Reading folders of text files. Names that start with ``.`` or ``_`` are not input."""
+"""Reading folders of UTF-8 text files.
+
+LF, CRLF and CR each end a line, and a byte order mark is not text. Compressed files are recognised
+by their extension. Names that start with ``.`` or ``_`` are not input.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranksmith.runtime.locations import listed_files
+from ranksmith.runtime.session import default_settings
+
 # Hadoop's default local file system looks for a checksum file beside each file, and fails to
 # name one if the file's name holds a colon. Other file systems are not affected by these options.
 _LOCAL_FILES_WITHOUT_CHECKSUMS = {
@@ -17,37 +23,54 @@ _LOCAL_FILES_WITHOUT_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_SMALL_FILE_BYTES = 256 * 1024
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_LINE = r"(?:\A\x{FEFF})?+(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
+
+
+def balanced_text_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give every task a similar amount of text, in the scans that run inside the block.
+
+    Spark's default counts each file as 4 MB, which turns a folder of small files into thousands of
+    nearly empty tasks.
+    """
+    return default_settings(spark, {"spark.sql.files.openCostInBytes": 16 * 1024})
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)`` for every line at or below ``path``. LF, CRLF and CR each end a line."""
-    # Spark reports names as they stand in a URI, where a plus sign is not a space.
-    encoded = F.col("_metadata.file_name")
-    name = F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
-    scan = spark.read.options(recursiveFileLookup=True, **_LOCAL_FILES_WITHOUT_CHECKSUMS).text(path)
-    return scan.select(name.alias("file_name"), F.col("value").alias("line"))
+    """``(file_name, line)`` for every line at or below ``path``."""
+    return _scan(spark, path, "text").select(_file_name(), F.col("value").alias("line"))
+
 
+def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc, text)`` with one row per line, where a file is a document named by its base name.
 
-@dataclass(frozen=True)
-class FolderCorpus:
-    """A folder in which every file is one document, named by its base name."""
+    Setting up a line reader takes longer than reading a typical document, so small files are read
+    whole and then cut. Large files are read by line, in as many tasks as they need.
+    """
+    is_small = (F.col("_metadata.file_size") <= _SMALL_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINE), 1)
+    small = _scan(spark, path, "binaryFile").where(is_small).select(_file_name(), "content")
+    large = _scan(spark, path, "text").where(~is_small).select(_file_name(), "value")
+    return large.union(small.select("file_name", F.explode(lines))).toDF("doc", "text")
 
-    lines: DataFrame
-    """``(doc, text)`` with one row per line, and so without the files of zero bytes."""
 
-    def size(self) -> int:
-        """The number of documents. No file is opened for it."""
-        return len(self._names)
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_document_lines` and a row with null text per file, so that files of zero bytes count too.
 
-    def documents(self) -> DataFrame:
-        """``(doc, text)``: the lines, and a row with null text per document, which keeps the empty ones."""
-        names = self.lines.sparkSession.createDataFrame(pa.table({"doc": pa.array(self._names, pa.string())}))
-        return self.lines.unionByName(names, allowMissingColumns=True)
+    Those files show only in the listing that Spark has made to plan the scan.
+    """
+    lines = read_document_lines(spark, path)
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in listed_files(lines)], pa.string())
+    return lines.unionByName(spark.createDataFrame(pa.table({"doc": names})), allowMissingColumns=True)
 
-    @cached_property
-    def _names(self) -> list[str]:
-        """From the listing that Spark made to plan the scan, the only place where empty files show."""
-        return sorted({unquote(uri.rpartition("/")[2]) for uri in self.lines.inputFiles()})
 
+def _scan(spark: SparkSession, path: str, source: str) -> DataFrame:
+    return spark.read.options(recursiveFileLookup=True, **_LOCAL_FILES_WITHOUT_CHECKSUMS).format(source).load(path)
 
-def read_corpus(spark: SparkSession, path: str) -> FolderCorpus:
-    return FolderCorpus(read_lines(spark, path).toDF("doc", "text"))
+
+def _file_name() -> Column:
+    # Spark reports names as they stand in a URI, where a plus sign is not a space.
+    encoded = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")

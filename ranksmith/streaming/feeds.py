@@ -10,7 +10,9 @@ from ranksmith.runtime.locations import Location
 from ranksmith.sources.output_folder import publish_table
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that land in ``path``, oldest first."""
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ranksmith.runtime.scratch import checkpoint
-from ranksmith.runtime.session import session_settings
+from ranksmith.runtime.session import default_settings, session_settings
+
+_STREAM_DEFAULTS = {
+    # The event ids seen so far grow without end, so they are kept off the heap and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 class StreamJob(ABC):
@@ -30,9 +38,10 @@ class StreamJob(ABC):
         """Follow ``events`` with a batch every ``interval``; without one, stop when all are handled."""
         unique = events if self.event_id is None else events.dropDuplicates([self.event_id])
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = unique.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", f"{self._store}/checkpoint")
-        with session_settings(self._spark, self._stream_settings()):
-            return writer.trigger(**trigger).start()
+        writer = unique.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        partitions = {"spark.sql.shuffle.partitions": self._spark.sparkContext.defaultParallelism}
+        with default_settings(self._spark, _STREAM_DEFAULTS | partitions):
+            return writer.option("checkpointLocation", f"{self._store}/checkpoint").start()
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Handle all events that have arrived since the last run, and return the job's result."""
@@ -52,14 +61,3 @@ class StreamJob(ABC):
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
             # The ids of a batch are remembered when it is computed, which must happen exactly once.
             self.apply(batch if self.event_id is None else checkpoint(batch), batch_id + 1)
-
-    def _stream_settings(self) -> dict[str, str | int | bool]:
-        """Defaults for what the session leaves open. The ids seen grow without end, so they stay off the heap."""
-        defaults = {
-            "spark.sql.shuffle.partitions": self._spark.sparkContext.defaultParallelism,
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        }
-        return {name: value for name, value in defaults.items() if self._spark.conf.get(name, None) is None}

@@ -43,13 +43,16 @@ class MonthlyRegression(StreamJob):
         self._coefficients = VersionedTable(spark, f"{store}/coefficients")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        dated = batch.withColumn("month_start", F.trunc(F.to_date("observed_at"), "month")).dropna(subset=["month_start"])
+        month_start = F.trunc(F.to_date("observed_at"), "month")
+        dated = batch.where(F.col("observed_at").isNotNull()).withColumn("month_start", month_start)
         factors = partial_factors(design_rows(dated, self._response, self._features, self._KEYS), self._KEYS)
         if self._factors.versions(before=version):
             factors = factors.unionByName(self._factors.read(before=version))
         self._factors.commit(merge_factors(factors, self._KEYS), version)
         fits = solve_factors(self._factors.read(before=version + 1), self._KEYS)
-        self._coefficients.commit(fits.select(*self._KEYS, term_name(self._features).alias("term"), "n", "coefficient"), version)
+        self._coefficients.commit(
+            fits.select(*self._KEYS, term_name(self._features).alias("term"), "n", "coefficient"), version
+        )
 
     def read(self) -> DataFrame:
         """``(month_start, term, n, coefficient)``; a singular month has null coefficients."""
@@ -116,12 +119,13 @@ class ApplicationScoring(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         dated = batch.withColumn("changed_on", F.to_date("changed_at"))
         rejected = dated.where(~is_finite("wage"))
-        scored = self._model.predict(to_cases(dated))
-        self.quarantine.commit(rejected, version)
-        self.predictions.commit(
-            scored.select("update_id", "case_id", "changed_on", "label", "n_unknown", "probability", "prediction"), version
+        scored = self._model.predict(to_cases(dated)).select(
+            "update_id", "case_id", "changed_on", "label", "n_unknown", "probability", "prediction"
         )
-        outcomes = self.predictions.read(before=version + 1).unionByName(rejected.select("changed_on"), allowMissingColumns=True)
+        self.quarantine.commit(rejected, version)
+        self.predictions.commit(scored, version)
+        predicted = self.predictions.read(before=version + 1)
+        outcomes = predicted.unionByName(rejected.select("changed_on"), allowMissingColumns=True)
         days = outcomes.groupBy("changed_on").agg(
             F.count_if(F.col("prediction").isNull()).alias("n_rejected"),
             F.count("prediction").alias("n_scored"),

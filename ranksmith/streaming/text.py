@@ -10,8 +10,8 @@ from ranksmith.functions.text import inverse_frequency, typed_words
 from ranksmith.jobs.text import answer_queries
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.text.search import query_words
-from ranksmith.operators.text.terms import MARKER, corpus_size, count_wanted_terms, marked_word_count
-from ranksmith.operators.text.tfidf import document_frequency, tfidf_weight
+from ranksmith.operators.text.terms import MARKER, marked_word_count
+from ranksmith.operators.text.tfidf import Vocabulary
 from ranksmith.runtime.scratch import checkpoint, measure
 from ranksmith.sources.versioned import CounterTable, VersionedTable
 from ranksmith.streaming.job import StreamJob
@@ -45,7 +45,8 @@ class TermStatistics(StreamJob):
         """``(term, n, df, idf)``."""
         terms = self._terms.read()
         marker = terms.where(F.col("term") == MARKER).first()
-        return terms.where(F.col("term") != MARKER).withColumn("idf", inverse_frequency(marker.df if marker else 0, "df"))
+        n_docs = marker.df if marker else 0
+        return terms.where(F.col("term") != MARKER).withColumn("idf", inverse_frequency(n_docs, "df"))
 
 
 class RequestAnswers(StreamJob):
@@ -64,7 +65,8 @@ class RequestAnswers(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         texts = measure(batch.groupBy("query_text").agg(F.min("request_id").alias("query_id")))
         best = F.min(F.struct(-to_decimals("score"), "doc", "score"))
-        found = answer_queries(texts.frame, self._index).groupBy("query_id").agg(F.count("*").alias("n_hits"), best.alias("best"))
+        scores = answer_queries(texts.frame, self._index)
+        found = scores.groupBy("query_id").agg(F.count("*").alias("n_hits"), best.alias("best"))
         answers = lookup_join(batch, found.join(texts.frame, "query_id"), "query_text", "left").select(
             "request_id",
             F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
@@ -90,20 +92,19 @@ class QueryAlerts(StreamJob):
     def __init__(self, spark: SparkSession, store: str, queries: DataFrame, docs: DataFrame):
         super().__init__(spark, store)
         self._alerts = VersionedTable(spark, f"{store}/alerts")
-        self._n_docs = corpus_size(docs)
         words = query_words(queries)
-        frequencies = document_frequency(count_wanted_terms(docs, words))
-        self._words = measure(lookup_join(words, frequencies, "term", "left").fillna({"df": 1}))
+        vocabulary = Vocabulary.of(marked_word_count(docs, words))
+        self._words = measure(lookup_join(words, vocabulary.terms, "term", "left").fillna({"df": 1}))
+        self._weight = vocabulary.weight()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        written = batch.where(~F.col("removed"))
-        counts = count_wanted_terms(written.select("change_id", "body").toDF("doc", "text"), self._words)
+        written = batch.where(~F.col("removed")).select("change_id", "file_name", F.col("body").alias("text"))
+        counts = marked_word_count(written, self._words)
         alerts = (
             lookup_join(counts, self._words, "term")
-            .groupBy(F.col("doc").alias("change_id"), "query_id", "n_words")
-            .agg(F.count("*").alias("n_found"), F.sum(F.col("repeats") * tfidf_weight(self._n_docs)).alias("score"))
+            .groupBy("change_id", "file_name", "query_id", "n_words")
+            .agg(F.count("*").alias("n_found"), F.sum(F.col("repeats") * self._weight).alias("score"))
             .where(F.col("n_found") == F.col("n_words"))
-            .join(written, "change_id")
         )
         self._alerts.commit(alerts.select("change_id", "query_id", "file_name", "score"), version)
 

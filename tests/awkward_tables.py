@@ -18,7 +18,9 @@ NAN, INF = float("nan"), float("inf")
 # In New York the clocks skip the hour after this one, which exposes any use of the session's time zone.
 EPOCH = datetime(2025, 3, 9, 1, 0)
 
-WORDS = ["the", "the", "the", "river", "River", "stone", "harbor", "very", "café", "über", "глодан", "漢字", "=", ", -", "3.14"]
+WORDS = [
+    "the", "the", "the", "river", "River", "stone", "harbor", "very", "café", "über", "глодан", "漢字", "=", ", -", "3.14"
+]
 ODD_TEXTS = [
     None,
     "",
@@ -26,9 +28,9 @@ ODD_TEXTS = [
     "\t(x) ",
     "end. \r",
     "very very very",
-    "café 🙂🙂 a\x0bb\x0c.",
+    "cafe\u0301 🙂🙂 a\x0bb\x0c.",
     '##### "quoted"\t\t; #',
-    "a b\u0085c",
+    "a\u2028b\u0085c",
 ]
 FILE_NAMES = ["a b.txt", "a+b.txt", "a%20b.txt", "100%.txt", "#x=1.html", "ü.TXT", "🙂", "￮", "q?[1]*{a,b}", "t:1"]
 TITLES = [f"P{number}" for number in range(12)] + ["p1", "🙂", "￮"]
@@ -46,17 +48,25 @@ def write_tables(folder, tables):
 
 def awkward_tables(seed=1):
     rng = random.Random(seed)
-    queries = [None, "", " ", "river  river ", "River", "very very", "the river stone", "=", ", -", "nowhere the", "a\tb"]
+    queries = [
+        None, "", " ", "river  river ", "River", "very very", "the river stone", "=", ", -", "nowhere the", "a\tb"
+    ]
     queries += ["harbor", "harbor", "wraps over three lines .", "the " * 5]
     return {
         "documents": list(enumerate([*ODD_TEXTS, "a\r\n b\rc \n\n.", "a\r\n b\rc \n\n."], start=-2)),
         "corpus_lines": _corpus(rng),
-        "corpus_topics": [(rng.choice([*FILE_NAMES, "gone", "empty"]), rng.choice(["law", "Law", "", None])) for _ in range(25)],
-        "corpus_changes": _feed(rng, lambda: (_hot(rng, "big", [*FILE_NAMES[:5], "new", "newer"]), rng.random() < 0.3, _body(rng))),
+        "corpus_topics": [
+            (rng.choice([*FILE_NAMES, "gone", "empty"]), rng.choice(["law", "Law", "", None])) for _ in range(25)
+        ],
+        "corpus_changes": _feed(
+            rng, lambda: (_hot(rng, "big", [*FILE_NAMES[:5], "new", "newer"]), rng.random() < 0.3, _body(rng))
+        ),
         "saved_queries": list(enumerate(queries)),
         "search_log": _feed(rng, lambda: (_hot(rng, "the", queries),)),
         "wiki_dump": _wiki(rng),
-        "wiki_edits": _feed(rng, lambda: (_hot(rng, "Hub", [*TITLES[:6], " P7", "New"]), rng.random() < 0.3, _edit(rng))),
+        "wiki_edits": _feed(
+            rng, lambda: (_hot(rng, "Hub", [*TITLES[:6], " P7", "New"]), rng.random() < 0.3, _edit(rng))
+        ),
         "xy_lines": _xy(rng),
         "observations": _observations(rng),
         "application_lines": _application_lines(rng),
@@ -94,7 +104,9 @@ def _body(rng):
 
 def _corpus(rng):
     files = {name: [_line(rng) for _ in range(6)] + rng.sample(ODD_TEXTS, 3) for name in FILE_NAMES}
-    files["big"] = [_line(rng) for _ in range(38)] + ["it Wraps", None, "", "over\r", "three lines", ". very", "very"] * 2
+    files["big"] = [_line(rng) for _ in range(38)] + [
+        "it Wraps", None, "", "over\r", "three lines", ". very", "very"
+    ] * 2
     return _numbered({**files, "empty": [None], "blank": ["", "\r"], "copy": files["a b.txt"], "odd": ODD_TEXTS})
 
 
@@ -111,15 +123,38 @@ def _wiki(rng):
     def page(title, body):
         return f'<page><title>{title}</title> <text xml:space="preserve">{body}</text> [[Outside]]</page>'
 
-    redirects = {"R1": "R2", "R2": " R3#part", "R3": "P5|label", "R4": "Missing", "L1": "L2", "L2": "L3", "L3": "L2", "S": "S"}
+    redirects = {
+        "R1": "R2", "R2": " R3#part", "R3": "P5|label", "R4": "Missing", "L1": "L2", "L2": "L3", "L3": "L2", "S": "S"
+    }
     first = [page(_hot(rng, "Hub", TITLES), _links(rng)) for _ in range(30)]
     first += [page(title, f"#reDirect [[]] [[{target}]] [[P1]]") for title, target in redirects.items()]
     first += [page(f"To{number}", "#REDIRECT [[R1]]") for number in range(12)]
     first += [page(f"C{number}", f"[[{f'C{number - 1}' if number else 'Hub'}]]") for number in range(9)]
-    second = [None, "", " \t\x01\r", "<title>Cut</title> <text>[[P1]]", "<text>[[P1]]</text>", "<TITLE>x</TITLE><text>y</text>"]
-    second += ["<title></title><text>x</text>", "<title></title></title><text></text>", "<text>[[P2]]</text><title>Late</title>\r"]
-    second += [page("\t P1 ", "HARBOR [[P1]] [[P1]] [[open"), page(" ", "[[P3]]"), page("Alone", "harbor"), page("R1", "[[P9]]")]
-    second += [page("P2", "#REDIRECT [[P3]]"), page("Bare", "#REDIRECT"), page("Sp", " #REDIRECT [[P3]]"), page("U ", "[[V\u0085]]")]
+    second = [
+        None,
+        "",
+        " \t\x01\r",
+        "<title>Cut</title> <text>[[P1]]",
+        "<text>[[P1]]</text>",
+        "<TITLE>x</TITLE><text>y</text>",
+    ]
+    second += [
+        "<title></title><text>x</text>",
+        "<title></title></title><text></text>",
+        "<text>[[P2]]</text><title>Late</title>\r",
+    ]
+    second += [
+        page("\t P1 ", "HARBOR [[P1]] [[P1]] [[open"),
+        page(" ", "[[P3]]"),
+        page("Alone", "harbor"),
+        page("R1", "[[P9]]"),
+    ]
+    second += [
+        page("P2", "#REDIRECT [[P3]]"),
+        page("Bare", "#REDIRECT"),
+        page("Sp", " #REDIRECT [[P3]]"),
+        page("U\u2028", "[[V\u0085]]"),
+    ]
     return _numbered({"dump a": first, "dump b": second + first[:2]})
 
 
@@ -162,7 +197,9 @@ def _observations(rng):
 def _case(rng, unseen=False):
     status = rng.choice(["CERTIFIED", "CERTIFIED", "CERTIFIED", "CERTIFIED-WITHDRAWN", "DENIED", "certified", "", None])
     soc = _hot(rng, "eng", ["Eng", "eng ", "", None, "0", "🙂", "￮", f"rare{rng.randrange(30)}"] + ["novel"] * unseen)
-    wage = rng.choice([None, NAN, INF, -5.0, 0.0, 99999.99, 100000.0, 180000.0, *(rng.uniform(1e4, 2e5) for _ in range(12))])
+    wage = rng.choice(
+        [None, NAN, INF, -5.0, 0.0, 99999.99, 100000.0, 180000.0, *(rng.uniform(1e4, 2e5) for _ in range(12))]
+    )
     return status, soc, wage, rng.choice(["CA", "CA", "NY", "eng", "", None] + ["XX"] * unseen)
 
 

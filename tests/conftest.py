@@ -10,10 +10,9 @@ pytest.register_assert_rewrite("tests.support")
 
 # With these settings nothing counts as small, so tiny inputs take the plans meant for huge ones.
 NOTHING_IS_SMALL = {
-    "spark.ranksmith.broadcastBytes": -1,
     "spark.ranksmith.hotKeyRows": 8,
     "spark.ranksmith.partitionRows": 150,
-    "spark.ranksmith.directCategories": 0,
+    "spark.ranksmith.denseUnknowns": 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
 }

@@ -30,8 +30,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare two collections of rows in any order, with a relative tolerance for floats."""
 
     def order(row):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+        exact = [repr(value) for value in row if not (isinstance(value, float) and math.isfinite(value))]
+        return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
 
     def same(left, right):
         if isinstance(left, float) and isinstance(right, float):

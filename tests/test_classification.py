@@ -64,7 +64,13 @@ def test_the_two_models_disagree_on_a_close_case(cases):
     presence = bayes.fit_presence_nb(counts).predict(cases)
     assert_same_rows(
         presence.select("id", F.exp("log_score_1"), F.exp("log_score_0"), "prediction"),
-        [(1, 0.0864, 0.025, 1), (2, 0.0864, 0.025, 1), (3, 0.0384, 0.0375, 1), (4, 0.0384, 0.075, 0), (5, 0.0576, 0.075, 0)],
+        [
+            (1, 0.0864, 0.025, 1),
+            (2, 0.0864, 0.025, 1),
+            (3, 0.0384, 0.0375, 1),
+            (4, 0.0384, 0.075, 0),
+            (5, 0.0576, 0.075, 0),
+        ],
     )
     multinomial = bayes.fit_multinomial_nb(counts).predict(cases)
     assert as_dict(multinomial.select("id", "prediction")) == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
@@ -83,7 +89,8 @@ def test_the_multinomial_model_equals_mllib(cases, smoothing):
     expected = NaiveBayes(smoothing=smoothing).fit(features.encode_features(cases, features.category_dictionary(cases)))
     model = bayes.fit_multinomial_nb(counts_of(cases), smoothing)
     assert model.priors == pytest.approx(np.exp(expected.pi.toArray()))
-    assert [row[-1] for row in sorted(rows_of(model.table()))] == pytest.approx(np.exp(expected.theta.toArray()).ravel())
+    likelihoods = [row[-1] for row in sorted(rows_of(model.table()))]
+    assert likelihoods == pytest.approx(np.exp(expected.theta.toArray()).ravel())
 
 
 @pytest.mark.parametrize("fit", [bayes.fit_presence_nb, bayes.fit_multinomial_nb])
@@ -150,7 +157,9 @@ def test_wage_quantiles_stand_near_their_ranks(spark):
 
     unusable = [("a", None), ("none", float("nan")), ("a", float("inf"))]
     result = sorted(rows_of(wage_quantiles(frame(spark, "soc string, wage double", rows + unusable))))
-    assert [row[:3] for row in result] == [(*group, pct) for group in sorted(groups) for pct in (10, 25, 50, 75, 90, 99)]
+    assert [row[:3] for row in result] == [
+        (*group, pct) for group in sorted(groups) for pct in (10, 25, 50, 75, 90, 99)
+    ]
     for is_total, soc, pct, n, wage in result:
         wages, slack = groups[is_total, soc], 0.005 * n + 1
         first, last = bisect.bisect_left(wages, wage) + 1, bisect.bisect_right(wages, wage)

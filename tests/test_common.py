@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from ranksmith.errors import TooLargeError
 from ranksmith.operators.common.changes import arrival_batches
-from ranksmith.operators.common.joins import HotKeys, lookup_join
+from ranksmith.operators.common.joins import HotKeys, join_back, lookup_join
 from ranksmith.operators.common.ordering import best_first, join_in_order, top_k, with_total_before
 from ranksmith.operators.common.sampling import sample_n, train_test_split
 from ranksmith.operators.common.small import collect_at_most
+from ranksmith.runtime.scratch import measure
 from ranksmith.runtime.session import session_settings
 from tests.support import as_dict, assert_same_rows, frame, plan_of, rows_of
 
 ROWS = [("hot" if n % 3 == 0 else f"k{n % 200}", n) for n in range(900)]
+SMALL_BROADCASTS = {"spark.ranksmith.broadcastBytes": 1000, "spark.sql.autoBroadcastJoinThreshold": 1}
 
 
 @pytest.fixture
@@ -35,9 +37,19 @@ def test_a_lookup_is_broadcast_only_while_it_is_measured_to_be_small(spark, skew
     def plan_for(value):
         return plan_of(lookup_join(skewed, frame(spark, "key string, value string", [("hot", value)]), "key"))
 
-    with session_settings(spark, {"spark.ranksmith.broadcastBytes": 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, SMALL_BROADCASTS):
         assert "BroadcastHashJoin" in plan_for("short")
         assert "Broadcast" not in plan_for("long" * 300)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Broadcast" not in plan_for("short")
+
+
+def test_only_the_heavy_keys_of_a_large_aggregate_are_broadcast(spark, skewed):
+    groups = measure(skewed.groupBy("key").count())
+    with session_settings(spark, SMALL_BROADCASTS):
+        joined = join_back(skewed, groups, "key", "count")
+        assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+        assert_same_rows(joined, skewed.join(groups.frame, "key"))
 
 
 def test_a_hot_key_is_scattered_and_other_keys_are_not(spark, skewed):
@@ -62,9 +74,12 @@ def test_totals_run_on_across_slices(spark, skewed):
 
 
 def test_lists_are_joined_whole_and_in_order(spark, skewed, any_plans):
-    expected = [(key, size, "+".join(str(n) for other, n in ROWS if other == key)) for key, size in Counter(key for key, _ in ROWS).items()]
+    expected = [
+        (key, size, "+".join(str(n) for other, n in ROWS if other == key))
+        for key, size in Counter(key for key, _ in ROWS).items()
+    ]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        assert_same_rows(join_in_order(skewed, "key", ["n"], F.col("n").cast("string"), F.lit(1), "+"), expected)
+        assert_same_rows(join_in_order(skewed, "key", ["n"], F.col("n").cast("string"), F.lit(1), "+").rows(), expected)
 
 
 def test_the_split_depends_on_the_key_alone(spark):
@@ -92,7 +107,9 @@ def test_sample_sizes_around_the_table_size(spark, n, expected):
 @pytest.mark.parametrize("batches", [1, 4])
 def test_batches_cover_a_feed_in_order_of_arrival(spark, batches):
     times = [(datetime(2025, 1, 1) + timedelta(seconds=n**2 / 3),) for n in range(100)] * 2
-    parts = [sorted(rows_of(part)) for part in arrival_batches(frame(spark, "received_at timestamp_ntz", times), batches)]
+    parts = [
+        sorted(rows_of(part)) for part in arrival_batches(frame(spark, "received_at timestamp_ntz", times), batches)
+    ]
     assert sum(parts, []) == sorted(times)
     assert [len(part) for part in parts] == pytest.approx([200 / batches] * batches, abs=10)
 

@@ -4,12 +4,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ranksmith.errors import NotSettledError
+from ranksmith.operators.common import keys
 from ranksmith.operators.graph import pagerank
 from ranksmith.operators.graph.components import connected_components
 from ranksmith.operators.graph.distance import distance_to_most_linked
-from ranksmith.operators.graph.links import LinkGraph, backlinks, extract_links
+from ranksmith.operators.graph.links import LinkGraph, backlink_lists, backlinks, extract_links
 from ranksmith.operators.graph.pages import extract_pages, page_count, parse_lines
 from ranksmith.operators.graph.pointers import follow_pointers
 from ranksmith.operators.graph.reach import approximate_reach
@@ -47,13 +49,15 @@ def test_lines_become_pages_or_problems(spark):
 
 
 def test_links_are_taken_as_written(spark):
-    pages = frame(spark, "title string, body string", [("T", "[[a|b]] [[]] [[F:x|c [[y]] z]] [[ s ]]" + "[[" * 100_000)])
+    pages = frame(
+        spark, "title string, body string", [("T", "[[a|b]] [[]] [[F:x|c [[y]] z]] [[ s ]]" + "[[" * 100_000)]
+    )
     assert_same_rows(extract_links(pages), [(0, "T", "a|b"), (1, "T", "F:x|c y"), (2, "T", " s ")])
 
 
 def test_backlinks_list_a_source_once_per_link(spark):
     expected = [("A", 2, "B#####E"), ("B", 2, "A#####A"), ("C", 1, "B"), ("X|x", 1, "A")]
-    assert_same_rows(backlinks(graph_of(spark, SMALL_WIKI)), expected)
+    assert_same_rows(backlinks(backlink_lists(graph_of(spark, SMALL_WIKI))), expected)
 
 
 @pytest.mark.parametrize(
@@ -62,7 +66,11 @@ def test_backlinks_list_a_source_once_per_link(spark):
         (SMALL_WIKI, 1, [0.405, 0.263333333, 0.235, 0.15, 0.206666667]),
         (SMALL_WIKI, 10, [0.449303892, 0.404635245, 0.321803892, 0.15, 0.277317623]),
         (CLOSED_WIKI, 10, [0.727160040, 0.701779938, 1.344301153, 0.701779938, 0.737481313]),
-        (SELF_LINKING_WIKI, 10, [0.376599459, 0.260846876, 0.805456388, 1.364427868, 1.137828409, 0.260846876, 1.612747698]),
+        (
+            SELF_LINKING_WIKI,
+            10,
+            [0.376599459, 0.260846876, 0.805456388, 1.364427868, 1.137828409, 0.260846876, 1.612747698],
+        ),
     ],
 )
 def test_ranks_in_order_of_name(spark, links, steps, expected):
@@ -70,17 +78,26 @@ def test_ranks_in_order_of_name(spark, links, steps, expected):
     assert [rank for _, rank in ranks] == pytest.approx(expected, abs=1e-9)
 
 
+def test_names_whose_hashes_collide_stay_apart(spark, monkeypatch):
+    graph = graph_of(spark, SMALL_WIKI)
+    expected = rows_of(pagerank.pagerank(graph, steps=2))
+    monkeypatch.setattr(keys, "_hashed", F.length)
+    assert_same_rows(pagerank.pagerank(graph, steps=2), expected)
+
+
 def test_iterating_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
     pagerank.pagerank(graph_of(spark, SMALL_WIKI), steps=1)
     assert spark.conf.getAll == before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
 def test_converged_ranks_are_within_tolerance_on_chains_and_fed_rings(spark, any_plans):
     links = {f"chain{n}": [f"chain{n + 1}"] for n in range(40)} | {f"ring{n}": [f"ring{(n + 1) % 7}"] for n in range(7)}
     links |= {f"fan{n}": ["ring0", "hub"] for n in range(30)} | {"hub": [f"fan{n}" for n in range(25)] + ["hub"] * 2}
     expected = limit_ranks([(src, dst) for src, targets in links.items() for dst in targets])
-    assert as_dict(pagerank.converged_pagerank(graph_of(spark, links | {"alone": []}))) == pytest.approx(expected, rel=0.001)
+    ranks = pagerank.converged_pagerank(graph_of(spark, links | {"alone": []}))
+    assert as_dict(ranks) == pytest.approx(expected, rel=0.001)
 
 
 def test_converged_ranks_of_the_sample_wiki(spark, data_root):

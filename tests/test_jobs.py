@@ -91,6 +91,14 @@ def test_the_backlink_index_replaces_an_earlier_one(spark, dump, out):
     assert_same_rows(read_quarantine(spark, str(out)), [("wiki.txt", "<title>cut off", "title")])
 
 
+def test_the_line_of_a_hot_target_is_written_whole(tmp_path, out, large_scale_plans):
+    pages = [f"<title>p{n:02}</title><text>[[hub]] [[a{n:02}]] [[z]] [[z]]</text>\n" for n in range(60)]
+    assert run("backlinks", write_files(tmp_path / "in", {"dump": "".join(pages[::-1])}), out) == 0
+    titles = [f"p{n:02}" for n in range(60)]
+    expected = [f"a{title[1:]}\t{title}" for title in titles]
+    assert output_lines(out) == [*expected, "hub\t" + "#####".join(titles), "z\t" + "#####".join(sorted(titles * 2))]
+
+
 def test_pagerank_writes_sorted_ranks_and_its_side_outputs(spark, dump, out):
     assert run("pagerank", dump, out) == 0
     assert keyed_numbers(out) == list(RANKS.items())
@@ -125,7 +133,8 @@ def test_regression_reports_coefficients_and_singular_files(spark, tmp_path, out
 
 @pytest.mark.parametrize(("options", "records"), [([], 60), (["--sample", 40], 40)])
 def test_both_classifiers_learn_a_clean_rule(spark, tmp_path, out, options, records):
-    assert run("compare-classifiers", write_files(tmp_path / "csv", {"2020.csv": EXPORT}), "--output", out, *options) == 0
+    source = write_files(tmp_path / "csv", {"2020.csv": EXPORT})
+    assert run("compare-classifiers", source, "--output", out, *options) == 0
     report = spark.read.parquet(str(out)).selectExpr("model", "n_train + n_test", "accuracy")
     assert_same_rows(report, [("presence", records, 1.0), ("multinomial", records, 1.0)])
 
@@ -136,10 +145,13 @@ def test_a_single_class_is_reported_clearly(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "command", ["ingest-pages", "backlinks", "pagerank", "ingest-xy", "regression", "ingest-applications", "compare-classifiers"]
+    "command", [
+        "ingest-pages", "backlinks", "pagerank", "ingest-xy", "regression", "ingest-applications", "compare-classifiers"
+    ]
 )
 def test_a_strict_run_names_a_bad_line_and_writes_nothing(tmp_path, out, capsys, command):
-    assert run(command, write_files(tmp_path / "in", {"a": "bad line\n"}), *(["--output"] * (command in ("regression", "compare-classifiers"))), out, "--strict") == 1
+    output = ["--output", out] if command in ("regression", "compare-classifiers") else [out]
+    assert run(command, write_files(tmp_path / "in", {"a": "bad line\n"}), *output, "--strict") == 1
     assert "bad line" in capsys.readouterr().err
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 

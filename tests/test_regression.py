@@ -92,7 +92,11 @@ def test_figures_that_are_undefined_are_null(spark):
 
 def test_groups_of_any_size_and_width_are_fitted_apart(spark, any_plans):
     rng = np.random.default_rng(2)
-    groups = {(name, part): rng.normal(size=(rng.choice([6, 9, 300]), rng.integers(2, 6))) for name in ("a", "", None) for part in range(6)}
+    groups = {
+        (name, part): rng.normal(size=(rng.choice([6, 9, 300]), rng.integers(2, 6)))
+        for name in ("a", "", None)
+        for part in range(6)
+    }
     rows = [(*key, row[0], row[1:]) for key, data in groups.items() for row in data.tolist()]
     table = frame(spark, "name string, part int, y double, x array<double>", rows).repartition(5)
     expected = [
@@ -125,16 +129,23 @@ def test_a_huber_fit_that_does_not_settle_is_an_error(spark):
 
 def test_wage_effects_equal_one_hot_least_squares(spark, any_plans):
     rng = np.random.default_rng(4)
-    wages = [(str(rng.choice(["a", "A", "b", ""])), str(rng.choice(["x", "y", ""])), rng.uniform(1, 9)) for _ in range(300)]
+    wages = [
+        (str(rng.choice(["a", "A", "b", ""])), str(rng.choice(["x", "y", ""])), rng.uniform(1, 9)) for _ in range(300)
+    ]
     wages += [("island", "far", 5.0), ("island", "off", 7.0), ("only", "one", 2.0)]
     unpaid = [("a", "x", wage) for wage in (None, 0.0, -1.0, float("nan"), float("inf"))]
-    table = frame(spark, "soc string, state string, wage double", [(soc or None, *rest) for soc, *rest in wages] + unpaid)
+    table = frame(
+        spark, "soc string, state string, wage double", [(soc or None, *rest) for soc, *rest in wages] + unpaid
+    )
     assert_fits_one_hot_least_squares(expected_log_wages(table), wages)
 
 
 def test_wage_effects_of_the_sample_applications(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    _, wages = run_sql(data_dir, "SELECT coalesce(soc, ''), coalesce(state, ''), wage FROM applications WHERE isfinite(wage) AND wage > 0")
+    _, wages = run_sql(
+        data_dir,
+        "SELECT coalesce(soc, ''), coalesce(state, ''), wage FROM applications WHERE isfinite(wage) AND wage > 0",
+    )
     assert_fits_one_hot_least_squares(regression.wage_regression(spark, data_dir), wages)
 
 

@@ -54,7 +54,8 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
 
 def test_settings_are_put_back_after_an_error(spark):
     before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), session_settings(spark, {"spark.sql.shuffle.partitions": 3, "new.key": True}):
+    settings = {"spark.sql.shuffle.partitions": 3, "new.key": True}
+    with pytest.raises(ZeroDivisionError), session_settings(spark, settings):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise ZeroDivisionError
     assert spark.conf.getAll == before

@@ -1,19 +1,20 @@
 """Readers, writers and stored tables."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from ranksmith.errors import MissingTableError, OutputExistsError
 from ranksmith.operators.text.search import query_words, single_query
+from ranksmith.operators.text.terms import corpus_size
 from ranksmith.runtime.session import session_settings
 from ranksmith.sources.index_store import load_index, narrow_to, save_index
 from ranksmith.sources.keyed_text import write_keyed_text
 from ranksmith.sources.line_files import write_line_files
 from ranksmith.sources.output_folder import publish_table, publishing
-from ranksmith.sources.text_files import read_corpus
+from ranksmith.sources.text_files import read_corpus, read_document_lines
 from ranksmith.sources.versioned import CounterTable, KeyedTable, VersionedTable
 from tests.support import as_dict, assert_same_rows, frame, output_lines, plan_of, rows_of, write_files
 
@@ -23,13 +24,24 @@ LINES = "name string, line_no bigint, line string"
 def test_a_corpus_keeps_exact_names_and_empty_files(spark, tmp_path):
     files = {"a b+c%20.txt": "x\r\ny\rz\n\n", "ü:#": "last", "empty": "", ".hidden": "no", "_SUCCESS": "no"}
     corpus = read_corpus(spark, write_files(tmp_path / "my corpus", files))
-    assert corpus.size() == 3
+    assert corpus_size(corpus) == 3
     lines = [("a b+c%20.txt", text) for text in ("x", "y", "z", "")] + [("ü:#", "last")]
-    assert_same_rows(corpus.documents(), lines + [(name, None) for name in ("a b+c%20.txt", "ü:#", "empty")])
+    assert_same_rows(corpus, lines + [(name, None) for name in ("a b+c%20.txt", "ü:#", "empty")])
+
+
+def test_small_large_and_compressed_files_are_cut_alike(spark, tmp_path):
+    text = "\ufeffa\r\n\rb\u2028\ufeff\n\n c \r"
+    folder = write_files(tmp_path / "in", {"small": text, "large": text + "x" * 300_000, "mark": "\ufeff"})
+    (tmp_path / "in" / "packed.gz").write_bytes(gzip.compress(text.encode()))
+    lines = ["a", "", "b\u2028\ufeff", "", " c "]
+    expected = [(name, line) for name in ("small", "large", "packed.gz") for line in lines]
+    assert_same_rows(read_document_lines(spark, folder), [*expected, ("large", "x" * 300_000)])
 
 
 def test_lines_are_exported_in_order_under_their_own_names(spark, tmp_path, any_plans):
-    rows = [("a b%20+", 1000 * n, f"é{n}\r") for n in range(60)] + [("a b%20+", 5, None), ("empty", 1, None), ("z", 1, "")]
+    rows = [("a b%20+", 1000 * n, f"é{n}\r") for n in range(60)] + [
+        ("a b%20+", 5, None), ("empty", 1, None), ("z", 1, "")
+    ]
     write_line_files(frame(spark, LINES, rows).repartition(4), str(tmp_path / "out %"))
     written = {file.name: file.read_bytes().decode() for file in (tmp_path / "out %").glob("[!._]*")}
     assert written == {"a b%20+": "".join(f"é{n}\r\n" for n in range(60)), "empty": "", "z": "\n"}
@@ -44,7 +56,9 @@ def test_a_name_cannot_escape_the_export_folder(spark, tmp_path):
 def test_keyed_text_is_in_one_order_across_files_and_unquoted(spark, tmp_path):
     rows = sorted([(term, f"d {n}", n) for term in (" ", '"', ". ", "a", "a b", "￮", "🙂") for n in range(12)])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        write_keyed_text(frame(spark, "term string, doc string, n int", rows[::-1]), str(tmp_path / "out"), ["term", "doc"], "n")
+        write_keyed_text(
+            frame(spark, "term string, doc string, n int", rows[::-1]), str(tmp_path / "out"), ["term", "doc"], "n"
+        )
     assert len(list((tmp_path / "out").glob("part-*"))) > 1
     assert output_lines(tmp_path / "out") == [f"{term}#####{doc}\t{n}" for term, doc, n in rows]
 

@@ -16,7 +16,9 @@ from ranksmith.operators.text.terms import corpus_size, doc_word_count, term_fre
 from ranksmith.operators.text.tfidf import inverse_document_frequency, tfidf
 from tests.support import as_dict, assert_same_rows, frame, rows_of
 
-DOCUMENTS = [("d1", "Data data, spark"), ("d2", "data graph"), ("d3", "graph graph graph rank"), ("d4", "a=b"), ("d5", None)]
+DOCUMENTS = [
+    ("d1", "Data data, spark"), ("d2", "data graph"), ("d3", "graph graph graph rank"), ("d4", "a=b"), ("d5", None)
+]
 
 
 @pytest.fixture
@@ -57,13 +59,13 @@ def test_punctuation_runs_are_terms(spark):
         "Café Über": ["café", "über"],
         "x = y ### z": ["x", "=", "y", "###", "z"],
         "a.\r\n.b": ["a", ".", ".", "b"],
-        "İSTANBUL ΟΔΟΣ.Α": ["i̇stanbul", "οδος", ".", "α"],
+        "İSTANBUL ΟΔΟΣ.Α": ["i\u0307stanbul", "οδος", ".", "α"],
     }
     assert terms_by_spark(spark, list(expected)) == list(expected.values())
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text(" \t\v\f\r\n\x00\x85\xa0 aZ_7٣²éİΣ́漢𝒜🙂.,-#", max_size=12), min_size=100, max_size=100))
+@given(st.lists(st.text(" \t\v\f\r\n\x00\x85\xa0 aZ_7٣²éİΣ\u0301漢𝒜🙂.,-#", max_size=12), min_size=100, max_size=100))
 def test_terms_follow_their_definition(spark, texts):
     assert terms_by_spark(spark, texts) == [terms_by_hand(text) for text in texts]
 
@@ -88,7 +90,9 @@ def test_idf_divides_whole_numbers_and_counts_empty_documents(docs):
 
 def test_tfidf_weights(docs, any_plans):
     weights = {(term, doc): weight for term, doc, weight in rows_of(tfidf(docs))}
-    once = dict.fromkeys([(",", "d1"), ("spark", "d1"), ("rank", "d3"), ("a", "d4"), ("=", "d4"), ("b", "d4")], 0.778151)
+    once = dict.fromkeys(
+        [(",", "d1"), ("spark", "d1"), ("rank", "d3"), ("a", "d4"), ("=", "d4"), ("b", "d4")], 0.778151
+    )
     twice = {("data", "d1"): 0.620749, ("data", "d2"): 0.477121, ("graph", "d2"): 0.477121, ("graph", "d3"): 0.704766}
     assert weights == pytest.approx(once | twice, abs=1e-6)
 
@@ -111,13 +115,22 @@ def test_search(docs, query, expected):
     assert as_dict(search.search_corpus(docs, query)) == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("text", "query"), [("ΟΔΟΣ.Α", "οδος"), ("İSTANBUL", "i\u0307stanbul"), ("a" + " b" * 9, "a c d e f g h i j")]
+)
+def test_skipping_lines_never_loses_a_match(spark, text, query):
+    assert search.search_corpus(frame(spark, "doc int, text string", [(1, text)]), query).count() == 1
+
+
 def test_phrases_match_as_in_the_joined_text(spark, any_plans):
     rng = random.Random(3)
     lines = [(doc, 30_000 * no, " ".join(rng.choices("ab", k=rng.randint(0, 3)))) for doc in "xy" for no in range(40)]
     phrases = [phrase for length in (1, 2, 3, 6) for phrase in itertools.product("ab", repeat=length)]
     expected = []
     for (query_id, phrase), doc in itertools.product(enumerate(phrases), "xy"):
-        numbers, terms = zip(*((no, term) for name, no, text in lines if name == doc for term in text.split()), strict=True)
+        numbers, terms = zip(
+            *((no, term) for name, no, text in lines if name == doc for term in text.split()), strict=True
+        )
         starts = [start for start in range(len(terms)) if terms[start : start + len(phrase)] == phrase]
         expected += [(query_id, doc, len(starts), numbers[starts[0]])] if starts else []
 
@@ -129,7 +142,9 @@ def test_phrases_match_as_in_the_joined_text(spark, any_plans):
 def long_tail():
     """Lines with more distinct terms than the sketches have room for."""
     rng = random.Random(5)
-    lines = [(rng.randrange(3000), " ".join(f"W{int(math.exp(rng.uniform(0, 14)))}" for _ in range(20))) for _ in range(8000)]
+    lines = [
+        (rng.randrange(3000), " ".join(f"W{int(math.exp(rng.uniform(0, 14)))}" for _ in range(20))) for _ in range(8000)
+    ]
     return [*lines, (-1, None), (-2, ""), (0, "w1 , W1")]
 
 

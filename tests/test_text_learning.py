@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,8 +12,9 @@ from ranksmith.operators.text import concepts
 from ranksmith.operators.text.clusters import cluster_documents
 from ranksmith.operators.text.neighbours import similar_documents
 from ranksmith.operators.text.search import query_words
-from ranksmith.operators.text.tfidf import tfidf, unit_vectors
+from ranksmith.operators.text.tfidf import tfidf
 from ranksmith.operators.text.topics import classify_topics
+from ranksmith.operators.text.vectors import DocumentVectors
 from ranksmith.plans import search, text, text_sql
 from tests.support import as_dict, frame, rows_of, run_sql
 
@@ -33,8 +35,8 @@ class DenseCorpus:
 
 
 def corpus_of(spark, texts):
-    index = tfidf(frame(spark, "doc string, text string", texts.items()))
-    return unit_vectors(index), DenseCorpus(rows_of(index))
+    docs = frame(spark, "doc string, text string", texts.items())
+    return DocumentVectors.of(docs), DenseCorpus(rows_of(tfidf(docs)))
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +97,7 @@ def test_clusters_are_settled_and_keep_copies_together(spark, texts, any_plans):
 def test_clusters_do_not_depend_on_partitioning(spark, texts):
     vectors, _ = corpus_of(spark, texts)
     first = cluster_documents(vectors, k=3)
-    second = cluster_documents(vectors.view(lambda rows: rows.repartition(5)), k=3)
+    second = cluster_documents(replace(vectors, entries=vectors.entries.view(lambda rows: rows.repartition(5))), k=3)
     assert as_dict(first.drop("similarity")) == as_dict(second.drop("similarity"))
 
 
@@ -111,7 +113,9 @@ def test_clusters_that_do_not_settle_are_an_error(spark, texts):
 
 def test_clusters_of_the_sample_corpus(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    assert_settled(rows_of(text.document_clusters(spark, data_dir)), DenseCorpus(run_sql(data_dir, text_sql.TFIDF)[1]), 8)
+    assert_settled(
+        rows_of(text.document_clusters(spark, data_dir)), DenseCorpus(run_sql(data_dir, text_sql.TFIDF)[1]), 8
+    )
 
 
 def test_neighbours_come_close_to_the_ideal(spark, texts, any_plans):
@@ -140,8 +144,8 @@ def test_concepts_match_a_full_decomposition(spark, texts, any_plans):
     space = concepts.learn_concepts(vectors, rank=3, iterations=4)
     assert space.strengths == pytest.approx(np.linalg.svd(dense.matrix, compute_uv=False)[:3], rel=0.005)
 
-    basis = np.array([vector for _, vector in sorted(rows_of(space.terms.select("term", "vector")))])
-    places = np.array([vector for _, vector in sorted(rows_of(space.documents.select("doc", "vector")))])
+    basis = np.array([vector for _, vector in sorted(rows_of(vectors.terms.named(space.terms)))])
+    places = np.array([vector for _, vector in sorted(rows_of(vectors.docs.named(space.documents)))])
     assert basis.T @ basis == pytest.approx(np.eye(3), abs=1e-9)
     assert places == pytest.approx(dense.matrix @ basis, abs=1e-9)
 
@@ -151,8 +155,7 @@ def test_concept_search_finds_documents_without_the_query_word(spark, texts, mon
     vectors, _ = corpus_of(spark, texts)
     asked = [*(f"{subject}1" for subject in SUBJECTS), "unheard", None]
     words = query_words(frame(spark, "query_id bigint, query_text string", enumerate(asked)))
-    results = concepts.concept_search(concepts.learn_concepts(vectors, rank=4), words, len(texts), k=15)
-    rows = rows_of(concepts.with_shared_words(results, words, vectors))
+    rows = rows_of(concepts.concept_search(concepts.learn_concepts(vectors, rank=4), words, k=15))
 
     assert Counter(query_id for query_id, *_ in rows) == {0: 15, 1: 15, 2: 15}
     for query_id, _, doc, _, shared_words in rows:
