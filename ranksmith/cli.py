@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksmith.errors import RanksmithError
-from ranksmith.jobs import classification, regression, text, wiki
+from ranksmith.jobs import classification, merges, regression, text, wiki
+from ranksmith.operators.classification.evaluation import MODELS
 from ranksmith.plans.catalog import named_queries
 from ranksmith.runtime.session import build_session
 from ranksmith.sources.output_folder import publish_table
+from ranksmith.streaming import commands as streams
 
 _SHOWN_ROWS = 200
 
@@ -24,7 +26,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
     return result if output is None else publish_table(result, output)
 
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "word-count": text.count_words,
     "term-frequency": text.weigh_term_frequencies,
     "tfidf": text.weigh_tfidf,
@@ -40,6 +42,19 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "regression": regression.fit_files,
     "ingest-applications": classification.ingest_applications,
     "compare-classifiers": classification.compare_models,
+    "train-classifier": classification.train_model,
+    "score-applications": classification.score_table,
+    "merge-documents": merges.merge_documents,
+    "merge-edits": merges.merge_edits,
+    "merge-updates": merges.merge_updates,
+    "stream-terms": streams.follow_terms,
+    "stream-answers": streams.answer_requests,
+    "stream-alerts": streams.raise_alerts,
+    "stream-query-words": streams.count_query_words,
+    "stream-backlinks": streams.count_backlinks,
+    "stream-regression": streams.fit_months,
+    "stream-training": streams.learn_updates,
+    "stream-scoring": streams.score_updates,
     "query": run_query,
 }
 
@@ -57,6 +72,16 @@ _ARGUMENTS = {
     "output": {"help": "the output folder"},
     "index": {"help": "the folder of the stored index"},
     "work": {"help": "the folder in which progress is saved"},
+    "store": {"help": "the folder of the tables that are kept current"},
+    "model": {"help": "the folder of the saved model"},
+    "feed": {"help": "the folder in which Parquet files of events land"},
+    "changes": {"help": "a Parquet table of changes"},
+    "corpus": {"help": "a Parquet table as written by ingest-corpus"},
+    "pages": {"help": "a Parquet table as written by ingest-pages"},
+    "applications": {"help": "a Parquet table of applications"},
+    "queries": {"help": "a Parquet table of query_id and query_text"},
+    "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "form": {"choices": list(MODELS), "help": "the form of Naive Bayes (default: %(default)s)"},
     "data_dir": {"help": "the folder of Parquet tables"},
     "name": {"help": "the query, from the list below", "metavar": "name", "choices": named_queries()},
     "query": {"help": "the words to search for, separated by spaces"},

@@ -1,15 +1,36 @@
-"""Array columns as NumPy matrices, for use inside tasks."""
+"""Array columns as MLlib vectors and, inside tasks, as NumPy matrices."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ranksmith.runtime.tasks import send_with_tasks
 
 send_with_tasks(__name__)
 
 
+def indicator_vector(width: int, positions: Column) -> Column:
+    """A sparse MLlib vector with ones at the ascending ``positions``.
+
+    MLlib's own encoder describes every category in the column's metadata, which grows with the
+    data. This builds the vector's stored form, which only the JSON reader turns into the type.
+    """
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        positions.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(positions)).alias("values"),
+    )
+    return F.from_json(
+        F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT())
+    )["vector"]
+
+
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """All values of an array column, ``width`` to a row."""
     return lists.flatten().to_numpy().reshape(-1, width)

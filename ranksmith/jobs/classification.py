@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksmith.jobs.folders import folder_job
-from ranksmith.operators.classification.evaluation import compare_classifiers
-from ranksmith.operators.classification.features import FEATURES, flag_bad_wages, to_cases
+from ranksmith.operators.classification.bayes import count_training_cases
+from ranksmith.operators.classification.evaluation import MODELS, compare_classifiers
+from ranksmith.operators.classification.features import (
+    FEATURES,
+    category_dictionary,
+    encode_features,
+    flag_bad_wages,
+    to_cases,
+)
 from ranksmith.operators.classification.records import parse_application_lines
 from ranksmith.operators.common.sampling import sample_n, train_test_split
-from ranksmith.runtime.scratch import scratch_path
-from ranksmith.sources.model_store import load_bayes_model
-from ranksmith.sources.output_folder import publish_table, publishing
+from ranksmith.runtime.scratch import checkpoint, scratch_path
+from ranksmith.sources.model_store import load_bayes_model, save_bayes_model
+from ranksmith.sources.output_folder import publish_table, publishing, require_free
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
 from ranksmith.sources.text_files import read_lines
 
@@ -65,6 +72,33 @@ def prepare_cases(applications: DataFrame, key: str, output: str, strict: bool =
     return spark.read.schema(cases.schema).parquet(output)
 
 
+def encode_cases(cases: DataFrame, key: str, output: str) -> DataFrame:
+    """Write ``(key, label, features)``, ready for MLlib, with the category ids beside it in ``_dictionary``."""
+    spark = cases.sparkSession
+    with publishing(spark, output) as staging:
+        dictionary = checkpoint(category_dictionary(cases))
+        dictionary.write.parquet(f"{staging}/_dictionary")
+        vectors = encode_features(cases, dictionary).select(key, "label", "features")
+        vectors.write.mode("append").parquet(str(staging))
+    return spark.read.schema(vectors.schema).parquet(output)
+
+
+def train_model(
+    spark: SparkSession, applications: str, model: str, form: str = "presence", replace: bool = False
+) -> DataFrame:
+    """Train Naive Bayes on a whole Parquet table of applications, and save the model."""
+    require_free(spark, model, replace)
+    fitted = MODELS[form](count_training_cases(to_cases(spark.read.parquet(applications))))
+    save_bayes_model(fitted, model, replace)
+    return fitted.table()
+
+
+def score_table(spark: SparkSession, applications: str, model: str, output: str) -> DataFrame:
+    """Copy the applications of a Parquet table that have a finite wage, with a saved model's predictions."""
+    table = spark.read.parquet(applications)
+    return score_applications(table, table.columns, model, output)
+
+
 def score_applications(applications: DataFrame, keys: Sequence[str], model: str, output: str) -> DataFrame:
     """Write ``(*keys, n_unknown, probability, prediction)``, using the Naive Bayes model saved at ``model``."""
     predictions = load_bayes_model(applications.sparkSession, model).predict(to_cases(applications))

@@ -29,6 +29,10 @@ class MergedTable(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, [self.key])
 
+    @abstractmethod
+    def create(self, originals: DataFrame, /) -> None:
+        """Store the starting point. This does nothing to a table that has one."""
+
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Merge one batch of the feed. Until it is complete, readers see the table as it was."""
         fresh = newer_than(changes, self._table.unfolded(), self.key, [self.event_time, self.event_id])
@@ -39,7 +43,7 @@ class MergedTable(ABC):
         return self._table.difference(version)
 
     def _create(self, originals: DataFrame) -> None:
-        """Store the starting point, in the form of changes without a stamp, unless it is stored already."""
+        """Store originals that have the form of changes without a stamp."""
         unstamped = {self.event_time: F.lit(None).cast("timestamp_ntz"), self.event_id: F.lit(None).cast("long")}
         self._table.commit(self._rows_for(originals.withColumns(unstamped)), 0)
 
@@ -114,3 +118,24 @@ class CaseRegister(MergedTable):
 
     def _rows_for(self, changes: DataFrame) -> DataFrame:
         return changes.select("case_id", "changed_at", "update_id", *self.updated_columns)
+
+
+def merge_documents(spark: SparkSession, changes: str, store: str, corpus: str | None = None) -> None:
+    """Merge a Parquet batch of document changes into a stored index. The first run needs the corpus table."""
+    _merge_batch(spark, DocumentIndex(spark, store), changes, corpus)
+
+
+def merge_edits(spark: SparkSession, changes: str, store: str, pages: str | None = None) -> None:
+    """Merge a Parquet batch of page edits into a stored link table. The first run needs the page table."""
+    _merge_batch(spark, LinkTable(spark, store), changes, pages)
+
+
+def merge_updates(spark: SparkSession, changes: str, store: str, applications: str | None = None) -> None:
+    """Merge a Parquet batch of case updates into a stored register. The first run needs the applications."""
+    _merge_batch(spark, CaseRegister(spark, store), changes, applications)
+
+
+def _merge_batch(spark: SparkSession, table: MergedTable, changes: str, originals: str | None) -> None:
+    if originals is not None:
+        table.create(spark.read.parquet(originals))
+    table.merge(spark.read.parquet(changes))

@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.errors import SingleClassError
-from ranksmith.operators.classification.features import FEATURES, LABELS, look_up_categories, sum_by_category
+from ranksmith.operators.classification.features import (
+    FEATURES,
+    LABELS,
+    count_cells,
+    look_up_categories,
+    sum_by_category,
+)
 from ranksmith.runtime.scratch import Measured, measure
 
 # Log scores this close are a tie; summing logarithms can split an exact tie by less.
@@ -41,6 +47,11 @@ def label_amounts(amount: Column) -> dict[str, Column]:
     return {f"n_{label}": F.when(F.col("label") == label, amount) for label in LABELS}
 
 
+def count_training_cases(cases: DataFrame) -> Measured:
+    """The counts from which both forms are fitted, over all of ``cases``."""
+    return store_counts(sum_by_category(count_cells(cases), **label_amounts(F.col("n"))))
+
+
 def count_training_cells(cells: DataFrame) -> Measured:
     """The counts of the cells whose ``side`` is ``'train'``, with zeros for categories that only others have."""
     return store_counts(sum_by_category(cells, **label_amounts(F.when(F.col("side") == "train", F.col("n")))))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.functions.numbers import is_finite
+from ranksmith.functions.vectors import indicator_vector
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.ordering import with_total_before
 from ranksmith.runtime.scratch import Measured, measure
@@ -99,16 +99,10 @@ def encode_features(cases: DataFrame, dictionary: DataFrame) -> DataFrame:
     the dictionary has no place and leaves its block at zero.
     """
     stored = measure(dictionary, **{name: F.count_if(F.col("feature") == name) for name in FEATURES})
-    added, width = {}, 0
+    positions, width = {}, 0
     for name in FEATURES:
-        size = stored.totals[name]
-        added[f"{name}_pos"] = F.col(f"{name}_idx") + width
-        # The encoder drops the last value of a column, so that one stands for an unknown category.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(size, 1) + 1}}
-        added[f"{name}_value"] = F.coalesce(f"{name}_idx", F.lit(max(size, 1))).alias(name, metadata=nominal)
-        width += size
-    indexed = look_up_categories(cases, stored, ["idx"]).withColumns({"width": F.lit(width), **added})
-    blocks = [f"{name}_block" for name in FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{name}_value" for name in FEATURES], outputCols=blocks, dropLast=True)
-    encoded = VectorAssembler(inputCols=blocks, outputCol="features").transform(encoder.fit(indexed).transform(indexed))
-    return encoded.select(*cases.columns, "width", *(f"{name}_pos" for name in FEATURES), "features")
+        positions[f"{name}_pos"] = F.col(f"{name}_idx") + width
+        width += stored.totals[name]
+    placed = look_up_categories(cases, stored, ["idx"]).withColumns({"width": F.lit(width), **positions})
+    vector = indicator_vector(width, F.array_compact(F.array(*positions)))
+    return placed.select(*cases.columns, "width", *positions, vector.alias("features"))

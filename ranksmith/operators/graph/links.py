@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ranksmith.functions.text import LIST_SEPARATOR
 from ranksmith.functions.wiki import link_targets
-from ranksmith.operators.common.ordering import OrderedLists, join_in_order
+from ranksmith.operators.common.ordering import OrderedLists, join_in_order, with_total_before
 from ranksmith.runtime.scratch import Measured, measure
 
 
@@ -96,3 +96,15 @@ def backlink_lists(graph: LinkGraph) -> OrderedLists:
 def backlinks(lists: OrderedLists) -> DataFrame:
     """``(dst, n_links, sources)``: the result of :func:`backlink_lists` with one row per target."""
     return lists.rows().toDF("dst", "n_links", "sources")
+
+
+def backlink_pages(graph: LinkGraph, page_size: int = 500) -> DataFrame:
+    """``(dst, page_no, n_sources, sources)``: each target's distinct sources in order, ``page_size`` to a row.
+
+    This is the form of the index to store and serve, because no row grows with a target's popularity.
+    """
+    numbered = with_total_before(graph.edges.frame.select("dst", "src"), "earlier", F.lit(1), ["dst"], ["src"])
+    return numbered.groupBy("dst", (F.floor(F.col("earlier") / page_size) + 1).alias("page_no")).agg(
+        F.count("*").alias("n_sources"),
+        F.array_join(F.sort_array(F.collect_list("src")), LIST_SEPARATOR).alias("sources"),
+    )

@@ -40,10 +40,11 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every case's one-hot vector, shown as its width and the places of its three ones."""
-    rows = cases(spark, data_dir)
-    encoded = features.encode_features(rows, features.category_dictionary(rows))
-    return encoded.select("case_id", "label", "width", "bucket_pos", "soc_pos", "state_pos")
+    """Store every case's one-hot vector, and show it as its width and the places of its three ones."""
+    stored = jobs.encode_cases(cases(spark, data_dir), "case_id", scratch_path(spark, "vectors"))
+    vector = F.unwrap_udt("features")
+    places = (vector["indices"][slot].alias(f"{name}_pos") for slot, name in enumerate(features.FEATURES))
+    return stored.select("case_id", "label", vector["size"].alias("width"), *places)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,6 @@ from ranksmith.runtime.scratch import Measured, scratch_path
 from ranksmith.sources.line_files import write_line_files
 from ranksmith.sources.tables import read_for_parsing, read_table
 
-RESPONSE = "y"
-PREDICTORS = ("x1", "x2", "x3", "x4", "x5", "x6")
-
 
 def as_folder(spark: SparkSession, data_dir: str, line_table: str) -> str:
     """Export a table of lines as the folder of text files that it describes, and return the folder."""

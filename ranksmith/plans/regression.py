@@ -12,10 +12,10 @@ from ranksmith.operators.regression import diagnostics, gram
 from ranksmith.operators.regression.datasets import accepted_rows, parse_xy_lines
 from ranksmith.operators.regression.huber import fit_huber
 from ranksmith.operators.regression.least_squares import design_rows, fit_groups, fit_ols, term_name
-from ranksmith.plans.inputs import PREDICTORS, RESPONSE, as_folder
+from ranksmith.plans.inputs import as_folder
 from ranksmith.runtime.scratch import scratch_path
 from ranksmith.sources.model_store import save_linear_model
-from ranksmith.sources.tables import read_for_parsing, read_table
+from ranksmith.sources.tables import PREDICTORS, RESPONSE, read_for_parsing, read_table
 
 
 def xy_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

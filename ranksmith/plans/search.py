@@ -17,6 +17,9 @@ from ranksmith.sources.tables import read_for_parsing, read_table
 # A repeated word, a capitalised one that can match nothing, and a punctuation term.
 EXAMPLE_QUERY = "river stone river Harbor ="
 
+# The articles of three languages, one of them repeated and one also capitalised.
+MULTILINGUAL_QUERY = "the der los der The"
+
 
 def keyword_search_job(spark: SparkSession, data_dir: str, query: str = EXAMPLE_QUERY) -> DataFrame:
     """Score the files for one keyword query, from a folder of text files to a result folder."""
@@ -24,6 +27,12 @@ def keyword_search_job(spark: SparkSession, data_dir: str, query: str = EXAMPLE_
     return by_file_name(jobs.search_folder(spark, source, scratch_path(spark, "scores"), query))
 
 
+def documents_search(spark: SparkSession, data_dir: str, query: str = MULTILINGUAL_QUERY) -> DataFrame:
+    """Score a table of whole documents with numeric keys for one keyword query."""
+    documents = read_for_parsing(spark, data_dir, "documents").toDF("doc", "text")
+    return search.search_corpus(documents, query).withColumnRenamed("doc", "doc_id")
+
+
 def saved_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index once, then score the files for all saved queries from the stored index alone."""
     index = scratch_path(spark, "index")

@@ -1,6 +1,6 @@
 """The results of :mod:`ranksmith.plans.search`, stated in DuckDB SQL."""
 
-from ranksmith.plans.text_sql import CORPUS_WEIGHTS, TOKENS, terms
+from ranksmith.plans.text_sql import CORPUS_WEIGHTS, TOKENS, terms, weighted
 
 
 def scored(queries: str) -> str:
@@ -23,6 +23,11 @@ WITH {CORPUS_WEIGHTS}, {scored("SELECT 0, 'river stone river Harbor ='")}
 SELECT doc AS file_name, score FROM scores
 """
 
+DOCUMENT_SCORES = f"""
+WITH {weighted("SELECT doc_id, text FROM documents")}, {scored("SELECT 0, 'the der los der The'")}
+SELECT doc AS doc_id, score FROM scores
+"""
+
 SAVED_QUERY_SCORES = f"WITH {CORPUS_WEIGHTS}, {SAVED_QUERIES} SELECT query_id, doc AS file_name, score FROM scores"
 
 BEST_FILES = f"""

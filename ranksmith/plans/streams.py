@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksmith.operators.classification.bayes import fit_presence_nb
-from ranksmith.plans.inputs import PREDICTORS, RESPONSE, corpus, corpus_index, training_counts, wiki_pages
+from ranksmith.plans.inputs import corpus, corpus_index, training_counts, wiki_pages
 from ranksmith.runtime.scratch import scratch_path
 from ranksmith.sources.index_store import save_index
 from ranksmith.sources.model_store import save_bayes_model
-from ranksmith.sources.tables import read_table
+from ranksmith.sources.tables import PREDICTORS, RESPONSE, read_table
 from ranksmith.streaming.feeds import replay
 from ranksmith.streaming.links import BacklinkCounts
 from ranksmith.streaming.models import ApplicationScoring, BayesTrainer, MonthlyRegression
@@ -20,7 +20,7 @@ def stream_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, document frequencies and IDF, kept current while the corpus streams in."""
     lines = _replayed(spark, data_dir, "corpus_lines", "file_name", "line_no")
     job = TermStatistics(spark, scratch_path(spark, "term-statistics"))
-    return job.catch_up(lines.select("file_name", "line").toDF("doc", "text"))
+    return job.run(lines.select("file_name", "line").toDF("doc", "text"))
 
 
 def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,40 +28,40 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     index = scratch_path(spark, "index")
     save_index(corpus_index(spark, data_dir), index)
     job = RequestAnswers(spark, scratch_path(spark, "answers"), index)
-    return job.catch_up(_replayed(spark, data_dir, "search_log", "received_at", "request_id"))
+    return job.run(_replayed(spark, data_dir, "search_log", "received_at", "request_id"))
 
 
 def stream_saved_query_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every newly written document that holds all the words of a saved query."""
     queries = read_table(spark, data_dir, "saved_queries")
     job = QueryAlerts(spark, scratch_path(spark, "alerts"), queries, corpus(spark, data_dir))
-    return job.catch_up(_replayed(spark, data_dir, "corpus_changes", "received_at", "change_id"))
+    return job.run(_replayed(spark, data_dir, "corpus_changes", "received_at", "change_id"))
 
 
 def stream_query_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that people search for, hour by hour."""
     job = QueryWordCounts(spark, scratch_path(spark, "query-words"))
-    return job.catch_up(_replayed(spark, data_dir, "search_log", "received_at", "request_id"))
+    return job.run(_replayed(spark, data_dir, "search_log", "received_at", "request_id"))
 
 
 def stream_backlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's backlink counts, kept current while page edits stream in."""
     job = BacklinkCounts(spark, scratch_path(spark, "backlink-counts"))
     job.create(wiki_pages(spark, data_dir))
-    return job.catch_up(_replayed(spark, data_dir, "wiki_edits", "received_at", "edit_id"))
+    return job.run(_replayed(spark, data_dir, "wiki_edits", "received_at", "edit_id"))
 
 
 def stream_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A least-squares fit per month, kept current while observations stream in."""
     job = MonthlyRegression(spark, scratch_path(spark, "monthly-fits"), RESPONSE, PREDICTORS)
-    return job.catch_up(_replayed(spark, data_dir, "observations", "obs_id"))
+    return job.run(_replayed(spark, data_dir, "observations", "obs_id"))
 
 
 def stream_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence Naive Bayes model, kept current while decisions stream in."""
     job = BayesTrainer(spark, scratch_path(spark, "bayes-counts"))
     job.create(read_table(spark, data_dir, "applications"))
-    return job.catch_up(_replayed(spark, data_dir, "application_updates", "received_at", "update_id"))
+    return job.run(_replayed(spark, data_dir, "application_updates", "received_at", "update_id"))
 
 
 def stream_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scratch_path(spark, "bayes-model")
     save_bayes_model(fit_presence_nb(training_counts(spark, data_dir)), model)
     job = ApplicationScoring(spark, scratch_path(spark, "scoring"), model)
-    return job.catch_up(_replayed(spark, data_dir, "application_updates", "received_at", "update_id"))
+    return job.run(_replayed(spark, data_dir, "application_updates", "received_at", "update_id"))
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, *arrival: str) -> DataFrame:

@@ -38,6 +38,11 @@ def backlink_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.index_backlinks(spark, as_folder(spark, data_dir, "wiki_dump"), scratch_path(spark, "backlinks"))
 
 
+def backlink_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What links here, 500 titles at a time, so that even the most linked target has rows of modest size."""
+    return links.backlink_pages(wiki_graph(spark, data_dir))
+
+
 def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links into and out of every node, which shows orphans, dead ends and much-wanted missing pages."""
     return links.link_degrees(links.count_links(links.with_targets(wiki_pages(spark, data_dir))))

@@ -76,6 +76,15 @@ WITH {GRAPH}
 SELECT dst, count(*) AS n_links, string_agg(src, '#####' ORDER BY src) AS sources FROM links GROUP BY dst
 """
 
+BACKLINK_PAGES = f"""
+WITH {GRAPH},
+numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY dst ORDER BY src) - 1) // 500 + 1 AS page_no
+    FROM (SELECT DISTINCT dst, src FROM links)
+)
+SELECT dst, page_no, count(*) AS n_sources, string_agg(src, '#####' ORDER BY src) AS sources FROM numbered GROUP BY ALL
+"""
+
 DEGREES = f"""
 WITH {GRAPH}
 SELECT node, node IN (SELECT title FROM parsed) AS has_page,

@@ -40,6 +40,10 @@ SCHEMAS = {
     ),
 }
 
+# The regression columns of ``observations``.
+RESPONSE = "y"
+PREDICTORS = ("x1", "x2", "x3", "x4", "x5", "x6")
+
 # A table with less than this per core has too few row groups to keep the cores busy.
 _SPREAD_BELOW_BYTES = 16 * 1024 * 1024
 _WORTHWHILE_TASK_BYTES = 256 * 1024

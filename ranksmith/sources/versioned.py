@@ -27,8 +27,10 @@ _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 class VersionedTable:
     """Numbered Parquet folders, read as snapshots with :meth:`read` or as a log with :meth:`read_all`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+        """With ``keep``, a commit removes what this object wrote that many version numbers back or more."""
         self._spark = spark
+        self._keep = keep
         self._root = Location(spark, path)
         self._schema: StructType | None = None
         self._finished: set[str] = set()
@@ -52,6 +54,8 @@ class VersionedTable:
         folder.mark_finished()
         self._written[version] = folder
         self._schema = rows.schema
+        if self._keep is not None:
+            self.discard_own(before=version - self._keep + 1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version, or the newest one below ``before``."""
@@ -62,9 +66,9 @@ class VersionedTable:
         """The rows of all complete versions together, or of those below ``before``."""
         return self._scan(list(self._folders(before).values()))
 
-    def discard_own(self, before: int | None = None) -> None:
-        """Remove the versions that this very object wrote, or those of them below ``before``."""
-        for version in [version for version in self._written if before is None or version < before]:
+    def discard_own(self, before: int) -> None:
+        """Remove the versions below ``before`` that this very object wrote."""
+        for version in [version for version in self._written if version < before]:
             self._written.pop(version).remove()
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
@@ -111,7 +115,11 @@ class PatchedTable(ABC):
             return
         self._patches.commit(rows, version)
         if len(self._open_patches()) >= self._patch_limit:
+            previous = self._snapshots.latest()
             self._snapshots.commit(self.read(), version)
+            # Readers may still be using the previous snapshot and its patches, but nothing older.
+            self._snapshots.discard_own(before=previous)
+            self._patches.discard_own(before=previous)
 
     @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:

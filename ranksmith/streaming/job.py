@@ -43,9 +43,9 @@ class StreamJob(ABC):
         with default_settings(self._spark, _STREAM_DEFAULTS | partitions):
             return writer.option("checkpointLocation", f"{self._store}/checkpoint").start()
 
-    def catch_up(self, events: DataFrame) -> DataFrame:
-        """Handle all events that have arrived since the last run, and return the job's result."""
-        self.start(events).awaitTermination()
+    def run(self, events: DataFrame, interval: str | None = None) -> DataFrame:
+        """:meth:`start` the job, wait until it ends and return its result."""
+        self.start(events, interval).awaitTermination()
         return self.read()
 
     @abstractmethod

@@ -25,6 +25,9 @@ from ranksmith.sources.model_store import load_bayes_model
 from ranksmith.sources.versioned import CounterTable, VersionedTable
 from ranksmith.streaming.job import StreamJob
 
+# A running job keeps this many of its models, so that a slow reader does not lose its version.
+_KEPT_MODELS = 20
+
 
 class MonthlyRegression(StreamJob):
     """A least-squares fit per calendar month of ``observed_at``.
@@ -39,8 +42,8 @@ class MonthlyRegression(StreamJob):
         super().__init__(spark, store)
         self._response = response
         self._features = features
-        self._factors = VersionedTable(spark, f"{store}/factors")
-        self._coefficients = VersionedTable(spark, f"{store}/coefficients")
+        self._factors = VersionedTable(spark, f"{store}/factors", _KEPT_MODELS)
+        self._coefficients = VersionedTable(spark, f"{store}/coefficients", _KEPT_MODELS)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         month_start = F.trunc(F.to_date("observed_at"), "month")
@@ -68,7 +71,7 @@ class BayesTrainer(StreamJob):
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self._register = CaseRegister(spark, f"{store}/register")
-        self._counts = VersionedTable(spark, f"{store}/counts")
+        self._counts = VersionedTable(spark, f"{store}/counts", _KEPT_MODELS)
 
     def create(self, applications: DataFrame) -> None:
         """Start from a register. This does nothing to a store that has been started."""

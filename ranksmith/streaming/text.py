@@ -21,7 +21,8 @@ class TermStatistics(StreamJob):
     """Word counts, document frequencies and IDF for a stream of ``(doc, text)``.
 
     A document's lines may come in any batches, so the pairs of term and document already counted
-    are kept. A batch is compared only with the pairs of its own documents.
+    are kept. A batch is compared only with the pairs of its own documents, and reads those no
+    further back than the batch in which the oldest of them began.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -33,10 +34,9 @@ class TermStatistics(StreamJob):
         counts = checkpoint(marked_word_count(batch))
         pairs = counts.select("term", "doc")
         if self._pairs.versions(before=version):
-            documents = pairs.where(F.col("term") == MARKER).select("doc")
-            counted = lookup_join(self._pairs.read_all(before=version), documents, "doc", "left_semi")
-            pairs = pairs.join(counted, ["term", "doc"], "left_anti")
-        self._pairs.commit(pairs, version)
+            pairs = self._not_yet_counted(pairs, version)
+        # In term order the markers come first, where a scan finds them without reading the rest.
+        self._pairs.commit(pairs.sortWithinPartitions("term").withColumn("version", F.lit(version)), version)
         first_sightings = self._pairs.read(before=version + 1).select("term", F.lit(0), F.lit(1))
         gains = counts.select("term", "n", F.lit(0).alias("df")).union(first_sightings)
         self._terms.commit(gains.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df")), version)
@@ -48,11 +48,23 @@ class TermStatistics(StreamJob):
         n_docs = marker.df if marker else 0
         return terms.where(F.col("term") != MARKER).withColumn("idf", inverse_frequency(n_docs, "df"))
 
+    def _not_yet_counted(self, pairs: DataFrame, version: int) -> DataFrame:
+        is_marker = F.col("term") == MARKER
+        history = self._pairs.read_all(before=version)
+        known = measure(
+            history.where(is_marker).join(pairs.where(is_marker), "doc", "left_semi"), since=F.min("version")
+        )
+        if not known.rows:
+            return pairs
+        counted = lookup_join(history.where(F.col("version") >= known.totals["since"]), known, "doc", "left_semi")
+        return pairs.join(counted, ["term", "doc"], "left_anti")
+
 
 class RequestAnswers(StreamJob):
     """Answers to a stream of ``(request_id, query_text)`` from the stored index at ``index``.
 
-    Most requests repeat a popular text, so each distinct text of a batch is searched only once.
+    Most requests repeat a popular text, and the index does not change, so the outcome of each
+    distinct text is kept and no text is searched twice.
     """
 
     event_id = "request_id"
@@ -60,20 +72,34 @@ class RequestAnswers(StreamJob):
     def __init__(self, spark: SparkSession, store: str, index: str):
         super().__init__(spark, store)
         self._index = index
+        self._outcomes = VersionedTable(spark, f"{store}/outcomes")
         self._answers = VersionedTable(spark, f"{store}/answers")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        texts = measure(batch.groupBy("query_text").agg(F.min("request_id").alias("query_id")))
+        texts = measure(
+            batch.dropna(subset=["query_text"]).groupBy("query_text").agg(F.min("request_id").alias("query_id"))
+        )
+
+        def outcomes(before: int) -> DataFrame:
+            return lookup_join(self._outcomes.read_all(before), texts, "query_text", "left_semi")
+
+        new_texts = texts.frame
+        if self._outcomes.versions(before=version):
+            new_texts = new_texts.join(outcomes(before=version), "query_text", "left_anti")
+        self._outcomes.commit(self._search(new_texts), version)
+        answers = lookup_join(batch, outcomes(before=version + 1), "query_text", "left")
+        self._answers.commit(
+            answers.select("request_id", "n_hits", "best_file", "best_score").fillna({"n_hits": 0}), version
+        )
+
+    def _search(self, texts: DataFrame) -> DataFrame:
         best = F.min(F.struct(-to_decimals("score"), "doc", "score"))
-        scores = answer_queries(texts.frame, self._index)
-        found = scores.groupBy("query_id").agg(F.count("*").alias("n_hits"), best.alias("best"))
-        answers = lookup_join(batch, found.join(texts.frame, "query_id"), "query_text", "left").select(
-            "request_id",
-            F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
-            F.col("best.doc").alias("best_file"),
-            F.col("best.score").alias("best_score"),
+        found = (
+            answer_queries(texts, self._index)
+            .groupBy("query_id")
+            .agg(F.count("*").alias("n_hits"), best["doc"].alias("best_file"), best["score"].alias("best_score"))
         )
-        self._answers.commit(answers, version)
+        return texts.join(found, "query_id", "left").drop("query_id")
 
     def read(self) -> DataFrame:
         """``(request_id, n_hits, best_file, best_score)``."""

@@ -5,26 +5,23 @@ import pytest
 
 from ranksmith.runtime.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables, write_tables
-
-pytest.register_assert_rewrite("tests.support")
-
-# With these settings nothing counts as small, so tiny inputs take the plans meant for huge ones.
-NOTHING_IS_SMALL = {
-    "spark.ranksmith.hotKeyRows": 8,
-    "spark.ranksmith.partitionRows": 150,
-    "spark.ranksmith.denseUnknowns": 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+from tests.support import NOTHING_IS_SMALL
+
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+    # The rest only cuts the fixed cost of the thousands of tiny jobs that the tests run.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "ranksmith-tests",
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"},
-    )
+    session = build_session("ranksmith-tests", "local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,16 +1,20 @@
 """The batch jobs, run through the command line on real folders. All input is made up for the tests."""
 
 import math
+from datetime import datetime
 
 import pytest
 
 from ranksmith import cli
 from ranksmith.errors import MalformedInputError
 from ranksmith.jobs import classification, wiki
+from ranksmith.jobs.merges import LinkTable
 from ranksmith.operators.graph.pagerank import RankFlow
 from ranksmith.sources.quarantine import read_quarantine
+from ranksmith.sources.tables import SCHEMAS
 from ranksmith.sources.text_files import read_lines
 from ranksmith.sources.versioned import VersionedTable
+from ranksmith.streaming.links import BacklinkCounts
 from tests.support import as_dict, assert_same_rows, frame, output_lines, write_files
 
 CORPUS = {"a b.txt": "Data data, spark\n", "c+d": "data\r\n=\r\n", "empty": ""}
@@ -183,3 +187,28 @@ def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         run(*command, "--help")
     assert "usage: ranksmith" in capsys.readouterr().out
+
+
+def test_a_model_trained_on_ingested_records_scores_them(spark, tmp_path, out):
+    records, model = tmp_path / "records", tmp_path / "model"
+    assert run("ingest-applications", write_files(tmp_path / "csv", {"2020.csv": EXPORT}), records) == 0
+    assert run("train-classifier", records, model, "--form", "multinomial") == 0
+    assert run("score-applications", records, model, out) == 0
+    outcomes = spark.read.parquet(str(out)).groupBy("status", "prediction").count()
+    assert_same_rows(outcomes, [("CERTIFIED", 1, 30), ("DENIED", 0, 30)])
+
+
+def test_edits_reach_ingested_pages_by_merge_and_by_stream(spark, dump, tmp_path, capsys):
+    pages, feed, links, counts = (str(tmp_path / name) for name in ("pages", "feed", "links", "counts"))
+    moment = datetime(2025, 1, 1)
+    edits = [(1, "A", False, "[[C]]", moment, moment), (2, "B", True, None, moment, moment)]
+    frame(spark, SCHEMAS["wiki_edits"], edits).write.parquet(feed)
+    assert run("ingest-pages", dump, pages) == 0
+
+    assert run("merge-edits", feed, links) == 1
+    assert "no complete version" in capsys.readouterr().err
+    assert run("merge-edits", feed, links, "--pages", pages) == 0
+    assert_same_rows(LinkTable(spark, links).read(), [("A", "C", 1), ("E", "A", 1)])
+
+    assert run("stream-backlinks", feed, counts, pages) == 0
+    assert_same_rows(BacklinkCounts(spark, counts).read(), [("C", 1, 1), ("A", 1, 1)])

@@ -1,5 +1,7 @@
 """Every named query whose result SQL can state, compared with that SQL run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ranksmith.errors import SingleClassError, SingularFitError
@@ -22,7 +24,7 @@ from ranksmith.plans import (
     wiki_sql,
 )
 from ranksmith.runtime.session import session_settings
-from tests.support import assert_matches_sql
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql
 
 DEFINITIONS = {
     text.corpus_ingest: text_sql.FILE_SIZES,
@@ -36,6 +38,7 @@ DEFINITIONS = {
     text.document_keywords: text_sql.KEYWORDS,
     text.topic_classifier: text_sql.TOPICS,
     search.keyword_search_job: search_sql.EXAMPLE_SCORES,
+    search.documents_search: search_sql.DOCUMENT_SCORES,
     search.saved_index_search: search_sql.SAVED_QUERY_SCORES,
     search.search_top_ten: search_sql.BEST_FILES,
     search.search_match_details: search_sql.MATCH_DETAILS,
@@ -46,6 +49,7 @@ DEFINITIONS = {
     wiki.wiki_page_count: wiki_sql.LINE_AUDIT,
     wiki.extract_links: wiki_sql.LINKS,
     wiki.backlink_index_job: wiki_sql.BACKLINKS,
+    wiki.backlink_pages: wiki_sql.BACKLINK_PAGES,
     wiki.link_degrees: wiki_sql.DEGREES,
     wiki.resolve_redirects: wiki_sql.REDIRECTS,
     wiki.link_components: wiki_sql.COMPONENTS,
@@ -115,25 +119,39 @@ REFUSALS = {
     streams.stream_application_scoring: SingleClassError,
 }
 
-every_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+OTHER_ZONE = {"spark.sql.session.timeZone": "America/New_York"}
+
+# The tables and the session settings of each kind of run.
+RUNS = {
+    "sample tables": ("sample", {}),
+    "awkward tables": ("awkward", OTHER_ZONE),
+    "awkward tables, large-scale plans": ("awkward", OTHER_ZONE | NOTHING_IS_SMALL),
+    "empty tables": ("empty", {}),
+}
 
 
-@every_query
-def test_on_the_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, DEFINITIONS[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected comparisons, running a few at a time in sessions of their own. One alone leaves most cores idle."""
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
+    def compare(query, run):
+        tables, settings = RUNS[run]
+        session = spark.newSession()
+        with session_settings(session, settings):
+            if tables == "empty" and query in REFUSALS:
+                with pytest.raises(REFUSALS[query]):
+                    query(session, folders[tables])
+            else:
+                assert_matches_sql(query(session, folders[tables]), folders[tables], DEFINITIONS[query])
 
-@every_query
-def test_on_awkward_tables(spark, awkward_dir, any_plans, query):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, awkward_dir), awkward_dir, DEFINITIONS[query])
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["query"], case["run"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    if query in REFUSALS:
-        with pytest.raises(REFUSALS[query]):
-            query(spark, empty_dir)
-    else:
-        assert_matches_sql(query(spark, empty_dir), empty_dir, DEFINITIONS[query])
+@pytest.mark.parametrize("run", RUNS)
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query, run):
+    comparisons[query, run].result()

@@ -118,10 +118,9 @@ def test_versions_count_only_once_complete(spark, tmp_path):
 
 def test_a_table_discards_only_the_versions_that_it_wrote(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).commit(spark.range(1))
-    table = VersionedTable(spark, str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path), keep=1)
     table.commit(spark.range(2))
     table.commit(spark.range(3))
-    table.discard_own(before=2)
     assert table.versions() == [0, 2]
 
 
@@ -139,8 +138,11 @@ def test_keyed_rows_are_replaced_whole_before_and_after_folding(spark, tmp_path,
 
 def test_counters_add_up_once_and_vanish_at_zero(spark, tmp_path):
     table = CounterTable(spark, str(tmp_path), ["key"], patch_limit=2)
-    for version, gains in enumerate([{"a": 2, "b": 1}, {"a": 1}, {"b": -1}, {"c": 5}]):
+    for version, gains in enumerate([{"a": 2, "b": 1}, {"a": 1}, {"b": -1}, {"c": 5}, {}]):
         for _ in range(2):
             table.commit(frame(spark, "key string, n bigint", gains.items()), version)
+        if version == 3:
+            assert as_dict(table.read(before=2)) == {"a": 3, "b": 1}
     assert as_dict(table.read()) == {"a": 3, "c": 5}
-    assert as_dict(table.read(before=2)) == {"a": 3, "b": 1}
+    assert as_dict(table.read(before=3)) == {"a": 3}
+    assert VersionedTable(spark, str(tmp_path / "snapshots")).versions() == [2, 4]

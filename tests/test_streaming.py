@@ -10,7 +10,7 @@ from ranksmith.operators.classification.bayes import fit_presence_nb
 from ranksmith.plans import inputs, streams_sql
 from ranksmith.sources.index_store import save_index
 from ranksmith.sources.model_store import save_bayes_model
-from ranksmith.sources.tables import SCHEMAS, read_table, table_path
+from ranksmith.sources.tables import PREDICTORS, RESPONSE, SCHEMAS, read_table, table_path
 from ranksmith.sources.versioned import VersionedTable
 from ranksmith.streaming.feeds import read_feed, replay
 from ranksmith.streaming.links import BacklinkCounts
@@ -39,7 +39,7 @@ def open_job(spark, awkward_dir, tmp_path_factory):
     arguments = {
         RequestAnswers: [str(shared / "index")],
         QueryAlerts: [read_table(spark, awkward_dir, "saved_queries"), inputs.corpus(spark, awkward_dir)],
-        MonthlyRegression: [inputs.RESPONSE, inputs.PREDICTORS],
+        MonthlyRegression: [RESPONSE, PREDICTORS],
         ApplicationScoring: [str(shared / "model")],
     }
     starting_points = {
@@ -73,7 +73,7 @@ def test_nothing_is_lost_or_counted_twice_after_a_crash(spark, awkward_dir, tmp_
         events = read_feed(spark, str(tmp_path / "feed"), SCHEMAS[table], files_per_batch=1)
         if kind is TermStatistics:
             events = events.select("file_name", "line").toDF("doc", "text")
-        return open_job(kind, tmp_path / "store").catch_up(events)
+        return open_job(kind, tmp_path / "store").run(events)
 
     def commit_then_crash(self, rows, version=None):
         commit(self, rows, version)
@@ -94,7 +94,7 @@ def test_nothing_is_lost_or_counted_twice_after_a_crash(spark, awkward_dir, tmp_
 def test_every_update_is_either_predicted_or_quarantined_once(spark, awkward_dir, tmp_path, open_job):
     updates = read_table(spark, awkward_dir, "application_updates")
     job = open_job(ApplicationScoring, tmp_path / "store")
-    job.catch_up(replay(updates, ["received_at"], str(tmp_path / "feed")))
+    job.run(replay(updates, ["received_at"], str(tmp_path / "feed")))
     handled = [rows_of(table.read_all().select("update_id")) for table in (job.predictions, job.quarantine)]
     assert all(handled) and sorted(sum(handled, [])) == sorted(set(rows_of(updates.select("update_id"))))
     assert job.predictions.versions() == [1, 2, 3]
