@@ -20,13 +20,12 @@ from ranksmith.operators.classification.features import (
     flag_bad_wages,
     to_cases,
 )
-from ranksmith.operators.classification.records import parse_application_lines
 from ranksmith.operators.common.sampling import sample_n, train_test_split
 from ranksmith.runtime.scratch import checkpoint, scratch_path
+from ranksmith.sources.formats import read_applications
 from ranksmith.sources.model_store import load_bayes_model, save_bayes_model
 from ranksmith.sources.output_folder import publish_table, publishing, require_free
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
-from ranksmith.sources.text_files import read_lines
 
 
 def ingest_applications(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
@@ -35,7 +34,7 @@ def ingest_applications(spark: SparkSession, source: str, output: str, strict: b
     Returns one row per record, with the ``problem`` of those that were rejected.
     """
     with folder_job(spark, output) as staging:
-        records = screen_lines(parse_application_lines(read_lines(spark, source)), staging, strict)
+        records = screen_lines(read_applications(spark, source), staging, strict)
         records.write.mode("append").parquet(str(staging))
     rejected = read_quarantine(spark, output).drop("line")
     return spark.read.schema(records.schema).parquet(output).unionByName(rejected, allowMissingColumns=True)
@@ -51,7 +50,7 @@ def compare_models(
     """
     output = output or scratch_path(spark, "comparison")
     with folder_job(spark, output) as staging:
-        parsed = train_test_split(parse_application_lines(read_lines(spark, source)), "line")
+        parsed = train_test_split(read_applications(spark, source), "line")
         if sample is None:
             records = screen_lines(parsed, staging, strict)
         else:

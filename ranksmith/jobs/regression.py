@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksmith.jobs.folders import folder_job
-from ranksmith.operators.regression.datasets import parse_xy_lines, profile_fields
+from ranksmith.operators.regression.datasets import profile_fields
 from ranksmith.operators.regression.least_squares import fit_groups
 from ranksmith.runtime.locations import Location
 from ranksmith.runtime.scratch import scratch_path
+from ranksmith.sources.formats import read_xy_csv
 from ranksmith.sources.model_store import load_linear_model
 from ranksmith.sources.output_folder import publish_table
 from ranksmith.sources.quarantine import read_quarantine, screen
-from ranksmith.sources.text_files import read_lines
 
 
 def ingest_xy(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
@@ -45,5 +45,4 @@ def score_observations(observations: DataFrame, key: str, model: str, output: st
 
 
 def _read_rows(spark: SparkSession, source: str, staging: Location, strict: bool) -> DataFrame:
-    parsed = parse_xy_lines(read_lines(spark, source).toDF("dataset", "line"))
-    return screen(parsed, ["dataset", "line"], staging, strict).drop("line")
+    return screen(read_xy_csv(spark, source), ["dataset", "line"], staging, strict).drop("line")

@@ -17,6 +17,7 @@ from ranksmith.operators.graph.pagerank import DAMPING, STEPS, pagerank, rank_fl
 from ranksmith.operators.graph.pages import extract_pages, parse_lines
 from ranksmith.runtime.locations import Location
 from ranksmith.runtime.scratch import measure
+from ranksmith.sources.formats import read_page_dump
 from ranksmith.sources.keyed_text import write_keyed_lists, write_keyed_text
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
 from ranksmith.sources.text_files import read_lines
@@ -114,5 +115,5 @@ def refresh_ranks(stored: VersionedTable, links: DataFrame, steps: int = STEPS)
 
 
 def _read_graph(spark: SparkSession, source: str, staging: Location, strict: bool) -> LinkGraph:
-    parsed = with_targets(parse_lines(read_lines(spark, source)))
+    parsed = with_targets(read_page_dump(spark, source))
     return LinkGraph.from_targets(screen_lines(parsed, staging, strict))

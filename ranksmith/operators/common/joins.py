@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from ranksmith.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, may_broadcast
 from ranksmith.runtime.scratch import Measured, measure
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -107,12 +107,13 @@ def join_back(rows: DataFrame | Measured, groups: Measured, on: str, count: str)
     If the aggregate is too large to broadcast, its heaviest keys alone are. Under a distribution
     like that of words they cover most rows, which are then not shuffled, and leave no key hot.
     """
-    if groups.fits_broadcast:
-        return lookup_join(rows, groups, on)
     frame = frame_of(rows)
-    room = max(1, groups.rows * BROADCAST_BYTES.of(frame.sparkSession) // (2 * max(groups.size, 1)))
+    if groups.fits_broadcast or not may_broadcast(frame.sparkSession, 0):
+        return lookup_join(rows, groups, on)
+    n_rows = rows.rows if isinstance(rows, Measured) else groups.frame.agg(F.sum(count)).first()[0] or 0
+    room = max(1, groups.rows * BROADCAST_BYTES.of(frame.sparkSession) // (2 * groups.size))
     # At most ``room`` keys can each hold that share of all rows.
-    is_heavy = F.col(count) >= (groups.frame.agg(F.sum(count)).first()[0] or 0) / room
+    is_heavy = F.col(count) >= n_rows / room
     heavy = measure(groups.frame.where(is_heavy))
     if not heavy.fits_broadcast:
         return lookup_join(rows, groups, on)

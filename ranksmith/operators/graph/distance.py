@@ -78,18 +78,24 @@ def _spread(hops: Measured, frontier: DataFrame, to_the_end: bool) -> Measured:
 def _bypass_chains(hops: Measured) -> Measured:
     """Shorten the search without changing any distance.
 
-    From a page with one link every path goes on over that link, so a link to such a page can point
-    straight at the end of its chain, with the chain's length added. Closed rings lead nowhere.
+    A shortest path never turns straight back. So if a link leads to a page with only one other way
+    on, as in a one-way or a previous-and-next chain, it can point at the end of that chain instead,
+    with the chain's length added. A closed ring leads nowhere.
     """
-    single_exits = (
-        hops.frame.groupBy("to").agg(F.count("*").alias("exits"), F.min("node").alias("exit")).where("exits = 1")
+    source, first, last = F.col("to"), F.col("first"), F.col("last")
+    exits = hops.renamed(node="exit", to="node").frame.groupBy("node").agg(
+        F.count("*").alias("n_exits"), F.min("exit").alias("first"), F.max("exit").alias("last")
     )
-    ends = follow_pointers(single_exits.select("to", "exit").toDF("node", "to")).withColumn("in_chain", F.lit(True))
+    way_on = F.when(first == source, last).when((last == source) | (last == first), first)
+    link = F.struct("to", "node")
+    forced = lookup_join(hops, exits.where("n_exits <= 2"), "node").where(way_on != source)
+    next_link = F.struct(F.col("node").alias("to"), way_on.alias("node"))
+    ends = follow_pointers(forced.select(link, next_link).toDF("node", "to")).withColumnRenamed("node", "link")
     return measure(
-        lookup_join(hops, ends, "node", "left")
-        .where(F.col("in_chain").isNull() | F.col("end").isNotNull())
+        hops.frame.join(ends, link == F.col("link"), "left")
+        .where(F.col("link").isNull() | F.col("end").isNotNull())
         .select(
-            F.coalesce("end", "node").alias("node"),
+            F.coalesce("end.node", "node").alias("node"),
             "to",
             (F.col("length") + F.coalesce("hops", F.lit(0))).alias("length"),
         )

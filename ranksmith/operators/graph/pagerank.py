@@ -45,7 +45,7 @@ def base_rank(damping: float = DAMPING) -> float:
 class RankFlow:
     """A graph prepared for PageRank steps over ranks ``(node, page_rank)`` by node key. See :func:`rank_flow`."""
 
-    def __init__(self, keys: NodeKeys, links: Routes, damping: float):
+    def __init__(self, keys: Keys, links: Routes, damping: float):
         self.keys = keys
         self.base = base_rank(damping)
         self._links = links

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.functions.text import cased_terms, log_frequency
+from ranksmith.operators.common.columns import with_costly_columns
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.runtime.scratch import Measured, measure
 
@@ -46,6 +47,23 @@ def marked_word_count(docs: DataFrame, wanted: Measured | None = None) -> DataFr
     return lookup_join(measure(_count(tokens)), allowed, "term", "left_semi")
 
 
+def marked_word_count_by_row(docs: DataFrame) -> DataFrame:
+    """:func:`marked_word_count` without a shuffle, for a corpus in which every document is exactly one row.
+
+    Sorting a row's terms puts equal ones side by side, so a count is the distance between two changes.
+    """
+    in_order = F.sort_array(F.array_append(F.transform(cased_terms(F.coalesce("text", F.lit(""))), F.lower), MARKER))
+    places = F.sequence(F.lit(0), F.size("terms"))
+    changes = F.filter(places, lambda place: ~F.get("terms", place - 1).eqNullSafe(F.get("terms", place)))
+    start, end = F.col("start"), F.col("changes")[F.col("run") + 1]
+    return (
+        with_costly_columns(with_costly_columns(docs, terms=in_order), changes=changes)
+        .select("doc", "terms", "changes", F.posexplode("changes").alias("run", "start"))
+        .where(start < F.size("terms"))
+        .select(F.col("terms")[start].alias("term"), "doc", (end - start).cast("long").alias("n"))
+    )
+
+
 def term_frequency(docs: DataFrame) -> DataFrame:
     """``(term, doc, tf)`` with ``tf = 1 + log10(n)`` and no length normalisation."""
     return doc_word_count(docs).select("term", "doc", log_frequency("n").alias("tf"))

@@ -57,16 +57,16 @@ def inverse_document_frequency(docs: DataFrame) -> DataFrame:
     )
 
 
-def postings(docs: DataFrame, wanted: Measured | None = None) -> tuple[DataFrame, Vocabulary]:
+def postings(marked_counts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """``(term, doc, n, df)`` and the vocabulary. The counts are stored, so the text is cut only once."""
-    counts = measure(marked_word_count(docs, wanted))
+    counts = measure(marked_counts)
     vocabulary = Vocabulary.of(counts.frame)
     return vocabulary.attach(counts), vocabulary
 
 
 def tfidf(docs: DataFrame, idf: IdfForm = "floor", wanted: Measured | None = None) -> DataFrame:
     """The index of a corpus, ``(term, doc, tfidf)``, or only its part for the ``term`` values of ``wanted``."""
-    rows, vocabulary = postings(docs, wanted)
+    rows, vocabulary = postings(marked_word_count(docs, wanted))
     return rows.select("term", "doc", vocabulary.weight(idf).alias("tfidf"))
 
 

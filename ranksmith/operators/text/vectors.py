@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ranksmith.operators.common.joins import join_back
 from ranksmith.operators.common.keys import Keys
+from ranksmith.operators.text.terms import marked_word_count
 from ranksmith.operators.text.tfidf import document_lengths, postings
 from ranksmith.runtime.scratch import Measured, measure
 
@@ -30,7 +31,7 @@ class DocumentVectors:
 
     @classmethod
     def of(cls, corpus: DataFrame) -> DocumentVectors:
-        rows, vocabulary = postings(corpus)
+        rows, vocabulary = postings(marked_word_count(corpus))
         terms = Keys.assign(vocabulary.terms.frame, "term", largest_df=F.max("df"))
         index = measure(rows.select("doc", terms.of("term").alias("term"), vocabulary.weight().alias("tfidf")))
         docs = Keys.assign(document_lengths(index.frame), "doc")

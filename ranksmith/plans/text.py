@@ -55,7 +55,8 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and both forms of TF-IDF for a table of whole documents with numeric keys."""
-    rows, vocabulary = tfidf.postings(read_for_parsing(spark, data_dir, "documents").toDF("doc", "text"))
+    documents = read_for_parsing(spark, data_dir, "documents").toDF("doc", "text")
+    rows, vocabulary = tfidf.postings(terms.marked_word_count_by_row(documents))
     weights = [vocabulary.weight().alias("tfidf"), vocabulary.weight("exact").alias("tfidf_exact")]
     return rows.select("term", F.col("doc").alias("doc_id"), "n", *weights)
 

@@ -123,8 +123,9 @@ def test_a_long_chain_is_one_component(spark):
     assert_same_rows(connected_components(graph_of(spark, links)), expected)
 
 
-def test_distances_along_long_chains_with_forks_and_rings(spark, any_plans):
+def test_distances_along_long_one_and_two_way_chains_with_forks_and_rings(spark, any_plans):
     links = {n: [n - 1] for n in range(1, 1500)} | {"fan": [0] * 5, 700: [699, 650], 900: [899, 901, "r1"]}
+    links |= {n: [n - 1, n + 1] for n in range(1000, 2500)} | {2500: [2499]}
     links |= {"r1": ["r2"], "r2": ["r1"], "lost": ["r1", "nowhere"]}
     expected, level = {"0": 0}, {"0"}
     while level:

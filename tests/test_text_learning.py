@@ -6,9 +6,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ranksmith.errors import NotSettledError
-from ranksmith.operators.text import concepts
+from ranksmith.operators.text import clusters, concepts
 from ranksmith.operators.text.clusters import cluster_documents
 from ranksmith.operators.text.neighbours import similar_documents
 from ranksmith.operators.text.search import query_words
@@ -16,6 +17,7 @@ from ranksmith.operators.text.tfidf import tfidf
 from ranksmith.operators.text.topics import classify_topics
 from ranksmith.operators.text.vectors import DocumentVectors
 from ranksmith.plans import search, text, text_sql
+from ranksmith.runtime.scratch import measure
 from tests.support import as_dict, frame, rows_of, run_sql
 
 SUBJECTS = ("sea", "farm", "law")
@@ -56,11 +58,11 @@ def texts():
 
 def assert_settled(rows, dense, k):
     assert sorted(doc for doc, _, _ in rows) == dense.docs
-    _, clusters, similarities = map(np.array, zip(*sorted(rows), strict=True))
-    assert set(clusters) == set(range(k))
-    centres = np.array([dense.matrix[clusters == cluster].mean(axis=0) for cluster in range(k)])
+    _, chosen, similarities = map(np.array, zip(*sorted(rows), strict=True))
+    assert set(chosen) == set(range(k))
+    centres = np.array([dense.matrix[chosen == cluster].mean(axis=0) for cluster in range(k)])
     cosines = dense.matrix @ centres.T / np.linalg.norm(centres, axis=1)
-    own = cosines[np.arange(len(rows)), clusters]
+    own = cosines[np.arange(len(rows)), chosen]
     assert similarities == pytest.approx(own)
     assert np.mean(own >= cosines.max(axis=1) - 1e-6) >= 0.95
 
@@ -106,6 +108,20 @@ def test_few_distinct_vectors_give_as_many_clusters(spark):
     assert_settled(rows_of(cluster_documents(vectors)), dense, 3)
 
 
+def test_a_cluster_that_empties_is_filled_again(spark, monkeypatch):
+    vectors, dense = corpus_of(spark, {"a": "x", "b": "x x x x u", "c": "y", "d": "y y y y v", "e": "u v"})
+    # Cluster 2 starts with two documents that are each nearer to another cluster.
+    start = frame(spark, "name string, cluster int", [("a", 0), ("c", 1), ("b", 2), ("d", 2), ("e", 3)])
+    members = measure(
+        start.select(vectors.docs.of("name"), F.xxhash64("name"), "cluster").toDF("doc", "fingerprint", "cluster")
+    )
+    refilled, reseed = [], clusters._reseed
+    monkeypatch.setattr(clusters, "_seed", lambda *_: (members, 4))
+    monkeypatch.setattr(clusters, "_reseed", lambda rows, cluster: refilled.append(cluster) or reseed(rows, cluster))
+    assert_settled(rows_of(cluster_documents(vectors, k=4)), dense, 4)
+    assert refilled == [2]
+
+
 def test_clusters_that_do_not_settle_are_an_error(spark, texts):
     with pytest.raises(NotSettledError):
         cluster_documents(corpus_of(spark, texts)[0], max_passes=1)
