@@ -37,6 +37,11 @@ def cased_terms(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 1)
 
 
+def lowered_terms(text: Column | str) -> Column:
+    """The terms of ``text`` as an array. Where they are exploded anyway, lower-casing afterwards is faster."""
+    return F.transform(cased_terms(text), F.lower)
+
+
 def may_hold_any(text: Column, words: Collection[str]) -> Column:
     """A test, far cheaper than cutting ``text``, that is true if any of ``words`` is one of its terms."""
     # Sigma is the one letter whose lower case depends on its neighbours.

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ranksmith.runtime.tasks import send_with_tasks
 
@@ -17,18 +16,17 @@ send_with_tasks(__name__)
 def indicator_vector(width: int, positions: Column) -> Column:
     """A sparse MLlib vector with ones at the ascending ``positions``.
 
-    MLlib's own encoder describes every category in the column's metadata, which grows with the
-    data. This builds the vector's stored form, which only the JSON reader turns into the type.
+    No built-in function makes a vector, and MLlib's own encoder describes every category in the
+    column's metadata, which grows with the data.
     """
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        positions.alias("indices"),
-        F.array_repeat(F.lit(1.0), F.size(positions)).alias("values"),
-    )
-    return F.from_json(
-        F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT())
-    )["vector"]
+
+    def stored_form(indices: pa.Array) -> pa.Array:
+        is_dense = pa.repeat(pa.scalar(0, pa.int8()), len(indices))
+        size = pa.repeat(pa.scalar(width, pa.int32()), len(indices))
+        ones = pa.ListArray.from_arrays(indices.offsets, np.ones(len(indices.values)))
+        return pa.StructArray.from_arrays([is_dense, size, indices, ones], VectorUDT.sqlType().names)
+
+    return F.arrow_udf(stored_form, VectorUDT())(positions)
 
 
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:

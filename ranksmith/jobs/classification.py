@@ -21,13 +21,14 @@ from ranksmith.operators.classification.features import (
     to_cases,
 )
 from ranksmith.operators.common.sampling import sample_n, train_test_split
-from ranksmith.runtime.scratch import checkpoint, scratch_path
+from ranksmith.runtime.scratch import checkpoint, clears_checkpoints, scratch_path
 from ranksmith.sources.formats import read_applications
 from ranksmith.sources.model_store import load_bayes_model, save_bayes_model
 from ranksmith.sources.output_folder import publish_table, publishing, require_free
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
 
 
+@clears_checkpoints
 def ingest_applications(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Load CSV exports into a Parquet table of typed records.
 
@@ -40,6 +41,7 @@ def ingest_applications(spark: SparkSession, source: str, output: str, strict: b
     return spark.read.schema(records.schema).parquet(output).unionByName(rejected, allowMissingColumns=True)
 
 
+@clears_checkpoints
 def compare_models(
     spark: SparkSession, source: str, output: str | None = None, strict: bool = False, sample: int | None = None
 ) -> DataFrame:
@@ -71,6 +73,7 @@ def prepare_cases(applications: DataFrame, key: str, output: str, strict: bool =
     return spark.read.schema(cases.schema).parquet(output)
 
 
+@clears_checkpoints
 def encode_cases(cases: DataFrame, key: str, output: str) -> DataFrame:
     """Write ``(key, label, features)``, ready for MLlib, with the category ids beside it in ``_dictionary``."""
     spark = cases.sparkSession
@@ -82,6 +85,7 @@ def encode_cases(cases: DataFrame, key: str, output: str) -> DataFrame:
     return spark.read.schema(vectors.schema).parquet(output)
 
 
+@clears_checkpoints
 def train_model(
     spark: SparkSession, applications: str, model: str, form: str = "presence", replace: bool = False
 ) -> DataFrame:
@@ -98,6 +102,7 @@ def score_table(spark: SparkSession, applications: str, model: str, output: str)
     return score_applications(table, table.columns, model, output)
 
 
+@clears_checkpoints
 def score_applications(applications: DataFrame, keys: Sequence[str], model: str, output: str) -> DataFrame:
     """Write ``(*keys, n_unknown, probability, prediction)``, using the Naive Bayes model saved at ``model``."""
     predictions = load_bayes_model(applications.sparkSession, model).predict(to_cases(applications))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ranksmith.functions.wiki import link_targets
 from ranksmith.operators.common.changes import newer_than
+from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.operators.text.terms import marked_word_count
 from ranksmith.operators.text.tfidf import Vocabulary
 from ranksmith.sources.versioned import KeyedTable, VersionedTable
@@ -44,8 +45,11 @@ class MergedTable(ABC):
 
     def _create(self, originals: DataFrame) -> None:
         """Store originals that have the form of changes without a stamp."""
-        unstamped = {self.event_time: F.lit(None).cast("timestamp_ntz"), self.event_id: F.lit(None).cast("long")}
-        self._table.commit(self._rows_for(originals.withColumns(unstamped)), 0)
+        self._table.commit(self._rows_for(self._unstamped(originals)), 0)
+
+    def _unstamped(self, rows: DataFrame) -> DataFrame:
+        nothing = F.lit(None)
+        return rows.withColumns({self.event_time: nothing.cast("timestamp_ntz"), self.event_id: nothing.cast("long")})
 
     @abstractmethod
     def _rows_for(self, changes: DataFrame) -> DataFrame:
@@ -84,6 +88,10 @@ class LinkTable(MergedTable):
         """Store the links of pages ``(title, body)``."""
         self._create(pages.select("title", "body", F.lit(False).alias("removed")))
 
+    def create_from(self, graph: LinkGraph) -> None:
+        """Like :meth:`create`, for pages whose links are already counted."""
+        self._table.commit(self._unstamped(graph.links.frame.withColumnRenamed("src", "title")), 0)
+
     def read(self) -> DataFrame:
         """``(src, dst, n_links)``. Links to a removed page stay."""
         return self._table.read().where(F.col("dst").isNotNull()).select(F.col("title").alias("src"), "dst", "n_links")

@@ -11,13 +11,14 @@ from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.regression.datasets import profile_fields
 from ranksmith.operators.regression.least_squares import fit_groups
 from ranksmith.runtime.locations import Location
-from ranksmith.runtime.scratch import scratch_path
+from ranksmith.runtime.scratch import clears_checkpoints, scratch_path
 from ranksmith.sources.formats import read_xy_csv
 from ranksmith.sources.model_store import load_linear_model
 from ranksmith.sources.output_folder import publish_table
 from ranksmith.sources.quarantine import read_quarantine, screen
 
 
+@clears_checkpoints
 def ingest_xy(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Load numeric CSV files into a Parquet table ``(dataset, y, x)``, and profile each field."""
     with folder_job(spark, output) as staging:
@@ -25,6 +26,7 @@ def ingest_xy(spark: SparkSession, source: str, output: str, strict: bool = Fals
     return profile_fields(spark.read.parquet(output), read_quarantine(spark, output))
 
 
+@clears_checkpoints
 def fit_files(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Fit least squares to each CSV file and report its coefficients, intercept first.
 

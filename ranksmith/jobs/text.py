@@ -9,12 +9,14 @@ from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.text.search import query_words, search, search_corpus, single_query
 from ranksmith.operators.text.terms import doc_word_count, term_frequency
 from ranksmith.operators.text.tfidf import tfidf
+from ranksmith.runtime.scratch import clears_checkpoints
 from ranksmith.sources.index_store import load_index, narrow_to, save_index
 from ranksmith.sources.keyed_text import write_keyed_text
 from ranksmith.sources.output_folder import require_free
 from ranksmith.sources.text_files import balanced_text_splits, read_corpus, read_document_lines
 
 
+@clears_checkpoints
 def count_words(spark: SparkSession, source: str, output: str, keep_case: bool = False) -> DataFrame:
     """Count every term in every document, as sorted lines of ``term#####file<TAB>count``."""
     with folder_job(spark, output) as staging:
@@ -22,18 +24,21 @@ def count_words(spark: SparkSession, source: str, output: str, keep_case: bool =
         return write_keyed_text(counts, str(staging), ["term", "doc"], "n")
 
 
+@clears_checkpoints
 def weigh_term_frequencies(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write log-scaled term frequencies, as sorted lines of ``term#####file<TAB>tf``."""
     with folder_job(spark, output) as staging:
         return write_keyed_text(term_frequency(read_document_lines(spark, source)), str(staging), ["term", "doc"], "tf")
 
 
+@clears_checkpoints
 def weigh_tfidf(spark: SparkSession, source: str, output: str, idf: IdfForm = "floor") -> DataFrame:
     """Write TF-IDF weights, as sorted lines of ``term#####file<TAB>tfidf``."""
     with folder_job(spark, output) as staging:
         return write_keyed_text(tfidf(read_corpus(spark, source), idf), str(staging), ["term", "doc"], "tfidf")
 
 
+@clears_checkpoints
 def search_folder(spark: SparkSession, source: str, output: str, query: str) -> DataFrame:
     """Score the documents for one keyword query, as lines of ``file<TAB>score`` in name order."""
     with folder_job(spark, output) as staging:
@@ -53,6 +58,7 @@ def ingest_corpus(spark: SparkSession, source: str, output: str) -> DataFrame:
     return spark.read.schema(documents.schema).parquet(output)
 
 
+@clears_checkpoints
 def build_index(spark: SparkSession, source: str, index: str, replace: bool = False) -> DataFrame:
     """Store the TF-IDF index of a folder of text files, for searching it many times."""
     require_free(spark, index, replace)
@@ -67,6 +73,7 @@ def answer_queries(queries: DataFrame, index: str) -> DataFrame:
     return search(narrow_to(load_index(queries.sparkSession, index), words), words)
 
 
+@clears_checkpoints
 def search_index(spark: SparkSession, index: str, output: str, query: str) -> DataFrame:
     """Answer one keyword query from a stored index, as lines of ``file<TAB>score`` in name order."""
     with folder_job(spark, output) as staging:

@@ -16,7 +16,7 @@ from ranksmith.operators.graph.links import LinkGraph, backlink_lists, backlinks
 from ranksmith.operators.graph.pagerank import DAMPING, STEPS, pagerank, rank_flow, refreshed_pagerank, start_rank
 from ranksmith.operators.graph.pages import extract_pages, parse_lines
 from ranksmith.runtime.locations import Location
-from ranksmith.runtime.scratch import measure
+from ranksmith.runtime.scratch import clears_checkpoints, measure
 from ranksmith.sources.formats import read_page_dump
 from ranksmith.sources.keyed_text import write_keyed_lists, write_keyed_text
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
@@ -39,6 +39,7 @@ def ingest_pages(spark: SparkSession, source: str, output: str, strict: bool = F
     return pages
 
 
+@clears_checkpoints
 def index_backlinks(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Write each link target with the sorted pages that link to it, replacing any earlier index."""
     with folder_job(spark, output, replace=True) as staging:
@@ -46,6 +47,7 @@ def index_backlinks(spark: SparkSession, source: str, output: str, strict: bool
         return backlinks(write_keyed_lists(backlink_lists(graph), str(staging)))
 
 
+@clears_checkpoints
 def rank_pages(
     spark: SparkSession, source: str, output: str, steps: int = STEPS, damping: float = DAMPING, strict: bool = False
 ) -> DataFrame:
@@ -74,6 +76,7 @@ class RankRun:
     resumed_ranks: DataFrame | None
 
 
+@clears_checkpoints
 def rank_resumably(
     lines: DataFrame, work: str, steps: int = STEPS, stop_after: int | None = None, save_every: int = 4
 ) -> RankRun:
@@ -104,6 +107,7 @@ def rank_pages_resumably(
     return rank_resumably(read_lines(spark, source), work, steps, stop_after).ranks
 
 
+@clears_checkpoints
 def refresh_ranks(stored: VersionedTable, links: DataFrame, steps: int = STEPS) -> DataFrame:
     """Step the stored ranks on over the current ``links``, and store the outcome as the next version.
 

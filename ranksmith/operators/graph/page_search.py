@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksmith.functions.text import lowered_terms, may_hold_any
 from ranksmith.operators.common.joins import lookup_join
-from ranksmith.operators.graph.links import LinkGraph
+from ranksmith.operators.graph.links import LinkGraph, with_targets
 from ranksmith.operators.graph.pagerank import base_rank, biased_pagerank, pagerank
 from ranksmith.operators.text.search import best_documents, query_words, search
-from ranksmith.operators.text.terms import tokenize
 from ranksmith.operators.text.tfidf import tfidf
 from ranksmith.runtime.scratch import checkpoint
 
 
 def term_biased_pagerank(pages: DataFrame, term: str) -> DataFrame:
     """``(node, is_chosen, page_rank)`` with the random jumps sent to the pages that hold ``term``."""
-    mentions = tokenize(pages.select("title", "body").toDF("node", "text")).where(F.col("term") == term)
-    return biased_pagerank(LinkGraph.from_pages(pages), checkpoint(mentions.select("node").distinct()))
+    body = F.col("body")
+    mentions = may_hold_any(body, [term]) & F.array_contains(lowered_terms(body), term)
+    lines = checkpoint(with_targets(pages.select("title", "body", mentions.alias("mentions"))))
+    chosen = lines.where("mentions").select(F.col("title").alias("node")).distinct()
+    return biased_pagerank(LinkGraph.from_targets(lines), chosen)
 
 
 def ranked_page_search(pages: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ranksmith.functions.wiki import announces_redirect, link_targets, page_named_by
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.ordering import first_per_group
-from ranksmith.operators.graph.links import LinkGraph, link_degrees
+from ranksmith.operators.graph.links import count_links, link_degrees, with_targets
 from ranksmith.operators.graph.pagerank import DAMPING, STEPS, rank_flow, start_rank
 from ranksmith.operators.graph.pointers import follow_pointers
-from ranksmith.runtime.scratch import Measured, measure
+from ranksmith.runtime.scratch import Measured, checkpoint, measure
 
 
 def resolve_redirects(pages: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def resolve_redirects(pages: DataFrame) -> DataFrame:
 
     ``outcome`` is ``'article'``, ``'missing'`` or ``'loop'``; only an article fills the last two.
     """
-    return _resolve(_titles(pages))
+    return _resolve(_titles(_with_pointers(pages)))
 
 
 def article_pagerank(pages: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
@@ -27,11 +27,13 @@ def article_pagerank(pages: DataFrame, steps: int = STEPS, damping: float = DAMP
 
     A link counts for the article that it leads to after labels, sections and redirects.
     """
-    titles = _titles(pages)
+    lines = checkpoint(with_targets(_with_pointers(pages)))
+    titles = _titles(lines)
     articles = _articles(titles)
     redirected = _resolve(titles).where(F.col("outcome") == "article").select("title", "final_title")
     destinations = redirected.union(articles.frame.select("title", "title")).toDF("name", "dst")
-    named = LinkGraph.from_pages(pages).edges.frame.select("src", page_named_by(F.col("dst")).alias("name"), "n_links")
+    links = count_links(lines).where(F.col("dst").isNotNull())
+    named = measure(links.select("src", page_named_by(F.col("dst")).alias("name"), "n_links"))
     from_articles = lookup_join(named, articles.renamed(title="src"), "src", "left_semi")
     edges = measure(
         lookup_join(from_articles, destinations, "name").groupBy("src", "dst").agg(F.sum("n_links").alias("n_links"))
@@ -42,11 +44,14 @@ def article_pagerank(pages: DataFrame, steps: int = STEPS, damping: float = DAMP
         return flow.finish(flow.steps(flow.start(start_rank(flow.keys.table.rows)), steps), "in_links")
 
 
-def _titles(pages: DataFrame) -> Measured:
-    """``(title, to)`` per distinct title, by its first line in the dump; ``to`` is null for an article."""
+def _with_pointers(pages: DataFrame) -> DataFrame:
+    """Add ``to``: the title that the line redirects to, or null."""
     body = F.col("body")
-    to = F.when(announces_redirect(body), page_named_by(F.get(link_targets(body), 0)))
-    lines = pages.select("title", "file_name", "line_no", to.alias("to"))
+    return pages.withColumn("to", F.when(announces_redirect(body), page_named_by(F.get(link_targets(body), 0))))
+
+
+def _titles(lines: DataFrame) -> Measured:
+    """``(title, to)`` per distinct title, by its first line in the dump; ``to`` is null for an article."""
     return measure(first_per_group(lines, ["title"], ["file_name", "line_no"]).select("title", "to"))
 
 

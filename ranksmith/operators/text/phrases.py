@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.functions.text import cased_terms
+from ranksmith.functions.text import lowered_terms
 from ranksmith.operators.common.columns import with_costly_columns
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.ordering import with_total_before
@@ -51,7 +51,7 @@ def _phrase_parts(lines: DataFrame, queries: DataFrame) -> DataFrame:
     ``ends_line``, starts just behind the last term, so its ``shift`` is the line's number of terms.
     """
     line_end = queries.sparkSession.range(1, numPartitions=1).select(F.array(F.lit(MARKER)).alias("phrase"))
-    phrases = queries.select("query_id", F.transform(cased_terms("query_text"), F.lower).alias("phrase"))
+    phrases = queries.select("query_id", lowered_terms("query_text").alias("phrase"))
     suffixes = measure(
         phrases.unionByName(line_end, allowMissingColumns=True)
         .select("*", F.size("phrase").alias("length"), F.posexplode("phrase").alias("slot", "term"))
@@ -60,7 +60,7 @@ def _phrase_parts(lines: DataFrame, queries: DataFrame) -> DataFrame:
     )
     ahead = F.slice("terms", F.col("pos") + 1, suffixes.totals["longest"])
     tokens = (
-        with_costly_columns(lines, terms=F.transform(cased_terms("text"), F.lower))
+        with_costly_columns(lines, terms=lowered_terms("text"))
         .select("doc", "line_no", "terms", F.posexplode(F.array_append("terms", MARKER)).alias("pos", "term"))
         .select("doc", "line_no", "pos", "term", ahead.alias("ahead"))
     )

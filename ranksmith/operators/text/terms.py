@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.functions.text import cased_terms, log_frequency
+from ranksmith.functions.text import cased_terms, log_frequency, lowered_terms
 from ranksmith.operators.common.columns import with_costly_columns
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.runtime.scratch import Measured, measure
@@ -52,7 +52,7 @@ def marked_word_count_by_row(docs: DataFrame) -> DataFrame:
 
     Sorting a row's terms puts equal ones side by side, so a count is the distance between two changes.
     """
-    in_order = F.sort_array(F.array_append(F.transform(cased_terms(F.coalesce("text", F.lit(""))), F.lower), MARKER))
+    in_order = F.sort_array(F.array_append(lowered_terms(F.coalesce("text", F.lit(""))), MARKER))
     places = F.sequence(F.lit(0), F.size("terms"))
     changes = F.filter(places, lambda place: ~F.get("terms", place - 1).eqNullSafe(F.get("terms", place)))
     start, end = F.col("start"), F.col("changes")[F.col("run") + 1]

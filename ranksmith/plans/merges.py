@@ -34,10 +34,11 @@ def link_table_merge_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's stored rank before and after a refresh over the edited wiki."""
+    graph = wiki_graph(spark, data_dir)
     ranks = VersionedTable(spark, scratch_path(spark, "ranks"))
-    ranks.commit(pagerank(wiki_graph(spark, data_dir)))
+    ranks.commit(pagerank(graph))
     links = LinkTable(spark, scratch_path(spark, "links"))
-    links.create(wiki_pages(spark, data_dir))
+    links.create_from(graph)
     links.merge(read_table(spark, data_dir, "wiki_edits"))
     return refresh_ranks(ranks, links.read())
 

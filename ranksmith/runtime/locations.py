@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -75,15 +77,23 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that did not exist until this run named it. Only these can be removed."""
+    """A folder that this run made itself. Only these can be removed."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(str(self))
+    @classmethod
+    def new(cls, spark: SparkSession, prefix: str) -> OwnFolder:
+        """A path that nothing has used before: ``prefix`` and a random id. The folder is not made yet."""
+        return cls(spark, f"{prefix}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+def checkpoint_folders(frame: DataFrame) -> list[str]:
+    """The folders of the checkpoints that ``frame`` reads."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(position) for position in range(leaves.size()))
+    files = (scan.rdd().getCheckpointFile() for scan in scans if scan.nodeName() == "LogicalRDD")
+    return [file.get() for file in files if file.isDefined()]

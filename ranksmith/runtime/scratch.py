@@ -1,17 +1,19 @@
 """Intermediate results that survive the loss of an executor.
 
-Everything here is written below the shared folder named by ``spark.checkpoint.dir``.
+Everything here is written below the shared folder named by ``spark.checkpoint.dir``, and is
+removed when the application ends, if not before.
 """
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,10 @@ from pyspark.sql import types as T
 
 from ranksmith.errors import ConfigurationError
 from ranksmith.runtime.limits import may_broadcast
-from ranksmith.runtime.locations import OwnFolder
+from ranksmith.runtime.locations import OwnFolder, checkpoint_folders
+
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -27,6 +32,7 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _ROW_OVERHEAD_BYTES = 48
 
 _run_folders: dict[str, str] = {}
+_job_checkpoints: ContextVar[list[OwnFolder] | None] = ContextVar("job_checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,19 +51,56 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's part of the shared folder, which goes when the application ends."""
+    return str(_scratch_folder(spark, label))
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        run_folder = OwnFolder(spark, f"{shared}/ranksmith-{uuid.uuid4().hex}")
+        run_folder = OwnFolder.new(spark, f"{shared}/ranksmith")
         run_folder.make_folder()
         run_folder.remove_at_exit()
         _run_folders[shared] = str(run_folder)
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return OwnFolder.new(spark, f"{_run_folders[shared]}/{label}")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, store it reliably and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    for folder in checkpoint_folders(stored):
+        _remove_later(OwnFolder(frame.sparkSession, folder))
+    return stored
+
+
+def clears_checkpoints(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """When ``job`` ends, remove the checkpoints that it made, except those that its result still reads."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **keywords: Arguments.kwargs) -> Result:
+        made, result = [], None
+        outer = _job_checkpoints.set(made)
+        try:
+            result = job(*arguments, **keywords)
+            return result
+        finally:
+            _job_checkpoints.reset(outer)
+            needed = checkpoint_folders(result) if isinstance(result, DataFrame) else []
+            for folder in made:
+                if any(path.endswith(f"/{folder.name}") for path in needed):
+                    _remove_later(folder)
+                else:
+                    folder.remove()
+
+    return run
+
+
+def _remove_later(folder: OwnFolder) -> None:
+    made = _job_checkpoints.get()
+    if made is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
 
 
 @dataclass(frozen=True)
@@ -116,7 +159,7 @@ class Generations:
 
     def _write(self, frame: DataFrame) -> DataFrame:
         spark = frame.sparkSession
-        folder = OwnFolder(spark, scratch_path(spark, self._label))
+        folder = _scratch_folder(spark, self._label)
         frame.write.parquet(str(folder))
         self._kept.append(folder)
         if len(self._kept) > 2:

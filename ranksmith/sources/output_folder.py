@@ -27,8 +27,7 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
     """
     require_free(spark, path, replace)
     target = Location(spark, path)
-    run_id = uuid.uuid4().hex
-    staging = OwnFolder(spark, str(target.sibling(f"_{target.name}.staging-{run_id}")))
+    staging = OwnFolder.new(spark, str(target.sibling(f"_{target.name}.staging")))
     staging.make_folder()
     try:
         yield staging
@@ -38,7 +37,7 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
         staging.remove()
         raise
     if target.exists():
-        target.rename_to(target.sibling(f"_{target.name}.earlier-{run_id}"))
+        target.rename_to(target.sibling(f"_{target.name}.earlier-{uuid.uuid4().hex}"))
     staging.rename_to(target)
 
 

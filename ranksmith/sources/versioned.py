@@ -8,7 +8,6 @@ does nothing. Each table expects one writer at a time.
 from __future__ import annotations
 
 import re
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
@@ -49,7 +48,7 @@ class VersionedTable:
         version = max(complete, default=-1) + 1 if version is None else version
         if version in complete:
             return
-        folder = OwnFolder(self._spark, f"{self._root}/v{version:08d}-{uuid.uuid4().hex}")
+        folder = OwnFolder.new(self._spark, f"{self._root}/v{version:08d}")
         rows.write.parquet(str(folder))
         folder.mark_finished()
         self._written[version] = folder

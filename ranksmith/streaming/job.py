@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ranksmith.runtime.scratch import checkpoint
+from ranksmith.runtime.scratch import checkpoint, clears_checkpoints
 from ranksmith.runtime.session import default_settings, session_settings
 
 _STREAM_DEFAULTS = {
@@ -56,6 +56,7 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, version: int) -> None:
         """Write ``version`` of the job's tables for one batch of events."""
 
+    @clears_checkpoints
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Streams run without adaptive execution, but the batch jobs started from here profit from it.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):

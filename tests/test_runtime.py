@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ranksmith.errors import ConfigurationError
 from ranksmith.runtime.limits import partitions_for
-from ranksmith.runtime.locations import OwnFolder
-from ranksmith.runtime.scratch import Generations, measure, scratch_path, shared_folder
+from ranksmith.runtime.locations import OwnFolder, checkpoint_folders
+from ranksmith.runtime.scratch import Generations, checkpoint, clears_checkpoints, measure, scratch_path, shared_folder
 from ranksmith.runtime.session import session_settings
 from tests.support import frame
 
@@ -47,9 +47,29 @@ def test_only_the_two_newest_generations_are_kept(spark):
     assert [Path(state.frame.inputFiles()[0].removeprefix("file:")).exists() for state in saved] == [False, True, True]
 
 
-def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        OwnFolder(spark, str(tmp_path))
+def test_a_new_folder_never_takes_an_existing_path(spark, tmp_path):
+    (tmp_path / "data").mkdir()
+    OwnFolder.new(spark, str(tmp_path / "data")).remove()
+    assert (tmp_path / "data").exists()
+
+
+def test_a_job_clears_its_own_checkpoints_but_not_its_result_or_its_input(spark):
+    given = checkpoint(spark.range(3))
+    made = []
+
+    @clears_checkpoints
+    def job(fails):
+        made.append(checkpoint(given))
+        made.append(checkpoint(made[-1].where("id > 0")))
+        if fails:
+            raise ZeroDivisionError
+        return made[-1].union(given)
+
+    assert job(fails=False).count() == 5
+    with pytest.raises(ZeroDivisionError):
+        job(fails=True)
+    folders = [Path(checkpoint_folders(stored)[0].removeprefix("file:")) for stored in (given, *made)]
+    assert [folder.exists() for folder in folders] == [True, False, True, False, False]
 
 
 def test_settings_are_put_back_after_an_error(spark):
