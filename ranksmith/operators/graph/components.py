@@ -28,7 +28,7 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     hash that any task connected it to, and the edges between leaders form the next graph. Even a
     long chain at least halves on average, so only the first of a few passes handles all the edges.
     """
-    generations = Generations("contracted")
+    generations = Generations()
     edges = graph.links.view(lambda links: links.select("src", F.coalesce("dst", "src").alias("dst")))
     levels: list[Measured] = []
     while not levels or edges.rows:

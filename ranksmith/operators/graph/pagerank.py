@@ -188,7 +188,7 @@ def converged_pagerank(
         """Closed rings settle last, by the factor ``damping`` a step. This goes straight to where they tend."""
         return earlier + (rank - earlier) / (1 - damping**steps)
 
-    generations = Generations("ranks")
+    generations = Generations()
     with rank_flow(graph.edges, damping=damping) as flow:
         first = flow.step(flow.steps(flow.start(F.lit(flow.base)), _SETTLING_BLOCK - 1), keep_earlier=True)
         state = checkpoint(first.select("node", earlier.alias("yardstick"), extrapolated(1).alias("page_rank")))

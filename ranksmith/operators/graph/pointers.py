@@ -16,7 +16,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     covered, so a chain of a million pointers takes twenty passes.
     """
     is_open = F.col("is_open")
-    generations = Generations("pointers")
+    generations = Generations()
     first = pointers.select(
         "node", F.col("to").alias("end"), F.lit(1).cast("long").alias("hops"), F.lit(True).alias("is_open")
     )

@@ -80,7 +80,7 @@ def _narrow_effects(system: np.ndarray) -> list[float]:
 
 
 def _take_turns(cells: Measured, tolerance: float, max_sweeps: int) -> DataFrame:
-    generations = Generations("effects")
+    generations = Generations()
     state = cells.view(lambda frame: frame.withColumn("fitted", F.lit(0.0)))
     mean_residual = F.sum(F.col("n") * (F.col("mean") - F.col("fitted"))) / F.sum("n")
     for _ in range(max_sweeps):

@@ -28,7 +28,7 @@ def cluster_documents(
     many distinct vectors. Seeds are picked by a hash of the vector, so equal vectors stay together
     and the same input gives the same clusters.
     """
-    generations = Generations("clusters")
+    generations = Generations()
     with cached(vectors.entries) as entries:
         members, n_clusters = _seed(entries, k)
         if not n_clusters:

@@ -1,7 +1,7 @@
 """Latent semantic analysis: a low-rank concept space for the TF-IDF matrix, and search in it.
 
 The space is found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Products
-with the matrix are joins and aggregates; only square matrices of the rank's size are collected.
+with the matrix are joins and aggregates, and learning collects only square matrices of the rank's size.
 """
 
 from __future__ import annotations
@@ -86,10 +86,11 @@ def concept_search(space: ConceptSpace, words: Measured, k: int = 10) -> DataFra
         reduce(DataFrame.unionByName, (_nearby_documents(space.documents, block, rank, k) for block in blocks))
     )
 
-    wanted = nearby.frame.join(known.frame, "query_id").select("query_id", "doc", "term")
-    shared = lookup_join(vectors.entries, wanted, ["doc", "term"]).groupBy("query_id", "doc").count()
-    results = nearby.like(nearby.frame.join(shared, ["query_id", "doc"], "left"))
-    return best_documents(vectors.docs.restore(results, "doc"), k).select(
+    named = vectors.docs.restore(nearby.like(nearby.frame.withColumn("key", F.col("doc"))), "doc")
+    best = checkpoint(best_documents(named, k))
+    wanted = best.join(known.frame, "query_id").select("query_id", "key", "term")
+    shared = lookup_join(vectors.entries.renamed(doc="key"), wanted, ["key", "term"]).groupBy("query_id", "key").count()
+    return best.join(shared, ["query_id", "key"], "left").select(
         "query_id", "place", "doc", "score", F.coalesce("count", F.lit(0)).alias("shared_words")
     )
 

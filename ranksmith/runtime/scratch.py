@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from functools import wraps
 from typing import Any, ParamSpec, TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 # What a row costs in a broadcast hash table, on top of its fields.
 _ROW_OVERHEAD_BYTES = 48
+_OBSERVATION = "ranksmith.measure"
 
 _run_folders: dict[str, str] = {}
 _job_checkpoints: ContextVar[list[OwnFolder] | None] = ContextVar("job_checkpoints", default=None)
@@ -51,17 +52,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's part of the shared folder, which goes when the application ends."""
-    return str(_scratch_folder(spark, label))
-
-
-def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     shared = shared_folder(spark)
     if shared not in _run_folders:
         run_folder = OwnFolder.new(spark, f"{shared}/ranksmith")
         run_folder.make_folder()
         run_folder.remove_at_exit()
         _run_folders[shared] = str(run_folder)
-    return OwnFolder.new(spark, f"{_run_folders[shared]}/{label}")
+    return str(OwnFolder.new(spark, f"{_run_folders[shared]}/{label}"))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -129,7 +126,15 @@ class Measured:
 
 def measure(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and the aggregates ``totals`` in the same pass."""
-    return _store_measured(frame, totals, checkpoint)
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, frame.schema)])
+    figures = [F.expr("count(1)"), F.expr(f"coalesce(sum({row_bytes}), 0)"), *totals.values()]
+    observed = frame.observe(_OBSERVATION, *figures)
+    stored = checkpoint(observed)
+    # An Observation object would wait for a listener event, which a busy application may drop, and
+    # in Spark 4.1 it leaves the session unserialisable, which breaks MLlib models in that session.
+    seen = observed._jdf.queryExecution().observedMetrics().apply(_OBSERVATION)
+    rows, size, *values = (seen.get(position) for position in range(len(figures)))
+    return Measured(stored, rows, size, dict(zip(totals, values, strict=True)))
 
 
 @contextmanager
@@ -143,45 +148,23 @@ def cached(table: Measured) -> Iterator[Measured]:
 
 
 class Generations:
-    """The successive states of an open-ended loop, each written as a table.
-
-    A checkpoint inherits the size estimate of its plan, and the estimate of a table that is
-    joined to itself squares on every pass until planning stalls. A written table starts from its
-    true size. Only the two newest generations are kept.
-    """
+    """The successive states of an open-ended loop, of which only the two newest stay in storage."""
 
-    def __init__(self, label: str):
-        self._label = label
+    def __init__(self) -> None:
         self._kept: deque[OwnFolder] = deque()
 
     def save(self, frame: DataFrame, **totals: Column) -> Measured:
-        return _store_measured(frame, totals, self._write)
+        """Like :func:`measure`, without the size estimate that a checkpoint inherits from its plan.
 
-    def _write(self, frame: DataFrame) -> DataFrame:
+        The estimate of a table that is joined to itself squares on every pass, until planning stalls.
+        """
         spark = frame.sparkSession
-        folder = _scratch_folder(spark, self._label)
-        frame.write.parquet(str(folder))
-        self._kept.append(folder)
+        state = measure(frame, **totals)
+        self._kept.extend(OwnFolder(spark, folder) for folder in checkpoint_folders(state.frame))
         if len(self._kept) > 2:
             self._kept.popleft().remove()
-        return spark.read.schema(frame.schema).parquet(str(folder))
-
-
-def _store_measured(
-    frame: DataFrame, totals: Mapping[str, Column], store: Callable[[DataFrame], DataFrame]
-) -> Measured:
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, frame.schema)])
-    observation = Observation()
-    stored = store(
-        frame.observe(
-            observation,
-            F.expr("count(1) AS _rows"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS _size"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
-    )
-    seen = dict(observation.get)
-    return Measured(stored, seen.pop("_rows"), seen.pop("_size"), seen)
+        stored = state.frame._jdf
+        return state.like(DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark))
 
 
 def _field_bytes(field: T.StructField) -> str:

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import functions as F
 
 from ranksmith.errors import SingleClassError
@@ -59,6 +59,12 @@ def test_unused_buckets_keep_their_place_and_unknown_categories_have_none(cases)
     assert row.features.toArray().tolist() == [0, 1, 0, 1, 0]
 
 
+def test_mllib_can_train_on_the_vectors_and_score_them_in_the_same_session(cases):
+    vectors = features.encode_features(cases, features.category_dictionary(cases))
+    scored = LogisticRegression(maxIter=3, regParam=0.01).fit(vectors).transform(vectors)
+    assert all(label == prediction for label, prediction in rows_of(scored.select("label", "prediction")))
+
+
 def test_the_two_models_disagree_on_a_close_case(cases):
     counts = counts_of(cases)
     presence = bayes.fit_presence_nb(counts).predict(cases)

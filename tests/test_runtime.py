@@ -41,10 +41,16 @@ def test_measuring_gives_rows_size_and_totals(spark):
     assert measured.size > 1000 + 800 + 300
 
 
-def test_only_the_two_newest_generations_are_kept(spark):
-    generations = Generations("test")
-    saved = [generations.save(spark.range(n + 1)) for n in range(3)]
-    assert [Path(state.frame.inputFiles()[0].removeprefix("file:")).exists() for state in saved] == [False, True, True]
+def test_generations_keep_neither_old_files_nor_growing_estimates(spark):
+    folder = Path(checkpoint_folders(checkpoint(spark.range(1)))[0].removeprefix("file:")).parent
+    before = set(folder.iterdir())
+    generations, state, estimates = Generations(), spark.range(3), set()
+    for _ in range(4):
+        state = generations.save(state.join(state, "id")).frame
+        estimates.add(str(state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert state.count() == 3
+    assert len(set(folder.iterdir()) - before) == 2
+    assert len(estimates) == 1
 
 
 def test_a_new_folder_never_takes_an_existing_path(spark, tmp_path):
