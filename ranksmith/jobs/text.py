@@ -9,7 +9,8 @@ from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.text.search import query_words, search, search_corpus, single_query
 from ranksmith.operators.text.terms import doc_word_count, term_frequency
 from ranksmith.operators.text.tfidf import tfidf
-from ranksmith.runtime.scratch import clears_checkpoints
+from ranksmith.runtime.locations import Location
+from ranksmith.runtime.scratch import checkpoint, clears_checkpoints
 from ranksmith.sources.index_store import load_index, narrow_to, save_index
 from ranksmith.sources.keyed_text import write_keyed_text
 from ranksmith.sources.output_folder import require_free
@@ -21,28 +22,28 @@ def count_words(spark: SparkSession, source: str, output: str, keep_case: bool =
     """Count every term in every document, as sorted lines of ``term#####file<TAB>count``."""
     with folder_job(spark, output) as staging:
         counts = doc_word_count(read_document_lines(spark, source), lowercase=not keep_case)
-        return write_keyed_text(counts, str(staging), ["term", "doc"], "n")
+        return _export(checkpoint(counts), staging)
 
 
 @clears_checkpoints
 def weigh_term_frequencies(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write log-scaled term frequencies, as sorted lines of ``term#####file<TAB>tf``."""
     with folder_job(spark, output) as staging:
-        return write_keyed_text(term_frequency(read_document_lines(spark, source)), str(staging), ["term", "doc"], "tf")
+        return _export(checkpoint(term_frequency(read_document_lines(spark, source))), staging)
 
 
 @clears_checkpoints
 def weigh_tfidf(spark: SparkSession, source: str, output: str, idf: IdfForm = "floor") -> DataFrame:
     """Write TF-IDF weights, as sorted lines of ``term#####file<TAB>tfidf``."""
     with folder_job(spark, output) as staging:
-        return write_keyed_text(tfidf(read_corpus(spark, source), idf), str(staging), ["term", "doc"], "tfidf")
+        return _export(tfidf(read_corpus(spark, source), idf), staging)
 
 
 @clears_checkpoints
 def search_folder(spark: SparkSession, source: str, output: str, query: str) -> DataFrame:
     """Score the documents for one keyword query, as lines of ``file<TAB>score`` in name order."""
     with folder_job(spark, output) as staging:
-        return write_keyed_text(search_corpus(read_corpus(spark, source), query), str(staging), ["doc"], "score")
+        return _export(checkpoint(search_corpus(read_corpus(spark, source), query)), staging)
 
 
 def ingest_corpus(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -78,4 +79,11 @@ def search_index(spark: SparkSession, index: str, output: str, query: str) -> Da
     """Answer one keyword query from a stored index, as lines of ``file<TAB>score`` in name order."""
     with folder_job(spark, output) as staging:
         scores = answer_queries(single_query(spark, query), index).drop("query_id")
-        return write_keyed_text(scores, str(staging), ["doc"], "score")
+        return _export(checkpoint(scores), staging)
+
+
+def _export(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write rows whose last column is the value and whose other columns are the key, and pass them on."""
+    *keys, value = rows.columns
+    write_keyed_text(rows, str(folder), keys, value)
+    return rows

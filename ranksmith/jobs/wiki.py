@@ -61,7 +61,8 @@ def rank_pages(
         write_keyed_lists(backlink_lists(graph), f"{staging}/_backlinks")
         small_frame(spark, [(f"n_pages\t{graph.n_pages}",)], "line string").write.text(f"{staging}/_page_count")
         ranks = pagerank(graph, steps, damping)
-        return write_keyed_text(ranks, str(staging), ["node"], "page_rank", order=[F.desc("page_rank"), "node"])
+        write_keyed_text(ranks, str(staging), ["node"], "page_rank", order=[F.desc("page_rank"), "node"])
+        return ranks
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from ranksmith.functions.numbers import is_finite
 from ranksmith.operators.regression.effects import fit_two_way_effects
+from ranksmith.runtime.scratch import checkpoint
+from ranksmith.runtime.session import sketches_in_memory
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
+_SKETCHES_PER_TASK = 4096
+
 
 def wage_quantiles(
     applications: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000
@@ -21,13 +25,14 @@ def wage_quantiles(
     Each ``wage`` is one of the group's own, and its rank is off by at most ``n / accuracy``.
     """
     shares = [percentile / 100 for percentile in percentiles]
-    return (
-        applications.where(is_finite("wage"))
-        .fillna("", ["soc"])
-        .rollup("soc")
-        .agg(F.count("*").alias("n"), F.percentile_approx("wage", shares, accuracy).alias("wages"))
-        .select("soc", "n", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "wages")).alias("pct", "wage"))
-        .select(F.col("soc").isNull().alias("is_total"), F.coalesce("soc", F.lit("")).alias("soc"), "pct", "n", "wage")
+    groups = applications.where(is_finite("wage")).fillna("", ["soc"]).rollup("soc")
+    with sketches_in_memory(applications.sparkSession, _SKETCHES_PER_TASK):
+        found = checkpoint(
+            groups.agg(F.count("*").alias("n"), F.percentile_approx("wage", shares, accuracy).alias("wages"))
+        )
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "wages")
+    return found.select("soc", "n", F.explode(by_percentile).alias("pct", "wage")).select(
+        F.col("soc").isNull().alias("is_total"), F.coalesce("soc", F.lit("")).alias("soc"), "pct", "n", "wage"
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ranksmith.runtime.scratch import measure
 
+# The usual share of rows to train on, and the usual size of a sample.
 TRAINING_SHARE = 0.7
 SAMPLE_SIZE = 40_000
 

@@ -23,6 +23,7 @@ from ranksmith.operators.graph.links import LinkGraph, link_degrees, with_target
 from ranksmith.operators.graph.propagation import Routes, fixed_partitioning, keyed_edges, routes
 from ranksmith.runtime.scratch import Generations, Measured, checkpoint, measure
 
+# The share of its rank that a page passes on, and the number of steps in a standard run.
 DAMPING = 0.85
 STEPS = 10
 

@@ -9,13 +9,11 @@ from ranksmith.operators.common.keys import Keys
 from ranksmith.operators.graph.links import LinkGraph, link_degrees
 from ranksmith.operators.graph.propagation import fixed_partitioning, keyed_edges, routes
 from ranksmith.runtime.scratch import checkpoint
-from ranksmith.runtime.session import session_settings
+from ranksmith.runtime.session import sketches_in_memory
 
 # 2**11 registers: a standard error of 2.3% in at most 2 KB.
 _HLL_BITS = 11
-
-# By default a task gives up merging in memory after 128 sketches, and sorts its whole input instead.
-_MERGE_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 65_536}
+_SKETCHES_PER_TASK = 65_536
 
 
 def approximate_reach(graph: LinkGraph, clicks: int = 3) -> DataFrame:
@@ -28,7 +26,7 @@ def approximate_reach(graph: LinkGraph, clicks: int = 3) -> DataFrame:
         raise ValueError("clicks must be at least 1")
     edges = graph.edges
     receiver = F.col("to").alias("node")
-    with fixed_partitioning(edges), session_settings(edges.frame.sparkSession, _MERGE_IN_MEMORY):
+    with fixed_partitioning(edges), sketches_in_memory(edges.frame.sparkSession, _SKETCHES_PER_TASK):
         keys = Keys.assign(link_degrees(edges.frame).select("node"), "node")
         state = keys.table.frame.select("node")
         with routes(keyed_edges(edges, keys).view(lambda links: links.drop("n_links")), loops=state) as links:

@@ -21,7 +21,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "ranksmith", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Results never depend on these settings, so any session will do."""
+    """Start or reuse a session. Results never depend on these settings."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
@@ -48,3 +48,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str | int | boo
     """Like :func:`session_settings`, but only for the settings that the session does not make itself."""
     unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     return session_settings(spark, unset)
+
+
+def sketches_in_memory(spark: SparkSession, groups: int) -> AbstractContextManager[None]:
+    """Let a task hold the sketches of this many groups. By default it gives up at 128 and sorts its whole input."""
+    return default_settings(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": groups})

@@ -17,18 +17,15 @@ from ranksmith.sources.line_files import stream_to_files
 
 def write_keyed_text(
     rows: DataFrame, path: str, keys: Sequence[str], value: str, order: Sequence[Column | str] | None = None
-) -> DataFrame:
+) -> None:
     """Write one line per row: the ``keys`` joined by ``#####``, a tab and the ``value``.
 
     Taken in name order, the part files are in one global ``order``, by default that of the keys.
-    Nothing is quoted, so the text cannot always be parsed back; the typed rows are returned
-    instead. They are stored first, because a global sort reads its input twice.
+    Nothing is quoted, so this is a format for export: the text cannot always be parsed back.
     """
-    stored = checkpoint(rows)
     key = F.concat_ws(LIST_SEPARATOR, *(F.col(name).cast("string") for name in keys))
     line = F.concat(key, F.lit("\t"), F.col(value).cast("string"))
-    stored.orderBy(*(order or keys)).select(line).write.mode("append").text(path)
-    return stored
+    rows.orderBy(*(order or keys)).select(line).write.mode("append").text(path)
 
 
 def write_keyed_lists(lists: OrderedLists, path: str) -> OrderedLists:
@@ -38,9 +35,11 @@ def write_keyed_lists(lists: OrderedLists, path: str) -> OrderedLists:
     can be and is never held in memory.
     """
     key = lists.key
+    stored = replace(lists, whole=checkpoint(lists.whole))
     if lists.pieces is None:
-        return replace(lists, whole=write_keyed_text(lists.whole, path, [key], "joined"))
-    stored = replace(lists, whole=checkpoint(lists.whole), pieces=checkpoint(lists.pieces))
+        write_keyed_text(stored.whole, path, [key], "joined")
+        return stored
+    stored = replace(stored, pieces=checkpoint(lists.pieces))
     along_line = Window.partitionBy(key).orderBy(SLICE)
     opening = F.when(F.lag(SLICE).over(along_line).isNull(), F.concat(key, F.lit("\t"))).otherwise(lists.separator)
     closing = F.when(F.lead(SLICE).over(along_line).isNull(), "\n").otherwise("")

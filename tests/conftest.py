@@ -41,6 +41,11 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample tables", "awkward tables"])
+def data_dir(request, data_root, awkward_dir):
+    return awkward_dir if request.param == "awkward tables" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     with session_settings(spark, NOTHING_IS_SMALL):

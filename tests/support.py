@@ -1,9 +1,12 @@
 """Helpers shared by the tests."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ranksmith.operators.common.small import small_frame
 from ranksmith.sources.tables import SCHEMAS, table_path
@@ -48,8 +51,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
         return left == right
 
-    actual = sorted(rows_of(actual) if hasattr(actual, "toArrow") else actual, key=order)
-    expected = sorted(rows_of(expected) if hasattr(expected, "toArrow") else expected, key=order)
+    actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=order)
+    expected = sorted(rows_of(expected) if isinstance(expected, DataFrame) else expected, key=order)
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -87,3 +90,16 @@ def output_lines(folder):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watching_checkpoints(inspect):
+    """Show ``inspect`` the plan behind every checkpoint, which the plan of a final result no longer holds."""
+    store = DataFrame.checkpoint
+
+    def inspect_and_store(rows):
+        inspect(plan_of(rows))
+        return store(rows)
+
+    with patch.object(DataFrame, "checkpoint", inspect_and_store):
+        yield

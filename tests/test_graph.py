@@ -39,6 +39,15 @@ def limit_ranks(links):
     return dict(zip(slots, np.linalg.solve(np.eye(len(slots)) - 0.85 * shares, np.full(len(slots), 0.15)), strict=True))
 
 
+def reach_by_hand(links):
+    upstream = {node: {node} for link in links for node in link}
+    for _ in range(3):
+        earlier = {node: set(found) for node, found in upstream.items()}
+        for src, dst in links:
+            upstream[dst] |= earlier[src]
+    return {str(node): len(found) for node, found in upstream.items()}
+
+
 def test_lines_become_pages_or_problems(spark):
     # The broken lines are made up for the test.
     texts = ['<title>\tA </title><text a="1">x</text>', "<title>A</title><text>cut", "<text>x</text>", " \t", None]
@@ -85,6 +94,23 @@ def test_names_whose_hashes_collide_stay_apart(spark, monkeypatch):
     assert_same_rows(pagerank.pagerank(graph, steps=2), expected)
 
 
+def test_ranks_survive_the_loss_of_everything_that_executors_hold(spark, monkeypatch):
+    context = spark.sparkContext._jsc
+
+    def lose_executor():
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in context.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().master().removeRdd(cached_id, True)
+
+    graph = graph_of(spark, CLOSED_WIKI)
+    take_step = pagerank.RankFlow.step
+    monkeypatch.setattr(pagerank.RankFlow, "step", lambda *arguments: lose_executor() or take_step(*arguments))
+    ranks = pagerank.pagerank(graph)
+    lose_executor()
+    assert as_dict(ranks)["3"] == pytest.approx(1.344301153, abs=1e-9)
+
+
 def test_iterating_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
     pagerank.pagerank(graph_of(spark, SMALL_WIKI), steps=1)
@@ -100,8 +126,7 @@ def test_converged_ranks_are_within_tolerance_on_chains_and_fed_rings(spark, any
     assert as_dict(ranks) == pytest.approx(expected, rel=0.001)
 
 
-def test_converged_ranks_of_the_sample_wiki(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_converged_ranks_of_a_dump(spark, data_dir):
     expected = limit_ranks([row[-2:] for row in run_sql(data_dir, wiki_sql.LINKS)[1]])
     assert as_dict(ranking.pagerank_converged(spark, data_dir)) == pytest.approx(expected, rel=0.001)
 
@@ -139,15 +164,13 @@ def test_distances_along_long_one_and_two_way_chains_with_forks_and_rings(spark,
 def test_reach_estimates_are_close(spark):
     rng = random.Random(4)
     links = {n: [rng.choice([0, n, rng.randrange(3000), rng.randrange(3000)]) for _ in range(4)] for n in range(2500)}
-    upstream = {node: {node} for src, targets in links.items() for node in (src, *targets)}
-    for _ in range(3):
-        earlier = {node: set(found) for node, found in upstream.items()}
-        for src, targets in links.items():
-            for dst in targets:
-                upstream[dst] |= earlier[src]
+    expected = reach_by_hand([(src, dst) for src, targets in links.items() for dst in targets])
+    assert as_dict(approximate_reach(graph_of(spark, links | {"alone": []}))) == pytest.approx(expected, rel=0.1)
+
 
-    reach = as_dict(approximate_reach(graph_of(spark, links | {"alone": []})))
-    assert reach == pytest.approx({str(node): len(found) for node, found in upstream.items()}, rel=0.1)
+def test_reach_in_a_dump(spark, data_dir):
+    expected = reach_by_hand([row[-2:] for row in run_sql(data_dir, wiki_sql.LINKS)[1]])
+    assert as_dict(wiki.approx_link_reach(spark, data_dir)) == pytest.approx(expected, rel=0.1)
 
 
 def test_small_reaches_are_exact(spark, any_plans):

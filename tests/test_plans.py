@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ranksmith.operators.graph.pagerank import rank_flow
 from ranksmith.plans import classification, inputs, regression, search, text, wiki
 from ranksmith.runtime.session import session_settings
-from tests.support import plan_of
+from tests.support import plan_of, watching_checkpoints
 
 
 def shuffles(plan):
@@ -18,14 +18,17 @@ def shuffles(plan):
     [
         (text.tokenize_corpus, 0),
         (wiki.extract_links, 0),
-        (classification.presence_bayes_predictions, 0),
+        (classification.presence_bayes_predictions, 2),
         (text.word_count_cased, 1),
+        (text.documents_tfidf, 1),
         (text.frequent_terms, 1),
         (classification.wage_quantiles, 1),
     ],
 )
 def test_queries_shuffle_no_more_than_needed_and_stay_in_the_jvm(spark, awkward_dir, query, expected):
-    plan = plan_of(query(spark, awkward_dir))
+    stored = []
+    with watching_checkpoints(stored.append):
+        plan = plan_of(query(spark, awkward_dir)) + "".join(stored)
     assert shuffles(plan) == expected
     assert "Python" not in plan and "Arrow" not in plan
 

@@ -24,7 +24,7 @@ from ranksmith.plans import (
     wiki_sql,
 )
 from ranksmith.runtime.session import session_settings
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, plan_of, watching_checkpoints
 
 DEFINITIONS = {
     text.corpus_ingest: text_sql.FILE_SIZES,
@@ -130,6 +130,10 @@ RUNS = {
 }
 
 
+def assert_scales(plan):
+    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     """The selected comparisons, running a few at a time in sessions of their own. One alone leaves most cores idle."""
@@ -143,12 +147,14 @@ def comparisons(request, spark, data_root, awkward_dir, empty_dir):
                 with pytest.raises(REFUSALS[query]):
                     query(session, folders[tables])
             else:
-                assert_matches_sql(query(session, folders[tables]), folders[tables], DEFINITIONS[query])
+                result = query(session, folders[tables])
+                assert_scales(plan_of(result))
+                assert_matches_sql(result, folders[tables], DEFINITIONS[query])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["query"], case["run"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with watching_checkpoints(assert_scales), ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["query"], case["run"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("run", RUNS)

@@ -116,8 +116,7 @@ def test_huber_fit_is_the_minimum(spark, noise, spike):
     assert_minimises_huber_loss(fit_huber(frame(spark, SCHEMA, data.tolist() + UNUSABLE), "y", FEATURES), data)
 
 
-def test_huber_fit_of_the_sample_observations(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_huber_fit_of_an_observation_table(spark, data_dir):
     _, rows = run_sql(data_dir, f"WITH {regression_sql.USABLE} SELECT vals FROM usable")
     assert_minimises_huber_loss(regression.robust_regression(spark, data_dir), np.array([vals for (vals,) in rows]))
 
@@ -140,8 +139,7 @@ def test_wage_effects_equal_one_hot_least_squares(spark, any_plans):
     assert_fits_one_hot_least_squares(expected_log_wages(table), wages)
 
 
-def test_wage_effects_of_the_sample_applications(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_wage_effects_of_a_register(spark, data_dir):
     _, wages = run_sql(
         data_dir,
         "SELECT coalesce(soc, ''), coalesce(state, ''), wage FROM applications WHERE isfinite(wage) AND wage > 0",

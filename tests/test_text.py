@@ -14,7 +14,9 @@ from ranksmith.operators.text import search, sketches
 from ranksmith.operators.text.phrases import phrase_matches
 from ranksmith.operators.text.terms import corpus_size, doc_word_count, term_frequency, tokenize
 from ranksmith.operators.text.tfidf import inverse_document_frequency, tfidf
-from tests.support import as_dict, assert_same_rows, frame, rows_of
+from ranksmith.plans import text_sql
+from ranksmith.plans.text import approx_index_size, frequent_terms
+from tests.support import as_dict, assert_same_rows, frame, rows_of, run_sql
 
 DOCUMENTS = [
     ("d1", "Data data, spark"), ("d2", "data graph"), ("d3", "graph graph graph rank"), ("d4", "a=b"), ("d5", None)
@@ -173,3 +175,11 @@ def test_sketches_of_a_corpus_without_terms(spark):
     assert rows_of(sketches.estimate_index_size(docs)) == [(0, 2, 0, 0)]
     assert rows_of(sketches.estimate_index_size(docs.limit(0))) == [(0, 0, 0, 0)]
     assert rows_of(sketches.frequent_terms(docs)) == []
+
+
+def test_sketches_of_a_small_awkward_corpus_are_exact(spark, awkward_dir):
+    _, counts = run_sql(awkward_dir, text_sql.WORD_COUNTS)
+    _, files = run_sql(awkward_dir, text_sql.FILE_SIZES)
+    terms = Counter(term for term, _, n in counts for _ in range(n))
+    assert rows_of(approx_index_size(spark, awkward_dir)) == [(terms.total(), len(files), len(terms), len(counts))]
+    assert_same_rows(frequent_terms(spark, awkward_dir), [(term, n, terms.total()) for term, n in terms.items()])

@@ -127,8 +127,7 @@ def test_clusters_that_do_not_settle_are_an_error(spark, texts):
         cluster_documents(corpus_of(spark, texts)[0], max_passes=1)
 
 
-def test_clusters_of_the_sample_corpus(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_clusters_of_a_corpus_table(spark, data_dir):
     assert_settled(
         rows_of(text.document_clusters(spark, data_dir)), DenseCorpus(run_sql(data_dir, text_sql.TFIDF)[1]), 8
     )
@@ -147,8 +146,7 @@ def test_the_search_widens_until_it_is_exact_if_asked(spark, texts):
     assert found == pytest.approx(ideal)
 
 
-def test_neighbours_in_the_sample_corpus(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def test_neighbours_in_a_corpus_table(spark, data_dir):
     dense = DenseCorpus(run_sql(data_dir, text_sql.TFIDF)[1])
     found, ideal = neighbour_shares(rows_of(text.similar_documents(spark, data_dir)), dense)
     assert found.sum() >= 0.85 * ideal.sum()
