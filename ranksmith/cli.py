@@ -64,6 +64,7 @@ _REPORTS = {
     "regression": ["dataset", "i"],
     "compare-classifiers": ["model"],
     "query": [],
+    **{command: [] for command in COMMANDS if command.startswith("stream-")},
 }
 
 # A command's arguments are its function's parameters: positional if required, options otherwise.
