@@ -85,6 +85,7 @@ def rank_resumably(
 
     Ranks are saved under their step number every ``save_every`` steps and at the end, and a
     half-written step is ignored. A run removes each step that it saved once it has saved the next.
+    Malformed lines are skipped; :func:`store_pages` shows which they are.
     """
     saved = VersionedTable(lines.sparkSession, work)
     first_step = saved.latest() or 0

@@ -56,7 +56,7 @@ def partial_factors(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def merge_factors(factors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Combine the rows of a factor table that have the same keys."""
+    """Combine the rows of a factor table that have the same keys: at most one small row per input partition."""
     key_names = list(keys)
     grouped = factors.repartition(*keys).sortWithinPartitions(*keys) if keys else factors.repartition(1)
     return grouped.mapInArrow(lambda batches: _reduce_runs(batches, key_names), _schema(factors, keys, _FACTOR_FIELDS))

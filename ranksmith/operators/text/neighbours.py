@@ -12,6 +12,7 @@ neighbours of some documents, and the search widens until it passes. At full wid
 from __future__ import annotations
 
 import math
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,28 +29,40 @@ _AUDITED_DOCUMENTS = 32
 def similar_documents(vectors: DocumentVectors, k: int = 5, quality: float = 0.9) -> DataFrame:
     """``(doc, place, neighbour, cosine)``: up to ``k`` other documents for each, with their true cosines.
 
-    For the audited documents, the cosines found add up to at least ``quality`` of the best possible.
+    For the audited documents, the cosines found reach ``quality`` of the best possible, both in total
+    and for the average document.
     """
     # Keys are hashes, so the smallest ones are a fair and repeatable choice.
     audited = [row.doc for row in vectors.docs.table.frame.select("doc").orderBy("doc").take(_AUDITED_DOCUMENTS)]
     is_audited = F.col("doc").isin(audited)
-
-    def best_total(pairs: DataFrame, per: str) -> float:
-        return top_k(pairs, [per], [F.desc("cosine")], k).agg(F.sum("cosine")).first()[0] or 0.0
-
     with cached(vectors.entries) as entries:
-        ideal = best_total(_sum_products(_meet(entries, _as_neighbours(entries.frame.where(is_audited)))), "neighbour")
+        exact = _sum_products(_meet(entries, _as_neighbours(entries.frame.where(is_audited))))
+        ideal = _best_sums(exact, "neighbour", k)
         width = _FIRST_WIDTH
         while True:
             found = measure(_true_cosines(_promising_pairs(entries, champions=width, pairs_per_doc=width * k), entries))
             is_exact = width >= (vectors.terms.table.totals["largest_df"] or 0)
-            if is_exact or best_total(found.frame.where(is_audited), "doc") >= quality * ideal:
+            if is_exact or _audit(_best_sums(found.frame.where(is_audited), "doc", k), ideal) >= quality:
                 break
             width *= 2
     best = top_k(vectors.docs.restore(found, "neighbour"), ["doc"], best_first("cosine", "neighbour"), k)
     return vectors.docs.restore(best, "doc").select("doc", "place", "neighbour", "cosine")
 
 
+def _best_sums(pairs: DataFrame, audited: str, k: int) -> dict[object, float]:
+    """For each audited document, the sum of its ``k`` highest cosines."""
+    return dict(top_k(pairs, [audited], [F.desc("cosine")], k).groupBy(audited).sum("cosine").collect())
+
+
+def _audit(found: dict[object, float], ideal: dict[object, float]) -> float:
+    """The share of the ideal that was found. The total alone would let a few easy copies hide many misses."""
+    if not ideal:
+        return 1.0
+    return min(
+        sum(found.values()) / sum(ideal.values()), fmean(found.get(doc, 0) / best for doc, best in ideal.items())
+    )
+
+
 def _promising_pairs(entries: Measured, champions: int, pairs_per_doc: int) -> Measured:
     """``(doc, neighbour, is_shorter)`` for each document's highest estimated cosines."""
     documents = _closeness_to_average(entries, champions)

@@ -94,6 +94,13 @@ class OwnFolder(Location):
 def checkpoint_folders(frame: DataFrame) -> list[str]:
     """The folders of the checkpoints that ``frame`` reads."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaves.apply(position) for position in range(leaves.size()))
-    files = (scan.rdd().getCheckpointFile() for scan in scans if scan.nodeName() == "LogicalRDD")
-    return [file.get() for file in files if file.isDefined()]
+    folders = []
+    for scan in (leaves.apply(position) for position in range(leaves.size())):
+        if scan.nodeName() != "LogicalRDD":
+            continue
+        rows = scan.rdd()
+        while not rows.isCheckpointed() and rows.dependencies().size() == 1:
+            rows = rows.dependencies().head().rdd()
+        if rows.getCheckpointFile().isDefined():
+            folders.append(rows.getCheckpointFile().get())
+    return folders

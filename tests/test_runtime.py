@@ -66,7 +66,7 @@ def test_a_job_clears_its_own_checkpoints_but_not_its_result_or_its_input(spark)
     @clears_checkpoints
     def job(fails):
         made.append(checkpoint(given))
-        made.append(checkpoint(made[-1].where("id > 0")))
+        made.append(Generations().save(made[-1].where("id > 0")).frame)
         if fails:
             raise ZeroDivisionError
         return made[-1].union(given)
