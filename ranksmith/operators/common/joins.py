@@ -95,7 +95,8 @@ def lookup_join(
     if measured.fits_broadcast:
         return frame.join(F.broadcast(measured.frame), keys, how)
     for key in keys:
-        if frame.schema[key].dataType != measured.frame.schema[key].dataType:
+        # Hot keys are known by their hash, which depends on the type but not on whether fields may be null.
+        if dict(frame.dtypes)[key] != dict(measured.frame.dtypes)[key]:
             raise TypeError(f"join key {key!r} must have the same type on both sides")
     hot = HotKeys.find(rows, keys)
     return hot.join(hot.scatter(frame), measured.frame, how).drop(_SALT)
