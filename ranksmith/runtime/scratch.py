@@ -163,7 +163,7 @@ class Generations:
         self._kept.extend(OwnFolder(spark, folder) for folder in checkpoint_folders(state.frame))
         if len(self._kept) > 2:
             self._kept.popleft().remove()
-        stored = state.frame._jdf
+        stored = state.frame._jdf.toDF()
         return state.like(DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark))
 
 
