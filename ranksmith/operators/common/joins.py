@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, may_broadcast
+from ranksmith.runtime.limits import HOT_KEY_ROWS, broadcast_limit, may_broadcast
 from ranksmith.runtime.scratch import Measured, measure
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -69,7 +69,9 @@ class HotKeys:
         """Salt the hot rows by their content, so that a retried task salts them the same way."""
         if not self:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.salts))
+        # Spark refuses to hash maps.
+        content = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+        salt = F.pmod(F.hash(*content), F.lit(self.salts))
         return rows.withColumn(_SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def join(self, scattered: DataFrame, other: DataFrame, how: JoinType = "inner") -> DataFrame:
@@ -112,7 +114,7 @@ def join_back(rows: DataFrame | Measured, groups: Measured, on: str, count: str)
     if groups.fits_broadcast or not may_broadcast(frame.sparkSession, 0):
         return lookup_join(rows, groups, on)
     n_rows = rows.rows if isinstance(rows, Measured) else groups.frame.agg(F.sum(count)).first()[0] or 0
-    room = max(1, groups.rows * BROADCAST_BYTES.of(frame.sparkSession) // (2 * groups.size))
+    room = max(1, groups.rows * broadcast_limit(frame.sparkSession) // (2 * groups.size))
     # At most ``room`` keys can each hold that share of all rows.
     is_heavy = F.col(count) >= n_rows / room
     heavy = measure(groups.frame.where(is_heavy))

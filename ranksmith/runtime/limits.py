@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,21 @@ DENSE_UNKNOWNS = Limit("spark.ranksmith.denseUnknowns", 2500)
 _WORTHWHILE_TASK_ROWS = 20_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to send to every executor; negative if the session turns broadcast joins off.
+
+    Unless our own limit is set, a session that lowers Spark's threshold lowers ours with it.
+    """
+    own, threshold = BROADCAST_BYTES.of(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if threshold is None:
+        return own
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    sparks = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return own if sparks >= 0 and spark.conf.get(BROADCAST_BYTES.setting, None) else min(own, sparks)
+
+
 def may_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes may be sent to every executor. Never, if the session turns broadcast joins off."""
-    is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not is_off and size <= BROADCAST_BYTES.of(spark)
+    return size <= broadcast_limit(spark)
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

@@ -126,7 +126,7 @@ class Measured:
 
 def measure(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and the aggregates ``totals`` in the same pass."""
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, frame.schema)])
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_field_bytes(field, "") for field in frame.schema)])
     figures = [F.expr("count(1)"), F.expr(f"coalesce(sum({row_bytes}), 0)"), *totals.values()]
     observed = frame.observe(_OBSERVATION, *figures)
     stored = checkpoint(observed)
@@ -167,10 +167,12 @@ class Generations:
         return state.like(DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark))
 
 
-def _field_bytes(field: T.StructField) -> str:
+def _field_bytes(field: T.StructField, prefix: str) -> str:
     """A SQL expression for the memory that one value of ``field`` takes."""
-    name = "`" + field.name.replace("`", "``") + "`"
+    name = prefix + "`" + field.name.replace("`", "``") + "`"
     kind = field.dataType
+    if isinstance(kind, T.StructType) and len({inner.lower() for inner in kind.names}) == len(kind):
+        return " + ".join(["16", *(_field_bytes(inner, f"{name}.") for inner in kind)])
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16 + coalesce(octet_length({name}), 0)"
     if isinstance(kind, T.AtomicType):
