@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from ranksmith.errors import NotSettledError
 from ranksmith.functions.text import inverse_frequency
 from ranksmith.functions.vectors import to_lists, to_matrix
 from ranksmith.operators.common.joins import join_back, lookup_join
 from ranksmith.operators.common.small import sum_over_batches
 from ranksmith.operators.text.search import best_documents
 from ranksmith.operators.text.vectors import DocumentVectors
-from ranksmith.runtime.scratch import Measured, cached, checkpoint, measure
+from ranksmith.runtime.scratch import Generations, Measured, cached, checkpoint, measure
 from ranksmith.runtime.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -46,20 +47,35 @@ class ConceptSpace:
     """The singular value of each concept, largest first."""
 
 
-def learn_concepts(vectors: DocumentVectors, rank: int = 16, iterations: int = 2) -> ConceptSpace:
-    """The strongest ``rank`` concepts of a corpus."""
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
+def learn_concepts(
+    vectors: DocumentVectors, rank: int = 16, tolerance: float = 0.002, max_passes: int = 100
+) -> ConceptSpace:
+    """The strongest ``rank`` concepts of a corpus.
+
+    Passes go on until none of the strengths grows by more than the share ``tolerance``. Each pass
+    takes half the weakest direction's energy off all of them, which about doubles the pace.
+    """
     width = rank + _SPARE_DIRECTIONS
     signs = ", ".join(f"bit_get(xxhash64(term, {slot // 64}), {slot % 64}) - 0.5D" for slot in range(width))
+    of_documents, of_terms, earlier = Generations(), Generations(), np.zeros(rank)
     with cached(vectors.entries) as entries:
-        documents = checkpoint(_combine(entries.frame.withColumn("vector", F.expr(f"array({signs})")), "doc", width))
-        for _ in range(iterations):
-            basis = measure(_transform(documents, _whitening(_gram(documents, width))))
-            terms = measure(_combine(join_back(entries, basis, "doc", "size"), "term", width))
-            documents = checkpoint(_combine(join_back(entries, terms, "term", "size"), "doc", width))
-
-    whitening = _whitening(_gram(terms.frame, width))
+        images = entries.frame.withColumn("vector", F.expr(f"array({signs})"))
+        for _ in range(max_passes):
+            documents = of_documents.save(_combine(images, "doc", width)).frame
+            basis = of_documents.save(_transform(documents, _whitening(_gram(documents, width))))
+            terms = of_terms.save(_combine(join_back(entries, basis, "doc", "size"), "term", width))
+            images, gram = join_back(entries, terms, "term", "size"), _gram(terms.frame, width)
+            energies = np.maximum(np.linalg.eigvalsh(gram), 0)
+            strengths = np.sqrt(energies[-rank:])
+            if np.all(np.abs(strengths - earlier) <= tolerance * strengths + 1e-6 * strengths[-1]):
+                break
+            shift = basis.frame.select("doc", F.lit(-energies[0] / 2).alias("weight"), "vector")
+            images, earlier = images.select(shift.columns).union(shift), strengths
+        else:
+            raise NotSettledError(f"the concepts did not settle in {max_passes} passes")
+        documents = checkpoint(_combine(images, "doc", width))
+
+    whitening = _whitening(gram)
     energies, axes = np.linalg.eigh(whitening.T @ _gram(documents, width) @ whitening)
     projection = whitening @ axes[:, ::-1][:, :rank]
     strengths = np.sqrt(np.maximum(energies[::-1][:rank], 0))

@@ -1,124 +1,118 @@
-"""Approximate nearest neighbours by TF-IDF cosine, in time linear in the size of the index.
+"""Approximate nearest neighbours by TF-IDF cosine, in rounds that are each linear in the size of the index.
 
-Nearly all documents share a common word, so the exact answer is quadratic. Instead, every posting
-meets only the *champions* of its term, the documents in which the term weighs most. That gives
-each pair most of what its rare words contribute. What common words add is estimated from how close
-each document is to the average one. The most promising pairs then get their true cosine.
-
-How many champions and pairs to look at is not fixed. The result is audited against the exact
-neighbours of some documents, and the search widens until it passes. At full width it is exact.
+Nearly all documents share a common word, so the exact answer is quadratic. Instead, documents are
+lined up by keys that similar ones tend to share, the line is cut into small buckets, and all true
+cosines within a bucket are computed. The keys are signatures of whole vectors and, from the second
+round on, the neighbours found so far, so that neighbours of a neighbour meet. A common key fills
+many buckets, in a new order every round; nothing is cut off.
 """
 
 from __future__ import annotations
 
-import math
-from statistics import fmean
+from collections.abc import Iterator
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.operators.common.joins import frame_of, join_back, lookup_join
-from ranksmith.operators.common.ordering import best_first, top_k
+from ranksmith.operators.common.joins import lookup_join
+from ranksmith.operators.common.ordering import best_first, top_k, with_total_before
 from ranksmith.operators.text.vectors import DocumentVectors
-from ranksmith.runtime.scratch import Measured, cached, measure
+from ranksmith.runtime.scratch import Generations, Measured, cached, measure
+from ranksmith.runtime.tasks import send_with_tasks
+
+send_with_tasks(__name__)
 
-_FIRST_WIDTH = 3
-_AUDITED_DOCUMENTS = 32
+_BUCKET_DOCS = 64
+_SIGNATURES_PER_ROUND = 3
+_SLICE_BITS = 14
 
 
-def similar_documents(vectors: DocumentVectors, k: int = 5, quality: float = 0.9) -> DataFrame:
+def similar_documents(vectors: DocumentVectors, k: int = 5, tolerance: float = 0.02) -> DataFrame:
     """``(doc, place, neighbour, cosine)``: up to ``k`` other documents for each, with their true cosines.
 
-    For the audited documents, the cosines found reach ``quality`` of the best possible, both in total
-    and for the average document.
+    Rounds go on until one raises the sum of all documents' cosines by no more than the share ``tolerance``.
     """
-    # Keys are hashes, so the smallest ones are a fair and repeatable choice.
-    audited = [row.doc for row in vectors.docs.table.frame.select("doc").orderBy("doc").take(_AUDITED_DOCUMENTS)]
-    is_audited = F.col("doc").isin(audited)
+    generations, found, earlier = Generations(), None, 0.0
     with cached(vectors.entries) as entries:
-        exact = _sum_products(_meet(entries, _as_neighbours(entries.frame.where(is_audited))))
-        ideal = _best_sums(exact, "neighbour", k)
-        width = _FIRST_WIDTH
-        while True:
-            found = measure(_true_cosines(_promising_pairs(entries, champions=width, pairs_per_doc=width * k), entries))
-            is_exact = width >= (vectors.terms.table.totals["largest_df"] or 0)
-            if is_exact or _audit(_best_sums(found.frame.where(is_audited), "doc", k), ideal) >= quality:
+        for seed in count():
+            pairs = _compare(entries, _seats(_keys(entries.frame, found, seed), seed), k)
+            known = pairs if found is None else pairs.unionByName(found.frame)
+            distinct = known.groupBy("doc", "neighbour").agg(F.max("cosine").alias("cosine"))
+            best = top_k(distinct, ["doc"], best_first("cosine", "neighbour"), k).drop("place")
+            found = generations.save(best, total=F.coalesce(F.sum("cosine"), F.lit(0.0)))
+            if found.totals["total"] - earlier <= (tolerance + 1e-12) * earlier:
                 break
-            width *= 2
+            earlier = found.totals["total"]
     best = top_k(vectors.docs.restore(found, "neighbour"), ["doc"], best_first("cosine", "neighbour"), k)
     return vectors.docs.restore(best, "doc").select("doc", "place", "neighbour", "cosine")
 
 
-def _best_sums(pairs: DataFrame, audited: str, k: int) -> dict[object, float]:
-    """For each audited document, the sum of its ``k`` highest cosines."""
-    return dict(top_k(pairs, [audited], [F.desc("cosine")], k).groupBy(audited).sum("cosine").collect())
-
-
-def _audit(found: dict[object, float], ideal: dict[object, float]) -> float:
-    """The share of the ideal that was found. The total alone would let a few easy copies hide many misses."""
-    if not ideal:
-        return 1.0
-    return min(
-        sum(found.values()) / sum(ideal.values()), fmean(found.get(doc, 0) / best for doc, best in ideal.items())
-    )
-
-
-def _promising_pairs(entries: Measured, champions: int, pairs_per_doc: int) -> Measured:
-    """``(doc, neighbour, is_shorter)`` for each document's highest estimated cosines."""
-    documents = _closeness_to_average(entries, champions)
-    best_per_term = top_k(entries.frame, ["term"], best_first("weight", "doc"), champions)
-    met = _meet(entries, _as_neighbours(best_per_term)).drop("term")
-    # The most average documents are good neighbours to many, without being champions of any term.
-    most_average = documents.frame.where("closeness > 0").orderBy(*best_first("closeness", "doc")).limit(2 * champions)
-    introduced = documents.frame.select("doc", most_average.agg(F.collect_list("doc")).scalar().alias("usual")).select(
-        "doc", F.explode("usual").alias("neighbour")
-    )
-    pairs = _sum_products(met.unionByName(introduced.where("doc <> neighbour"), allowMissingColumns=True))
-    others = documents.renamed(doc="neighbour", closeness="other_closeness", size="other_size")
-    if not documents.fits_broadcast:
-        pairs = measure(pairs)
-    estimated = lookup_join(lookup_join(pairs, others, "neighbour"), documents, "doc").select(
-        "doc",
-        "neighbour",
-        (F.col("size") <= F.col("other_size")).alias("is_shorter"),
-        (F.coalesce("cosine", F.lit(0.0)) + F.col("closeness") * F.col("other_closeness")).alias("estimate"),
-    )
-    promising = top_k(estimated, ["doc"], best_first("estimate", "neighbour"), pairs_per_doc)
-    return measure(promising.select("doc", "neighbour", "is_shorter"))
-
-
-def _closeness_to_average(entries: Measured, champions: int) -> Measured:
-    """``(doc, closeness, size)``: the cosine with the sum of all documents, over terms too common to be covered."""
-    mass = F.when(F.count("*") > champions, F.sum("weight")).otherwise(0.0).alias("mass")
-    terms = measure(entries.frame.groupBy("term").agg(F.count("*").alias("df"), mass), squares=F.sum(F.pow("mass", 2)))
-    closeness = F.sum(F.col("weight") * F.col("mass")) / math.sqrt(terms.totals["squares"] or 1)
-    by_document = join_back(entries, terms, "term", "df").groupBy("doc")
-    return measure(by_document.agg(closeness.alias("closeness"), F.count("*").alias("size")))
-
+def _keys(entries: DataFrame, found: Measured | None, seed: int) -> DataFrame:
+    """``(doc, key)``. A signature draws one term, each with its share of the vector's squared length.
 
-def _true_cosines(pairs: Measured, entries: Measured) -> DataFrame:
-    """Look up the terms of each pair's shorter document in the longer one, so a huge document costs no more."""
-
-    def swapped(rows: DataFrame) -> DataFrame:
-        own, other, keep = F.col("doc"), F.col("neighbour"), F.col("is_shorter")
-        first, second = F.when(keep, own).otherwise(other), F.when(keep, other).otherwise(own)
-        return rows.withColumns({"doc": first, "neighbour": second})
-
-    # A key of this join is asked for once per pair at most, beside all other terms of the pair, so
-    # none is hot. Leading with its hash spares the sort most of its comparisons.
-    entry = F.xxhash64("neighbour", "term")
-    wanted = lookup_join(entries, pairs.view(swapped), "doc").withColumn("entry", entry)
-    shared = wanted.join(_as_neighbours(entries).withColumn("entry", entry), ["entry", "neighbour", "term"])
-    return swapped(_sum_products(shared, "is_shorter")).drop("is_shorter")
-
-
-def _as_neighbours(entries: DataFrame | Measured) -> DataFrame:
-    return frame_of(entries).select(F.col("doc").alias("neighbour"), "term", F.col("weight").alias("other_weight"))
-
-
-def _meet(entries: Measured, few_per_term: DataFrame) -> DataFrame:
-    return lookup_join(entries, few_per_term, "term").where(F.col("doc") != F.col("neighbour"))
-
-
-def _sum_products(shared: DataFrame, *kept: str) -> DataFrame:
-    return shared.groupBy("doc", "neighbour", *kept).agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
+    All documents draw with the same random numbers, so the closer two are, the more often they agree.
+    """
+    draws = [F.xxhash64(F.lit(seed), F.lit(number), "term") for number in range(_SIGNATURES_PER_ROUND)]
+    winners = [F.min_by(F.xxhash64(draw), -F.log(draw / 2.0**64 + 0.5) / F.pow("weight", 2)) for draw in draws]
+    signed = entries.groupBy("doc").agg(F.array(*winners).alias("keys")).select("doc", F.explode("keys").alias("key"))
+    if found is None:
+        return signed
+    near = found.frame.select("doc", F.explode(F.array(F.xxhash64("doc"), F.xxhash64("neighbour"))).alias("key"))
+    return signed.union(near.distinct())
+
+
+def _seats(keys: DataFrame, seed: int) -> Measured:
+    """``(doc, seat)``, with equal keys on consecutive seats and no document twice in a bucket."""
+    drawn = measure(keys.withColumn("draw", F.xxhash64(F.lit(seed), "key", "doc"))).frame
+    numbered = with_total_before(drawn, "seat", F.lit(1), [], ["key", "draw"], F.shiftright("key", 64 - _SLICE_BITS))
+    once = numbered.groupBy("doc", F.floor(F.col("seat") / _BUCKET_DOCS)).agg(F.min("seat").alias("seat"))
+    return measure(once.select("doc", "seat"))
+
+
+def _compare(entries: Measured, seats: Measured, k: int) -> DataFrame:
+    """``(doc, neighbour, cosine)`` for each seat's ``k`` best partners in its bucket."""
+
+    def best_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, parts in groupby(_whole_terms(batches), itemgetter(0)):
+            cosines = sum(_products(part) for _, part in parts)
+            np.fill_diagonal(cosines, 0)
+            others = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+            own, place = np.nonzero(np.take_along_axis(cosines, others, axis=1))
+            other, first = others[own, place], bucket * _BUCKET_DOCS
+            yield pa.record_batch({"seat": first + own, "other": first + other, "cosine": cosines[own, other]})
+
+    bucket = F.floor(F.col("seat") / _BUCKET_DOCS)
+    seated = lookup_join(entries, seats, "doc").select("seat", "term", "weight")
+    in_order = seated.repartition(bucket).sortWithinPartitions(bucket, "term")
+    partners = in_order.mapInArrow(best_partners, "seat bigint, other bigint, cosine double")
+    named = partners.join(seats.frame, "seat").join(seats.frame.toDF("neighbour", "other"), "other")
+    return named.select("doc", "neighbour", "cosine")
+
+
+def _whole_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut sorted entries into bounded parts, each of one bucket, that never divide the entries of a term."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest[1], batch])
+        buckets = rows["seat"].to_numpy() // _BUCKET_DOCS
+        is_last = (buckets == buckets[-1]) & pc.equal(rows["term"], rows["term"][-1]).to_numpy(zero_copy_only=False)
+        end = int(np.argmax(is_last))
+        for start, stop in pairwise([*np.flatnonzero(np.diff(buckets[:end], prepend=-1)), end]):
+            yield buckets[start], rows[start:stop]
+        rest = buckets[-1], rows[end:]
+    if rest is not None:
+        yield rest
+
+
+def _products(part: pa.RecordBatch) -> np.ndarray:
+    """What the terms of ``part`` add to the cosine of every two seats of its bucket."""
+    terms = part["term"].dictionary_encode()
+    matrix = np.zeros((len(terms.dictionary), _BUCKET_DOCS))
+    matrix[terms.indices.to_numpy(), part["seat"].to_numpy() % _BUCKET_DOCS] = part["weight"].to_numpy()
+    shared = matrix[np.bincount(terms.indices.to_numpy()) > 1]
+    return shared.T @ shared

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.functions.numbers import to_decimals
 from ranksmith.operators.common.joins import lookup_join
-from ranksmith.operators.common.small import collect_at_most
+from ranksmith.operators.common.ordering import first_per_group
 from ranksmith.operators.text.terms import MARKER, marked_word_count
-from ranksmith.runtime.scratch import measure
-
-_MOST_TOPICS = 1000
+from ranksmith.runtime.scratch import checkpoint, measure
 
 
 def classify_topics(docs: DataFrame, labels: DataFrame, min_examples: int = 3) -> DataFrame:
@@ -21,46 +17,42 @@ def classify_topics(docs: DataFrame, labels: DataFrame, min_examples: int = 3) -
 
     An example is a distinct labelled pair whose document exists. Terms found in fewer than
     ``min_examples`` examples are ignored. Priors and likelihoods are smoothed by 1, and ties go to
-    the first topic by name. Each topic is a column, so a posting is visited once for all topics.
+    the first topic by name.
+
+    The model is sparse, so there may be any number of topics. A score is the topic's score for as
+    many unseen terms as the document has terms, plus a gain for each that the topic has seen.
     """
     counts = measure(marked_word_count(docs))
     names = counts.frame.where(F.col("term") == MARKER).select("doc")
     examples = measure(labels.where(F.col("topic").isNotNull()).distinct().join(names, "doc", "left_semi"))
-    topics = sorted(map(tuple, collect_at_most(examples.frame.groupBy("topic").count(), _MOST_TOPICS, "topics")))
-    if not topics:
-        return examples.frame.withColumns({"log_score": F.lit(0.0), "is_example": F.lit(True)})
-
-    columns = [f"topic_{slot}" for slot in range(len(topics))]
-    occurrences = (
-        F.sum(F.when(F.col("topic") == topic, F.col("n")).otherwise(0)).alias(column)
-        for column, (topic, _) in zip(columns, topics, strict=True)
-    )
-    vocabulary = measure(
-        lookup_join(counts, examples, "doc")
-        .where(F.col("term") != MARKER)
-        .groupBy("term")
-        .agg(F.count("*").alias("n_examples"), *occurrences)
-        .where(F.col("n_examples") >= min_examples),
-        **{column: F.coalesce(F.sum(column), F.lit(0)) for column in columns},
-    )
-    log_likelihoods = [
-        F.log((F.col(column) + 1) / (vocabulary.totals[column] + vocabulary.rows)).alias(column) for column in columns
-    ]
-    log_scores = (
-        F.coalesce(F.sum(F.col("n") * F.col(column)), F.lit(0.0)) + math.log((size + 1) / (examples.rows + len(topics)))
-        for column, (_, size) in zip(columns, topics, strict=True)
-    )
+    by_topic = lookup_join(counts, examples, "doc").where(F.col("term") != MARKER).groupBy("term", "topic")
+    seen = checkpoint(by_topic.agg(F.count("*").alias("n_examples"), F.sum("n").alias("uses")))
+    vocabulary = measure(seen.groupBy("term").agg(F.sum("n_examples").alias("m")).where(F.col("m") >= min_examples))
+    model = checkpoint(seen.join(vocabulary.frame, "term", "left_semi").select("term", "topic", "uses"))
+    totals = model.groupBy("topic").agg(F.sum("uses").alias("total"))
+    topics = measure(examples.frame.groupBy("topic").count().join(totals, "topic", "left").fillna({"total": 0}))
+
+    gain = F.sum(F.coalesce("n", F.lit(0)) * F.log1p("uses")).alias("gain")
+    gains = lookup_join(counts, model.unionByName(_fallbacks(topics.frame)), "term").groupBy("doc", "topic").agg(gain)
+    lengths = lookup_join(counts, vocabulary, "term", "left_semi").groupBy("doc").agg(F.sum("n").alias("length"))
+    log_prior = F.log((F.col("count") + 1) / max(1, examples.rows + topics.rows))
+    all_unseen = F.coalesce(F.col("length") * F.log(F.col("total") + vocabulary.rows), F.lit(0.0))
     scores = (
-        lookup_join(counts, vocabulary.view(lambda terms: terms.select("term", *log_likelihoods)), "term", "left")
-        .groupBy("doc")
-        .agg(F.array(*log_scores).alias("scores"))
+        lookup_join(gains, topics, "topic")
+        .join(lengths, "doc", "left")
+        .select("doc", "topic", (log_prior + F.col("gain") - all_unseen).alias("log_score"))
     )
-    comparable = F.transform("scores", lambda score: to_decimals(score, 6))
-    winner = (F.array_position(comparable, F.array_max(comparable)) - 1).cast("int")
+    winners = first_per_group(scores, ["doc"], [to_decimals("log_score", 6).desc(), "topic"])
     trained_on = examples.frame.select("doc", F.lit(True).alias("is_example")).distinct()
-    return scores.join(trained_on, "doc", "left").select(
-        "doc",
-        F.lit([topic for topic, _ in topics])[winner].alias("topic"),
-        F.col("scores")[winner].alias("log_score"),
-        F.col("is_example").isNotNull().alias("is_example"),
-    )
+    return winners.join(trained_on, "doc", "left").withColumn("is_example", F.col("is_example").isNotNull())
+
+
+def _fallbacks(topics: DataFrame) -> DataFrame:
+    """Model rows for every document's marker, naming the topics that can win without sharing a term.
+
+    Among topics with equally many examples, that is the one with the least text or, for a document
+    without known terms, the first by name.
+    """
+    contenders = F.array_distinct(F.array(F.min(F.struct("total", "topic"))["topic"], F.min("topic"))).alias("topics")
+    by_size = topics.groupBy("count").agg(contenders)
+    return by_size.select(F.lit(MARKER).alias("term"), F.explode("topics").alias("topic"), F.lit(0).alias("uses"))

@@ -32,10 +32,10 @@ class DocumentVectors:
     @classmethod
     def of(cls, corpus: DataFrame) -> DocumentVectors:
         rows, vocabulary = postings(marked_word_count(corpus))
-        terms = Keys.assign(vocabulary.terms.frame, "term", largest_df=F.max("df"))
-        index = measure(rows.select("doc", terms.of("term").alias("term"), vocabulary.weight().alias("tfidf")))
-        docs = Keys.assign(document_lengths(index.frame), "doc")
-        entries = join_back(index.renamed(doc="name"), docs.table, "name", "size").select(
+        terms = Keys.assign(vocabulary.terms.frame, "term")
+        index = rows.select("doc", terms.of("term").alias("term"), vocabulary.weight().alias("tfidf"))
+        docs = Keys.assign(document_lengths(index), "doc")
+        entries = join_back(index.withColumnRenamed("doc", "name"), docs.table, "name", "size").select(
             "doc", "term", (F.col("tfidf") / F.col("length")).alias("weight")
         )
         return cls(measure(entries), docs, terms, vocabulary.n_docs)

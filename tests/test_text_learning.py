@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ranksmith.errors import NotSettledError
-from ranksmith.operators.text import clusters, concepts
+from ranksmith.operators.text import clusters, concepts, neighbours
 from ranksmith.operators.text.clusters import cluster_documents
 from ranksmith.operators.text.neighbours import similar_documents
 from ranksmith.operators.text.search import query_words
 from ranksmith.operators.text.tfidf import tfidf
 from ranksmith.operators.text.topics import classify_topics
 from ranksmith.operators.text.vectors import DocumentVectors
-from ranksmith.plans import search, text, text_sql
+from ranksmith.plans import inputs, search, text, text_sql
 from ranksmith.runtime.scratch import measure
 from tests.support import as_dict, frame, rows_of, run_sql
 
@@ -140,9 +140,9 @@ def test_neighbours_come_close_to_the_ideal(spark, texts, any_plans):
     assert all(found >= ideal / 2)
 
 
-def test_the_search_widens_until_it_is_exact_if_asked(spark, texts):
+def test_the_search_goes_on_until_it_is_exact_if_asked(spark, texts):
     vectors, dense = corpus_of(spark, {doc: text for doc, text in texts.items() if not doc.startswith(("law", "farm"))})
-    found, ideal = neighbour_shares(rows_of(similar_documents(vectors, quality=1 - 1e-12)), dense)
+    found, ideal = neighbour_shares(rows_of(similar_documents(vectors, tolerance=0)), dense)
     assert found == pytest.approx(ideal)
 
 
@@ -155,7 +155,7 @@ def test_neighbours_in_a_corpus_table(spark, data_dir):
 
 def test_concepts_match_a_full_decomposition(spark, texts, any_plans):
     vectors, dense = corpus_of(spark, texts)
-    space = concepts.learn_concepts(vectors, rank=3, iterations=4)
+    space = concepts.learn_concepts(vectors, rank=3)
     assert space.strengths == pytest.approx(np.linalg.svd(dense.matrix, compute_uv=False)[:3], rel=0.005)
 
     basis = np.array([vector for _, vector in sorted(rows_of(vectors.terms.named(space.terms)))])
@@ -186,3 +186,35 @@ def test_concept_search_copes_with_fewer_documents_than_concepts(spark, awkward_
 @pytest.mark.parametrize("query", [text.document_clusters, text.similar_documents, search.latent_semantic_search])
 def test_an_empty_corpus_gives_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
+
+
+def test_the_default_concepts_are_within_two_percent_of_exact(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    matrix = DenseCorpus(run_sql(data_dir, text_sql.TFIDF)[1]).matrix
+    space = concepts.learn_concepts(DocumentVectors.of(inputs.corpus(spark, data_dir)))
+    assert space.strengths == pytest.approx(np.sqrt(np.linalg.eigvalsh(matrix @ matrix.T)[:-17:-1]), rel=0.02)
+
+
+def test_concepts_that_do_not_settle_are_an_error(spark, texts):
+    with pytest.raises(NotSettledError):
+        concepts.learn_concepts(corpus_of(spark, texts)[0], max_passes=1)
+
+
+def test_there_may_be_more_than_a_thousand_topics(spark):
+    docs = frame(spark, "doc int, text string", [(n, f"w{n % 1500} v{n % 1500}") for n in range(6000)])
+    labels = frame(spark, "doc int, topic string", [(n, f"t{n % 1500}") for n in range(4500)])
+    assert as_dict(classify_topics(docs, labels).select("doc", "topic")) == {n: f"t{n % 1500}" for n in range(6000)}
+
+
+def test_comparisons_grow_about_linearly_on_a_flat_vocabulary(spark, monkeypatch):
+    rng, compare, seated = random.Random(3), neighbours._compare, Counter()
+
+    def counting(entries, seats, k):
+        seated[size] += seats.rows
+        return compare(entries, seats, k)
+
+    monkeypatch.setattr(neighbours, "_compare", counting)
+    for size in (500, 2000):
+        flat = [(str(doc), " ".join(f"w{word}" for word in rng.sample(range(300), 25))) for doc in range(size)]
+        assert similar_documents(DocumentVectors.of(frame(spark, "doc string, text string", flat))).count() == 5 * size
+    assert seated[2000] <= 8 * seated[500]
