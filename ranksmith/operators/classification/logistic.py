@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +10,10 @@ from ranksmith.errors import NotSettledError
 from ranksmith.operators.classification.bayes import label_amounts, require_both_labels
 from ranksmith.operators.classification.features import FEATURES, category_dictionary, count_cells, encode_features
 from ranksmith.operators.common.joins import lookup_join
-from ranksmith.operators.common.small import small_frame, sum_over_batches
-from ranksmith.runtime.limits import DENSE_UNKNOWNS
+from ranksmith.operators.common.small import small_frame
 from ranksmith.runtime.scratch import checkpoint, measure
 
 _POSITIONS = [f"{name}_pos" for name in FEATURES]
-_MOST_NEWTON_PASSES = 60
 _MOST_LBFGS_PASSES = 5000
 
 
@@ -32,16 +26,11 @@ def logistic_predictions(cases: DataFrame, penalty: float = 0.0005) -> DataFrame
     cells = checkpoint(count_cells(cases, "side"))
     is_training = F.col("side") == "train"
     amounts = {name: F.sum(amount) for name, amount in label_amounts(F.when(is_training, F.col("n"))).items()}
-    encoded = measure(encode_features(cells, category_dictionary(cells)), width=F.max("width"), **amounts)
+    encoded = measure(encode_features(cells, category_dictionary(cells)), **amounts)
     sizes = (encoded.totals["n_0"] or 0, encoded.totals["n_1"] or 0)
     require_both_labels(sizes)
 
-    train, width = encoded.frame.where(is_training), encoded.totals["width"]
-    if width < DENSE_UNKNOWNS.of(cases.sparkSession):
-        *weights, intercept = _fit_by_newton(train, width, sizes, penalty)
-    else:
-        *weights, intercept = _fit_by_lbfgs(train, penalty)
-
+    *weights, intercept = _fit_by_lbfgs(encoded.frame.where(is_training), penalty)
     table = measure(small_frame(cases.sparkSession, enumerate(weights), "pos int, weight double"))
     scored = encoded.frame.where(~is_training)
     for position in _POSITIONS:
@@ -52,47 +41,6 @@ def logistic_predictions(cases: DataFrame, penalty: float = 0.0005) -> DataFrame
     return lookup_join(cases.where(~is_training), probabilities, keys)
 
 
-def _fit_by_newton(train: DataFrame, width: int, sizes: tuple[int, int], penalty: float) -> list[float]:
-    """The weights and then the intercept. Rare categories cost L-BFGS hundreds of passes; this takes a handful."""
-    cells = train.select("label", (F.col("n") / sum(sizes)).alias("share"), *_POSITIONS, "width")
-    ridge = np.append(np.full(width, 2 * penalty), 0.0)
-    best, best_loss = np.zeros(width + 1), math.inf
-    step = np.append(np.zeros(width), math.log(sizes[1] / sizes[0]))
-    for _ in range(_MOST_NEWTON_PASSES):
-        trial = best + step
-        sums = _loss_and_derivatives(cells, trial)
-        loss = sums[0, 0] + ridge @ trial**2 / 2
-        if loss > best_loss + 1e-12:
-            step /= 2
-            continue
-        best, best_loss = trial, loss
-        step = -np.linalg.solve(sums[2:] + np.diag(ridge), sums[1] + ridge * best)
-        if np.abs(step).max() < 1e-4:
-            return (best + step).tolist()
-    raise NotSettledError(f"the logistic fit did not settle in {_MOST_NEWTON_PASSES} passes")
-
-
-def _loss_and_derivatives(cells: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """Stacked: a row that starts with the mean loss, the gradient, and the Hessian."""
-    shape = (len(weights) + 2, len(weights))
-
-    def sums(batch: pa.RecordBatch) -> np.ndarray:
-        # The column ``width`` is the position of the intercept, which every cell has.
-        label, share, *positions = (column.to_numpy() for column in batch.columns)
-        ones = np.array(positions)
-        log_odds = weights[ones].sum(axis=0)
-        probability = np.exp(-np.logaddexp(0, -log_odds))
-        result = np.zeros(shape)
-        result[0, 0] = share @ (np.logaddexp(0, log_odds) - label * log_odds)
-        for row in ones:
-            np.add.at(result[1], row, share * (probability - label))
-            for column in ones:
-                np.add.at(result[2:], (row, column), share * probability * (1 - probability))
-        return result
-
-    return sum_over_batches(cells, sums, shape)
-
-
 def _fit_by_lbfgs(train: DataFrame, penalty: float) -> list[float]:
     # MLlib halves its penalty.
     learner = LogisticRegression(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -10,84 +12,68 @@ from pyspark.sql import functions as F
 from ranksmith.errors import NotSettledError
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.small import small_frame, sum_over_batches
-from ranksmith.runtime.limits import DENSE_UNKNOWNS
-from ranksmith.runtime.scratch import Generations, Measured, measure
-
-_GROUPS_PER_BLOCK = 1024
+from ranksmith.runtime.scratch import cached, measure
 
 
-def fit_two_way_effects(
-    rows: DataFrame, response: str, wide: str, narrow: str, tolerance: float = 1e-10, max_sweeps: int = 500
-) -> DataFrame:
+def fit_two_way_effects(rows: DataFrame, response: str, wide: str, narrow: str, tolerance: float = 1e-12) -> DataFrame:
     """``(wide, narrow, n, mean, fitted)`` for every pair of non-null categories that occurs.
 
-    Rows are reduced to one cell per pair, and no one-hot vector is ever built. ``wide`` may have any
-    number of categories. If ``narrow`` has few, the fit is solved directly; otherwise the two
-    features take turns absorbing the residuals until they change by less than ``tolerance``.
+    Rows are reduced to one cell per pair, and no one-hot vector is ever built. The effects of
+    ``wide``, which may have any number of categories, are eliminated. Those of ``narrow`` are one
+    vector, found by preconditioned conjugate gradients with a pass over the cells per step, until
+    no category's mean residual exceeds ``tolerance`` times the largest mean response.
     """
     cells = measure(
         rows.groupBy(F.col(wide).alias("wide"), F.col(narrow).alias("narrow")).agg(
             F.count("*").alias("n"), F.avg(response).alias("mean")
-        )
-    )
-    categories = measure(cells.frame.select("narrow").distinct())
-    if 0 < categories.rows <= DENSE_UNKNOWNS.of(rows.sparkSession):
-        fitted = _solve_directly(cells, categories)
-    else:
-        fitted = _take_turns(cells, tolerance, max_sweeps)
-    return fitted.select("wide", "narrow", "n", "mean", "fitted").toDF(wide, narrow, "n", "mean", "fitted")
-
-
-def _solve_directly(cells: Measured, categories: Measured) -> DataFrame:
-    """Eliminate the wide effects, which leaves one equation per narrow category."""
-    size = categories.rows
-    numbered = categories.view(
-        lambda names: names.agg(F.sort_array(F.collect_list("narrow")).alias("names")).select(
-            F.posexplode("names").alias("slot", "narrow")
-        )
+        ),
+        scale=F.max(F.abs("mean")),
     )
+    names = cells.frame.agg(F.sort_array(F.collect_set("narrow")).alias("names"))
+    numbered = measure(names.select(F.posexplode("names").alias("slot", "narrow")))
     slotted = lookup_join(cells, numbered, "narrow")
 
-    def equations(batch: pa.RecordBatch) -> np.ndarray:
-        system = np.zeros((size, size + 1))
-        for first in range(0, batch.num_rows, _GROUPS_PER_BLOCK):
-            groups = batch["cells"].slice(first, _GROUPS_PER_BLOCK)
-            slot, n, mean = (field.to_numpy() for field in groups.flatten().flatten())
-            owner = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
-            counts, sums = np.zeros((2, len(groups), size))
-            counts[owner, slot], sums[owner, slot] = n, n * mean
-            shares = counts / counts.sum(axis=1, keepdims=True)
-            system[:, :-1] += counts.T @ shares
-            system[:, -1] += (sums - shares * sums.sum(axis=1, keepdims=True)).sum(axis=0)
-        return system
-
     # A wide category has at most one cell per narrow category, which bounds the list and the window.
     grouped = slotted.groupBy("wide").agg(F.collect_list(F.struct("slot", "n", "mean")).alias("cells"))
-    system = sum_over_batches(grouped.select("cells"), equations, (size, size + 1))
-    effects = small_frame(cells.frame.sparkSession, enumerate(_narrow_effects(system)), "slot int, effect double")
+    with cached(measure(grouped.select("cells"))) as groups:
+        residuals, sizes = _centred_sums(groups.frame, numbered.rows, lambda slot, mean: mean)
+        effects = _conjugate_gradients(
+            lambda vector: _centred_sums(groups.frame, numbered.rows, lambda slot, mean: vector[slot])[0],
+            residuals,
+            sizes,
+            tolerance * (cells.totals["scale"] or 0),
+        )
+    table = small_frame(rows.sparkSession, enumerate(effects.tolist()), "slot int, effect double")
     same_wide = Window.partitionBy("wide")
     left_over = F.sum(F.col("n") * (F.col("mean") - F.col("effect"))).over(same_wide) / F.sum("n").over(same_wide)
-    return slotted.join(F.broadcast(effects), "slot").withColumn("fitted", F.col("effect") + left_over)
+    fitted = lookup_join(slotted, numbered.like(table), "slot").withColumn("fitted", F.col("effect") + left_over)
+    return fitted.select("wide", "narrow", "n", "mean", "fitted").toDF(wide, narrow, "n", "mean", "fitted")
+
+
+def _centred_sums(groups: DataFrame, size: int, value: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """By narrow category: the sum over rows of a cell's ``value`` less its wide category's mean, and the row count."""
 
+    def sums(batch: pa.RecordBatch) -> np.ndarray:
+        slot, n, mean = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+        owner = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
+        values = value(slot, mean)
+        centred = values - (np.bincount(owner, n * values) / np.bincount(owner, n))[owner]
+        return np.array([np.bincount(slot, n * centred, size), np.bincount(slot, n, size)])
 
-def _narrow_effects(system: np.ndarray) -> list[float]:
-    """One of the solutions, given the ties between narrow categories and their summed residuals."""
-    ties = system[:, :-1] - np.diag(np.diagonal(system))
-    strength = ties.sum(axis=1)
-    scale = 1 / np.sqrt(np.where(strength > 0, strength, 1.0))
-    balanced = (np.diag(strength) - ties) * np.outer(scale, scale)
-    return (scale * np.linalg.lstsq(balanced, scale * system[:, -1], rcond=1e-13)[0]).tolist()
+    return sum_over_batches(groups, sums, (2, size))
 
 
-def _take_turns(cells: Measured, tolerance: float, max_sweeps: int) -> DataFrame:
-    generations = Generations()
-    state = cells.view(lambda frame: frame.withColumn("fitted", F.lit(0.0)))
-    mean_residual = F.sum(F.col("n") * (F.col("mean") - F.col("fitted"))) / F.sum("n")
-    for _ in range(max_sweeps):
-        for feature in ("wide", "narrow"):
-            shifts = measure(state.frame.groupBy(feature).agg(mean_residual.alias("shift")), most=F.max(F.abs("shift")))
-            shifted = lookup_join(state, shifts, feature).withColumn("fitted", F.col("fitted") + F.col("shift"))
-            state = generations.save(shifted.drop("shift"))
-        if (shifts.totals["most"] or 0) <= tolerance:
-            return state.frame
-    raise NotSettledError(f"the effects did not settle in {max_sweeps} sweeps")
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, diagonal: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve a consistent semidefinite system. Without rounding that takes at most one step per unknown."""
+    solution, direction = np.zeros_like(residual), residual / diagonal
+    most_steps = 100 + 10 * len(residual)
+    for _ in range(most_steps):
+        if np.abs(residual / diagonal).max(initial=0) <= tolerance:
+            return solution
+        energy, image = residual @ (residual / diagonal), multiply(direction)
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
+    raise NotSettledError(f"the effects did not settle in {most_steps} steps")

@@ -29,9 +29,6 @@ HOT_KEY_ROWS = Limit("spark.ranksmith.hotKeyRows", 200_000)
 # The most rows per partition that an iterative job plans for.
 PARTITION_ROWS = Limit("spark.ranksmith.partitionRows", 4_000_000)
 
-# The most unknowns for which a fit solves a dense system of equations instead of iterating.
-DENSE_UNKNOWNS = Limit("spark.ranksmith.denseUnknowns", 2500)
-
 # Below this many rows, starting a task costs more than the task's work.
 _WORTHWHILE_TASK_ROWS = 20_000
 

@@ -15,7 +15,6 @@ from ranksmith.sources.tables import SCHEMAS, table_path
 NOTHING_IS_SMALL = {
     "spark.ranksmith.hotKeyRows": 8,
     "spark.ranksmith.partitionRows": 150,
-    "spark.ranksmith.denseUnknowns": 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
 }

@@ -149,3 +149,10 @@ def test_wage_effects_of_a_register(spark, data_dir):
 
 def test_no_wages_give_no_effects(spark, empty_dir):
     assert rows_of(regression.wage_regression(spark, empty_dir)) == []
+
+
+def test_wage_effects_of_a_chain_of_occupations_and_states(spark):
+    rng = np.random.default_rng(5)
+    wages = [(f"soc{n}", f"state{n + step}", rng.uniform(1, 9)) for n in range(20) for step in range(3)]
+    table = frame(spark, "soc string, state string, wage double", wages)
+    assert_fits_one_hot_least_squares(expected_log_wages(table), wages)
