@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """Like ``scan.inputFiles()``, which makes a call to the JVM for each file, but in one call."""
-    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``(uri)`` for the files of ``scan``. Unlike ``scan.inputFiles()``, the listing never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
 
 
 class Location:
@@ -48,11 +51,12 @@ class Location:
     def holds(self, relative_path: str) -> bool:
         return self._fs.exists(self._path.suffix(f"/{relative_path}"))
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder, sorted; none if the folder is missing."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names directly inside this folder that match ``pattern``, sorted; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        matching = self._fs.listStatus(self._path, self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in matching)
 
     def size(self) -> int:
         """The bytes stored at or below this path."""

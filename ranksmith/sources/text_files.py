@@ -1,21 +1,24 @@
-"""Reading folders of UTF-8 text files.
+"""Reading a folder of UTF-8 text files, each known by its base name.
 
-LF, CRLF and CR each end a line, and a byte order mark is not text. Compressed files are recognised
-by their extension. Names that start with ``.`` or ``_`` are not input.
+LF, CRLF and CR each end a line. Every other byte is text, a byte order mark included, whatever the
+file is called. Only with the setting ``spark.ranksmith.decompress`` do extensions such as ``.gz``
+mean compression. Names that start with ``.`` or ``_`` are not input. Any other file is read or
+refused, never skipped.
 """
 
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksmith.runtime.locations import listed_files
+from ranksmith.errors import MalformedInputError
+from ranksmith.runtime.locations import Location, listed_files
 from ranksmith.runtime.session import default_settings
 
+DECOMPRESS_SETTING = "spark.ranksmith.decompress"
+
 # Hadoop's default local file system looks for a checksum file beside each file, and fails to
 # name one if the file's name holds a colon. Other file systems are not affected by these options.
 _LOCAL_FILES_WITHOUT_CHECKSUMS = {
@@ -23,9 +26,9 @@ _LOCAL_FILES_WITHOUT_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
-_SMALL_FILE_BYTES = 256 * 1024
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_LINE = r"(?:\A\x{FEFF})?+(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
+_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
 
 
 def balanced_text_splits(spark: SparkSession) -> AbstractContextManager[None]:
@@ -38,21 +41,13 @@ def balanced_text_splits(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)`` for every line at or below ``path``."""
-    return _scan(spark, path, "text").select(_file_name(), F.col("value").alias("line"))
+    """``(file_name, line)`` for every line of the file or folder ``path``."""
+    return _lines_and_names(spark, path)[0]
 
 
 def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc, text)`` with one row per line, where a file is a document named by its base name.
-
-    Setting up a line reader takes longer than reading a typical document, so small files are read
-    whole and then cut. Large files are read by line, in as many tasks as they need.
-    """
-    is_small = (F.col("_metadata.file_size") <= _SMALL_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
-    lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINE), 1)
-    small = _scan(spark, path, "binaryFile").where(is_small).select(_file_name(), "content")
-    large = _scan(spark, path, "text").where(~is_small).select(_file_name(), "value")
-    return large.union(small.select("file_name", F.explode(lines))).toDF("doc", "text")
+    """``(doc, text)`` with one row per line, where a file is a document."""
+    return read_lines(spark, path).toDF("doc", "text")
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -60,17 +55,64 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
     Those files show only in the listing that Spark has made to plan the scan.
     """
-    lines = read_document_lines(spark, path)
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in listed_files(lines)], pa.string())
-    return lines.unionByName(spark.createDataFrame(pa.table({"doc": names})), allowMissingColumns=True)
+    lines, names = _lines_and_names(spark, path)
+    return lines.unionByName(names, allowMissingColumns=True).toDF("doc", "text")
 
 
-def _scan(spark: SparkSession, path: str, source: str) -> DataFrame:
-    return spark.read.options(recursiveFileLookup=True, **_LOCAL_FILES_WITHOUT_CHECKSUMS).format(source).load(path)
+def _lines_and_names(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Small files are read whole and then cut, which is faster than setting up a line reader for each.
 
-
-def _file_name() -> Column:
+    Large files are read by line, in as many tasks as they need, unless the line reader would alter
+    them. Those are read whole too, which Spark refuses beyond 2 GB.
+    """
+    files = _scan(spark, path, "binaryFile")
+    names = _checked_names(listed_files(files), path)
+    is_large = F.col("_metadata.file_size") > _SMALL_FILE_BYTES
+    seems_packed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_packed = seems_packed & F.lit(spark.conf.get(DECOMPRESS_SETTING, "false").lower() == "true")
+
+    def cut(whole: DataFrame) -> DataFrame:
+        lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINE), 1)
+        return whole.select(_file_name(), "content").select("file_name", F.explode(lines).alias("line"))
+
+    if files.where(is_large | is_packed).select("path").first() is None:
+        return cut(files), names
+    is_plain = is_large & ~seems_packed
+    by_line = is_packed | (is_plain & ~F.col("_metadata.file_name").isin(_marked_files(spark, path, is_plain)))
+    streamed = _scan(spark, path, "text").where(by_line).select(_file_name(), F.col("value").alias("line"))
+    return streamed.union(cut(files.where(~by_line))), names
+
+
+def _marked_files(spark: SparkSession, path: str, among: Column) -> list[str]:
+    """The large files that may begin with a byte order mark. Cut at the mark's second byte, they give its first."""
+    pieces = _scan(spark, path, "text", lineSep="\xbb", encoding="ISO-8859-1")
+    beginnings = pieces.where(among).where(F.col("_metadata.file_block_start") == 0)
+    marks = beginnings.where(F.col("value").cast("binary") == F.lit(b"\xef"))
+    return [name for (name,) in marks.select("_metadata.file_name").distinct().collect()]
+
+
+def _checked_names(uris: DataFrame, path: str) -> DataFrame:
+    """``(file_name)`` for the listed files, once it is sure that they are all, and that no two share a name."""
+    unfinished = Location(uris.sparkSession, path).names("[!._]*._COPYING_")
+    if unfinished:
+        raise MalformedInputError(f"{unfinished[0]!r} in {path} is named as an unfinished copy, and cannot be read")
+    name = F.substring_index("uri", "/", -1)
+    folders = uris.select(F.left("uri", F.length("uri") - F.length(name)).alias("folder"))
+    one = folders.first()
+    if one and folders.where(F.col("folder") != one.folder).first():
+        repeated = uris.groupBy(_file_name(name)).count().where(F.col("count") > 1).first()
+        if repeated:
+            raise MalformedInputError(f"several files below {path} are named {repeated.file_name!r}")
+    return uris.select(_file_name(name))
+
+
+def _scan(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, **_LOCAL_FILES_WITHOUT_CHECKSUMS, **options)
+    return reader.format(source).load(path)
+
+
+def _file_name(encoded: Column | None = None) -> Column:
     # Spark reports names as they stand in a URI, where a plus sign is not a space.
-    encoded = F.col("_metadata.file_name")
+    encoded = F.col("_metadata.file_name") if encoded is None else encoded
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
