@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from ranksmith.functions.wiki import link_targets
 from ranksmith.operators.common.changes import newer_than
+from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.operators.text.terms import marked_word_count
 from ranksmith.operators.text.tfidf import Vocabulary
+from ranksmith.runtime.scratch import measure
 from ranksmith.sources.versioned import KeyedTable, VersionedTable
 
 
@@ -105,7 +107,8 @@ class LinkTable(MergedTable):
 class CaseRegister(MergedTable):
     """A register of applications, fed by ``(update_id, case_id, status, soc, wage, state, changed_at)``.
 
-    The columns that no update touches are stored apart, so a merge never reads or copies them.
+    The original register is stored apart, so a merge never reads or copies the columns that it leaves
+    alone, and reading joins only the cases that were updated.
     """
 
     key, event_time, event_id = "case_id", "changed_at", "update_id"
@@ -113,16 +116,19 @@ class CaseRegister(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._details = VersionedTable(spark, f"{path}/details")
+        self._originals = VersionedTable(spark, f"{path}/originals")
 
     def create(self, applications: DataFrame) -> None:
-        self._details.commit(applications.drop(*self.updated_columns), 0)
+        self._originals.commit(applications, 0)
         self._create(applications)
 
     def read(self) -> DataFrame:
         """All columns of the register and ``last_update_id``, which is null for a case never updated."""
         current = self._table.read().drop("changed_at").withColumnRenamed("update_id", "last_update_id")
-        return current.join(self._details.read(), "case_id", "left")
+        updated, originals = measure(current.where(F.col("last_update_id").isNotNull())), self._originals.read()
+        details = lookup_join(originals.drop(*self.updated_columns), updated, "case_id", "left_semi")
+        untouched = lookup_join(originals, updated, "case_id", "left_anti")
+        return updated.frame.join(details, "case_id", "left").unionByName(untouched, allowMissingColumns=True)
 
     def _rows_for(self, changes: DataFrame) -> DataFrame:
         return changes.select("case_id", "changed_at", "update_id", *self.updated_columns)

@@ -22,16 +22,16 @@ def load_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def narrow_to(index: DataFrame, words: Measured) -> DataFrame:
-    """Skip the row groups of a stored index that hold none of a few ``words``.
+def narrow_to(index: DataFrame, words: Measured, key: str = "term") -> DataFrame:
+    """Skip the row groups of a table sorted by ``key`` that hold none of a few ``words``.
 
-    With many words most row groups are needed anyway, and the index is returned whole.
+    With many words most row groups are needed anyway, and the table is returned whole.
     """
     if words.rows > _MOST_PUSHED_WORDS or words.size > _MOST_PUSHED_BYTES:
         return index
-    terms = sorted({row.term for row in words.frame.select("term").collect()})
+    terms = sorted({row[key] for row in words.frame.select(key).collect()})
     # Parquet gets a list of more than ten values only as its range, so the lists are kept short.
     wanted = F.lit(False)
     for first in range(0, len(terms), 10):
-        wanted |= F.col("term").isin(terms[first : first + 10])
+        wanted |= F.col(key).isin(terms[first : first + 10])
     return index.where(wanted)

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from ranksmith.errors import MissingTableError
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.runtime.locations import SUCCESS_MARKER, Location, OwnFolder
+from ranksmith.runtime.scratch import checkpoint, measure
+from ranksmith.sources.index_store import narrow_to
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 
@@ -107,7 +109,7 @@ class PatchedTable(ABC):
         """Apply ``rows`` as ``version``, by default the next one, unless the table has got that far."""
         latest = self.latest()
         if latest is None:
-            self._snapshots.commit(rows, version)
+            self._snapshots.commit(self._laid_out(rows), version)
             return
         version = latest + 1 if version is None else version
         if version <= latest:
@@ -115,7 +117,7 @@ class PatchedTable(ABC):
         self._patches.commit(rows, version)
         if len(self._open_patches()) >= self._patch_limit:
             previous = self._snapshots.latest()
-            self._snapshots.commit(self.read(), version)
+            self._snapshots.commit(self._laid_out(self.read()), version)
             # Readers may still be using the previous snapshot and its patches, but nothing older.
             self._snapshots.discard_own(before=previous)
             self._patches.discard_own(before=previous)
@@ -129,6 +131,9 @@ class PatchedTable(ABC):
         snapshot = self._snapshots.read(before).withColumn("_patch", F.lit(None).cast("long"))
         return reduce(DataFrame.unionByName, map(self._patch, self._open_patches(before)), snapshot)
 
+    def _laid_out(self, snapshot: DataFrame) -> DataFrame:
+        return snapshot
+
     def _patch(self, version: int) -> DataFrame:
         return self._patches.read(before=version + 1).withColumn("_patch", F.lit(version).cast("long"))
 
@@ -156,7 +161,7 @@ class KeyedTable(PatchedTable):
         """What patch ``version`` did: its own rows with ``sign`` 1, and the rows it replaced with -1."""
         rows = self.unfolded(before=version).unionByName(self._patch(version))
         patch = F.col("_patch")
-        touched = (
+        touched = measure(
             rows.where(patch.isNotNull())
             .groupBy(*self._keys)
             .agg(F.max(patch).alias("_newest"), F.max(F.when(patch < version, patch)).alias("_replaced"))
@@ -164,11 +169,15 @@ class KeyedTable(PatchedTable):
         )
         sign = F.when(patch == version, 1).when(patch.eqNullSafe(F.col("_replaced")), -1)
         return (
-            lookup_join(rows, touched, self._keys)
+            lookup_join(narrow_to(rows, touched, self._keys[0]), touched, self._keys)
             .select(*rows.drop("_patch").columns, sign.alias("sign"))
             .where(F.col("sign").isNotNull())
         )
 
+    def _laid_out(self, snapshot: DataFrame) -> DataFrame:
+        """In key order, so that a small patch reads only the parts of the snapshot that it touches."""
+        return checkpoint(snapshot).orderBy(*self._keys)
+
 
 class CounterTable(PatchedTable):
     """A table of counts to which a commit adds. Counts may be negative; a key at zero has no row."""

@@ -13,7 +13,9 @@ from ranksmith.operators.text.search import query_words
 from ranksmith.operators.text.terms import MARKER, marked_word_count
 from ranksmith.operators.text.tfidf import Vocabulary
 from ranksmith.runtime.scratch import checkpoint, measure
-from ranksmith.sources.versioned import CounterTable, VersionedTable
+from ranksmith.sources.index_store import narrow_to
+from ranksmith.sources.logs import LogTable
+from ranksmith.sources.versioned import CounterTable
 from ranksmith.streaming.job import StreamJob
 
 
@@ -27,7 +29,7 @@ class TermStatistics(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self._pairs = VersionedTable(spark, f"{store}/pairs")
+        self._pairs = LogTable(spark, f"{store}/pairs", ["version", "term"])
         self._terms = CounterTable(spark, f"{store}/terms", ["term"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -72,22 +74,21 @@ class RequestAnswers(StreamJob):
     def __init__(self, spark: SparkSession, store: str, index: str):
         super().__init__(spark, store)
         self._index = index
-        self._outcomes = VersionedTable(spark, f"{store}/outcomes")
-        self._answers = VersionedTable(spark, f"{store}/answers")
+        self._outcomes = LogTable(spark, f"{store}/outcomes", ["query_text"])
+        self._answers = LogTable(spark, f"{store}/answers", ["request_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         texts = measure(
             batch.dropna(subset=["query_text"]).groupBy("query_text").agg(F.min("request_id").alias("query_id"))
         )
-
-        def outcomes(before: int) -> DataFrame:
-            return lookup_join(self._outcomes.read_all(before), texts, "query_text", "left_semi")
-
-        new_texts = texts.frame
+        new_texts, known = texts.frame, None
         if self._outcomes.versions(before=version):
-            new_texts = new_texts.join(outcomes(before=version), "query_text", "left_anti")
+            history = narrow_to(self._outcomes.read_all(before=version), texts, "query_text")
+            known = checkpoint(lookup_join(history, texts, "query_text", "left_semi"))
+            new_texts = new_texts.join(known, "query_text", "left_anti")
         self._outcomes.commit(self._search(new_texts), version)
-        answers = lookup_join(batch, outcomes(before=version + 1), "query_text", "left")
+        found = self._outcomes.read(before=version + 1)
+        answers = lookup_join(batch, found if known is None else found.unionByName(known), "query_text", "left")
         self._answers.commit(
             answers.select("request_id", "n_hits", "best_file", "best_score").fillna({"n_hits": 0}), version
         )
@@ -117,7 +118,7 @@ class QueryAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, queries: DataFrame, docs: DataFrame):
         super().__init__(spark, store)
-        self._alerts = VersionedTable(spark, f"{store}/alerts")
+        self._alerts = LogTable(spark, f"{store}/alerts", ["query_id"])
         words = query_words(queries)
         vocabulary = Vocabulary.of(marked_word_count(docs, words))
         self._words = measure(lookup_join(words, vocabulary.terms, "term", "left").fillna({"df": 1}))

@@ -3,18 +3,20 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from ranksmith.errors import MissingTableError, OutputExistsError
+from ranksmith.errors import MalformedInputError, MissingTableError, OutputExistsError
 from ranksmith.operators.text.search import query_words, single_query
 from ranksmith.operators.text.terms import corpus_size
 from ranksmith.runtime.session import session_settings
 from ranksmith.sources.index_store import load_index, narrow_to, save_index
 from ranksmith.sources.keyed_text import write_keyed_text
 from ranksmith.sources.line_files import write_line_files
+from ranksmith.sources.logs import LogTable
 from ranksmith.sources.output_folder import publish_table, publishing
-from ranksmith.sources.text_files import read_corpus, read_document_lines
+from ranksmith.sources.text_files import DECOMPRESS_SETTING, read_corpus, read_document_lines
 from ranksmith.sources.versioned import CounterTable, KeyedTable, VersionedTable
 from tests.support import as_dict, assert_same_rows, frame, output_lines, plan_of, rows_of, write_files
 
@@ -29,13 +31,32 @@ def test_a_corpus_keeps_exact_names_and_empty_files(spark, tmp_path):
     assert_same_rows(corpus, lines + [(name, None) for name in ("a b+c%20.txt", "ü:#", "empty")])
 
 
-def test_small_large_and_compressed_files_are_cut_alike(spark, tmp_path):
-    text = "\ufeffa\r\n\rb\u2028\ufeff\n\n c \r"
-    folder = write_files(tmp_path / "in", {"small": text, "large": text + "x" * 300_000, "mark": "\ufeff"})
-    (tmp_path / "in" / "packed.gz").write_bytes(gzip.compress(text.encode()))
-    lines = ["a", "", "b\u2028\ufeff", "", " c "]
-    expected = [(name, line) for name in ("small", "large", "packed.gz") for line in lines]
-    assert_same_rows(read_document_lines(spark, folder), [*expected, ("large", "x" * 300_000)])
+def test_files_are_cut_alike_whatever_their_size_and_name(spark, tmp_path):
+    text, filler = "\ufeffa\r\n\rb\u2028\ufeff»\n\n c \r", "x" * 5_000_000
+    small, large = ("small", "notes.gz", "d.bz2"), ("large %", "large.gz")
+    files = dict.fromkeys(small, text) | dict.fromkeys(large, text + filler)
+    folder = write_files(tmp_path / "in", files | {"mark": "\ufeff", "unmarked": f"»\r\n{filler}"})
+    expected = [(name, line) for name in files for line in ["\ufeffa", "", "b\u2028\ufeff»", "", " c "]]
+    expected += [("mark", "\ufeff"), ("unmarked", "»"), *((name, filler) for name in (*large, "unmarked"))]
+    assert_same_rows(read_document_lines(spark, folder), expected)
+
+
+def test_files_are_unpacked_only_on_request(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"plain": "a"})
+    (tmp_path / "in" / "packed.gz").write_bytes(gzip.compress(b"b\r\nc"))
+    with session_settings(spark, {DECOMPRESS_SETTING: True}):
+        assert_same_rows(read_document_lines(spark, folder), [("plain", "a"), ("packed.gz", "b"), ("packed.gz", "c")])
+
+
+def test_files_that_would_be_skipped_or_merged_are_refused(spark, tmp_path):
+    with pytest.raises(MalformedInputError, match="x._COPYING_"):
+        read_corpus(spark, write_files(tmp_path / "copying", {"x._COPYING_": "a", "y": "b"}))
+    write_files(tmp_path / "in" / "p", {"d.csv": "a"})
+    write_files(tmp_path / "in" / "q", {"e.csv": "b"})
+    assert_same_rows(read_document_lines(spark, str(tmp_path / "in")), [("d.csv", "a"), ("e.csv", "b")])
+    write_files(tmp_path / "in" / "r", {"d.csv": ""})
+    with pytest.raises(MalformedInputError, match="named 'd.csv'"):
+        read_document_lines(spark, str(tmp_path / "in"))
 
 
 def test_lines_are_exported_in_order_under_their_own_names(spark, tmp_path, any_plans):
@@ -146,3 +167,25 @@ def test_counters_add_up_once_and_vanish_at_zero(spark, tmp_path):
     assert as_dict(table.read()) == {"a": 3, "c": 5}
     assert as_dict(table.read(before=3)) == {"a": 3}
     assert VersionedTable(spark, str(tmp_path / "snapshots")).versions() == [2, 4]
+
+
+def test_a_patch_of_one_key_asks_for_one_file_of_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.commit(spark.range(1000).repartition(4))
+    table.commit(spark.range(7, 8))
+    files = [pq.read_table(file)["id"].to_pylist() for file in tmp_path.glob("snapshots/*/*.parquet")]
+    assert len(files) > 4 and sum(min(ids) <= 7 <= max(ids) for ids in files) == 1
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        (scan,) = [line for line in plan_of(table.difference(1)).splitlines() if "/snapshots/" in line]
+    assert "EqualTo(id,7)" in scan
+
+
+def test_a_log_is_read_from_few_folders_over_many_batches_and_restarts(spark, tmp_path):
+    for version in range(1, 43):
+        log = LogTable(spark, str(tmp_path), ["id"])
+        for _ in range(2):
+            log.commit(spark.range(version, version + 1, numPartitions=1), version)
+    assert sorted(rows_of(log.read_all())) == [(version,) for version in range(1, 43)]
+    assert len({Path(file).parent for file in log.read_all().inputFiles()}) == 7
+    assert log.read_all(before=16).count() == 15
