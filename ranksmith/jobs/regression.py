@@ -8,21 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksmith.jobs.folders import folder_job
-from ranksmith.operators.regression.datasets import profile_fields
-from ranksmith.operators.regression.least_squares import fit_groups
-from ranksmith.runtime.locations import Location
-from ranksmith.runtime.scratch import clears_checkpoints, scratch_path
+from ranksmith.operators.regression.datasets import numeric_rows, parse_xy_lines, profile_fields, usual_widths
+from ranksmith.operators.regression.factors import factorize, solve_factors
+from ranksmith.runtime.scratch import checkpoint, clears_checkpoints, scratch_path
 from ranksmith.sources.formats import read_xy_csv
 from ranksmith.sources.model_store import load_linear_model
 from ranksmith.sources.output_folder import publish_table
 from ranksmith.sources.quarantine import read_quarantine, screen
+from ranksmith.sources.text_files import read_lines
 
 
 @clears_checkpoints
 def ingest_xy(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Load numeric CSV files into a Parquet table ``(dataset, y, x)``, and profile each field."""
     with folder_job(spark, output) as staging:
-        _read_rows(spark, source, staging, strict).write.mode("append").parquet(str(staging))
+        rows = screen(read_xy_csv(spark, source), ["dataset", "line"], staging, strict)
+        rows.drop("line").write.mode("append").parquet(str(staging))
     return profile_fields(spark.read.parquet(output), read_quarantine(spark, output))
 
 
@@ -32,10 +33,15 @@ def fit_files(spark: SparkSession, source: str, output: str | None = None, stric
 
     A dataset without a unique solution is marked ``singular`` and gets no coefficients. Without
     an output folder, the report and the quarantine last only as long as the application.
+    The files are read twice, for the fit and for the quarantine, and never copied.
     """
     output = output or scratch_path(spark, "coefficients")
     with folder_job(spark, output) as staging:
-        fits = fit_groups(_read_rows(spark, source, staging, strict), ["dataset"])
+        lines = read_lines(spark, source).toDF("dataset", "line")
+        factors = checkpoint(factorize(numeric_rows(lines), ["dataset", "width"]))
+        widths = usual_widths(factors)
+        screen(parse_xy_lines(lines, widths), ["dataset", "line"], staging, strict)
+        fits = solve_factors(factors.join(widths, ["dataset", "width"]), ["dataset"])
         fits.write.mode("append").parquet(str(staging))
     return spark.read.schema(fits.schema).parquet(output)
 
@@ -44,7 +50,3 @@ def score_observations(observations: DataFrame, key: str, model: str, output: st
     """Write ``(key, prediction, is_outlier)`` for every row, using the linear model saved at ``model``."""
     scored = load_linear_model(observations.sparkSession, model).score(observations)
     return publish_table(scored.select(key, "prediction", "is_outlier"), output)
-
-
-def _read_rows(spark: SparkSession, source: str, staging: Location, strict: bool) -> DataFrame:
-    return screen(read_xy_csv(spark, source), ["dataset", "line"], staging, strict).drop("line")

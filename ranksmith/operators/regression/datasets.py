@@ -10,27 +10,38 @@ from ranksmith.functions.numbers import is_finite
 from ranksmith.operators.common.columns import with_costly_columns
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.ordering import first_per_group
-from ranksmith.runtime.scratch import measure
+from ranksmith.operators.regression.gram import normal_equations
+from ranksmith.runtime.scratch import checkpoint
 
 
-def parse_xy_lines(lines: DataFrame) -> DataFrame:
+def numeric_rows(lines: DataFrame) -> DataFrame:
+    """``(dataset, width, y, x)`` for the lines of ``(dataset, line)`` that are finite numbers, however many.
+
+    A job can reduce these by dataset and width in one pass, and choose the width from the small result.
+    """
+    rows = _with_fields(lines).where(F.col("width").isNotNull())
+    return rows.select("dataset", "width", F.col("fields")[0].alias("y"), F.slice("fields", 2, "width").alias("x"))
+
+
+def usual_widths(votes: DataFrame) -> DataFrame:
+    """``(dataset, width)`` with the most rows ``n``, the smaller on ties."""
+    return first_per_group(votes.select("dataset", "width", "n"), ["dataset"], [F.desc("n"), "width"]).drop("n")
+
+
+def parse_xy_lines(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """``(dataset, y, x, line, problem)`` for the lines of ``(dataset, line)`` that are not blank.
 
     ``problem`` is ``'number'`` unless the line is two or more finite numbers, and ``'width'`` unless
     it has its dataset's commonest number of them, the smaller on ties. A line without a problem
     has the response ``y`` and the array of features ``x``; any other keeps its text.
+
+    No line is stored. Unless the :func:`usual_widths` are given, they take a pass of their own.
     """
+    if widths is None:
+        widths = usual_widths(numeric_rows(lines).groupBy("dataset", "width").agg(F.count("*").alias("n")))
     fields = F.col("fields")
-    finite = is_finite(F.array_min(fields)) & is_finite(F.array_max(fields))
-    parsed = measure(
-        with_costly_columns(lines.where(has_content(F.col("line"))), fields=number_fields(F.col("line"))).select(
-            "dataset", "line", "fields", F.when(finite, F.size(fields)).alias("width")
-        )
-    )
-    votes = parsed.frame.where(F.col("width").isNotNull()).groupBy("dataset", F.col("width").alias("usual")).count()
-    widths = first_per_group(votes, ["dataset"], [F.desc("count"), "usual"]).drop("count")
     problem = F.when(F.col("width").isNull(), "number").when(F.col("width") != F.col("usual"), "width")
-    return lookup_join(parsed, widths, "dataset", "left").select(
+    return lookup_join(_with_fields(lines), widths.toDF("dataset", "usual"), "dataset", "left").select(
         "dataset",
         F.when(problem.isNull(), fields[0]).alias("y"),
         F.when(problem.isNull(), F.slice(fields, 2, F.col("width"))).alias("x"),
@@ -39,8 +50,11 @@ def parse_xy_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("problem").isNull()).select("dataset", "y", "x")
+def dataset_equations(lines: DataFrame) -> DataFrame:
+    """The normal equations of each dataset's accepted lines, in one pass."""
+    sums = checkpoint(normal_equations(numeric_rows(lines), ["dataset", "width"]))
+    votes = sums.where((F.col("i") == 0) & (F.col("j") == 0)).withColumnRenamed("gram", "n")
+    return sums.join(usual_widths(votes), ["dataset", "width"]).drop("width")
 
 
 def profile_fields(rows: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -56,3 +70,10 @@ def profile_fields(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     return profile.join(rejected.groupBy("dataset").count(), "dataset", "left").select(
         "dataset", "i", "n_accepted", n_rejected, "min_value", "max_value", "mean_value"
     )
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, and their number as ``width`` if all are finite."""
+    cut = with_costly_columns(lines.where(has_content(F.col("line"))), fields=number_fields(F.col("line")))
+    finite = is_finite(F.array_min("fields")) & is_finite(F.array_max("fields"))
+    return cut.withColumn("width", F.when(finite, F.size("fields")))

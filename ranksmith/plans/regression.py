@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ranksmith.jobs import regression as jobs
 from ranksmith.operators.classification.wages import expected_log_wages
 from ranksmith.operators.common.sampling import train_test_split, with_fold
-from ranksmith.operators.regression import diagnostics, gram
-from ranksmith.operators.regression.datasets import accepted_rows, parse_xy_lines
+from ranksmith.operators.regression import diagnostics
+from ranksmith.operators.regression.datasets import dataset_equations
 from ranksmith.operators.regression.huber import fit_huber
 from ranksmith.operators.regression.least_squares import design_rows, fit_groups, fit_ols, term_name
 from ranksmith.plans.inputs import as_folder
@@ -25,8 +25,7 @@ def xy_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's Gram matrix and moment vector."""
-    rows = accepted_rows(parse_xy_lines(read_for_parsing(spark, data_dir, "xy_lines")))
-    return gram.normal_equations(rows, ["dataset"])
+    return dataset_equations(read_for_parsing(spark, data_dir, "xy_lines"))
 
 
 def regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
