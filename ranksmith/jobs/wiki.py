@@ -5,24 +5,31 @@ Malformed lines go to ``_quarantine`` inside the output folder, or fail a strict
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranksmith.errors import OutputExistsError
 from ranksmith.jobs.folders import folder_job
 from ranksmith.operators.common.small import small_frame
-from ranksmith.operators.graph.links import LinkGraph, backlink_lists, backlinks, with_targets
+from ranksmith.operators.graph.links import LinkGraph, backlink_lists, backlink_pages, backlinks, with_targets
 from ranksmith.operators.graph.pagerank import DAMPING, STEPS, pagerank, rank_flow, refreshed_pagerank, start_rank
-from ranksmith.operators.graph.pages import extract_pages, parse_lines
+from ranksmith.operators.graph.pages import parse_lines
 from ranksmith.runtime.locations import Location
-from ranksmith.runtime.scratch import clears_checkpoints, measure
+from ranksmith.runtime.scratch import checkpoint, clears_checkpoints, measure
 from ranksmith.sources.formats import read_page_dump
-from ranksmith.sources.keyed_text import write_keyed_lists, write_keyed_text
-from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
+from ranksmith.sources.keyed_text import write_keyed_text
+from ranksmith.sources.quarantine import read_quarantine, require_clean, screen, screen_lines
 from ranksmith.sources.text_files import read_lines
 from ranksmith.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
+_SOURCES_PER_LINE = 200_000
+_FINGERPRINT = "links bigint, n_pages bigint, damping double"
+
 
 def store_pages(lines: DataFrame, output: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse dump lines into a Parquet table of titles and bodies. Returns the table and the quarantine."""
@@ -40,11 +47,20 @@ def ingest_pages(spark: SparkSession, source: str, output: str, strict: bool = F
 
 
 @clears_checkpoints
-def index_backlinks(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
-    """Write each link target with the sorted pages that link to it, replacing any earlier index."""
+def index_backlinks(
+    spark: SparkSession, source: str, output: str, strict: bool = False, page_size: int | None = None
+) -> DataFrame:
+    """Write each link target with the sorted pages that link to it, replacing any earlier index.
+
+    A line cannot exceed 2 GB. With a page size, a target gets a line for every so many sources instead.
+    """
     with folder_job(spark, output, replace=True) as staging:
         graph = _read_graph(spark, source, staging, strict)
-        return backlinks(write_keyed_lists(backlink_lists(graph), str(staging)))
+        if page_size is not None:
+            return _write_backlink_pages(graph, str(staging), page_size)
+        index = checkpoint(backlinks(backlink_lists(graph)))
+        write_keyed_text(index, str(staging), ["dst"], "sources")
+        return index
 
 
 @clears_checkpoints
@@ -54,15 +70,14 @@ def rank_pages(
     """Rank a wiki by PageRank, as lines of ``node<TAB>rank`` from the highest rank down.
 
     The backlink index and the page count are written beside the ranks, in ``_backlinks`` and
-    ``_page_count``. All three come from one reading of the dump.
+    ``_page_count``. All three come from one reading of the dump. In the index a target has one line
+    for every 200,000 sources, so that no target can hold up the ranking.
     """
     with folder_job(spark, output) as staging:
         graph = _read_graph(spark, source, staging, strict)
-        write_keyed_lists(backlink_lists(graph), f"{staging}/_backlinks")
+        _write_backlink_pages(graph, f"{staging}/_backlinks", _SOURCES_PER_LINE)
         small_frame(spark, [(f"n_pages\t{graph.n_pages}",)], "line string").write.text(f"{staging}/_page_count")
-        ranks = pagerank(graph, steps, damping)
-        write_keyed_text(ranks, str(staging), ["node"], "page_rank", order=[F.desc("page_rank"), "node"])
-        return ranks
+        return _write_ranks(pagerank(graph, steps, damping), staging)
 
 
 @dataclass(frozen=True)
@@ -76,37 +91,65 @@ class RankRun:
     ranks: DataFrame
     resumed_ranks: DataFrame | None
 
+    leftover_steps: list[int]
+    """The intermediate steps that earlier runs saved. They are no longer needed, and are the user's to remove."""
+
 
 @clears_checkpoints
 def rank_resumably(
-    lines: DataFrame, work: str, steps: int = STEPS, stop_after: int | None = None, save_every: int = 4
+    lines: DataFrame,
+    work: str,
+    steps: int = STEPS,
+    stop_after: int | None = None,
+    save_every: int = 4,
+    damping: float = DAMPING,
+    strict: bool = False,
 ) -> RankRun:
     """Run PageRank so that a later run on the same ``work`` folder goes on where this one stopped.
 
     Ranks are saved under their step number every ``save_every`` steps and at the end, and a
     half-written step is ignored. A run removes each step that it saved once it has saved the next.
-    Malformed lines are skipped; :func:`store_pages` shows which they are.
+    The first run writes a fingerprint of the links and the damping, and the quarantine, to ``input``
+    in the work folder. A run with another fingerprint is refused.
     """
     saved = VersionedTable(lines.sparkSession, work)
+    graph = _graph_of_work_folder(lines, f"{work}/input", damping, strict)
     first_step = saved.latest() or 0
+    if first_step > steps:
+        raise OutputExistsError(f"{work} has already gone on to step {first_step}")
     resumed = saved.read() if first_step else None
-    last_step = steps if stop_after is None else min(steps, stop_after)
+    last_step = max(first_step, steps if stop_after is None else min(steps, stop_after))
     if first_step < last_step:
-        graph = LinkGraph.from_pages(extract_pages(lines))
-        with rank_flow(graph.edges) as flow:
+        with rank_flow(graph.edges, damping=damping) as flow:
             for done in range(first_step, last_step, save_every):
                 ranks = flow.resume(saved.read()) if done else flow.start(start_rank(graph.n_pages))
                 step = min(done + save_every, last_step)
                 saved.commit(flow.keys.named(flow.steps(ranks, step - done)), step)
                 saved.discard_own(before=step)
-    return RankRun(first_step, max(first_step, last_step), saved.read(), resumed)
+    return RankRun(first_step, last_step, saved.read(), resumed, saved.versions(before=last_step))
 
 
 def rank_pages_resumably(
-    spark: SparkSession, source: str, work: str, steps: int = STEPS, stop_after: int | None = None
+    spark: SparkSession,
+    source: str,
+    work: str,
+    steps: int = STEPS,
+    stop_after: int | None = None,
+    damping: float = DAMPING,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rank a wiki with the progress saved in a work folder, going on from any step already saved there."""
-    return rank_resumably(read_lines(spark, source), work, steps, stop_after).ranks
+    """Rank a wiki with the progress saved in a work folder, going on from any step already saved there.
+
+    Once all steps are done, ``ranks-<steps>`` in the work folder holds ``node<TAB>rank`` from the highest rank down.
+    """
+    run = rank_resumably(read_lines(spark, source), work, steps, stop_after, damping=damping, strict=strict)
+    output = f"{work}/ranks-{steps}"
+    if run.last_step == steps and not Location(spark, output).is_finished():
+        with folder_job(spark, output) as staging:
+            _write_ranks(run.ranks, staging)
+    if run.leftover_steps:
+        _log.warning("%s still holds steps %s of earlier runs, which can be removed", work, run.leftover_steps)
+    return run.ranks
 
 
 @clears_checkpoints
@@ -120,6 +163,35 @@ def refresh_ranks(stored: VersionedTable, links: DataFrame, steps: int = STEPS)
     return old.toDF("node", "old_rank").join(stored.read().toDF("node", "new_rank"), "node", "full")
 
 
+def _graph_of_work_folder(lines: DataFrame, record: str, damping: float, strict: bool) -> LinkGraph:
+    """The graph of ``lines``, which is noted at ``record`` the first time and has to be the same ever after."""
+    spark, is_page = lines.sparkSession, F.col("problem").isNull()
+    parsed = checkpoint(with_targets(parse_lines(lines)).withColumn("line", F.when(~is_page, F.col("line"))))
+    if strict:
+        require_clean(parsed, lines.columns)
+    graph = LinkGraph.from_targets(parsed.where(is_page))
+    content = graph.links.frame.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+    fingerprint = (content, graph.n_pages, damping)
+    if not Location(spark, record).is_finished():
+        with folder_job(spark, record) as staging:
+            screen(parsed, lines.columns, staging)
+            small_frame(spark, [fingerprint], _FINGERPRINT).write.mode("append").parquet(str(staging))
+    elif tuple(spark.read.schema(_FINGERPRINT).parquet(record).first()) != fingerprint:
+        raise OutputExistsError(f"{record} shows that the work folder belongs to other input or another damping")
+    return graph
+
+
+def _write_ranks(ranks: DataFrame, folder: Location) -> DataFrame:
+    write_keyed_text(ranks, str(folder), ["node"], "page_rank", order=[F.desc("page_rank"), "node"])
+    return ranks
+
+
+def _write_backlink_pages(graph: LinkGraph, path: str, page_size: int) -> DataFrame:
+    pages = checkpoint(backlink_pages(graph, page_size, repeats=True))
+    write_keyed_text(pages, path, ["dst"], "sources", order=["dst", "page_no"])
+    return pages
+
+
 def _read_graph(spark: SparkSession, source: str, staging: Location, strict: bool) -> LinkGraph:
     parsed = with_targets(read_page_dump(spark, source))
     return LinkGraph.from_targets(screen_lines(parsed, staging, strict))

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from heapq import heappop, heappush
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranksmith.operators.common.connectivity import component_leaders
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.keys import Keys
 from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.operators.graph.pointers import follow_pointers
 from ranksmith.operators.graph.propagation import fixed_partitioning, keyed_edges, routes
-from ranksmith.runtime.scratch import Measured, measure
+from ranksmith.runtime.limits import HOT_KEY_ROWS
+from ranksmith.runtime.scratch import Generations, Measured, measure
+from ranksmith.runtime.tasks import send_with_tasks
+
+send_with_tasks(__name__)
 
 _LEVELS_PER_BLOCK = 7
 
@@ -45,14 +56,54 @@ def distances_to(edges: Measured, goals: Measured) -> DataFrame:
     reached = [found.frame]
     for block in range(_PLAIN_BLOCKS + 1):
         hops = measure(lookup_join(hops, found.renamed(node="to"), "to", "left_anti"))
-        is_last = block == _PLAIN_BLOCKS
-        found = _spread(_bypass_chains(hops) if is_last else hops, found.frame.where("is_new"), to_the_end=is_last)
+        if block == _PLAIN_BLOCKS:
+            reached.append(_finish(hops, found.view(lambda rows: rows.where("is_new"))))
+            break
+        found = _spread(hops, found.frame.where("is_new"), to_the_end=False)
         reached.append(found.frame)
         if not found.totals["n_new"]:
             break
     return reduce(DataFrame.unionByName, reached).select("node", F.col("distance").cast("int"))
 
 
+def _finish(hops: Measured, frontier: Measured) -> DataFrame:
+    """The distances in what a deep search has left, which falls apart into unconnected pieces.
+
+    Each piece of bounded size is searched to its end inside a task, however deep it is. Larger
+    ones go on level by level, skipping along their chains.
+    """
+    pieces = component_leaders(hops.view(lambda rows: rows.selectExpr("node AS src", "`to` AS dst")))
+    labelled = measure(lookup_join(hops, pieces, "node"))
+    sizes = labelled.frame.groupBy("leader").count()
+    large = measure(sizes.where(F.col("count") > HOT_KEY_ROWS.of(hops.frame.sparkSession)))
+    small = lookup_join(labelled.like(lookup_join(labelled, large, "leader", "left_anti")), frontier, "node", "left")
+    schema = f"node {dict(small.dtypes)['node']}, distance bigint"
+    searched = small.repartition("leader").sortWithinPartitions("leader").mapInArrow(_search_pieces, schema)
+    found = searched.withColumn("is_new", F.lit(False))
+    if not large.rows:
+        return found
+    rest = _bypass_chains(labelled.like(lookup_join(labelled, large, "leader", "left_semi").drop("leader")))
+    return found.unionByName(_spread(rest, frontier.frame, to_the_end=True).frame)
+
+
+def _search_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Dijkstra's search in each run of hops with one ``leader``, from the nodes that have a ``distance``."""
+    for _, hops in groupby((hop for batch in batches for hop in batch.to_pylist()), itemgetter("leader")):
+        onward, offers, settled = defaultdict(list), [], {}
+        for hop in hops:
+            onward[hop["node"]].append((hop["length"], hop["to"]))
+            if hop["distance"] is not None:
+                heappush(offers, (hop["distance"] + hop["length"], hop["to"]))
+        while offers:
+            distance, node = heappop(offers)
+            if node not in settled:
+                settled[node] = distance
+                for length, to in onward[node]:
+                    heappush(offers, (distance + length, to))
+        if settled:
+            yield pa.record_batch({"node": list(settled), "distance": list(settled.values())})
+
+
 def _spread(hops: Measured, frontier: DataFrame, to_the_end: bool) -> Measured:
     """Pass distances on from ``frontier``, for one block or until none improves.
 
@@ -65,11 +116,11 @@ def _spread(hops: Measured, frontier: DataFrame, to_the_end: bool) -> Measured:
     best = [F.min(offered).alias("distance"), is_new.alias("is_new")]
     loops = hops.frame.select(receiver, F.lit(0).cast("long").alias("length")).distinct()
     with fixed_partitioning(hops), routes(hops, ["length"], loops) as links:
-        state = frontier
+        state, save = frontier, Generations().save if to_the_end else measure
         while True:
             for _ in range(_LEVELS_PER_BLOCK):
                 state = links.send(state).where(sent).groupBy(receiver).agg(*best)
-            found = measure(state, n_new=F.count_if("is_new"))
+            found = save(state, n_new=F.count_if("is_new"))
             if not (to_the_end and found.totals["n_new"]):
                 return found
             state = found.frame

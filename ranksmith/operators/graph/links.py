@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.functions.text import LIST_SEPARATOR
@@ -88,9 +88,7 @@ def link_degrees(links: DataFrame) -> DataFrame:
 
 def backlink_lists(graph: LinkGraph) -> OrderedLists:
     """For each target ``dst``, the sorted titles that link to it, once per link."""
-    further_links = (F.col("n_links") - 1).cast("int")
-    once_per_link = F.concat("src", F.repeat(F.concat(F.lit(LIST_SEPARATOR), "src"), further_links))
-    return join_in_order(graph.edges, "dst", ["src"], once_per_link, F.col("n_links"), LIST_SEPARATOR)
+    return join_in_order(graph.edges, "dst", ["src"], _once_per_link(), F.col("n_links"), LIST_SEPARATOR)
 
 
 def backlinks(lists: OrderedLists) -> DataFrame:
@@ -98,13 +96,22 @@ def backlinks(lists: OrderedLists) -> DataFrame:
     return lists.rows().toDF("dst", "n_links", "sources")
 
 
-def backlink_pages(graph: LinkGraph, page_size: int = 500) -> DataFrame:
+def backlink_pages(graph: LinkGraph, page_size: int = 500, repeats: bool = False) -> DataFrame:
     """``(dst, page_no, n_sources, sources)``: each target's distinct sources in order, ``page_size`` to a row.
 
-    This is the form of the index to store and serve, because no row grows with a target's popularity.
+    With ``repeats`` a source is named once per link. This is the form of the index to store and
+    serve, because no row grows with a target's popularity.
     """
-    numbered = with_total_before(graph.edges.frame.select("dst", "src"), "earlier", F.lit(1), ["dst"], ["src"])
+    if graph.edges.rows <= page_size:
+        numbered = graph.edges.frame.withColumn("earlier", F.lit(0))
+    else:
+        numbered = with_total_before(graph.edges.frame, "earlier", F.lit(1), ["dst"], ["src"])
+    entry = F.struct("src", (_once_per_link() if repeats else F.col("src")).alias("text"))
     return numbered.groupBy("dst", (F.floor(F.col("earlier") / page_size) + 1).alias("page_no")).agg(
         F.count("*").alias("n_sources"),
-        F.array_join(F.sort_array(F.collect_list("src")), LIST_SEPARATOR).alias("sources"),
+        F.array_join(F.sort_array(F.collect_list(entry))["text"], LIST_SEPARATOR).alias("sources"),
     )
+
+
+def _once_per_link() -> Column:
+    return F.concat("src", F.repeat(F.concat(F.lit(LIST_SEPARATOR), "src"), (F.col("n_links") - 1).cast("int")))

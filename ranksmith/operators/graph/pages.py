@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _with_elements(lines.where(~is_blank(F.col("line"))))
 
 
-def extract_pages(lines: DataFrame) -> DataFrame:
-    """The well-formed lines, with ``title`` and ``body`` in place of ``line``."""
-    return _with_elements(lines).where(F.col("title").isNotNull()).drop("line", "problem")
+def extract_pages(lines: DataFrame, on_malformed: Literal["drop", "error"] = "drop") -> DataFrame:
+    """The well-formed lines, with ``title`` and ``body`` in place of ``line``.
+
+    A line that is neither well-formed nor blank is dropped or, with ``"error"``, fails the job that reads it.
+    """
+    if on_malformed == "drop":
+        return _with_elements(lines).where(F.col("title").isNotNull()).drop("line", "problem")
+    if on_malformed != "error":
+        raise ValueError(f"unknown way to treat malformed lines: {on_malformed!r}")
+    complaint = F.format_string("a dump line lacks its %s: %s", "problem", "line")
+    checked = parse_lines(lines).where(F.assert_true(F.col("problem").isNull(), complaint).isNull())
+    return checked.drop("line", "problem")
 
 
 def page_count(pages: DataFrame) -> DataFrame:

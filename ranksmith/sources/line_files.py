@@ -36,13 +36,13 @@ def write_line_files(lines: DataFrame, path: str) -> None:
         .sortWithinPartitions("name", "chunk")
     )
     with publishing(lines.sparkSession, path) as staging:
-        stream_to_files(chunks, staging)
+        _stream_to_files(chunks, staging)
 
 
-def stream_to_files(chunks: DataFrame, folder: Location) -> None:
+def _stream_to_files(chunks: DataFrame, folder: Location) -> None:
     """Append each row's ``content`` to the file ``name``. A file's rows must be in order in one partition.
 
-    Spark's own writers can neither choose file names nor write part of a line.
+    Spark's own writers cannot choose file names.
     """
     folder.make_folder()
     folder_uri = re.sub(r"^s3[an]:", "s3:", folder.uri)

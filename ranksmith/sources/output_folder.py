@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ranksmith.errors import OutputExistsError
 from ranksmith.runtime.locations import Location, OwnFolder
 
+_log = logging.getLogger(__name__)
+
 # How the names in a folder written by Spark or by these jobs begin.
 _OUTPUT_PREFIXES = ("part-", "_", ".")
 
@@ -24,6 +27,7 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
 
     Nothing that was at ``path`` is deleted. A replaced or unfinished result is kept beside the new
     one as ``_<name>.earlier-<id>``, and a folder that holds anything but job output is refused.
+    Such leftovers of other runs are named in a warning.
     """
     require_free(spark, path, replace)
     target = Location(spark, path)
@@ -39,6 +43,9 @@ def publishing(spark: SparkSession, path: str, replace: bool = False) -> Iterato
     if target.exists():
         target.rename_to(target.sibling(f"_{target.name}.earlier-{uuid.uuid4().hex}"))
     staging.rename_to(target)
+    hidden = target.sibling(".").names("_*.{staging,earlier}-*")
+    if leftovers := [name for name in hidden if name.rpartition(".")[0] == f"_{target.name}"]:
+        _log.warning("other runs have left %s beside %s, for you to remove", ", ".join(leftovers), target)
 
 
 def publish_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:

@@ -26,14 +26,19 @@ def screen(parsed: DataFrame, evidence: Sequence[str], output: Location, strict:
     """
     rejected = parsed.where(F.col("problem").isNotNull()).select(*evidence, "problem")
     if strict:
-        example = rejected.first()
-        if example is not None:
-            raise MalformedInputError(f"unusable input in a strict run: {example.asDict()}")
+        require_clean(parsed, evidence)
         rejected = rejected.limit(0)
     rejected.write.parquet(f"{output}/{_QUARANTINE}")
     return parsed.where(F.col("problem").isNull()).drop("problem")
 
 
+def require_clean(parsed: DataFrame, evidence: Sequence[str]) -> None:
+    """Fail, showing the ``evidence`` columns, if any row has a problem."""
+    example = parsed.where(F.col("problem").isNotNull()).select(*evidence, "problem").first()
+    if example is not None:
+        raise MalformedInputError(f"unusable input in a strict run: {example.asDict()}")
+
+
 def screen_lines(parsed: DataFrame, output: Location, strict: bool = False) -> DataFrame:
     """:func:`screen` for parsed ``(file_name, line, ...)`` rows that are small without their text.
 

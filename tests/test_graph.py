@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ranksmith.errors import NotSettledError
@@ -11,12 +12,12 @@ from ranksmith.operators.common import keys
 from ranksmith.operators.graph import pagerank
 from ranksmith.operators.graph.components import connected_components
 from ranksmith.operators.graph.distance import distance_to_most_linked
-from ranksmith.operators.graph.links import LinkGraph, backlink_lists, backlinks, extract_links
+from ranksmith.operators.graph.links import LinkGraph, backlink_lists, backlink_pages, backlinks, extract_links
 from ranksmith.operators.graph.pages import extract_pages, page_count, parse_lines
 from ranksmith.operators.graph.pointers import follow_pointers
 from ranksmith.operators.graph.reach import approximate_reach
 from ranksmith.plans import ranking, wiki, wiki_sql
-from tests.support import as_dict, assert_same_rows, frame, rows_of, run_sql
+from tests.support import as_dict, assert_same_rows, frame, rows_of, run_sql, watching_checkpoints
 
 # Repeated links, a target without a page, a dead end (C), an isolated page (D) and an orphan (E).
 SMALL_WIKI = {"A": ["B", "B", "X|x"], "B": ["A", "C"], "C": [], "D": [], "E": ["A"]}
@@ -189,3 +190,26 @@ def test_a_wiki_without_links(spark):
     assert rows_of(pagerank.step_trace(graph)) == []
     assert_same_rows(pagerank.normalized_pagerank(graph), [("A", 0.5), ("B", 0.5)])
     assert_same_rows(distance_to_most_linked(graph), [("A", None, None), ("B", None, None)])
+
+
+def test_a_deep_forked_ladder_takes_far_fewer_jobs_than_levels(spark):
+    links = {f"{side}{level}": [f"l{level - 1}", f"r{level - 1}"] for level in range(2, 2001) for side in "lr"}
+    links |= {"l1": ["goal"] * 3, "r1": ["goal"]}
+    stored = []
+    with watching_checkpoints(stored.append):
+        distances = as_dict(distance_to_most_linked(graph_of(spark, links)).drop("goal"))
+    assert distances == {node: int(node[1:]) for node in links} | {"goal": 0}
+    assert len(stored) < 30
+
+
+def test_backlinks_run_on_over_several_pages(spark, any_plans):
+    graph = graph_of(spark, {source: ["hub"] for source in "edcb"} | {"a": ["hub", "hub", "other"]})
+    expected = [("hub", 1, 2, "a#####b"), ("hub", 2, 2, "c#####d"), ("hub", 3, 1, "e"), ("other", 1, 1, "a")]
+    assert_same_rows(backlink_pages(graph, page_size=2), expected)
+
+
+def test_a_malformed_page_can_be_an_error(spark):
+    lines = frame(spark, "line string", [("<title>A</title><text>x</text>",), (" ",), (None,), ("<title>B</title>",)])
+    assert rows_of(extract_pages(lines.limit(3), on_malformed="error")) == rows_of(extract_pages(lines))
+    with pytest.raises(SparkRuntimeException, match="lacks its text: <title>B"):
+        extract_pages(lines, on_malformed="error").count()
