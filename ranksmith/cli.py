@@ -13,12 +13,11 @@ from ranksmith.errors import RanksmithError
 from ranksmith.jobs import classification, merges, regression, text, wiki
 from ranksmith.operators.classification.evaluation import MODELS
 from ranksmith.plans.catalog import named_queries
-from ranksmith.runtime.session import build_session
+from ranksmith.runtime.session import build_session, session_settings
 from ranksmith.sources.output_folder import publish_table
+from ranksmith.sources.text_files import DECOMPRESS_SETTING
 from ranksmith.streaming import commands as streams
 
-_SHOWN_ROWS = 200
-
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
@@ -58,7 +57,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "query": run_query,
 }
 
-# The commands whose result is meant to be read, and the order in which it is printed.
+# The commands whose result is meant to be read, and the order in which all its rows are printed.
 _REPORTS = {
     "ingest-xy": ["dataset", "i"],
     "regression": ["dataset", "i"],
@@ -92,6 +91,8 @@ _ARGUMENTS = {
     "strict": {"action": "store_true", "help": "fail on malformed input instead of quarantining it"},
     "steps": {"type": int, "help": "the number of PageRank steps (default: %(default)s)"},
     "damping": {"type": float, "help": "the share of rank that links pass on (default: %(default)s)"},
+    "smoothing": {"type": float, "help": "what is added to every count; m / 2 gives an m-estimate (default: 1)"},
+    "page_size": {"type": int, "help": "the most sources on one line (default: all)"},
     "stop_after": {"type": int, "help": "stop once this step is saved"},
     "sample": {"type": int, "help": "use a repeatable sample of this many records instead of all"},
 }
@@ -102,18 +103,22 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     spark = SparkSession.getActiveSession() or build_session(f"ranksmith {command}")
     try:
-        result = COMMANDS[command](spark, **arguments)
+        with session_settings(spark, {DECOMPRESS_SETTING: True} if arguments.pop("decompress") else {}):
+            result = COMMANDS[command](spark, **arguments)
     except RanksmithError as error:
         print(f"ranksmith {command}: {error}", file=sys.stderr)
         return 1
     if command in _REPORTS:
         order = _REPORTS[command]
-        (result.orderBy(*order) if order else result).show(_SHOWN_ROWS, truncate=80)
+        print(*result.columns, sep="\t")
+        for row in (result.orderBy(*order) if order else result).toLocalIterator():
+            print(*row, sep="\t")
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ranksmith", description=_summary(sys.modules[__package__]))
+    parser.add_argument("--decompress", action="store_true", help="unpack input files named like x.gz or x.bz2")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for command, job in COMMANDS.items():
         subparser = commands.add_parser(

@@ -27,6 +27,8 @@ from ranksmith.sources.model_store import load_bayes_model, save_bayes_model
 from ranksmith.sources.output_folder import publish_table, publishing, require_free
 from ranksmith.sources.quarantine import read_quarantine, screen, screen_lines
 
+_COPIES_AT_ONCE = 2**16
+
 
 @clears_checkpoints
 def ingest_applications(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
@@ -43,7 +45,12 @@ def ingest_applications(spark: SparkSession, source: str, output: str, strict: b
 
 @clears_checkpoints
 def compare_models(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False, sample: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    strict: bool = False,
+    sample: int | None = None,
+    smoothing: float = 1.0,
 ) -> DataFrame:
     """Train both Naive Bayes models on 70% of the records in CSV exports, and report their accuracy on the rest.
 
@@ -57,8 +64,8 @@ def compare_models(
             records = screen_lines(parsed, staging, strict)
         else:
             accepted = screen_lines(parsed.withColumn("digest", F.md5("line")), staging, strict)
-            records = sample_n(accepted, "digest", sample)
-        report = compare_classifiers(to_cases(records))
+            records = sample_n(_number_copies(accepted.drop("file_name")), "key", sample)
+        report = compare_classifiers(to_cases(records), smoothing)
         report.write.mode("append").parquet(str(staging))
     return spark.read.schema(report.schema).parquet(output)
 
@@ -87,11 +94,16 @@ def encode_cases(cases: DataFrame, key: str, output: str) -> DataFrame:
 
 @clears_checkpoints
 def train_model(
-    spark: SparkSession, applications: str, model: str, form: str = "presence", replace: bool = False
+    spark: SparkSession,
+    applications: str,
+    model: str,
+    form: str = "presence",
+    replace: bool = False,
+    smoothing: float = 1.0,
 ) -> DataFrame:
     """Train Naive Bayes on a whole Parquet table of applications, and save the model."""
     require_free(spark, model, replace)
-    fitted = MODELS[form](count_training_cases(to_cases(spark.read.parquet(applications))))
+    fitted = MODELS[form](count_training_cases(to_cases(spark.read.parquet(applications))), smoothing)
     save_bayes_model(fitted, model, replace)
     return fitted.table()
 
@@ -107,3 +119,12 @@ def score_applications(applications: DataFrame, keys: Sequence[str], model: str,
     """Write ``(*keys, n_unknown, probability, prediction)``, using the Naive Bayes model saved at ``model``."""
     predictions = load_bayes_model(applications.sparkSession, model).predict(to_cases(applications))
     return publish_table(predictions.select(*keys, "n_unknown", "probability", "prediction"), output)
+
+
+def _number_copies(records: DataFrame) -> DataFrame:
+    """Add a unique ``key``: the ``digest`` of the line and the number of the copy, so that copies are drawn apart."""
+    counted = records.groupBy(*records.columns).count()
+    firsts = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_AT_ONCE).cast("long"))))
+    last = F.least(F.col("first") + _COPIES_AT_ONCE - 1, "count")
+    copies = firsts.withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.select(*records.columns, F.concat_ws(":", "digest", "copy").alias("key"))

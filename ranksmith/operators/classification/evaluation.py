@@ -38,9 +38,9 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("n", F.lit(1)).agg(*accuracy_columns())
 
 
-def compare_classifiers(cases: DataFrame) -> DataFrame:
+def compare_classifiers(cases: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """``(model, n_train, n_test, correct, accuracy)`` for both models on the same split."""
-    sizes, scored = _score_held_out(cases)
+    sizes, scored = _score_held_out(cases, smoothing)
     return _per_model(scored, F.lit(sum(sizes)).cast("long").alias("n_train"), *accuracy_columns())
 
 
@@ -100,12 +100,12 @@ def ranking_quality(cases: DataFrame) -> DataFrame:
     )
 
 
-def _score_held_out(cases: DataFrame) -> tuple[tuple[int, int], dict[str, DataFrame]]:
+def _score_held_out(cases: DataFrame, smoothing: float = 1.0) -> tuple[tuple[int, int], dict[str, DataFrame]]:
     """The training set's class sizes, and the test cells as predicted by each model."""
     cells = checkpoint(count_cells(cases, "side"))
     counts = count_training_cells(cells)
     held_out = cells.where(F.col("side") == "test")
-    return class_sizes(counts), {name: fit(counts).predict(held_out) for name, fit in MODELS.items()}
+    return class_sizes(counts), {name: fit(counts, smoothing).predict(held_out) for name, fit in MODELS.items()}
 
 
 def _per_model(scored: dict[str, DataFrame], *figures: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from ranksmith.sources.tables import SCHEMAS
 from ranksmith.sources.text_files import read_lines
 from ranksmith.sources.versioned import VersionedTable
 from ranksmith.streaming.links import BacklinkCounts
-from tests.support import as_dict, assert_same_rows, frame, output_lines, write_files
+from tests.support import as_dict, assert_same_rows, frame, output_lines, watching_checkpoints, write_files
 
 CORPUS = {"a b.txt": "Data data, spark\n", "c+d": "data\r\n=\r\n", "empty": ""}
 DUMP = """<title>A</title> <text>[[B]] [[B]] [[X|x]]</text>\r
@@ -124,7 +124,52 @@ def test_a_resumed_run_redoes_no_step_and_ends_like_an_unbroken_one(spark, dump,
 
     assert (second.first_step, second.last_step, third.first_step, len(steps)) == (5, 10, 10, 5)
     assert as_dict(third.ranks) == pytest.approx(RANKS)
-    assert VersionedTable(spark, str(out)).versions() == [5, 10]
+    assert VersionedTable(spark, str(out)).versions() == [5, 10] and third.leftover_steps == [5]
+
+    assert run("pagerank-resumable", dump, out) == 0
+    assert keyed_numbers(out / "ranks-10") == list(RANKS.items())
+    assert_same_rows(read_quarantine(spark, str(out / "input")), [("wiki.txt", "<title>cut off", "title")])
+
+
+def test_a_work_folder_refuses_other_input_and_other_settings(dump, tmp_path, out, capsys):
+    assert run("pagerank-resumable", dump, out, "--strict") == 1
+    assert run("pagerank-resumable", dump, out, "--steps", 1, "--damping", 0.5) == 0
+    assert ("C", 0.5 + 0.5 * 0.2 / 2) in keyed_numbers(out / "ranks-1")
+    other = write_files(tmp_path / "other", {"wiki.txt": DUMP.replace("[[C]]", "[[D]]")})
+    assert (run("pagerank-resumable", dump, out), run("pagerank-resumable", other, out, "--damping", 0.5)) == (1, 1)
+    assert capsys.readouterr().err.count("belongs to other input") == 2
+
+
+def test_leftovers_of_other_runs_are_reported_and_backlinks_can_be_paged(dump, tmp_path, out, caplog):
+    write_files(tmp_path / "_out.staging-dead", {"part-0": "half"})
+    assert run("backlinks", dump, out, "--page-size", 1) == 0
+    assert output_lines(out) == ["A\tB", "A\tE", *BACKLINKS[1:]]
+    assert "_out.staging-dead" in caplog.text and (tmp_path / "_out.staging-dead").exists()
+
+
+def test_a_report_of_three_hundred_coefficients_is_printed_whole(spark, tmp_path, capsys):
+    assert run("regression", write_files(tmp_path / "xy", {f"set{n}": XY_FILES["plane"] for n in range(100)})) == 0
+    assert sum(line.startswith("set") for line in capsys.readouterr().out.splitlines()) == 300
+
+
+def test_a_regression_stores_no_lines(tmp_path, out):
+    stored = []
+    with watching_checkpoints(stored.append):
+        assert run("regression", write_files(tmp_path / "xy", XY_FILES), "--output", out) == 0
+    (of_rows,) = [plan for plan in stored if "FileScan" in plan]
+    assert "MapInArrow" in of_rows
+
+
+def test_copies_of_a_line_are_sampled_apart(spark, tmp_path, out):
+    source = write_files(tmp_path / "csv", {"2020.csv": EXPORT * 100})
+    assert run("compare-classifiers", source, "--output", out, "--sample", 100) == 0
+    assert all(10 < row.n_test < 60 and row.accuracy == 1 for row in spark.read.parquet(str(out)).collect())
+
+
+def test_the_smoothing_reaches_the_saved_model(spark, tmp_path, out):
+    assert run("ingest-applications", write_files(tmp_path / "csv", {"2020.csv": EXPORT}), tmp_path / "records") == 0
+    assert run("train-classifier", tmp_path / "records", out, "--smoothing", 1.5) == 0
+    assert spark.read.parquet(str(out)).where("category = 'soc1'").first().likelihood_0 == pytest.approx(1.5 / 33)
 
 
 def test_regression_reports_coefficients_and_singular_files(spark, tmp_path, out, capsys):
