@@ -14,13 +14,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.llm.expressions import bind, or_empty, positions, total
 from ranksmith.llm.frames import document_key, store, without_documents
+from ranksmith.operators.common.columns import with_costly_columns
 from ranksmith.operators.common.joins import lookup_join
 from ranksmith.runtime.scratch import Measured, clears_checkpoints
 
@@ -33,10 +34,6 @@ _BLOCK_BITS = 16
 _MOST_CHUNKS = 6
 _TOP_LEVEL = 5
 
-# The 64 bit counts of a SimHash are kept one to a byte in eight longs, so eight additions add two tallies.
-_LANES = [f"lane{shift}" for shift in range(8)]
-_LOW_BITS = 0x0101010101010101
-
 # Long documents are handled in overlapping segments of about this many words.
 _SEGMENT_WORDS = 2**14
 
@@ -70,12 +67,10 @@ def find_contamination(
     candidates = store(_candidates(docs, items, radius, index_rows))
 
     compared = lookup_join(candidates, _weighted_shingles(items, shingle_words), "item")
-    score = bind(_shingles(F.col("passage"), shingle_words), lambda found: _weighted_jaccard(found, items.rows))
-    matches = store(
-        compared.groupBy("doc", "item", "first_word", "n_words")
-        .agg(F.min("distance").alias("distance"), F.max(score).alias("similarity"))
-        .where(F.col("similarity") >= similarity)
-    )
+    score = bind(_shingles(F.col("passage"), shingle_words), lambda own: _weighted_jaccard(own, items.rows, similarity))
+    verified = with_costly_columns(compared, score=score).where(F.col("score") >= similarity)
+    by_passage = verified.groupBy("doc", "item", "first_word", "n_words")
+    matches = store(by_passage.agg(F.min("distance").alias("distance"), F.max("score").alias("similarity")))
     identified = lookup_join(matches, store(named.select("item", "item_id").distinct()), "item")
     return identified.select("doc", "item_id", "first_word", "n_words", "distance", "similarity")
 
@@ -178,53 +173,63 @@ def _windows(segments: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFram
     return _with_fingerprints(tallied.select("*", F.inline(each)))
 
 
-def _tallies(words: Column, levels: Sequence[int]) -> Column:
-    """By level, how many words of each chunk have each bit set. Levels that are not asked for are null."""
+def _add(left: Sequence[Column], right: Sequence[Column]) -> list[Column]:
+    """The sum of two tallies, of which ``right`` is not the longer.
 
-    def of_word(word: Column) -> Column:
-        bits = (F.shiftrightunsigned(word, shift).bitwiseAND(_LOW_BITS) for shift in range(len(_LANES)))
-        return F.struct(*(value.alias(lane) for value, lane in zip(bits, _LANES, strict=True)))
+    A tally holds the 64 bit counts of a SimHash sideways: its ``n``-th long has the ``n``-th binary
+    digit of each. A few bitwise operations thus add all 64 counts at once.
+    """
+    digits, carry = [left[0].bitwiseXOR(right[0])], left[0].bitwiseAND(right[0])
+    for own, other in zip_longest(left[1:], right[1:]):
+        either = own if other is None else own.bitwiseXOR(other)
+        digits.append(either.bitwiseXOR(carry))
+        carry = either.bitwiseAND(carry)
+        if other is not None:
+            carry = carry.bitwiseOR(own.bitwiseAND(other))
+    return [*digits, carry]
 
-    def add(left: Column, right: Column) -> Column:
-        return F.struct(*((left[lane] + right[lane]).alias(lane) for lane in _LANES))
 
-    def paired(chunks: Column) -> Column:
-        def every_other(first: int) -> Column:
-            return F.transform(positions(F.shiftright(F.size(chunks), 1)), lambda pair: chunks[2 * pair + first])
+def _tallies(words: Column, levels: Sequence[int]) -> Column:
+    """By level, the tally of each chunk of ``words``. Levels that are not asked for are null."""
+    names = [f"digit{place}" for place in range(max(levels) + 1)]
 
-        return F.zip_with(every_other(0), every_other(1), add)
+    def as_struct(digits: Sequence[Column]) -> Column:
+        padded = zip_longest(digits, names, fillvalue=F.lit(0).cast("long"))
+        return F.struct(*(digit.alias(name) for digit, name in padded))
 
     def from_level(level: int, chunks: Column) -> Column:
-        own = F.array(F.when(F.lit(level in levels), chunks))
+        def digits(chunk: Column) -> list[Column]:
+            return [chunk[name] for name in names[: level + 1]] if level else [chunk]
+
+        def every_other(first: int) -> Column:
+            return F.transform(F.sequence(F.lit(first), F.size(chunks) - 2 + first, F.lit(2)), lambda at: chunks[at])
+
+        as_structs = chunks if level else F.transform(chunks, lambda word: as_struct([word]))
+        own = F.array(F.when(F.lit(level in levels), as_structs))
         if level == max(levels):
             return own
-        return F.concat(own, bind(paired(chunks), lambda pairs: from_level(level + 1, pairs)))
+        pairs = F.zip_with(every_other(0), every_other(1), lambda one, two: as_struct(_add(digits(one), digits(two))))
+        return F.concat(own, bind(F.when(F.size(chunks) > 1, pairs), lambda higher: from_level(level + 1, higher)))
 
-    return bind(F.transform(words, of_word), lambda singles: from_level(0, singles))
+    return bind(words, lambda singles: from_level(0, singles))
 
 
 def _with_fingerprints(tallied: DataFrame) -> DataFrame:
     """A row for each window of a row's ``level`` and ``chunks``, with its ``start`` and its SimHash ``fingerprint``."""
-    size = F.expr("shiftleft(chunks, level)")
-    # With this head start a byte reaches 128 just where more than half of the words have its bit set.
-    # Starting from the lowest long keeps the sums from overflowing, and inverts the top byte's outcome.
-    head_start = (127 - F.shiftright(size, 1)) * F.lit(_LOW_BITS) + F.lit(-(2**63))
-    leveled = tallied.withColumns({"tallies": F.get("tallies", "level"), "head_start": head_start})
-    windows = leveled.withColumn("at", F.explode(positions(F.size("tallies") - F.col("chunks") + 1)))
-
-    nothing = F.struct(*(F.lit(0).cast("long").alias(lane) for lane in _LANES))
-    parts = {
-        f"part{number}": F.when(F.col("chunks") > number, F.get("tallies", F.col("at") + number)).otherwise(nothing)
-        for number in range(_MOST_CHUNKS)
-    }
-    sums = (sum((F.col(part)[lane] for part in parts), F.col("head_start")) for lane in _LANES)
-    votes = (F.shiftrightunsigned(value, 7).bitwiseAND(_LOW_BITS) for value in sums)
-    fingerprint = F.lit(-(2**56))
-    for shift, bits in enumerate(votes):
-        fingerprint = fingerprint.bitwiseXOR(F.shiftleft(bits, shift))
-    # If it could be null, a join would test that by a second copy of the expression, too large to compile.
-    described = {"start": F.expr("shiftleft(at, level)"), "fingerprint": F.coalesce(fingerprint, F.lit(0))}
-    return windows.withColumns(parts).withColumns(described).drop("tallies", "head_start", "at", *parts)
+    leveled = tallied.withColumn("tallies", F.get("tallies", "level"))
+    digits = leveled.schema["tallies"].dataType.elementType.names
+    sums = [f"sum{place}" for place in range(len(digits) + 2)]
+    # With this head start a count reaches the top digit just where more than half of the words have the bit set.
+    head_start = 2 ** (len(sums) - 1) - 1 - F.expr("shiftright(shiftleft(chunks, level), 1)")
+    starts = {name: -F.getbit(head_start, F.lit(place)).cast("long") for place, name in enumerate(sums)}
+    n_windows = F.size("tallies") - F.col("chunks") + 1
+    windows = leveled.withColumns(starts).withColumn("at", F.explode(positions(n_windows)))
+    for number in range(_MOST_CHUNKS):
+        windows = windows.withColumn("chunk", F.when(F.col("chunks") > number, F.get("tallies", F.col("at") + number)))
+        added = _add([F.col(name) for name in sums], [F.coalesce(F.col("chunk")[name], F.lit(0)) for name in digits])
+        windows = windows.withColumns(dict(zip(sums, added[:-1], strict=True)))
+    described = windows.withColumns({"start": F.expr("shiftleft(at, level)"), "fingerprint": F.col(sums[-1])})
+    return described.drop("tallies", "at", "chunk", *sums)
 
 
 def _block_keys() -> Column:
@@ -253,13 +258,20 @@ def _weighted_shingles(items: Measured, length: int) -> Measured:
     return store(by_item.agg(entries["shingle"].alias("shingles"), entries["weight"].alias("weights")))
 
 
-def _weighted_jaccard(found: Column, n_items: int) -> Column:
-    """The weight of the shingles that passage and item share, over that of all. Foreign ones have the top weight."""
+def _weighted_jaccard(found: Column, n_items: int, least: float) -> Column:
+    """The weight of the shingles that passage and item share, over that of all. Foreign ones have the top weight.
+
+    The plain share of the passage's shingles that the item has is thus an upper bound. Where that
+    is below ``least`` the weights are not looked up, and the result is null.
+    """
 
     def weight_of(shingle: Column) -> Column:
         return F.element_at("weights", F.array_position("shingles", shingle).cast("int"))
 
-    whole = total(F.col("weights"), lambda weight: weight, "double")
-    missing = total(F.array_except("shingles", found), weight_of, "double")
-    foreign = F.size(F.array_except(found, "shingles")) * math.log1p(n_items)
-    return F.round((whole - missing) / (whole + foreign), 9)
+    def given(foreign: Column) -> Column:
+        whole = total(F.col("weights"), lambda weight: weight, "double")
+        missing = total(F.array_except("shingles", found), weight_of, "double")
+        exact = F.round((whole - missing) / (whole + foreign * math.log1p(n_items)), 9)
+        return F.when((F.size(found) - foreign) / F.size(found) >= least, exact)
+
+    return bind(F.size(F.array_except(found, "shingles")), given)
