@@ -62,12 +62,11 @@ def _groups(docs: DataFrame, method: BottomK) -> DataFrame:
     contents = store(lookup_join(sketches.like(texts), wanted, "doc").select("node", "text").dropDuplicates(["node"]))
     members = store(candidates.frame.select("node", "block", "typicality", F.explode("lists").alias("value")))
 
-    centres = members.frame.groupBy("value").agg(F.max_by("node", "typicality").alias("node"))
-    first_links = _compare(members, store(centres), contents.view(_each_alone), method)
+    centres = store(members.frame.groupBy("value").agg(F.max_by("node", "typicality").alias("centre")))
+    centred = lookup_join(members, centres, "value").withColumn("is_probe", F.col("node") == F.col("centre"))
+    first_links = _compare(centred, contents.view(_each_alone), method)
     leaders = component_leaders(first_links)
-    open_lists = store(_open_lists(_with_component(members, leaders)))
-    outsiders = open_lists.view(lambda rows: rows.where("is_outside").select("value", "node"))
-    more_links = _compare(open_lists, outsiders, _with_component(contents, leaders), method)
+    more_links = _compare(_open_lists(_with_component(members, leaders)), _with_component(contents, leaders), method)
     leaders = component_leaders(store(first_links.frame.union(more_links.frame)))
 
     labelled = _with_component(nodes.view(lambda rows: rows.select("node", "digest", "first_id")), leaders)
@@ -110,27 +109,45 @@ def _block(commonest: Column) -> Column:
     """Near copies mostly agree in their commonest value, and so share a block unless they are too many for one."""
     load = commonest["length"] * F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_NODES))
     salts = F.pow(2, F.greatest(F.ceil(F.log2(load)), F.lit(0))).cast("long")
-    return F.xxhash64(commonest["value"], salts, F.pmod(F.xxhash64("node"), salts))
+    name = F.xxhash64(commonest["value"], F.pmod(F.xxhash64("node"), salts))
+    return F.struct(salts.alias("salts"), name.alias("name"))
 
 
-def _compare(members: Measured, probes: Measured, contents: Measured, method: BottomK) -> Measured:
-    """``(src, dst)``: the components that links join, once each of ``probes`` has met all ``members`` of its list."""
-    stops = members.view(lambda rows: rows.select("value", "block").distinct())
-    visitors = lookup_join(stops, probes, "value").select("node", "block", F.lit(True).alias("visits"))
-    residents = members.frame.select("node", "block", F.lit(False).alias("visits"))
+def _compare(members: DataFrame, contents: Measured, method: BottomK) -> Measured:
+    """``(src, dst)``: the components that links join, once each member that ``is_probe`` has met its whole list."""
+    listed = store(members.select("value", "node", "block", "is_probe")).frame
+    parties = store(_parties(listed)).frame
+    visitors = parties.select("block", "lot", F.explode("party").alias("node"), F.lit(True).alias("visits"))
+    residents = parties.select("block", "lot").distinct().join(listed.select("block", "node").distinct(), "block")
     roles = [F.bool_or("visits").alias("visits"), F.bool_and("visits").alias("is_guest")]
-    seats = store(visitors.union(residents).groupBy("node", "block").agg(*roles))
-    seated = lookup_join(seats, contents, "node").repartition("block").sortWithinPartitions("block", "is_guest")
+    seats = visitors.union(residents.withColumn("visits", F.lit(False)))
+    seats = store(seats.groupBy(F.xxhash64("block", "lot").alias("meeting"), "node").agg(*roles))
+    seated = lookup_join(seats, contents, "node").repartition("meeting").sortWithinPartitions("meeting", "is_guest")
     return store(seated.mapInArrow(method.link_batches, "src long, dst long"))
 
 
+def _parties(members: DataFrame) -> DataFrame:
+    """``(block, lot, party)``: the probes that visit a block from one other, or from itself.
+
+    Where two blocks hold nothing but probes of a list, only the lesser visits the greater. A large
+    party meets the residents in a ``lot`` of its own, so that no task gets all of a block's visitors.
+    """
+    probes = F.collect_list(F.when(F.col("is_probe"), F.col("node"))).alias("probes")
+    stops = store(members.groupBy("value", "block").agg(probes, F.bool_and("is_probe").alias("all_probe")))
+    origins = stops.frame.where(F.size("probes") > 0).toDF("value", "origin", "probes", "all_visit")
+    is_needed = ~F.col("all_probe") | (F.col("all_visit") & (F.col("origin") <= F.col("block")))
+    trips = lookup_join(stops.view(lambda rows: rows.drop("probes")), stops.like(origins), "value").where(is_needed)
+    parties = trips.groupBy("block", "origin").agg(F.array_distinct(F.flatten(F.collect_list("probes"))).alias("party"))
+    is_large = (F.size("party") >= _BLOCK_NODES // 4) & (F.col("origin") != F.col("block"))
+    return parties.select("block", F.when(is_large, F.xxhash64("origin")).otherwise(0).alias("lot"), "party")
+
+
 def _open_lists(members: Measured) -> DataFrame:
-    """The members of the lists that span several components, and whether each ``is_outside`` the largest."""
+    """The members of the lists that span several components. Each one outside the largest ``is_probe``."""
     sizes = members.frame.groupBy("value", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     lists = sizes.groupBy("value").agg(largest, F.count("*").alias("parts")).where(F.col("parts") > 1)
-    is_outside = (F.col("component") != F.col("largest")).alias("is_outside")
-    return lookup_join(members, store(lists), "value").select("value", "node", "block", is_outside)
+    return lookup_join(members, store(lists), "value").withColumn("is_probe", F.col("component") != F.col("largest"))
 
 
 def _each_alone(rows: DataFrame) -> DataFrame:

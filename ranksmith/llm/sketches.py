@@ -28,9 +28,9 @@ _LINKS_AT_ONCE = 10_000
 
 
 class _Seat(NamedTuple):
-    """A node in a block. One that ``visits`` is compared with the residents, which are all but the guests."""
+    """A node in a meeting. One that ``visits`` is compared with the residents, which are all but the guests."""
 
-    block: int
+    meeting: int
     is_guest: bool
     visits: bool
     component: int
@@ -92,7 +92,7 @@ class BottomK:
                 yield pa.record_batch({"doc": batch["doc"], "digest": digests, "n_shingles": sizes, "sketch": sketches})
 
     def link_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``(src, dst)`` from seats with their ``text``, sorted by block with the guests last."""
+        """``(src, dst)`` from seats with their ``text``, sorted by meeting with the guests last."""
         seats = (
             _Seat(*fields)
             for batch in batches
@@ -100,12 +100,12 @@ class BottomK:
                 *(batch[name].to_pylist() for name in _Seat._fields[:-1]), self.shingle_sets(batch["text"]), strict=True
             )
         )
-        links = (link for _, block in groupby(seats, attrgetter("block")) for link in self._block_links(block))
+        links = (link for _, meeting in groupby(seats, attrgetter("meeting")) for link in self._links_among(meeting))
         for run in batched(links, _LINKS_AT_ONCE):
             yield pa.record_batch(list(np.array(run, np.int64).T), names=["src", "dst"])
 
-    def _block_links(self, seats: Iterator[_Seat]) -> Iterator[tuple[int, int]]:
-        """Hold a block's residents and let its visitors pass by, however many they are."""
+    def _links_among(self, seats: Iterator[_Seat]) -> Iterator[tuple[int, int]]:
+        """Hold a meeting's residents and let its visitors pass by, however many they are."""
         residents, guests = [], iter(())
         for seat in seats:
             if seat.is_guest:
