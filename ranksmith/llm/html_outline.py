@@ -42,6 +42,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_CONTENT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A numeric reference far beyond any code point, which Python would refuse to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(eq=False, repr=False, slots=True)
 class _Box:
@@ -114,6 +117,10 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._n_open["a"] else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the standard parser fails on all but a few keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while len(self._open) > 1:
@@ -133,7 +140,7 @@ def outline(html: str | None) -> list[dict]:
     A path's scope is the range of blocks in its article or, failing that, in the elements that hold its blocks.
     """
     parser = _BlockParser()
-    parser.feed((html or "").removeprefix("﻿"))
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff")))
     parser.close()
     _place_boxes(parser.boxes, [len(text) for _, text, _ in parser.blocks])
     paths: dict[tuple, dict] = {}

@@ -1,7 +1,9 @@
 import html
+import random
 import re
 
 from ranksmith.llm.html_extraction import extract_main_text
+from ranksmith.llm.html_outline import outline
 from ranksmith.llm.queries import main_texts
 from ranksmith.llm.tables import read_table
 from tests.llm.support import records, table_records, with_clashes
@@ -45,6 +47,7 @@ def test_text_is_decoded_and_odd_pages_have_defined_results(spark):
         "<nav>Only a menu, nothing else.</nav><article></article>": "",
         "no markup, 1 < 2": "no markup, 1 < 2",
         "<p> a&amp;b\n\t&lt;i&gt; &#x1F600; un<b>bro</b>ken<br>next</p>": "a&b <i> 😀 unbroken next",
+        f"\ufeff<p>&#{'9' * 5000};<![odd]>!": "\ufffd!",
         "</div></p><p>stray</b> ends</span>": "stray ends",
         "<div class=a><p>Tie one.</p></div><div class=b><p>Tie two.</p></div>": "Tie one. Tie two.",
         "<div>" * 20_000 + "deep": "deep",
@@ -72,3 +75,14 @@ def test_the_query_returns_each_article_and_the_ratios_alone_nearly_do(spark, co
     assert as_dict(result.select("page_id", "text")) == expected
     by_ratios = records(extract_main_text(read_table(spark, corpus_dir, "pages"), trust_markup=False))
     assert sum(row["text"] == expected[row["page_id"]] for row in by_ratios) >= 0.95 * len(expected)
+
+
+def test_random_markup_is_outlined_with_every_block_in_its_scope():
+    generator = random.Random(1)
+    pieces = """<p> </p> <div> </div> <article> </article> <h1> <li> <td> <tr> <a> </a> <![ <! <? <!-- --> &# & word.
+        <script> </script> <nav> <br/> <p/> < > " </ </> <main> <form>""".split()
+    for _ in range(5000):
+        paths = outline("".join(generator.choices(pieces, k=generator.randrange(25))))
+        placed = [(position, path) for path in paths for position, _ in path["blocks"]]
+        assert sorted(position for position, _ in placed) == list(range(len(placed)))
+        assert all(path["scope_start"] <= position < path["scope_end"] for position, path in placed)
