@@ -9,6 +9,7 @@ The package is layered, and each layer only imports the ones before it:
 ``jobs``       batch jobs from input paths to output paths
 ``streaming``  Structured Streaming jobs that keep stored tables current
 ``plans``      named queries over a folder of Parquet tables
+``llm``        optional operators that prepare a corpus for training language models
 """
 
 __version__ = "0.1.0"
