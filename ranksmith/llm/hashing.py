@@ -16,7 +16,7 @@ from ranksmith.runtime.tasks import send_with_tasks
 send_with_tasks(__name__)
 
 # Texts are taken about this many bytes at a time, whatever the size of the Arrow batch.
-_RUN_BYTES = 2 * 1024 * 1024
+_RUN_BYTES = 512 * 1024
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
