@@ -97,20 +97,20 @@ def _outline(text: Column) -> Column:
 
 
 def _winnow(lines: Column, shortest: RunLength) -> Column:
-    """The positions of the window minima. A window is the shortest run that counts from its first line on."""
+    """``(at, fingerprint)`` of each window minimum. A window is the shortest run that counts from its first line on."""
 
     def minimum_from(start: Column) -> Column:
         windows = [F.slice(lines, start + 1, length) for length in range(1, shortest.lines + 1)]
         hashes = F.coalesce(*(F.when(shortest.is_reached(window), window["hash"]) for window in windows))
         return bind(hashes, lambda window: start + F.array_position(window, F.array_min(window)).cast("int") - 1)
 
-    return F.array_distinct(F.array_compact(F.transform(positions(F.size(lines)), minimum_from)))
+    minima = F.array_distinct(F.array_compact(F.transform(positions(F.size(lines)), minimum_from)))
+    return F.transform(minima, lambda at: F.struct(at.alias("at"), lines[at]["hash"].alias("fingerprint")))
 
 
 def _shared_fingerprints(lines: DataFrame, shortest: RunLength) -> DataFrame:
     """``(doc, anchors)``: a document's selected positions whose fingerprint is also selected elsewhere."""
-    selected = lines.select("doc", "lines", F.explode(_winnow(F.col("lines"), shortest)).alias("at"))
-    fingerprints = store(selected.select("doc", "at", F.col("lines")[F.col("at")]["hash"].alias("fingerprint")))
+    fingerprints = store(lines.select("doc", F.inline(_winnow(F.col("lines"), shortest))))
     shared = store(fingerprints.frame.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
     anchors = lookup_join(fingerprints, shared, "fingerprint", "left_semi")
     return anchors.groupBy("doc").agg(F.collect_set("at").alias("anchors"))

@@ -70,6 +70,11 @@ def test_the_filter_drops_emptied_documents_and_keeps_the_columns(spark):
     assert_same_rows(kept.drop("tags"), [rows[0], (3, "d", 1), rows[3]])
 
 
+def test_a_document_of_countless_lines_takes_linear_time(spark):
+    half = "".join(f"line {number}\n" for number in range(100_000))
+    assert as_dict(drop_repeated_text(documents(spark, [(1, half * 2)]))) == {1: half}
+
+
 def test_no_documents_give_no_rows(spark):
     assert delete_repeated_runs(documents(spark, [])).count() == 0
 
