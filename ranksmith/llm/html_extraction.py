@@ -73,18 +73,26 @@ def _fused_ratios(path: Column, trust_markup: bool) -> Column:
 def _content_paths(paths: Column, threshold: float) -> Column:
     """The paths whose smoothed score reaches the bar. Only a path that does so alone can lift another to it."""
 
-    def above(bar: Column) -> Column:
-        def is_content(path: Column, strong: Column) -> Column:
-            at = path["blocks"][0]["position"]
-            is_lifted = F.exists(strong, lambda other: (other["scope_start"] <= at) & (at < other["scope_end"]))
-            return (path["score"] > 0) & ((path["score"] >= bar) | is_lifted)
+    def within_scopes(strong: Column) -> Column:
+        started, ended = (_places_among(paths, strong[bound]) for bound in ("scope_start", "scope_end"))
+        is_inside = F.zip_with(started, ended, lambda starts, ends: starts > ends)
+        return bind(is_inside, lambda inside: F.filter(paths, lambda path, at: inside[at] & (path["score"] > 0)))
 
-        def chosen(strong: Column) -> Column:
-            return F.filter(paths, lambda path: is_content(path, strong))
+    def reaching(bar: Column) -> Column:
+        return F.filter(paths, lambda path: path["score"] >= bar)
 
-        return bind(F.filter(paths, lambda path: path["score"] >= bar), chosen)
+    return bind(bind(threshold * F.array_max(paths["score"]), reaching), within_scopes)
 
-    return bind(threshold * F.array_max(paths["score"]), above)
+
+def _places_among(paths: Column, bounds: Column) -> Column:
+    """Where each of the ``paths``, which are in page order, stands once their first blocks are sorted among ``bounds``.
+
+    A path lies within a scope if it stands later among the scopes' starts than among their ends.
+    Two sorts thus do the work of testing every path against every scope.
+    """
+    even = F.transform(bounds, lambda bound: 2 * bound)
+    odd = F.transform(paths, lambda path: 2 * path["blocks"][0]["position"] + 1)
+    return F.array_compact(F.transform(F.sort_array(F.concat(even, odd)), lambda mark, at: F.when(mark % 2 == 1, at)))
 
 
 def _outline(html: str) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from itertools import accumulate
 
+from ranksmith.llm.html_markup import scan
 from ranksmith.runtime.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -42,9 +42,6 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_CONTENT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A numeric reference far beyond any code point, which Python would refuse to convert.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
 
 @dataclass(eq=False, repr=False, slots=True)
 class _Box:
@@ -66,11 +63,10 @@ class _Box:
         return self.tag in ("div", "td") and not self.names
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Collects ``blocks`` as (box, text, characters in links), ending unclosed elements as browsers do."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.boxes = [_Box("body", (), None, 0)]
         self.blocks: list[tuple[_Box, str, int]] = []
         self._open = [("", self.boxes[0], False)]
@@ -78,16 +74,30 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        for kind, content, attributes in scan(html):
+            if kind == "start":
+                self._start(content, attributes)
+            elif kind == "end":
+                self._end(content)
+            elif not self._open[-1][2]:
+                self._pieces.append(content)
+                self._link_chars += len(content.strip()) if self._n_open["a"] else 0
+        while len(self._open) > 1:
+            self._end(self._open[-1][0])
+        self._end_block()
+        self.boxes[0].end = len(self.blocks)
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr"):
             self._pieces.append(" ")
         if tag in _EMPTY or tag in ("html", "head", "body"):
             return
-        names, is_hidden = _read_attributes(dict(attrs))
+        names, is_hidden = _read_attributes(attributes)
         if tag in _BLOCKS:
             self._end_block()
             while self._open[-1][1].tag in ("p", *_ENDED_BY.get(tag, "").split()):
-                self.handle_endtag(self._open[-1][1].tag)
+                self._end(self._open[-1][1].tag)
         _, box, is_muted = self._open[-1]
         if tag in _BLOCKS:
             box = _Box(tag, names, box, len(self.blocks))
@@ -97,7 +107,7 @@ class _BlockParser(HTMLParser):
         self._open.append((tag, box, is_muted or is_hidden))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         if not self._n_open[tag]:
@@ -112,22 +122,6 @@ class _BlockParser(HTMLParser):
             if ended == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![...>`` for a comment, where the standard parser fails on all but a few keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        while len(self._open) > 1:
-            self.handle_endtag(self._open[-1][0])
-        self._end_block()
-        self.boxes[0].end = len(self.blocks)
-
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append((self._open[-1][1], text, min(self._link_chars, len(text))))
@@ -140,8 +134,7 @@ def outline(html: str | None) -> list[dict]:
     A path's scope is the range of blocks in its article or, failing that, in the elements that hold its blocks.
     """
     parser = _BlockParser()
-    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff")))
-    parser.close()
+    parser.read(html or "")
     _place_boxes(parser.boxes, [len(text) for _, text, _ in parser.blocks])
     paths: dict[tuple, dict] = {}
     for position, (box, text, link_chars) in enumerate(parser.blocks):

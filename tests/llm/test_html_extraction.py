@@ -3,6 +3,7 @@ import random
 import re
 
 from ranksmith.llm.html_extraction import extract_main_text
+from ranksmith.llm.html_markup import scan
 from ranksmith.llm.html_outline import outline
 from ranksmith.llm.queries import main_texts
 from ranksmith.llm.tables import read_table
@@ -86,3 +87,27 @@ def test_random_markup_is_outlined_with_every_block_in_its_scope():
         placed = [(position, path) for path in paths for position, _ in path["blocks"]]
         assert sorted(position for position, _ in placed) == list(range(len(placed)))
         assert all(path["scope_start"] <= position < path["scope_end"] for position, path in placed)
+
+
+def test_tags_are_told_from_text():
+    page = """<!DOCTYPE html><P Class='a>b' id = c hidden>1 < 2<!-- <p> --><svg/><a href=/>"""
+    page += """<script>if (a<b) end="</p>"</SCRIPT >&lt;<i title="never closed>kept<b cut"""
+    assert list(scan(page)) == [
+        ("start", "p", {"class": "a>b", "id": "c", "hidden": ""}),
+        ("text", "1 < 2", {}),
+        ("start", "svg", {}),
+        ("end", "svg", {}),
+        ("start", "a", {"href": "/"}),
+        ("start", "script", {}),
+        ("end", "script", {}),
+        ("text", "<", {}),
+        ("start", "i", {"title": '"never', "closed": ""}),
+        ("text", "kept", {}),
+        ("start", "b", {"cut": ""}),
+    ]
+
+
+def test_endless_markup_and_countless_paths_take_linear_time(spark):
+    unclosed = [f"<p>{FIRST}</p>{markup * 200_000}" for markup in ("<a ", "<!--", "</", "<?", "<a b='")]
+    many_paths = f"<div><p>{FIRST}</p></div><div><p>x</p></div>" * 15_000
+    assert extracted(spark, [*unclosed, many_paths]) == [*[FIRST] * len(unclosed), " ".join([FIRST] * 15_000)]
