@@ -20,7 +20,7 @@ from ranksmith.operators.common.joins import HotKeys, lookup_join
 from ranksmith.runtime.scratch import Generations, Measured, clears_checkpoints
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_ANCHOR_TARGET = r"""(?i)<a(?=\s)[^<>]*?\shref\s*=\s*["']?\s*([^\s"'<>]+)"""
+_ANCHOR_TARGET = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+([^\s"'<>]+)"""
 _NAMES_A_HOST = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"
 
 _STEPS_PER_SAVE = 4

@@ -35,7 +35,7 @@ def test_urls_are_cut_and_the_longest_rule_wins(spark):
 
 def test_anchors_are_found_however_they_are_quoted(spark):
     html = """<A class=x HREF = 'http://a.test/1'> <a href=//b.test> <a data-href="no"> <abbr href=no> <a href="/c">"""
-    links = page_links(frame(spark, PAGES, [(1, "u", html + "<a " * 50_000)]))
+    links = page_links(frame(spark, PAGES, [(1, "u", html + "<a " * 50_000 + "href=" + " " * 500_000)]))
     assert [target for _, target in rows_of(links)] == ["http://a.test/1", "//b.test", "/c"]
 
 
