@@ -8,7 +8,7 @@
 ``line_dedup``          deleting runs of lines that occurred earlier
 ``near_dedup``          groups of near-duplicate documents
 ``decontamination``     documents that hold benchmark items
-``packing``             filling training sequences, with lengths from ``tokens``
+``packing``             filling training sequences with ``tokens``
 ``sharding``            even shards that keep linked documents together
 ``queries``             each of them over a folder of Parquet tables
 

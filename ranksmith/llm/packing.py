@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ranksmith.llm.frames import store
 from ranksmith.runtime.tasks import send_with_tasks
@@ -37,30 +39,80 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, pool_pieces: int = 409
     whose length is null or not positive gets one row with no tokens and no sequence. Repeated rows
     are each packed, and other columns are ignored.
     """
-    if capacity < 1 or pool_pieces < 1:
-        raise ValueError("the capacity and the size of a pool must be positive")
-    length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
-    lengths = docs.select("doc_id", F.col("source").cast("string"), F.col("cluster").cast("string"), length)
-    firsts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity).cast("long"))
-    cut = lengths.withColumn("first_token", F.explode(firsts))
-    pieces = store(cut.withColumn("n_tokens", F.least(F.col("length") - F.col("first_token"), F.lit(capacity))))
-
-    pools = max(1, math.ceil(pieces.rows / pool_pieces))
-    drawn = pieces.frame.withColumn("draw", F.xxhash64("*")).withColumn("pool", F.pmod("draw", F.lit(pools)))
+    pieces = _pooled_pieces(docs, F.col("n_tokens"), capacity, pool_pieces)
     placed = [F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset")]
-    schema = drawn.select("doc_id", "source", "first_token", "n_tokens", *placed).schema
+    schema = pieces.select("doc_id", "source", "first_token", "n_tokens", *placed).schema
     arrow_schema = to_arrow_schema(schema)
 
-    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool, members in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("pool")):
-            next_id = pool << _SEQUENCE_BITS
-            # Only copies of one row can overfill a pool, since they hash alike.
-            for run in batched(members, 2 * pool_pieces):
-                next_id = _best_fit(run, capacity, next_id)
-                yield pa.RecordBatch.from_pylist(list(run), arrow_schema)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _packed_pools((row for batch in batches for row in batch.to_pylist()), capacity, pool_pieces):
+            yield pa.RecordBatch.from_pylist(list(pool), arrow_schema)
+
+    return pieces.mapInArrow(place, schema)
+
+
+def fill_sequences(docs: DataFrame, capacity: int = 2048, pool_pieces: int = 4096) -> DataFrame:
+    """``(sequence_id, tokens, doc_ids, offsets)``: the very sequences that :func:`pack_sequences` plans, unpadded.
+
+    ``docs`` have an array of whole numbers, ``tokens``, in place of ``n_tokens``. They travel with
+    their pieces, and so are shuffled once. ``offsets`` tell where the piece of each of the ``doc_ids``
+    begins, for masking attention. A document whose array is null or empty adds nothing.
+    """
+    pieces = _pooled_pieces(docs.where(F.size("tokens") > 0), F.size("tokens"), capacity, pool_pieces, ["tokens"])
+    kinds = dict(pieces.dtypes)
+    schema = f"sequence_id long, tokens {kinds['tokens']}, doc_ids array<{kinds['doc_id']}>, offsets array<long>"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[dict]:
+        for piece, tokens in zip(batch.drop_columns("tokens").to_pylist(), batch["tokens"], strict=True):
+            yield {**piece, "tokens": tokens.values}
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _packed_pools((piece for batch in batches for piece in pieces_of(batch)), capacity, pool_pieces):
+            sequences = groupby(sorted(pool, key=itemgetter("sequence_id", "offset")), itemgetter("sequence_id"))
+            yield pa.RecordBatch.from_pylist([_joined(list(own)) for _, own in sequences], arrow_schema)
+
+    return pieces.mapInArrow(fill, schema)
 
-    in_order = drawn.repartition("pool").sortWithinPartitions("pool", F.desc("n_tokens"), "draw")
-    return in_order.mapInArrow(pack_pools, schema)
+
+def _pooled_pieces(
+    docs: DataFrame, n_tokens: Column, capacity: int, pool_pieces: int, arrays: Sequence[str] = ()
+) -> DataFrame:
+    """The pieces of ``docs``, each with its slice of their ``arrays``, gathered by ``pool`` with the longest first."""
+    if capacity < 1 or pool_pieces < 1:
+        raise ValueError("the capacity and the size of a pool must be positive")
+    length = F.greatest(n_tokens.cast("long"), F.lit(0))
+
+    def piece(first: Column) -> Column:
+        slices = [F.slice(name, first.cast("int") + 1, capacity).alias(name) for name in arrays]
+        return F.struct(first.alias("first_token"), F.least(length - first, F.lit(capacity)).alias("n_tokens"), *slices)
+
+    firsts = F.sequence(F.lit(0).cast("long"), F.greatest(length - 1, F.lit(0)), F.lit(capacity).cast("long"))
+    traits = [F.col(name).cast("string") for name in ("source", "cluster")]
+    pieces = store(docs.select("doc_id", *traits, length.alias("length"), F.inline(F.transform(firsts, piece))))
+    pools = max(1, math.ceil(pieces.rows / pool_pieces))
+    drawn = pieces.frame.withColumn("draw", F.xxhash64(*pieces.frame.drop(*arrays).columns))
+    pooled = drawn.withColumn("pool", F.pmod("draw", F.lit(pools)))
+    return pooled.repartition("pool").sortWithinPartitions("pool", F.desc("n_tokens"), "draw")
+
+
+def _packed_pools(pieces: Iterable[dict], capacity: int, pool_pieces: int) -> Iterator[Sequence[dict]]:
+    """The pieces of one pool after another, each with its place."""
+    for pool, members in groupby(pieces, itemgetter("pool")):
+        next_id = pool << _SEQUENCE_BITS
+        # Only copies of one row can overfill a pool, since they hash alike.
+        for run in batched(members, 2 * pool_pieces):
+            next_id = _best_fit(run, capacity, next_id)
+            yield run
+
+
+def _joined(pieces: Sequence[dict]) -> dict:
+    return {
+        "sequence_id": pieces[0]["sequence_id"],
+        "tokens": np.concatenate([piece["tokens"] for piece in pieces]),
+        "doc_ids": [piece["doc_id"] for piece in pieces],
+        "offsets": [piece["offset"] for piece in pieces],
+    }
 
 
 def _best_fit(pieces: Sequence[dict], capacity: int, next_id: int) -> int:

@@ -1,12 +1,15 @@
-"""Counting the tokens of texts with a published byte-level BPE vocabulary."""
+"""Cutting texts into tokens with a published byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -14,27 +17,65 @@ from pyspark.sql import functions as F
 
 from ranksmith.errors import ConfigurationError
 from ranksmith.llm.expressions import or_empty
+from ranksmith.runtime.tasks import send_with_tasks
+
+send_with_tasks(__name__)
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How byte-level BPE vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizer overflows its stack on a word, or a stretch of white space, of about a million characters.
+LONGEST_RUN = 2**16
+_OVERLONG_RUN = re.compile(rf"(?<!\S)\S{{{LONGEST_RUN},}}|(?<!\s)\s{{{LONGEST_RUN},}}")
 
-def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
-    """The number of tokens in the whole ``text``; 0 for null. Names of special tokens are ordinary text.
+
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens of the whole ``text``; none for null. Names of special tokens are ordinary text.
 
     ``vocabulary`` is the path of a tiktoken rank file on the submitting machine, by default
     ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. It is sent along with the tasks.
+    Within a word or a stretch of white space, a token ends after every ``LONGEST_RUN`` characters.
     """
-    if vocabulary is None and "TOKENIZER_DIR" not in os.environ:
-        raise ConfigurationError("give the path of a vocabulary, or set TOKENIZER_DIR")
-    rank_file = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    rank_file = _read_vocabulary(vocabulary)
+
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _encoder(rank_file)
+        for texts in batches:
+            yield pa.array([np.array(encode(each.as_py()), np.int32) for each in texts], pa.list_(pa.int32()))
+
+    return F.arrow_udf(ids, "array<int>")(or_empty(text))
+
+
+def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The number of :func:`token_ids`, which are not sent back to Spark."""
+    rank_file = _read_vocabulary(vocabulary)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        encoding = tiktoken.Encoding("counting", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode = _encoder(rank_file)
         for texts in batches:
-            yield pa.array([len(encoding.encode_ordinary(each.as_py())) for each in texts], pa.int64())
+            yield pa.array([len(encode(each.as_py())) for each in texts], pa.int64())
 
     return F.arrow_udf(count, "long")(or_empty(text))
+
+
+def _read_vocabulary(path: str | None) -> bytes:
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ConfigurationError("give the path of a vocabulary, or set TOKENIZER_DIR")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+
+
+def _encoder(rank_file: bytes) -> Callable[[str], list[int]]:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        runs = _OVERLONG_RUN.finditer(text) if len(text) > LONGEST_RUN else ()
+        cuts = [cut for run in runs for cut in range(run.start() + LONGEST_RUN, run.end(), LONGEST_RUN)]
+        tokens = []
+        for start, end in pairwise([0, *cuts, len(text)]):
+            tokens += encoding.encode_ordinary(text[start:end])
+        return tokens
+
+    return encode

@@ -3,14 +3,17 @@ import random
 from collections import defaultdict
 from itertools import accumulate
 
-from ranksmith.llm.packing import pack_sequences
+import pytest
+
+from ranksmith.llm.packing import fill_sequences, pack_sequences
 from ranksmith.llm.queries import training_sequences
 from ranksmith.llm.tables import read_table
-from ranksmith.llm.tokens import token_count
+from ranksmith.llm.tokens import token_count, token_ids
 from tests.llm.support import documents, records, with_clashes
 from tests.support import as_dict, assert_same_rows, frame, rows_of
 
 DOCS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
+TOKENS = [*(bytes([value]) for value in range(256)), b"ab", b" ab"]
 
 
 def checked_sequences(result, rows, capacity):
@@ -69,11 +72,38 @@ def test_odd_rows_have_defined_results(spark):
     assert pack_sequences(frame(spark, DOCS, [])).count() == 0
 
 
-def test_tokens_are_counted_with_the_given_vocabulary(spark, tmp_path):
-    tokens = [*(bytes([value]) for value in range(256)), b"ab", b" ab"]
-    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), at) for at, t in enumerate(tokens)))
+def test_filled_sequences_hold_the_planned_pieces(spark, large_scale_plans):
+    generator = random.Random(15)
+    tokens = {key: [generator.randrange(50_000) for _ in range(generator.randrange(40))] for key in [None, *range(200)]}
+    rows = [(key, len(own), generator.choice("aabc"), key, own) for key, own in tokens.items()]
+    docs = frame(spark, f"{DOCS}, tokens array<int>", [*rows, rows[1], (-1, None, None, None, None)])
+    expected = defaultdict(lambda: ([], [], []))
+    for piece in records(pack_sequences(docs, 16, pool_pieces=100).where("n_tokens > 0").orderBy("offset")):
+        content, doc_ids, offsets = expected[piece["sequence_id"]]
+        content += tokens[piece["doc_id"]][piece["first_token"] :][: piece["n_tokens"]]
+        doc_ids.append(piece["doc_id"])
+        offsets.append(piece["offset"])
+    filled = fill_sequences(with_clashes(docs, "pool", "length"), 16, pool_pieces=100)
+    assert_same_rows(filled, [(number, *parts) for number, parts in expected.items()])
+    assert fill_sequences(docs.limit(0)).count() == 0
+
+
+@pytest.fixture
+def vocabulary(tmp_path):
+    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), at) for at, t in enumerate(TOKENS)))
+    return str(tmp_path / "ranks")
+
+
+def test_tokens_are_counted_with_the_given_vocabulary(spark, vocabulary):
     docs = documents(spark, enumerate([None, "", "ab abc", "é"]))
-    assert as_dict(docs.select("doc_id", token_count("text", str(tmp_path / "ranks")))) == {0: 0, 1: 0, 2: 3, 3: 2}
+    assert as_dict(docs.select("doc_id", token_count("text", vocabulary))) == {0: 0, 1: 0, 2: 3, 3: 2}
+
+
+def test_tokens_spell_the_whole_text_however_long_its_words_and_gaps(spark, vocabulary):
+    texts = [None, "ab é", *(f"ab {run * 1_100_000} ab" for run in ("a", " ", "\n", "\u3000", "!\x1f"))]
+    both = [token_ids("text", vocabulary), token_count("text", vocabulary)]
+    for key, ids, count in rows_of(documents(spark, enumerate(texts)).select("doc_id", *both)):
+        assert b"".join(TOKENS[number] for number in ids).decode() == (texts[key] or "") and count == len(ids)
 
 
 def test_the_query_places_every_token_with_little_padding(spark, corpus_dir):
