@@ -3,16 +3,16 @@
 Documents are cut into windows at a stride, and items at every offset, so that some window of an
 embedded item always lines up with one of the item's own. Fingerprints are cut into blocks. Two that
 differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of one of the four blocks,
-and the index lists every such variant, so no fingerprint within the radius is missed. Each
+and every such variant is looked up, so no fingerprint within the radius is missed. Each
 candidate is then judged by its exact weighted-shingle similarity to the whole item.
 
-Documents are matched where they are read. Only candidates are stored and shuffled.
+Documents are matched and judged where they are read. Only matches are stored and shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, zip_longest
 
@@ -37,6 +37,9 @@ _TOP_LEVEL = 5
 # Long documents are handled in overlapping segments of about this many words.
 _SEGMENT_WORDS = 2**14
 
+# An item's windows stay in one part of the index, up to this many at a time.
+_WINDOWS_TOGETHER = 1024
+
 
 @clears_checkpoints
 def find_contamination(
@@ -56,7 +59,7 @@ def find_contamination(
     ``similarity``. A shingle weighs less the more items share it, so a common prompt alone is no match.
 
     The index is broadcast, in parts of about ``index_rows`` rows with one pass over the documents
-    for each. A radius of 3 makes it 17 times smaller, and still finds every unchanged item.
+    for each. By default a part holds some 30,000 items of 40 words. The matches do not depend on it.
 
     Texts that are null or have no words match nothing. A text shorter than a shingle is one shingle.
     Items with the same words each get the match, and repeated rows add none. Other columns are ignored.
@@ -64,12 +67,18 @@ def find_contamination(
     worded = benchmark.select("item_id", _word_hashes("text").alias("words")).where(F.size("words") > 0)
     named = worded.withColumn("item", F.xxhash64("words"))
     items = store(named.drop("item_id").dropDuplicates(["item"]), longest=F.max(F.size("words")))
-    candidates = store(_candidates(docs, items, radius, index_rows))
-
-    compared = lookup_join(candidates, _weighted_shingles(items, shingle_words), "item")
+    shingles = _weighted_shingles(items, shingle_words)
     score = bind(_shingles(F.col("passage"), shingle_words), lambda own: _weighted_jaccard(own, items.rows, similarity))
-    verified = with_costly_columns(compared, score=score).where(F.col("score") >= similarity)
-    by_passage = verified.groupBy("doc", "item", "first_word", "n_words")
+
+    def verified(index: Measured) -> DataFrame:
+        weighted = store(shingles.frame.join(index.frame.select("item").distinct(), "item"))
+        candidates = _candidates(docs, index, items.totals["longest"] or 0, radius, index_rows)
+        compared = lookup_join(candidates if weighted.fits_broadcast else store(candidates), weighted, "item")
+        similar = with_costly_columns(compared, score=score).where(F.col("score") >= similarity)
+        return store(similar.select("doc", "item", "first_word", "n_words", "distance", "score")).frame
+
+    found = reduce(DataFrame.union, map(verified, _index_parts(items, index_rows)))
+    by_passage = found.groupBy("doc", "item", "first_word", "n_words")
     matches = store(by_passage.agg(F.min("distance").alias("distance"), F.max("score").alias("similarity")))
     identified = lookup_join(matches, store(named.select("item", "item_id").distinct()), "item")
     return identified.select("doc", "item_id", "first_word", "n_words", "distance", "similarity")
@@ -96,24 +105,31 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return without_documents(docs, matches.select("doc").distinct())
 
 
-def _candidates(docs: DataFrame, items: Measured, radius: int, index_rows: int) -> DataFrame:
-    """``(doc, item, first_word, n_words, distance, passage)`` for the windows near a window of an item."""
-    windows = store(_item_windows(items.frame))
-    shapes = sorted(map(tuple, windows.frame.select("level", "chunks").distinct().collect())) or [(0, 1)]
+def _index_parts(items: Measured, index_rows: int) -> Iterator[Measured]:
+    """A row for each block ``key`` of each window of the ``items``, in parts of about ``index_rows`` rows."""
+    index = store(_item_windows(items.frame).withColumn("key", F.explode(_block_keys())))
+    parts = max(1, math.ceil(index.rows / index_rows))
+    part = F.pmod(F.xxhash64("item", F.floor(F.col("offset") / _WINDOWS_TOGETHER)), F.lit(parts))
+    for number in range(parts):
+        yield index if parts == 1 else store(index.frame.where(part == number))
+
+
+def _candidates(docs: DataFrame, index: Measured, longest_item: int, radius: int, index_rows: int) -> DataFrame:
+    """``(doc, item, first_word, n_words, distance, passage)`` for the windows near a window of the ``index``."""
+    shapes = sorted(map(tuple, index.frame.select("level", "chunks").distinct().collect())) or [(0, 1)]
+    step = max(_SEGMENT_WORDS, longest_item)
+    probes = _windows(_segments(docs, step, overlap=longest_item), shapes).withColumn("key", F.explode(_block_keys()))
+    targets = index.frame.selectExpr("key", "fingerprint AS target", "item", "offset", "n_words")
     flips = [
         sum(1 << bit for bit in bits)
         for count in range(radius // _BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), count)
     ]
-    passes = max(1, math.ceil(windows.rows * _BLOCKS * len(flips) / index_rows))
-    index = (
-        windows.frame.withColumn("key", F.explode(_block_keys()))
-        .withColumn("flip", F.explode(F.lit(flips)))
-        .selectExpr("key ^ flip AS key", "fingerprint AS target", "item", "offset", "n_words")
-    )
-    step = max(_SEGMENT_WORDS, items.totals["longest"] or 0)
-    segments = _segments(docs, step, overlap=items.totals["longest"] or 0)
-    probes = _windows(segments, shapes).withColumn("key", F.explode(_block_keys()))
+    # Either side may list the variants of its keys. The index does if it has room, which saves look-ups.
+    if index.rows * len(flips) <= index_rows:
+        targets = _with_variants(targets, flips)
+    else:
+        probes = _with_variants(probes, flips)
 
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
     start = F.col("start") - F.col("offset")
@@ -121,17 +137,19 @@ def _candidates(docs: DataFrame, items: Measured, radius: int, index_rows: int)
     is_own = (start < step) & ((start >= 0) | (F.col("base") == 0))
     first = F.greatest(start, F.lit(0))
     length = F.least(start + F.col("n_words"), F.size("words")) - first
-    columns = [
+    near = probes.join(F.broadcast(targets), "key").where((distance <= radius) & is_own)
+    return near.select(
         "doc",
         "item",
         (F.col("base") + first).alias("first_word"),
         length.alias("n_words"),
         distance.alias("distance"),
         F.slice("words", first + 1, length).alias("passage"),
-    ]
-    parts = (index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == part) for part in range(passes))
-    near = (probes.join(F.broadcast(part), "key").where((distance <= radius) & is_own) for part in parts)
-    return reduce(DataFrame.union, (found.select(*columns) for found in near))
+    )
+
+
+def _with_variants(keyed: DataFrame, flips: Sequence[int]) -> DataFrame:
+    return keyed.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", F.expr("key ^ flip")).drop("flip")
 
 
 def _word_hashes(text: str) -> Column:

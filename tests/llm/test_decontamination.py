@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ranksmith.llm.decontamination import drop_contaminated, find_contamination, flag_contaminated
@@ -11,7 +12,8 @@ from tests.support import as_dict, assert_same_rows, frame, rows_of, watching_ch
 ITEMS = "item_id bigint, text string"
 
 
-def test_items_of_every_length_are_found_wherever_they_stand(spark):
+@pytest.mark.parametrize("index_rows", [9000, 600])
+def test_items_of_every_length_are_found_wherever_they_stand(spark, index_rows):
     generator = random.Random(4)
     items = {length: random_words(generator, length) for length in (1, 2, 4, 6, 7, 14, 15, 30, 31, 63, 127, 300)}
     rows, expected = [], []
@@ -21,11 +23,12 @@ def test_items_of_every_length_are_found_wherever_they_stand(spark):
             text = random_words(generator, first) + item + random_words(generator, first % 3)
             rows.append((len(rows), " ".join(text)))
     benchmark = frame(spark, ITEMS, [(length, " ".join(item)) for length, item in items.items()])
-    matches = find_contamination(documents(spark, rows), benchmark, similarity=1.0, index_rows=9000)
+    matches = find_contamination(documents(spark, rows), benchmark, similarity=1.0, index_rows=index_rows)
     assert_same_rows(matches.select("doc.id", "item_id", "first_word", "distance", "similarity"), expected)
 
 
-def test_candidates_are_exactly_the_windows_within_the_radius(spark):
+@pytest.mark.parametrize("index_rows", [1_000_000, 100], ids=["variants in the index", "variants in the probes"])
+def test_candidates_are_exactly_the_windows_within_the_radius(spark, index_rows):
     generator, stride, size = random.Random(5), 8, 32
     item = random_words(generator, 40)
     texts = []
@@ -46,7 +49,7 @@ def test_candidates_are_exactly_the_windows_within_the_radius(spark):
                 if distance <= min(7, expected.get((key, start - offset), 7)):
                     expected[key, start - offset] = distance
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    found = find_contamination(docs, frame(spark, ITEMS, [(0, " ".join(item))]), similarity=0)
+    found = find_contamination(docs, frame(spark, ITEMS, [(0, " ".join(item))]), similarity=0, index_rows=index_rows)
     assert {6, 7} <= set(expected.values())
     assert_same_rows(found.select("doc.id", "first_word", "distance"), [(*at, bits) for at, bits in expected.items()])
 
