@@ -21,6 +21,7 @@ from ranksmith.operators.common.ordering import with_total_before
 from ranksmith.operators.common.small import small_frame
 from ranksmith.runtime.limits import PARTITION_ROWS
 from ranksmith.runtime.scratch import Generations, Measured, clears_checkpoints
+from ranksmith.sources.output_folder import publishing
 
 MOST_SHARDS = 1024
 
@@ -81,6 +82,20 @@ def assign_shards(
     return unpacked(numbered, "shard", F.col("before").alias("slot"))
 
 
+def write_shards(placed: DataFrame, path: str, file_rows: int = 50_000) -> None:
+    """Write the rows that :func:`assign_shards` has ``placed`` as Parquet, in the folders ``shard=S/part=P``.
+
+    A part is one file with ``file_rows`` consecutive slots in order, so a loader can seek to any slot
+    and no task writes a whole shard. The folder is complete or absent, and no rows give no files.
+    A column named ``part`` is replaced.
+    """
+    if file_rows < 1:
+        raise ValueError("a file must hold at least one row")
+    parts = placed.withColumn("part", F.floor(F.col("slot") / file_rows)).repartition("shard", "part")
+    with publishing(placed.sparkSession, path) as staging:
+        parts.sortWithinPartitions("shard", "part", "slot").write.parquet(str(staging), "append", ["shard", "part"])
+
+
 def _moves(edges: Measured, labels: Measured, room: Sequence[int], seed: int) -> Measured:
     """``(node, size, shard, to, gain, lot)`` for moves that each save ``gain`` cut links, whichever others happen."""
     room_there = F.lit(list(room))[F.col("to")]

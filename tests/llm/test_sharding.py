@@ -2,8 +2,10 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from ranksmith.llm.queries import document_shards
-from ranksmith.llm.sharding import assign_shards, links_within_groups
+from ranksmith.llm.sharding import assign_shards, links_within_groups, write_shards
 from tests.llm.support import records, table_records, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -56,6 +58,18 @@ def test_no_documents_give_no_rows(spark):
     assert assign_shards(frame(spark, DOCS, []), frame(spark, LINKS, []), 1).count() == 0
 
 
+def test_shards_are_written_in_files_of_consecutive_slots(spark, tmp_path):
+    rows = [(node or None, node % 2, node // 2) for node in reversed(range(14))]
+    placed = with_clashes(frame(spark, "doc_id bigint, shard int, slot bigint", rows).repartition(3), "part")
+    write_shards(placed, str(tmp_path / "shards"), file_rows=3)
+    for shard in range(2):
+        for part, slots in enumerate([[0, 1, 2], [3, 4, 5], [6]]):
+            (file,) = tmp_path.glob(f"shards/shard={shard}/part={part}/*.parquet")
+            assert pq.ParquetFile(file).read()["doc_id"].to_pylist() == [2 * slot + shard or None for slot in slots]
+    write_shards(placed.limit(0), str(tmp_path / "none"))
+    assert not list(tmp_path.glob("none/**/*.parquet"))
+
+
 def test_the_query_evens_out_bytes_and_keeps_equal_texts_together(spark, corpus_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in table_records(corpus_dir, "documents")}
     placed = records(document_shards(spark, corpus_dir))
