@@ -3,21 +3,31 @@
 Each stage takes the documents that the one before it kept, and the folder that holds ``labels`` and
 ``benchmark``. All but the last return the columns that they were given. A null text is an empty
 one, rows equal in id and text stay or go together, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ranksmith.errors import OutputExistsError
 from ranksmith.llm.decontamination import drop_contaminated, find_contamination
 from ranksmith.llm.line_dedup import drop_repeated_text
 from ranksmith.llm.near_dedup import drop_near_duplicates
 from ranksmith.llm.quality_classifier import drop_low_quality
 from ranksmith.llm.queries import learn_quality, pack_documents
-from ranksmith.llm.tables import read_table
+from ranksmith.llm.tables import folder_fingerprint, read_table
+from ranksmith.runtime.locations import Location
 from ranksmith.runtime.scratch import clears_checkpoints, scratch_path
+from ranksmith.runtime.session import build_session
 from ranksmith.sources.output_folder import publish_table
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the quality labels and drop the documents that score below 0.5. Without labels, all stay."""
@@ -53,10 +63,47 @@ STAGES = [
 ]
 
 
-@clears_checkpoints
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, with their results in the shared folder until the application ends."""
+    return write_stages(spark, sf_dir, scratch_path(spark, "stages"))
+
+
+def write_stages(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last result.
+
+    Each result is written under its stage's name in ``out_dir`` and read again by the next stage.
+    A later run goes on after the stages that are finished there, and is refused if the input has changed.
+    """
+    fingerprint, record = folder_fingerprint(spark, data_dir, INPUT_TABLES), f"{out_dir}/input"
+    if not Location(spark, record).is_finished():
+        publish_table(fingerprint, record)
+    elif spark.read.parquet(record).first() != fingerprint.first():
+        raise OutputExistsError(f"{out_dir} holds the results of other input")
+
+    docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = publish_table(stage(spark, docs, sf_dir), scratch_path(spark, name))
+        docs = _result_of(stage, docs, data_dir, f"{out_dir}/{name}")
     return docs
+
+
+@clears_checkpoints
+def _result_of(stage: Callable[..., DataFrame], docs: DataFrame, data_dir: str, path: str) -> DataFrame:
+    spark = docs.sparkSession
+    if Location(spark, path).is_finished():
+        return spark.read.parquet(path)
+    return publish_table(stage(spark, docs, data_dir), path)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help=f"the folder of the Parquet tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("out_dir", help="the folder for the result of each stage; a stopped run goes on from it")
+    arguments = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    write_stages(spark, arguments.data_dir, arguments.out_dir)
+    for name, _ in STAGES:
+        print(f"{name}\t{spark.read.parquet(f'{arguments.out_dir}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()

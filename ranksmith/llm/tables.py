@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranksmith.sources.tables import table_path
 
@@ -16,3 +19,10 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def folder_fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """One row that changes with the path, size or time of any file of the named tables. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([table_path(data_dir, name) for name in names])
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("fingerprint"))

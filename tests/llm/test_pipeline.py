@@ -1,6 +1,9 @@
 import random
 
+import pytest
+
 import corpus_pipeline
+from ranksmith.errors import OutputExistsError
 from ranksmith.llm.tables import SCHEMAS, read_table
 from ranksmith.sources.tables import table_path
 from tests.llm.support import random_words, with_clashes
@@ -39,3 +42,21 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    rows = [(key, "text", None, None, 4) for key in range(4)]
+    folder, out = corpus_folder(spark, tmp_path / "data", documents=rows), str(tmp_path / "out")
+
+    def run_with(first, second):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return rows_of(corpus_pipeline.write_stages(spark, folder, out))
+
+    stop = "raise_error('stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run_with("doc_id > 1", stop)
+    assert run_with(stop, "doc_id < 3") == [rows[2]]
+    frame(spark, SCHEMAS["documents"], rows).write.mode("append").parquet(table_path(folder, "documents"))
+    with pytest.raises(OutputExistsError, match="other input"):
+        run_with("doc_id > 1", "doc_id < 3")
