@@ -6,7 +6,7 @@ differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of one
 and every such variant is looked up, so no fingerprint within the radius is missed. Each
 candidate is then judged by its exact weighted-shingle similarity to the whole item.
 
-Documents are matched and judged where they are read. Only matches are stored and shuffled.
+Documents are matched where they are read. Only candidates are stored and shuffled.
 """
 
 from __future__ import annotations
@@ -70,10 +70,10 @@ def find_contamination(
     shingles = _weighted_shingles(items, shingle_words)
     score = bind(_shingles(F.col("passage"), shingle_words), lambda own: _weighted_jaccard(own, items.rows, similarity))
 
+    @clears_checkpoints
     def verified(index: Measured) -> DataFrame:
-        weighted = store(shingles.frame.join(index.frame.select("item").distinct(), "item"))
-        candidates = _candidates(docs, index, items.totals["longest"] or 0, radius, index_rows)
-        compared = lookup_join(candidates if weighted.fits_broadcast else store(candidates), weighted, "item")
+        candidates = store(_candidates(docs, index, items.totals["longest"] or 0, radius, index_rows))
+        compared = lookup_join(candidates, shingles, "item")
         similar = with_costly_columns(compared, score=score).where(F.col("score") >= similarity)
         return store(similar.select("doc", "item", "first_word", "n_words", "distance", "score")).frame
 
