@@ -59,7 +59,7 @@ def find_contamination(
     ``similarity``. A shingle weighs less the more items share it, so a common prompt alone is no match.
 
     The index is broadcast, in parts of about ``index_rows`` rows with one pass over the documents
-    for each. By default a part holds some 30,000 items of 40 words. The matches do not depend on it.
+    for each. By default a part holds some 25,000 items of 40 words. The matches do not depend on it.
 
     Texts that are null or have no words match nothing. A text shorter than a shingle is one shingle.
     Items with the same words each get the match, and repeated rows add none. Other columns are ignored.
