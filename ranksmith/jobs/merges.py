@@ -19,7 +19,8 @@ from ranksmith.operators.graph.links import LinkGraph
 from ranksmith.operators.text.terms import marked_word_count
 from ranksmith.operators.text.tfidf import Vocabulary
 from ranksmith.runtime.scratch import measure
-from ranksmith.sources.versioned import KeyedTable, VersionedTable
+from ranksmith.sources.patched import KeyedTable
+from ranksmith.sources.versioned import VersionedTable
 
 
 class MergedTable(ABC):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ranksmith.runtime.locations import Location
 from ranksmith.sources.versioned import VersionedTable
 
 _FAN_IN = 8
@@ -15,7 +16,8 @@ class LogTable(VersionedTable):
     """A log in which every 8 versions are also stored as one folder, every 64 as one, and so on.
 
     Reading it takes at most seven folders of each size. Merged folders are sorted by ``order``, so
-    that a lookup skips most of them.
+    that a lookup skips most of them. Eight versions after a merge, the folders that it replaced
+    are removed if this very object wrote them.
     """
 
     def __init__(self, spark: SparkSession, path: str, order: Sequence[str]):
@@ -29,17 +31,32 @@ class LogTable(VersionedTable):
         if _span(version) > 1:
             parts = self._scan(self._cover(after=version - _span(version), before=version + 1))
             self._merged.commit(parts.orderBy(*self._order), version)
+            recent = version - _FAN_IN + 1
+            self.discard_own(recent, needed=self._cover(-1, recent))
 
     def read_all(self, before: int | None = None) -> DataFrame:
-        return self._scan(self._cover(-1, before))
+        return self.read_since(-1, before)
+
+    def read_since(self, after: int, before: int | None = None) -> DataFrame:
+        """The versions between ``after`` and ``before``, with any earlier ones that share a merged folder with them."""
+        return self._scan(self._cover(after, before))
+
+    def size_since(self, after: int) -> int:
+        """The bytes that :meth:`read_since` has to read."""
+        return sum(Location(self._spark, folder).size() for folder in self._cover(after, None))
+
+    def discard_own(self, before: int, needed: Collection[str] = ()) -> None:
+        super().discard_own(before, needed)
+        self._merged.discard_own(before, needed)
 
     def _cover(self, after: int, before: int | None) -> list[str]:
         """The fewest folders that hold each version between ``after`` and ``before`` once."""
-        single, merged = self._folders(before), self._merged._folders(before)
-        folders, uncovered = [], max(single, default=after)
-        for version in sorted(single, reverse=True):
+        merged = self._merged._folders(before)
+        widest = self._folders(before) | merged
+        folders, uncovered = [], max(widest, default=after)
+        for version in sorted(widest, reverse=True):
             if after < version <= uncovered:
-                folders.append(merged.get(version, single[version]))
+                folders.append(widest[version])
                 uncovered = version - (_span(version) if version in merged else 1)
         return folders
 

@@ -8,19 +8,13 @@ does nothing. Each table expects one writer at a time.
 from __future__ import annotations
 
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranksmith.errors import MissingTableError
-from ranksmith.operators.common.joins import lookup_join
 from ranksmith.runtime.locations import SUCCESS_MARKER, Location, OwnFolder
-from ranksmith.runtime.scratch import checkpoint, measure
-from ranksmith.sources.index_store import narrow_to
 
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 
@@ -67,10 +61,15 @@ class VersionedTable:
         """The rows of all complete versions together, or of those below ``before``."""
         return self._scan(list(self._folders(before).values()))
 
-    def discard_own(self, before: int) -> None:
-        """Remove the versions below ``before`` that this very object wrote."""
-        for version in [version for version in self._written if version < before]:
-            self._written.pop(version).remove()
+    def size(self, version: int) -> int:
+        """The bytes that a complete version takes."""
+        return Location(self._spark, self._folders()[version]).size()
+
+    def discard_own(self, before: int, needed: Collection[str] = ()) -> None:
+        """Remove the versions below ``before`` that this very object wrote, except the ``needed`` folders."""
+        for version, folder in list(self._written.items()):
+            if version < before and str(folder) not in needed:
+                self._written.pop(version).remove()
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
         found: dict[int, str] = {}
@@ -87,103 +86,3 @@ class VersionedTable:
         if self._schema is None:
             self._schema = self._spark.read.parquet(folders[0]).schema
         return self._spark.read.schema(self._schema).parquet(*folders)
-
-
-class PatchedTable(ABC):
-    """A large table kept as a snapshot and the patches since, so that a change costs only its own size.
-
-    After ``patch_limit`` patches they are folded into a new snapshot, which bounds the cost of reading.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], patch_limit: int = 16):
-        self._keys = list(keys)
-        self._patch_limit = patch_limit
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots")
-        self._patches = VersionedTable(spark, f"{path}/patches")
-
-    def latest(self) -> int | None:
-        """The number of the last complete commit; None for a table that was never written."""
-        return max([*self._snapshots.versions(), *self._patches.versions()], default=None)
-
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Apply ``rows`` as ``version``, by default the next one, unless the table has got that far."""
-        latest = self.latest()
-        if latest is None:
-            self._snapshots.commit(self._laid_out(rows), version)
-            return
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            return
-        self._patches.commit(rows, version)
-        if len(self._open_patches()) >= self._patch_limit:
-            previous = self._snapshots.latest()
-            self._snapshots.commit(self._laid_out(self.read()), version)
-            # Readers may still be using the previous snapshot and its patches, but nothing older.
-            self._snapshots.discard_own(before=previous)
-            self._patches.discard_own(before=previous)
-
-    @abstractmethod
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before version ``before`` was applied."""
-
-    def unfolded(self, before: int | None = None) -> DataFrame:
-        """The rows of the snapshot and of all later patches; ``_patch`` is null for the snapshot."""
-        snapshot = self._snapshots.read(before).withColumn("_patch", F.lit(None).cast("long"))
-        return reduce(DataFrame.unionByName, map(self._patch, self._open_patches(before)), snapshot)
-
-    def _laid_out(self, snapshot: DataFrame) -> DataFrame:
-        return snapshot
-
-    def _patch(self, version: int) -> DataFrame:
-        return self._patches.read(before=version + 1).withColumn("_patch", F.lit(version).cast("long"))
-
-    def _open_patches(self, before: int | None = None) -> list[int]:
-        folded = self._snapshots.latest(before)
-        return [version for version in self._patches.versions(before) if version > folded]
-
-
-class KeyedTable(PatchedTable):
-    """A table in which a commit replaces all rows of each key that it mentions. Keys are never null."""
-
-    def read(self, before: int | None = None) -> DataFrame:
-        rows = self.unfolded(before)
-        if not self._open_patches(before):
-            return rows.drop("_patch")
-        patched = rows.where(F.col("_patch").isNotNull())
-        newest = patched.groupBy(*self._keys).agg(F.max("_patch").alias("_newest"))
-        return (
-            lookup_join(rows, newest, self._keys, "left")
-            .where(F.col("_patch").eqNullSafe(F.col("_newest")))
-            .select(*rows.drop("_patch").columns)
-        )
-
-    def difference(self, version: int) -> DataFrame:
-        """What patch ``version`` did: its own rows with ``sign`` 1, and the rows it replaced with -1."""
-        rows = self.unfolded(before=version).unionByName(self._patch(version))
-        patch = F.col("_patch")
-        touched = measure(
-            rows.where(patch.isNotNull())
-            .groupBy(*self._keys)
-            .agg(F.max(patch).alias("_newest"), F.max(F.when(patch < version, patch)).alias("_replaced"))
-            .where(F.col("_newest") == version)
-        )
-        sign = F.when(patch == version, 1).when(patch.eqNullSafe(F.col("_replaced")), -1)
-        return (
-            lookup_join(narrow_to(rows, touched, self._keys[0]), touched, self._keys)
-            .select(*rows.drop("_patch").columns, sign.alias("sign"))
-            .where(F.col("sign").isNotNull())
-        )
-
-    def _laid_out(self, snapshot: DataFrame) -> DataFrame:
-        """In key order, so that a small patch reads only the parts of the snapshot that it touches."""
-        return checkpoint(snapshot).orderBy(*self._keys)
-
-
-class CounterTable(PatchedTable):
-    """A table of counts to which a commit adds. Counts may be negative; a key at zero has no row."""
-
-    def read(self, before: int | None = None) -> DataFrame:
-        rows = self.unfolded(before).drop("_patch")
-        counters = [name for name in rows.columns if name not in self._keys]
-        totals = rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in counters))
-        return totals.where(reduce(lambda found, name: found | (F.col(name) != 0), counters, F.lit(False)))

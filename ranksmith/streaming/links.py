@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksmith.jobs.merges import LinkTable
-from ranksmith.sources.versioned import CounterTable
+from ranksmith.sources.patched import CounterTable
 from ranksmith.streaming.job import StreamJob
 
 

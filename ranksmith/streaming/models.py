@@ -22,7 +22,8 @@ from ranksmith.operators.classification.features import LABELS, sum_by_category,
 from ranksmith.operators.regression.factors import merge_factors, partial_factors, solve_factors
 from ranksmith.operators.regression.least_squares import design_rows, term_name
 from ranksmith.sources.model_store import load_bayes_model
-from ranksmith.sources.versioned import CounterTable, VersionedTable
+from ranksmith.sources.patched import CounterTable
+from ranksmith.sources.versioned import VersionedTable
 from ranksmith.streaming.job import StreamJob
 
 # A running job keeps this many of its models, so that a slow reader does not lose its version.

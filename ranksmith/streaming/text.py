@@ -15,7 +15,7 @@ from ranksmith.operators.text.tfidf import Vocabulary
 from ranksmith.runtime.scratch import checkpoint, measure
 from ranksmith.sources.index_store import narrow_to
 from ranksmith.sources.logs import LogTable
-from ranksmith.sources.versioned import CounterTable
+from ranksmith.sources.patched import CounterTable
 from ranksmith.streaming.job import StreamJob
 
 

@@ -16,8 +16,9 @@ from ranksmith.sources.keyed_text import write_keyed_text
 from ranksmith.sources.line_files import write_line_files
 from ranksmith.sources.logs import LogTable
 from ranksmith.sources.output_folder import publish_table, publishing
+from ranksmith.sources.patched import CounterTable, KeyedTable
 from ranksmith.sources.text_files import DECOMPRESS_SETTING, read_corpus, read_document_lines
-from ranksmith.sources.versioned import CounterTable, KeyedTable, VersionedTable
+from ranksmith.sources.versioned import VersionedTable
 from tests.support import as_dict, assert_same_rows, frame, output_lines, plan_of, rows_of, write_files
 
 LINES = "name string, line_no bigint, line string"
@@ -189,3 +190,31 @@ def test_a_log_is_read_from_few_folders_over_many_batches_and_restarts(spark, tm
     assert sorted(rows_of(log.read_all())) == [(version,) for version in range(1, 43)]
     assert len({Path(file).parent for file in log.read_all().inputFiles()}) == 7
     assert log.read_all(before=16).count() == 15
+
+
+def test_small_patches_leave_a_large_snapshot_alone_until_they_add_up(spark, tmp_path):
+    def rows(start, end, value):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", f"CAST({value} AS string) AS value")
+
+    table, snapshots = KeyedTable(spark, str(tmp_path), ["id"]), VersionedTable(spark, str(tmp_path / "snapshots"))
+    table.commit(rows(0, 50_000, "xxhash64(id)"))
+    for version in range(1, 26):
+        table.commit(rows(version % 20, version % 20 + 1, version))
+    assert snapshots.versions() == [0]
+    assert len({Path(file).parent for file in table.unfolded().inputFiles()}) == 5
+    assert len(list(tmp_path.glob("patches/v*"))) == 9
+    assert_same_rows(table.difference(25), [(5, "5", -1), (5, "25", 1)])
+    newest = {version % 20: str(version) for version in range(1, 26)}
+    assert as_dict(table.read().where("id < 20")) == newest
+
+    table.commit(rows(30_000, 60_000, "xxhash64(-id)"))
+    assert snapshots.versions() == [0, 26] and table.read().count() == 60_000
+    assert as_dict(table.read().where("id < 20")) == newest
+
+
+def test_folded_counts_are_not_added_again_from_a_merged_folder(spark, tmp_path):
+    table = CounterTable(spark, str(tmp_path), ["id"], patch_limit=5)
+    for _ in range(10):
+        table.commit(spark.range(1, numPartitions=1).selectExpr("id", "1L AS n"))
+    assert any("/merged/" in file for file in table.unfolded().inputFiles())
+    assert [as_dict(table.read(before)) for before in (8, 9, None)] == [{0: 8}, {0: 9}, {0: 10}]
