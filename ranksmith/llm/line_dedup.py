@@ -8,6 +8,9 @@ A stock line can be the fingerprint of a third of the corpus, so matches are not
 pair. All positions of a fingerprint are extended at once: those that still agree stay together,
 and the earliest of them is the original. Overlapping matches then chain into runs. That deletes
 exactly the lines that extending every pair would, with work in proportion to the positions.
+
+A passage may also start and end inside a line, so that its whole lines are too short to count alone.
+Every short line is therefore fingerprinted with the words on either side, and extended word by word.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from ranksmith.runtime.scratch import Measured, clears_checkpoints
 
 @dataclass(frozen=True)
 class RunLength:
-    """A run counts if it has this many ``lines``, or fewer lines that hold this many ``words``."""
+    """A run counts if it has this many ``lines``, or this many ``words`` with the equal words that adjoin it."""
 
     lines: int = 3
     words: int = 50
@@ -45,7 +48,8 @@ def delete_repeated_runs(docs: DataFrame, shortest: RunLength = RunLength()) ->
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at LF and
     are compared by hash, without the white space around them. Blank lines do not interrupt a run, and
-    go with it if they lie inside. All else stays byte for byte.
+    go with it if they lie inside. Equal words before and after a run count towards its length, but only
+    whole equal lines are deleted. All else stays byte for byte.
 
     Every row is returned, with ``n_deleted_lines`` and with ``deleted_runs``: the ``first_line`` and
     ``last_line``, from 0, of each deleted stretch. A null text stays null, and a text that is one
@@ -74,7 +78,10 @@ def _shortened(docs: DataFrame, shortest: RunLength) -> DataFrame:
     outlines = store(docs.select(document_key(), F.inline(F.array(_outline(or_empty("text"))))))
     lines = outlines.frame.select("doc", F.arrays_zip("hash", "check", "words", "number").alias("lines"))
     matches = store(_extend(lines.join(_shared_fingerprints(lines, shortest), "doc"), shortest))
-    joined = lookup_join(outlines.like(packed(docs, document_key())), store(_later_lines(matches)), "doc", "left")
+    in_runs = store(_line_numbers(_later_lines(matches)))
+    in_passages = _passage_lines(outlines.like(docs.select(document_key(), "text")), in_runs, shortest.words)
+    deleted = store(_line_numbers(in_runs.frame.union(in_passages)))
+    joined = lookup_join(outlines.like(packed(docs, document_key())), deleted, "doc", "left")
     rest = bind(F.split("row.text", "\n"), lambda all_lines: _without(all_lines, F.col("deleted")))
     return with_costly_columns(joined, text=F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(rest))
 
@@ -93,7 +100,11 @@ def _outline(text: Column) -> Column:
 
         return bind(F.filter(positions(F.size(lines)), lambda at: lines[at] != ""), of)
 
-    return bind(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE))), describe)
+    return bind(_trimmed_lines(text), describe)
+
+
+def _trimmed_lines(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def _winnow(lines: Column, shortest: RunLength) -> Column:
@@ -142,13 +153,113 @@ def _extend(anchored: DataFrame, shortest: RunLength) -> DataFrame:
     return anchored.select("doc", F.inline(F.flatten(F.transform("anchors", extensions))))
 
 
+@clears_checkpoints
+def _passage_lines(texts: Measured, settled: Measured, length: int) -> DataFrame:
+    """``(doc, deleted)`` for the short pieces that repeat inside a passage of ``length`` equal words.
+
+    A fingerprint whose later lines are all ``settled`` as deleted is not extended, which spares whole copies.
+    """
+    halves = store(_halves(_short_pieces(texts.frame, length), length))
+    gone = settled.frame.select("doc", F.explode("deleted").alias("first"))
+    undecided = _later(halves, "fingerprint").join(gone, ["doc", "first"], "left_anti")
+    wanted = lookup_join(halves, store(undecided.select("fingerprint").distinct()), "fingerprint", "left_semi")
+    anchored = lookup_join(texts, store(wanted.groupBy("doc").agg(F.collect_set("at").alias("anchors"))), "doc")
+    return _later_lines(store(_extend_by_words(_short_pieces(anchored, length), length)))
+
+
+def _short_pieces(texts: DataFrame, length: int) -> DataFrame:
+    """Replace ``text`` by its ``words`` and its ``pieces`` of under ``length`` words.
+
+    A piece is a line, or the blank lines between two, which repeat where both of those do. It has a ``hash``,
+    the ``first`` and ``last`` line to delete, and the ``start`` and ``end`` of its words.
+    """
+    text, lines, offsets = or_empty("text"), F.col("lines"), F.col("offsets")
+
+    def words_and_offsets(tokens: Column) -> Column:
+        breaks = F.filter(positions(F.size(tokens)), lambda at: tokens[at] == "\n")
+        return F.array(F.struct(F.array_remove(tokens, "\n"), F.transform(breaks, lambda at, number: at - number)))
+
+    def piece(top: Column, bottom: Column, inset: int) -> Column:
+        return F.struct(
+            F.xxhash64(F.lit(inset), lines[top], lines[bottom]).alias("hash"),
+            (top + inset).alias("first"),
+            (bottom - inset).alias("last"),
+            offsets[top].alias("start"),
+            offsets[bottom + 1].alias("end"),
+        )
+
+    def pieces(numbers: Column) -> Column:
+        def gap(top: Column, at: Column) -> Column:
+            return F.when(F.get(numbers, at + 1) > top + 1, piece(top, F.get(numbers, at + 1), 1))
+
+        every = F.concat(F.transform(numbers, lambda number: piece(number, number, 0)), F.transform(numbers, gap))
+        return F.filter(every, lambda one: one["end"] - one["start"] < length)
+
+    tokens = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(rf"{WORD}|\n"), 0)
+    worded = texts.select("*", F.inline(bind(tokens, words_and_offsets)).alias("words", "offsets"))
+    split = with_costly_columns(worded, lines=_trimmed_lines(text))
+    filled = F.filter(positions(F.size(lines)), lambda at: lines[at] != "")
+    return with_costly_columns(split, pieces=bind(filled, pieces)).drop("text", "lines", "offsets")
+
+
+def _halves(pieced: DataFrame, length: int) -> DataFrame:
+    """``(doc, at, first, fingerprint)`` for each piece with half of the words it lacks, taken before it or after it.
+
+    However a passage of ``length`` words lies around a piece, it holds one of the two.
+    """
+    words = F.col("words")
+
+    def both_sides(piece: Column, at: Column) -> Column:
+        half = F.shiftright(length - piece["end"] + piece["start"] + 1, 1)
+        sides = [
+            F.when(
+                start.between(0, F.size(words) - half),
+                F.xxhash64(piece["hash"], F.lit(side), F.slice(words, start + 1, half)),
+            )
+            for side, start in enumerate([piece["start"] - half, piece["end"]])
+        ]
+        return F.struct(at.alias("at"), piece["first"].alias("first"), F.array_compact(F.array(*sides)).alias("sides"))
+
+    each = pieced.select("doc", F.inline(F.transform("pieces", both_sides)))
+    return each.select("doc", "at", "first", F.explode("sides").alias("fingerprint"))
+
+
+def _extend_by_words(anchored: DataFrame, length: int) -> DataFrame:
+    """``(fingerprint, extension, doc, first, last)`` for each way to grow an anchored piece to ``length`` words."""
+    words = F.col("words")
+
+    def extensions(piece: Column) -> Column:
+        earliest, latest = F.greatest(piece["end"] - length, F.lit(0)), F.least(piece["start"], F.size(words) - length)
+        return F.transform(
+            F.transform(positions(latest - earliest + 1), lambda shift: earliest + shift),
+            lambda start: F.struct(
+                piece["hash"].alias("fingerprint"),
+                F.xxhash64(piece["start"] - start, F.slice(words, start + 1, length)).alias("extension"),
+                piece["first"].alias("first"),
+                piece["last"].alias("last"),
+            ),
+        )
+
+    grown = F.transform("anchors", lambda at: extensions(F.col("pieces")[at]))
+    return anchored.select("doc", F.inline(F.flatten(grown)))
+
+
+def _later(places: Measured, *kind: str) -> DataFrame:
+    """The ``places`` that are not the earliest of their ``kind``."""
+    place = F.struct("doc", "first")
+    kinds = places.frame.groupBy(*kind).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    return lookup_join(places, store(kinds.where(F.col("n") > 1).drop("n")), kind).where(place > F.col("earliest"))
+
+
 def _later_lines(matches: Measured) -> DataFrame:
-    """``(doc, deleted)``: the sorted numbers of the lines in any match but the earliest of its kind."""
-    kind, place = ["fingerprint", "extension"], F.struct("doc", "first")
-    kinds = matches.frame.groupBy(*kind).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    later = lookup_join(matches, store(kinds.where(F.col("n") > 1).drop("n")), kind).where(place > F.col("earliest"))
-    numbers = F.flatten(F.collect_set(F.sequence("first", "last")))
-    return later.groupBy("doc").agg(F.sort_array(F.array_distinct(numbers)).alias("deleted"))
+    """``(doc, deleted)``: the numbers of the lines in each match but the earliest of its kind."""
+    return _later(matches, "fingerprint", "extension").select("doc", F.sequence("first", "last").alias("deleted"))
+
+
+def _line_numbers(deletions: DataFrame) -> DataFrame:
+    """One row ``(doc, deleted)`` per document, with its numbers sorted and distinct."""
+    numbers = F.flatten(F.collect_set("deleted"))
+    return deletions.groupBy("doc").agg(F.sort_array(F.array_distinct(numbers)).alias("deleted"))
 
 
 def _without(lines: Column, numbers: Column) -> Column:

@@ -10,6 +10,16 @@ from tests.llm.support import documents, records, table_records, with_clashes, w
 from tests.support import as_dict, assert_same_rows, frame, plan_of, watching_checkpoints
 
 
+def equal_words(one, here, other, there):
+    """The length of the longest equal passage through word ``here`` of ``one`` and word ``there`` of ``other``."""
+    before = after = 0
+    while before < min(here, there) and one[here - before - 1] == other[there - before - 1]:
+        before += 1
+    while after < min(len(one) - here, len(other) - there) and one[here + after] == other[there + after]:
+        after += 1
+    return before + after
+
+
 def extend_every_pair(texts, shortest):
     """Brute force: match each line with every earlier equal one, and extend the match as far as it goes."""
     seen, result = defaultdict(list), {}
@@ -17,14 +27,16 @@ def extend_every_pair(texts, shortest):
         lines = text.split("\n")
         numbers = [number for number, line in enumerate(lines) if words(line)]
         own, doomed = [lines[number].strip(" \t\r\x0b\x0c") for number in numbers], set()
+        own_words, offset = words(text), 0
         for start, line in enumerate(own):
-            for other, at in seen[line]:
+            for other, at, *in_words in seen[line]:
                 length = 1
                 while length < min(len(own) - start, len(other) - at) and own[start + length] == other[at + length]:
                     length += 1
-                if length >= shortest.lines or len(words(" ".join(own[start : start + length]))) >= shortest.words:
+                if length >= shortest.lines or equal_words(own_words, offset, *in_words) >= shortest.words:
                     doomed.update(range(numbers[start], numbers[start + length - 1] + 1))
-            seen[line].append((own, start))
+            seen[line].append((own, start, own_words, offset))
+            offset += len(words(line))
         result[key] = "\n".join(line for number, line in enumerate(lines) if number not in doomed)
     return result
 
@@ -39,6 +51,19 @@ def test_deletions_equal_extending_every_pair_amid_stock_lines(spark, shortest,
     assert as_dict(result.select("doc_id", "text")) == extend_every_pair(texts, shortest)
 
 
+def test_whole_lines_go_from_a_passage_that_starts_and_ends_mid_line(spark):
+    # The words that a made-up passage has on each of its lines, of which the first and the last are partial.
+    layouts = [(20, 20, 20), (15, 15, 0, 15, 15), (48, 1, 1), (0, 1, 49), (25, 1, 24), (24, 1, 24), (0, 49, 0)]
+    texts, expected = {}, {}
+    for key, layout in enumerate(layouts):
+        lines = [" ".join(f"p{key}-{number}-{at}" for at in range(size)) for number, size in enumerate(layout)]
+        passage, ends = "\n".join(lines), f"{lines[0]}\n{lines[-1]}"
+        texts[key] = expected[key] = f"original {passage} original"
+        texts[100 + key] = f"copy {passage} copy"
+        expected[100 + key] = f"copy {ends if sum(layout) >= 50 else passage} copy"
+    assert as_dict(drop_repeated_text(documents(spark, texts.items()))) == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     passage = " ".join(f"p{number}" for number in range(50))
     long_text = "\n".join(f"row {number}" for number in range(30_000))
