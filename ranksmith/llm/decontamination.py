@@ -6,6 +6,9 @@ differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of one
 and every such variant is looked up, so no fingerprint within the radius is missed. Each
 candidate is then judged by its exact weighted-shingle similarity to the whole item.
 
+A few edits can move every window beyond the radius. So each item's heaviest shingles are looked up
+too, so many that a passage with none of them cannot be similar enough. No match is thus missed.
+
 Documents are matched where they are read. Only candidates are stored and shuffled.
 """
 
@@ -16,7 +19,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranksmith.llm.expressions import bind, or_empty, positions, total
@@ -40,6 +43,9 @@ _SEGMENT_WORDS = 2**14
 # An item's windows stay in one part of the index, up to this many at a time.
 _WINDOWS_TOGETHER = 1024
 
+# Scores are rounded to nine decimals, so bounds on them leave this much room.
+_ROUNDING = 1e-9
+
 
 @clears_checkpoints
 def find_contamination(
@@ -54,9 +60,10 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
     so case, punctuation and line breaks hide nothing. A passage is ``n_words`` from ``first_word``,
-    counted from 0: as many as the item has, unless the document ends first. It matches if one of its
-    windows is within the Hamming ``radius`` of the item's and their shingles reach the weighted Jaccard
-    ``similarity``. A shingle weighs less the more items share it, so a common prompt alone is no match.
+    counted from 0: as many as the item has, unless the document ends first. It matches if their shingles
+    reach the weighted Jaccard ``similarity``. A shingle weighs less the more items share it, so a common
+    prompt alone is no match. ``distance`` is the Hamming distance of their closest windows, and null if
+    that is beyond the ``radius``. At a ``similarity`` of 0 the radius alone decides what matches.
 
     The index is broadcast, in parts of about ``index_rows`` rows with one pass over the documents
     for each. By default a part holds some 25,000 items of 40 words. The matches do not depend on it.
@@ -67,17 +74,28 @@ def find_contamination(
     worded = benchmark.select("item_id", _word_hashes("text").alias("words")).where(F.size("words") > 0)
     named = worded.withColumn("item", F.xxhash64("words"))
     items = store(named.drop("item_id").dropDuplicates(["item"]), longest=F.max(F.size("words")))
-    shingles = _weighted_shingles(items, shingle_words)
+    shingles, longest = _weighted_shingles(items, shingle_words), items.totals["longest"] or 0
     score = bind(_shingles(F.col("passage"), shingle_words), lambda own: _weighted_jaccard(own, items.rows, similarity))
 
-    @clears_checkpoints
-    def verified(index: Measured) -> DataFrame:
-        candidates = store(_candidates(docs, index, items.totals["longest"] or 0, radius, index_rows))
-        compared = lookup_join(candidates, shingles, "item")
+    def verified(compared: DataFrame) -> DataFrame:
         similar = with_costly_columns(compared, score=score).where(F.col("score") >= similarity)
         return store(similar.select("doc", "item", "first_word", "n_words", "distance", "score")).frame
 
-    found = reduce(DataFrame.union, map(verified, _index_parts(items, index_rows)))
+    @clears_checkpoints
+    def by_windows(index: Measured) -> DataFrame:
+        return verified(lookup_join(store(_candidates(docs, index, longest, radius, index_rows)), shingles, "item"))
+
+    @clears_checkpoints
+    def by_shingles(index: Measured) -> DataFrame:
+        regions = lookup_join(store(_regions(docs, index, longest, shingle_words)), shingles, "item")
+        return verified(_passages(regions, shingle_words, similarity))
+
+    windows = _item_windows(items.frame).withColumn("key", F.explode(_block_keys()))
+    parts = list(map(by_windows, _index_parts(windows, index_rows, F.floor(F.col("offset") / _WINDOWS_TOGETHER))))
+    if similarity > 0:
+        keys = _key_shingles(items, shingles, shingle_words, similarity)
+        parts += map(by_shingles, _index_parts(keys, index_rows, F.col("shingle")))
+    found = reduce(DataFrame.union, parts)
     by_passage = found.groupBy("doc", "item", "first_word", "n_words")
     matches = store(by_passage.agg(F.min("distance").alias("distance"), F.max("score").alias("similarity")))
     identified = lookup_join(matches, store(named.select("item", "item_id").distinct()), "item")
@@ -105,11 +123,11 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return without_documents(docs, matches.select("doc").distinct())
 
 
-def _index_parts(items: Measured, index_rows: int) -> Iterator[Measured]:
-    """A row for each block ``key`` of each window of the ``items``, in parts of about ``index_rows`` rows."""
-    index = store(_item_windows(items.frame).withColumn("key", F.explode(_block_keys())))
+def _index_parts(entries: DataFrame, index_rows: int, together: Column) -> Iterator[Measured]:
+    """The ``entries`` in parts of about ``index_rows`` rows. Those equal in ``item`` and ``together`` share a part."""
+    index = store(entries)
     parts = max(1, math.ceil(index.rows / index_rows))
-    part = F.pmod(F.xxhash64("item", F.floor(F.col("offset") / _WINDOWS_TOGETHER)), F.lit(parts))
+    part = F.pmod(F.xxhash64("item", together), F.lit(parts))
     for number in range(parts):
         yield index if parts == 1 else store(index.frame.where(part == number))
 
@@ -148,6 +166,54 @@ def _candidates(docs: DataFrame, index: Measured, longest_item: int, radius: int
     )
 
 
+def _key_shingles(items: Measured, shingles: Measured, length: int, similarity: float) -> DataFrame:
+    """``(item, shingle, n_words)`` for all but an item's lightest shingles, which fall short of the ``similarity``.
+
+    An item shorter than a shingle needs none: it matches only unchanged, and then its windows are equal.
+    """
+    each = shingles.frame.select("item", F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight"))
+    by_item = Window.partitionBy("item")
+    share = F.sum("weight").over(by_item.orderBy("weight", "shingle")) / F.sum("weight").over(by_item)
+    keys = each.withColumn("share", share).where(F.col("share") >= similarity - _ROUNDING).select("item", "shingle")
+    sizes = items.frame.select("item", F.size("words").alias("n_words"))
+    return keys.join(sizes.where(F.col("n_words") >= length), "item")
+
+
+def _regions(docs: DataFrame, index: Measured, longest_item: int, length: int) -> DataFrame:
+    """``(doc, item, n_words, earliest, latest, region)`` around the shingles of ``docs`` that are in the ``index``.
+
+    The passages that hold one start from word ``earliest`` to word ``latest``, and ``region`` has all their words.
+    """
+    step, n_words, base = max(_SEGMENT_WORDS, longest_item), F.col("n_words"), F.col("base")
+    placed = _segments(docs, step, longest_item).withColumn("at", F.explode(positions(F.size("words") - length + 1)))
+    probes = placed.withColumn("shingle", F.xxhash64(F.slice("words", F.col("at") + 1, length)))
+    # Hits in one stretch of the item's length share a region.
+    stretch = F.col("at") - F.col("at") % n_words
+    earliest = F.greatest(stretch + length - n_words, F.when(base > 0, 0))
+    latest = F.least(stretch + n_words - 1, F.size("words") - length, F.lit(step - 1))
+    first = F.greatest(earliest, F.lit(0))
+    hits = probes.join(F.broadcast(index.frame), "shingle").where(earliest <= latest)
+    return hits.select(
+        "doc",
+        "item",
+        "n_words",
+        (base + earliest).alias("earliest"),
+        (base + latest).alias("latest"),
+        F.slice("words", first + 1, latest + n_words - first).alias("region"),
+    ).distinct()
+
+
+def _passages(regions: DataFrame, length: int, similarity: float) -> DataFrame:
+    """A candidate for every start in the ``regions`` that hold enough of their item's ``shingles`` for a match."""
+    n_shared = F.size(F.array_intersect("shingles", _shingles(F.col("region"), length)))
+    at_best = n_shared * F.array_max("weights") / total(F.col("weights"), lambda weight: weight, "double")
+    starts = F.when(at_best >= similarity - _ROUNDING, F.sequence("earliest", "latest"))
+    origin, first = F.greatest("earliest", F.lit(0)), F.greatest("start", F.lit(0))
+    passage = F.slice("region", first - origin + 1, F.col("start") + F.col("n_words") - first)
+    placed = regions.withColumn("start", F.explode(starts)).withColumns({"first_word": first, "passage": passage})
+    return placed.withColumns({"n_words": F.size("passage"), "distance": F.lit(None).cast("int")})
+
+
 def _with_variants(keyed: DataFrame, flips: Sequence[int]) -> DataFrame:
     return keyed.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", F.expr("key ^ flip")).drop("flip")
 

@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +14,45 @@ from tests.support import as_dict, assert_same_rows, frame, rows_of, watching_ch
 ITEMS = "item_id bigint, text string"
 
 
+def verify_every_passage(texts, items):
+    """Brute force: ``(document, item, first_word, n_words)`` wherever the weighted similarity reaches 0.8."""
+
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def weight(some):
+        return sum(math.log1p(len(items) / holders.get(shingle, 1)) for shingle in some)
+
+    holders, found = Counter(shingle for item in items for shingle in shingles(item)), set()
+    for number, item in enumerate(items):
+        wanted = shingles(item)
+        for key, text in enumerate(texts):
+            for start in range(1 - len(item), len(text)) if wanted & shingles(text) else []:
+                passage = text[max(start, 0) : start + len(item)]
+                own = shingles(passage)
+                if own & wanted and round(weight(own & wanted) / weight(own | wanted), 9) >= 0.8:
+                    found.add((key, number, max(start, 0), len(passage)))
+    return found
+
+
+def test_edited_items_are_found_wherever_brute_force_finds_them(spark):
+    # Made-up items, quoted with words deliberately replaced, added or left out.
+    generator = random.Random(7)
+    edits = [(50, 1, 1), (60, 2, 2), (80, 4, 4), (70, 0, 2), (70, 2, 0)]
+    prompt = random_words(generator, 6)
+    items, texts = [prompt + random_words(generator, size - len(prompt)) for size, _, _ in edits], []
+    for item, (size, taken, given) in zip(items, edits, strict=True):
+        for first in [*range(60), 2**14 - 20, 2**14]:
+            at = generator.randrange(size - taken + 1)
+            edited = item[:at] + random_words(generator, given) + item[at + taken :]
+            texts.append(random_words(generator, first) + edited + random_words(generator, first % 9))
+        texts += [item[7:], item[:-7], item[3:-3], item[: size // 2]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, frame(spark, ITEMS, list(enumerate(map(" ".join, items)))))
+    passages = rows_of(found.select("doc.id", "item_id", "first_word", "n_words"))
+    assert sorted(passages) == sorted(verify_every_passage(texts, items))
+
+
 @pytest.mark.parametrize("index_rows", [9000, 600])
 def test_items_of_every_length_are_found_wherever_they_stand(spark, index_rows):
     generator = random.Random(4)
