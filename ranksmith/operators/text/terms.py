@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.functions.text import cased_terms, log_frequency, lowered_terms
 from ranksmith.operators.common.columns import with_costly_columns
 from ranksmith.operators.common.joins import lookup_join
+from ranksmith.runtime.limits import COUNTING_BYTES, file_bytes
 from ranksmith.runtime.scratch import Measured, measure
 
 # No term is empty, so the empty string can stand for a document itself among its terms.
 MARKER = ""
 
+# Neither a corpus nor a document is worth dividing until it has more than this many tasks' worth of text.
+_LARGE_TASKS = 4
+# A document outside the longest thousand holds less than a thousandth of the text.
+_MOST_LONG_DOCS = 1000
+
 
 def tokenize(docs: DataFrame, lowercase: bool = True) -> DataFrame:
     """Replace ``text`` by one row per term: ``pos``, from 0 within the input row, and ``term``."""
@@ -23,7 +32,7 @@ def tokenize(docs: DataFrame, lowercase: bool = True) -> DataFrame:
 
 def doc_word_count(docs: DataFrame, lowercase: bool = True) -> DataFrame:
     """``(term, doc, n)``: how often each document holds each term."""
-    return _count(tokenize(docs, lowercase).select("term", "doc"))
+    return _count_in_portions(docs.select("doc", "text"), lambda rows: tokenize(rows, lowercase).select("term", "doc"))
 
 
 def marked_word_count(docs: DataFrame, wanted: Measured | None = None) -> DataFrame:
@@ -37,14 +46,17 @@ def marked_word_count(docs: DataFrame, wanted: Measured | None = None) -> DataFr
     """
     kept = [column for column in docs.columns if column != "text"]
     terms = F.array_prepend(cased_terms(F.coalesce("text", F.lit(""))), MARKER)
-    tokens = docs.select(F.explode(terms).alias("term"), *kept).withColumn("term", F.lower("term"))
+
+    def tokens_of(rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode(terms).alias("term"), *kept).withColumn("term", F.lower("term"))
+
     if wanted is None:
-        return _count(tokens)
+        return _count_in_portions(docs, tokens_of)
     marker = docs.sparkSession.range(1, numPartitions=1).select(F.lit(MARKER))
     allowed = wanted.like(wanted.frame.select("term").union(marker))
     if allowed.fits_broadcast:
-        return _count(lookup_join(tokens, allowed, "term", "left_semi"))
-    return lookup_join(measure(_count(tokens)), allowed, "term", "left_semi")
+        return _count(lookup_join(tokens_of(docs), allowed, "term", "left_semi"))
+    return lookup_join(measure(_count_in_portions(docs, tokens_of)), allowed, "term", "left_semi")
 
 
 def marked_word_count_by_row(docs: DataFrame) -> DataFrame:
@@ -81,5 +93,24 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _count_in_portions(docs: DataFrame, tokens_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Count the tokens of ``docs`` in tasks whose number grows with the corpus, so that their memory does not.
+
+    Counts take many times the room of their text. So the text of a large corpus is dealt out by
+    document and its counts need no shuffle. Long documents are counted split by split and added up.
+    """
+    spark = docs.sparkSession
+    portion = COUNTING_BYTES.of(spark)
+    tasks = math.ceil(file_bytes(docs) / portion)
+    if tasks <= max(_LARGE_TASKS, spark.sparkContext.defaultParallelism) or docs.isStreaming:
+        return _count(tokens_of(docs))
+    key = [column for column in docs.columns if column != "text"]
+    sizes = docs.groupBy(F.xxhash64(*key).alias("key")).agg(F.sum(F.octet_length("text")).alias("size"))
+    longest = sizes.where(F.col("size") > _LARGE_TASKS * portion).orderBy(F.desc("size"), "key").take(_MOST_LONG_DOCS)
+    is_long = F.xxhash64(*key).isin([row.key for row in longest])
+    dealt = docs.where(~is_long).repartition(tasks, *key)
+    return _count(tokens_of(docs.where(is_long))).union(_count(tokens_of(dealt)))
+
+
 def _count(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(*tokens.columns).agg(F.count("*").alias("n"))
