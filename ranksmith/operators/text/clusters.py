@@ -29,7 +29,7 @@ def cluster_documents(
     and the same input gives the same clusters.
     """
     generations = Generations()
-    with cached(vectors.entries) as entries:
+    with cached(measure(vectors.entries.frame)) as entries:
         members, n_clusters = _seed(entries, k)
         if not n_clusters:
             return vectors.docs.named(members.frame.select("doc", "cluster", F.lit(1.0).alias("similarity")))

@@ -4,24 +4,28 @@ Nearly all documents share a common word, so the exact answer is quadratic. Inst
 lined up by keys that similar ones tend to share, the line is cut into small buckets, and all true
 cosines within a bucket are computed. The keys are signatures of whole vectors and, from the second
 round on, the neighbours found so far, so that neighbours of a neighbour meet. A common key fills
-many buckets, in a new order every round; nothing is cut off.
+many buckets, in a new order every round; nothing is cut off. A vector is sent to every one of its
+buckets in every round, so it travels packed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.operators.common.joins import lookup_join
+from ranksmith.operators.common.joins import join_back
 from ranksmith.operators.common.ordering import best_first, top_k, with_total_before
+from ranksmith.operators.text.packed import Unpacker, number_terms, pack
 from ranksmith.operators.text.vectors import DocumentVectors
+from ranksmith.runtime.limits import partitions_for
 from ranksmith.runtime.scratch import Generations, Measured, cached, measure
 from ranksmith.runtime.tasks import send_with_tasks
 
@@ -30,6 +34,22 @@ send_with_tasks(__name__)
 _BUCKET_DOCS = 64
 _SIGNATURES_PER_ROUND = 3
 _SLICE_BITS = 14
+_PIECES_AT_ONCE = 128
+
+
+@dataclass(frozen=True)
+class _Packed:
+    pieces: DataFrame
+    """``(doc, first, packed, length, bar)``. A cosine below ``bar`` is of no use to the document."""
+
+    unpacker: Unpacker
+
+    def to_improve(self, found: Measured | None, k: int) -> _Packed:
+        """Raise the bar of documents with ``k`` neighbours to what could tie with the worst at nine decimals."""
+        if found is None:
+            return self
+        bars = found.frame.groupBy("doc").agg(F.when(F.count("*") == k, F.min("cosine") - 2e-9).alias("bar"))
+        return replace(self, pieces=self.pieces.drop("bar").join(bars.hint("merge"), "doc", "left").fillna(0.0, "bar"))
 
 
 def similar_documents(vectors: DocumentVectors, k: int = 5, tolerance: float = 0.02) -> DataFrame:
@@ -38,11 +58,11 @@ def similar_documents(vectors: DocumentVectors, k: int = 5, tolerance: float = 0
     Rounds go on until one raises the sum of all documents' cosines by no more than the share ``tolerance``.
     """
     generations, found, earlier = Generations(), None, 0.0
-    with cached(vectors.entries) as entries:
+    with _by_document(vectors) as (entries, packed):
         for seed in count():
-            pairs = _compare(entries, _seats(_keys(entries.frame, found, seed), seed), k)
+            pairs = _compare(packed.to_improve(found, k), _seats(_keys(entries, found, seed), seed), k)
             known = pairs if found is None else pairs.unionByName(found.frame)
-            distinct = known.groupBy("doc", "neighbour").agg(F.max("cosine").alias("cosine"))
+            distinct = known.repartition("doc").groupBy("doc", "neighbour").agg(F.max("cosine").alias("cosine"))
             best = top_k(distinct, ["doc"], best_first("cosine", "neighbour"), k).drop("place")
             found = generations.save(best, total=F.coalesce(F.sum("cosine"), F.lit(0.0)))
             if found.totals["total"] - earlier <= (tolerance + 1e-12) * earlier:
@@ -52,6 +72,21 @@ def similar_documents(vectors: DocumentVectors, k: int = 5, tolerance: float = 0
     return vectors.docs.restore(best, "doc").select("doc", "place", "neighbour", "cosine")
 
 
+@contextmanager
+def _by_document(vectors: DocumentVectors) -> Iterator[tuple[DataFrame, _Packed]]:
+    """Unscaled ``(doc, term, weight)`` rows and the packed vectors, kept partitioned by document for all rounds."""
+    terms, lengths = number_terms(vectors), vectors.docs.table.frame.select("doc", "length")
+    # Packing sorts each partition, so they are kept smaller than usual.
+    partitions = partitions_for(lengths.sparkSession, 4 * vectors.counts.rows)
+    numbered = join_back(vectors.counts, terms, "term", "df").repartition(partitions, "doc")
+    pieces = pack(numbered).repartition(partitions, "doc").join(lengths.hint("merge"), "doc")
+    with cached(vectors.counts.like(numbered)), cached(vectors.counts.like(pieces)):
+        yield (
+            numbered.select("doc", "term", vectors.tfidf.alias("weight")),
+            _Packed(pieces.withColumn("bar", F.lit(0.0)), Unpacker.of(terms.frame, vectors.n_docs)),
+        )
+
+
 def _keys(entries: DataFrame, found: Measured | None, seed: int) -> DataFrame:
     """``(doc, key)``. A signature draws one term, each with its share of the vector's squared length.
 
@@ -68,51 +103,63 @@ def _keys(entries: DataFrame, found: Measured | None, seed: int) -> DataFrame:
 
 def _seats(keys: DataFrame, seed: int) -> Measured:
     """``(doc, seat)``, with equal keys on consecutive seats and no document twice in a bucket."""
-    drawn = measure(keys.withColumn("draw", F.xxhash64(F.lit(seed), "key", "doc"))).frame
+    drawn = measure(keys).frame.withColumn("draw", F.xxhash64(F.lit(seed), "key", "doc"))
     numbered = with_total_before(drawn, "seat", F.lit(1), [], ["key", "draw"], F.shiftright("key", 64 - _SLICE_BITS))
     once = numbered.groupBy("doc", F.floor(F.col("seat") / _BUCKET_DOCS)).agg(F.min("seat").alias("seat"))
     return measure(once.select("doc", "seat"))
 
 
-def _compare(entries: Measured, seats: Measured, k: int) -> DataFrame:
-    """``(doc, neighbour, cosine)`` for each seat's ``k`` best partners in its bucket."""
+def _compare(packed: _Packed, seats: Measured, k: int) -> DataFrame:
+    """``(doc, neighbour, cosine)`` for those of each seat's ``k`` best partners in its bucket that reach its bar."""
+    unpacker = packed.unpacker
 
     def best_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, parts in groupby(_whole_terms(batches), itemgetter(0)):
-            cosines = sum(_products(part) for _, part in parts)
+        for _, parts in groupby(_bucket_parts(batches), itemgetter(0)):
+            members, cosines = _cosines((part for _, part in parts), unpacker)
             np.fill_diagonal(cosines, 0)
             others = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-            own, place = np.nonzero(np.take_along_axis(cosines, others, axis=1))
-            other, first = others[own, place], bucket * _BUCKET_DOCS
-            yield pa.record_batch({"seat": first + own, "other": first + other, "cosine": cosines[own, other]})
+            best = np.take_along_axis(cosines, others, axis=1)
+            own, place = np.nonzero(best > np.maximum(members["bar"].to_numpy(), 0)[:, None])
+            docs, other = members["doc"], others[own, place]
+            yield pa.record_batch({"doc": docs.take(own), "neighbour": docs.take(other), "cosine": best[own, place]})
 
-    bucket = F.floor(F.col("seat") / _BUCKET_DOCS)
-    seated = lookup_join(entries, seats, "doc").select("seat", "term", "weight")
-    in_order = seated.repartition(bucket).sortWithinPartitions(bucket, "term")
-    partners = in_order.mapInArrow(best_partners, "seat bigint, other bigint, cosine double")
-    named = partners.join(seats.frame, "seat").join(seats.frame.toDF("neighbour", "other"), "other")
-    return named.select("doc", "neighbour", "cosine")
+    bucket, key = F.floor(F.col("seat") / _BUCKET_DOCS), dict(seats.frame.dtypes)["doc"]
+    seated = packed.pieces.join(seats.frame.hint("merge"), "doc")
+    in_order = seated.repartition(bucket).sortWithinPartitions(bucket, "first")
+    return in_order.mapInArrow(best_partners, f"doc {key}, neighbour {key}, cosine double")
 
 
-def _whole_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut sorted entries into bounded parts, each of one bucket, that never divide the entries of a term."""
-    rest = None
+def _bucket_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut sorted pieces into bounded parts, each of one bucket."""
     for batch in batches:
-        rows = batch if rest is None else pa.concat_batches([rest[1], batch])
-        buckets = rows["seat"].to_numpy() // _BUCKET_DOCS
-        is_last = (buckets == buckets[-1]) & pc.equal(rows["term"], rows["term"][-1]).to_numpy(zero_copy_only=False)
-        end = int(np.argmax(is_last))
-        for start, stop in pairwise([*np.flatnonzero(np.diff(buckets[:end], prepend=-1)), end]):
-            yield buckets[start], rows[start:stop]
-        rest = buckets[-1], rows[end:]
-    if rest is not None:
-        yield rest
-
-
-def _products(part: pa.RecordBatch) -> np.ndarray:
-    """What the terms of ``part`` add to the cosine of every two seats of its bucket."""
-    terms = part["term"].dictionary_encode()
-    matrix = np.zeros((len(terms.dictionary), _BUCKET_DOCS))
-    matrix[terms.indices.to_numpy(), part["seat"].to_numpy() % _BUCKET_DOCS] = part["weight"].to_numpy()
-    shared = matrix[np.bincount(terms.indices.to_numpy()) > 1]
+        buckets = batch["seat"].to_numpy() // _BUCKET_DOCS
+        for start, stop in pairwise([*np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets)]):
+            for row in range(start, stop, _PIECES_AT_ONCE):
+                yield buckets[start], batch[row : min(row + _PIECES_AT_ONCE, stop)]
+
+
+def _cosines(parts: Iterator[pa.RecordBatch], unpacker: Unpacker) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A bucket's ``(seat, doc, bar)`` rows by seat, and the cosine of every two of them.
+
+    Pieces come in the order of their first terms, so all terms before a part's first are complete and can go.
+    """
+    cosines, members, waiting = np.zeros((_BUCKET_DOCS, _BUCKET_DOCS)), [], np.empty((3, 0))
+    for part in parts:
+        complete = waiting[0] < part["first"][0].as_py()
+        if complete.any():
+            cosines += _products(*waiting[:, complete])
+        rows, terms, weights = unpacker.entries(part)
+        waiting = np.hstack([waiting[:, ~complete], [terms, (part["seat"].to_numpy() % _BUCKET_DOCS)[rows], weights]])
+        members = [pa.concat_batches([*members, part.select(["seat", "doc", "bar"])])]
+    taken, rows = np.unique(members[0]["seat"].to_numpy() % _BUCKET_DOCS, return_index=True)
+    return members[0].take(rows), (cosines + _products(*waiting))[np.ix_(taken, taken)]
+
+
+def _products(terms: np.ndarray, seats: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What these entries add to the cosine of every two seats of their bucket."""
+    _, term, holders = np.unique(terms, return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    kept = np.flatnonzero(is_shared[term])
+    shared = np.zeros((is_shared.sum(), _BUCKET_DOCS))
+    shared[np.cumsum(is_shared)[term[kept]] - 1, seats[kept].astype(int)] = weights[kept]
     return shared.T @ shared

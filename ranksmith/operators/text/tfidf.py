@@ -57,9 +57,9 @@ def inverse_document_frequency(docs: DataFrame) -> DataFrame:
     )
 
 
-def postings(marked_counts: DataFrame) -> tuple[DataFrame, Vocabulary]:
+def postings(marked_counts: DataFrame | Measured) -> tuple[DataFrame, Vocabulary]:
     """``(term, doc, n, df)`` and the vocabulary. The counts are stored, so the text is cut only once."""
-    counts = measure(marked_counts)
+    counts = marked_counts if isinstance(marked_counts, Measured) else measure(marked_counts)
     vocabulary = Vocabulary.of(counts.frame)
     return vocabulary.attach(counts), vocabulary
 

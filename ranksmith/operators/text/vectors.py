@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.operators.common.joins import join_back
 from ranksmith.operators.common.keys import Keys
-from ranksmith.operators.text.terms import marked_word_count
+from ranksmith.operators.text.terms import MARKER, marked_word_count
 from ranksmith.operators.text.tfidf import document_lengths, postings
 from ranksmith.runtime.scratch import Measured, measure
 
@@ -19,10 +19,16 @@ class DocumentVectors:
     """One row per entry, so that no document has to fit in a row or a task."""
 
     entries: Measured
-    """``(doc, term, weight)``, with keys for both documents and terms."""
+    """``(doc, term, weight)``, with keys for both documents and terms. Derived anew from the counts at each use."""
+
+    counts: Measured
+    """``(doc, term, n)`` for the same entries, stored."""
+
+    tfidf: Column
+    """An entry's weight from its ``n`` and ``df``, before it is divided by the document's ``length``."""
 
     docs: Keys
-    """The documents that have terms, with their number of distinct terms in ``size``."""
+    """The documents that have terms, with their ``length`` and their number of distinct terms in ``size``."""
 
     terms: Keys
     """The vocabulary, with each term's ``df``."""
@@ -31,11 +37,15 @@ class DocumentVectors:
 
     @classmethod
     def of(cls, corpus: DataFrame) -> DocumentVectors:
-        rows, vocabulary = postings(marked_word_count(corpus))
+        marked = measure(marked_word_count(corpus))
+        rows, vocabulary = postings(marked)
         terms = Keys.assign(vocabulary.terms.frame, "term")
         index = rows.select("doc", terms.of("term").alias("term"), vocabulary.weight().alias("tfidf"))
         docs = Keys.assign(document_lengths(index), "doc")
         entries = join_back(index.withColumnRenamed("doc", "name"), docs.table, "name", "size").select(
             "doc", "term", (F.col("tfidf") / F.col("length")).alias("weight")
         )
-        return cls(measure(entries), docs, terms, vocabulary.n_docs)
+        counts = marked.frame.where((F.col("term") != MARKER) & F.col("doc").isNotNull()).select(
+            docs.of("doc").alias("doc"), terms.of("term").alias("term"), "n"
+        )
+        return cls(marked.like(entries), marked.like(counts), vocabulary.weight(), docs, terms, vocabulary.n_docs)

@@ -1,7 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -102,3 +102,22 @@ def watching_checkpoints(inspect):
 
     with patch.object(DataFrame, "checkpoint", inspect_and_store):
         yield
+
+
+def shuffled_bytes(spark, job):
+    """The size of the shuffle files that ``job`` writes in a local session."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    first, sizes = spark.sparkContext._jsc.sc().newShuffleId(), {}
+
+    def note_files(_=None):
+        for folder in folders:
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                if int(file.name.split("_")[1]) > first:
+                    with suppress(FileNotFoundError):
+                        sizes[file.name] = file.stat().st_size
+
+    # Spark removes shuffles that are no longer needed, so they are noted along the way.
+    with watching_checkpoints(note_files):
+        job()
+    note_files()
+    return sum(sizes.values())
