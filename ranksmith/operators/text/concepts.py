@@ -1,7 +1,7 @@
 """Latent semantic analysis: a low-rank concept space for the TF-IDF matrix, and search in it.
 
 The space is found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Products
-with the matrix are joins and aggregates, and learning collects only square matrices of the rank's size.
+with the matrix leave it in place, and learning collects only square matrices of the rank's size.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql.types import DoubleType, StructType
 from ranksmith.errors import NotSettledError
 from ranksmith.functions.text import inverse_frequency
 from ranksmith.functions.vectors import to_lists, to_matrix
-from ranksmith.operators.common.joins import join_back, lookup_join
+from ranksmith.operators.common.joins import lookup_join
 from ranksmith.operators.common.small import sum_over_batches
+from ranksmith.operators.text.products import combine, term_matrix
 from ranksmith.operators.text.search import best_documents
 from ranksmith.operators.text.vectors import DocumentVectors
-from ranksmith.runtime.scratch import Generations, Measured, cached, checkpoint, measure
+from ranksmith.runtime.scratch import Generations, Measured, checkpoint, measure
 from ranksmith.runtime.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -57,29 +58,33 @@ def learn_concepts(
     """
     width = rank + _SPARE_DIRECTIONS
     signs = ", ".join(f"bit_get(xxhash64(term, {slot // 64}), {slot % 64}) - 0.5D" for slot in range(width))
-    of_documents, of_terms, earlier = Generations(), Generations(), np.zeros(rank)
-    with cached(vectors.entries) as entries:
-        images = entries.frame.withColumn("vector", F.expr(f"array({signs})"))
+    generations, earlier = Generations(), np.zeros(rank)
+    with term_matrix(vectors, width) as matrix:
+        start = matrix.entries.withColumn("vector", F.expr(f"array({signs})"))
+        documents = generations.save(combine(start, "doc", width)).frame
+        basis = _transform(documents, _whitening(_gram(documents, width)))
         for _ in range(max_passes):
-            documents = of_documents.save(_combine(images, "doc", width)).frame
-            basis = of_documents.save(_transform(documents, _whitening(_gram(documents, width))))
-            terms = of_terms.save(_combine(join_back(entries, basis, "doc", "size"), "term", width))
-            images, gram = join_back(entries, terms, "term", "size"), _gram(terms.frame, width)
+            state = generations.save(matrix.there_and_back(basis)).frame
+            both = state.select("doc", F.concat("vector", "image").alias("vector"))
+            products = _gram(both, 2 * width)
+            # The basis times its image is the Gram matrix of the terms' vectors, so those need not be stored.
+            gram = (products[:width, width:] + products[width:, :width]) / 2
             energies = np.maximum(np.linalg.eigvalsh(gram), 0)
             strengths = np.sqrt(energies[-rank:])
             if np.all(np.abs(strengths - earlier) <= tolerance * strengths + 1e-6 * strengths[-1]):
                 break
-            shift = basis.frame.select("doc", F.lit(-energies[0] / 2).alias("weight"), "vector")
-            images, earlier = images.select(shift.columns).union(shift), strengths
+            shift = np.vstack([-energies[0] / 2 * np.eye(width), np.eye(width)])
+            basis, earlier = _transform(both, shift @ _whitening(shift.T @ products @ shift)), strengths
         else:
             raise NotSettledError(f"the concepts did not settle in {max_passes} passes")
-        documents = checkpoint(_combine(images, "doc", width))
+        terms = checkpoint(matrix.to_terms(state.drop("image")))
+        documents = state.select("doc", F.col("image").alias("vector"))
 
     whitening = _whitening(gram)
     energies, axes = np.linalg.eigh(whitening.T @ _gram(documents, width) @ whitening)
     projection = whitening @ axes[:, ::-1][:, :rank]
     strengths = np.sqrt(np.maximum(energies[::-1][:rank], 0))
-    placed = (_transform(table.drop("size"), projection) for table in (terms.frame, documents))
+    placed = (_transform(table, projection) for table in (terms, documents))
     return ConceptSpace(vectors, *placed, tuple(strengths))
 
 
@@ -95,7 +100,7 @@ def concept_search(space: ConceptSpace, words: Measured, k: int = 10) -> DataFra
     known = measure(
         lookup_join(vectors.terms.table, words.renamed(term="name"), "name").select("query_id", "term", weight)
     )
-    queries = measure(_combine(lookup_join(space.terms, known, "term"), "query_id", rank))
+    queries = measure(combine(lookup_join(space.terms, known, "term"), "query_id", rank))
     scans = max(1, math.ceil(queries.rows / _QUERIES_PER_SCAN))
     blocks = (queries.frame.where(F.pmod(F.xxhash64("query_id"), F.lit(scans)) == scan) for scan in range(scans))
     nearby = measure(
@@ -105,18 +110,12 @@ def concept_search(space: ConceptSpace, words: Measured, k: int = 10) -> DataFra
     named = vectors.docs.restore(nearby.like(nearby.frame.withColumn("key", F.col("doc"))), "doc")
     best = checkpoint(best_documents(named, k))
     wanted = best.join(known.frame, "query_id").select("query_id", "key", "term")
-    shared = lookup_join(vectors.entries.renamed(doc="key"), wanted, ["key", "term"]).groupBy("query_id", "key").count()
+    shared = lookup_join(vectors.counts.renamed(doc="key"), wanted, ["key", "term"]).groupBy("query_id", "key").count()
     return best.join(shared, ["query_id", "key"], "left").select(
         "query_id", "place", "doc", "score", F.coalesce("count", F.lit(0)).alias("shared_words")
     )
 
 
-def _combine(entries: DataFrame, key: str, width: int) -> DataFrame:
-    """``(key, size, vector)``: the number of a key's entries and the sum of their ``weight * vector``."""
-    sums = ", ".join(f"sum(weight * vector[{slot}])" for slot in range(width))
-    return entries.groupBy(key).agg(F.count("*").alias("size"), F.expr(f"array({sums})").alias("vector"))
-
-
 def _gram(table: DataFrame, width: int) -> np.ndarray:
     def product(batch: pa.RecordBatch) -> np.ndarray:
         matrix = to_matrix(batch["vector"], width)
