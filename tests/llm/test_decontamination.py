@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -95,6 +96,37 @@ def test_candidates_are_exactly_the_windows_within_the_radius(spark, index_rows)
     assert_same_rows(found.select("doc.id", "first_word", "distance"), [(*at, bits) for at, bits in expected.items()])
 
 
+def test_windows_of_every_size_get_their_simhash_from_generated_code(spark):
+    # Made-up items, each quoted with one word deliberately replaced.
+    generator = random.Random(8)
+    stride_and_size = {3: (1, 3), 9: (2, 8), 24: (4, 20), 70: (16, 48), 230: (32, 192)}
+    items = {length: random_words(generator, length) for length in stride_and_size}
+    texts = [[*random_words(generator, 64 + at), "x", *item[1:]] for item in items.values() for at in range(4)]
+    texts += items.values()
+    vocabulary = frame(spark, "word string", [(word,) for word in {word for text in texts for word in text}])
+    hashes = as_dict(vocabulary.select("word", F.xxhash64("word")))
+
+    def simhashes(words, stride, size):
+        bits = np.array([[hashes[word]] for word in words]) >> np.arange(64) & 1
+        return [(at, 2 * bits[at : at + size].sum(axis=0) > size) for at in range(0, len(words) - size + 1, stride)]
+
+    expected = {}
+    for (length, (stride, size)), (key, text) in product(stride_and_size.items(), enumerate(texts)):
+        for (at, own), (offset, target) in product(simhashes(text, stride, size), simhashes(items[length], 1, size)):
+            first, distance = max(at - offset, 0), int((own != target).sum())
+            passage = key, length, first, min(at - offset + length, len(text)) - first
+            if distance <= expected.get(passage, 7):
+                expected[passage] = distance
+    rows = list(enumerate(map(" ".join, texts)))
+    docs, plans = documents(spark, [*rows, rows[-1], (0, None), (None, ""), (None, "?")]), []
+    benchmark = frame(spark, ITEMS, [(length, " ".join(item)) for length, item in items.items()])
+    with watching_checkpoints(plans.append):
+        found = find_contamination(docs, benchmark, similarity=0)
+    passages = found.select("doc.id", "item_id", "first_word", "n_words", "distance")
+    assert_same_rows(passages, [(*passage, distance) for passage, distance in expected.items()])
+    assert not any("lambda" in step and " ^ " in step for plan in plans for step in plan.splitlines())
+
+
 def test_verification_weighs_shingles_and_odd_rows_are_defined(spark, large_scale_plans):
     generator = random.Random(6)
     prompt, lone = " ".join(random_words(generator, 50)), random_words(generator, 59)
