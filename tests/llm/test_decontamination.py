@@ -54,6 +54,25 @@ def test_edited_items_are_found_wherever_brute_force_finds_them(spark):
     assert sorted(passages) == sorted(verify_every_passage(texts, items))
 
 
+def test_comparing_words_before_shingles_loses_no_match(spark):
+    # Made-up items, some of very few distinct words, quoted with their first or last words deliberately replaced.
+    generator = random.Random(9)
+    few = random_words(generator, 3)
+    items = [random_words(generator, 40), few * 12, generator.choices(few, k=40), few * 6 + random_words(generator, 9)]
+    texts = [few * 40, few[:1] * 50]
+    for item, cut in product(items, range(7)):
+        texts += [item[: len(item) - cut] + random_words(generator, 8), random_words(generator, 8) + item[cut:]]
+        texts += [item[: len(item) - cut], item[cut:]]
+    rows, plans = list(enumerate(map(" ".join, texts))), []
+    docs = documents(spark, [*rows, *rows[:4], (0, None), (None, "")])
+    with watching_checkpoints(plans.append):
+        found = find_contamination(docs, frame(spark, ITEMS, [*enumerate(map(" ".join, items)), (None, None)]))
+    passages = rows_of(found.select("doc.id", "item_id", "first_word", "n_words"))
+    assert sorted(passages) == sorted(verify_every_passage(texts, items))
+    assert any("array_except(words" in plan for plan in plans)
+    assert not any("xxhash64(slice(" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("index_rows", [9000, 600])
 def test_items_of_every_length_are_found_wherever_they_stand(spark, index_rows):
     generator = random.Random(4)
