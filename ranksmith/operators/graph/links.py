@@ -26,14 +26,19 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 
 def count_links(pages: DataFrame) -> DataFrame:
-    """``(src, dst, n_links, n_lines)`` from ``(title, targets)``, with one row per distinct pair.
+    """``(src, dst, n_links, n_lines, line_links)`` from ``(title, targets)``, with one row per distinct pair.
 
     A line without links gives a null ``dst``, so that every title is kept. ``n_lines`` marks one
-    row for each line, and so adds up to the number of page lines.
+    row for each line, and so adds up to the number of page lines. ``line_links`` counts all links of
+    the lines that a row marks, and so adds up to the same as ``n_links`` for each ``src``.
     """
-    links = pages.select(F.col("title").alias("src"), F.posexplode_outer("targets").alias("pos", "dst"))
+    sized = pages.withColumn("size", F.array_size(F.array_compact("targets")))
+    links = sized.select(F.col("title").alias("src"), "size", F.posexplode_outer("targets").alias("pos", "dst"))
+    is_first = F.coalesce("pos", F.lit(0)) == 0
     return links.groupBy("src", "dst").agg(
-        F.count("dst").alias("n_links"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_lines")
+        F.count("dst").alias("n_links"),
+        F.count_if(is_first).alias("n_lines"),
+        F.sum(F.coalesce(F.when(is_first, F.col("size")), F.lit(0))).alias("line_links"),
     )
 
 
@@ -53,7 +58,7 @@ class LinkGraph:
 
     @classmethod
     def from_targets(cls, pages: DataFrame) -> LinkGraph:
-        stored = measure(count_links(pages), n_pages=F.sum("n_lines"))
+        stored = measure(count_links(pages).drop("line_links"), n_pages=F.sum("n_lines"))
         return cls(stored.view(lambda links: links.drop("n_lines")), stored.totals["n_pages"] or 0)
 
     @property
@@ -65,22 +70,29 @@ class LinkGraph:
         return link_degrees(self.links.frame)
 
 
-def link_degrees(links: DataFrame) -> DataFrame:
-    """``(node, has_page, out_links, in_links, out_targets, in_sources)`` for both ends of all links."""
+def link_degrees(links: DataFrame, outgoing: str = "n_links") -> DataFrame:
+    """``(node, has_page, out_links, in_links, out_targets, in_sources)`` for both ends of all links.
+
+    ``outgoing`` names a column that adds up to each source's number of links. Its distinct targets are those
+    links less the repeats, so a pair need not be sent to its source if it occurs once and that column is 0.
+    With the ``line_links`` of :func:`count_links`, a source is thus shuffled about once per line, not per link.
+    """
+    outward, n_links, sent = F.col("outward"), F.col("n_links"), F.col("sent")
+    concerns_source = (F.col(outgoing) > 0) | (n_links != 1)
     both_ends = F.array(
-        F.struct(F.col("src").alias("node"), F.lit(True).alias("outward")),
+        F.struct(F.when(concerns_source, F.col("src")).alias("node"), F.lit(True).alias("outward")),
         F.struct(F.col("dst").alias("node"), F.lit(False).alias("outward")),
     )
-    outward, n_links = F.col("outward"), F.col("n_links")
+    repeats = F.greatest(n_links - 1, F.lit(0))
     return (
-        links.select(F.inline(both_ends), "n_links")
+        links.select(F.inline(both_ends), "n_links", F.col(outgoing).alias("sent"))
         .where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(
             F.bool_or(outward).alias("has_page"),
-            F.sum(F.when(outward, n_links).otherwise(0)).alias("out_links"),
+            F.sum(F.when(outward, sent).otherwise(0)).alias("out_links"),
             F.sum(F.when(outward, 0).otherwise(n_links)).alias("in_links"),
-            F.count_if(outward & (n_links > 0)).alias("out_targets"),
+            F.sum(F.when(outward, sent - repeats).otherwise(0)).alias("out_targets"),
             F.count_if(~outward).alias("in_sources"),
         )
     )

@@ -45,7 +45,8 @@ def backlink_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links into and out of every node, which shows orphans, dead ends and much-wanted missing pages."""
-    return links.link_degrees(links.count_links(links.with_targets(wiki_pages(spark, data_dir))))
+    counted = links.count_links(links.with_targets(wiki_pages(spark, data_dir)))
+    return links.link_degrees(counted, outgoing="line_links")
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
