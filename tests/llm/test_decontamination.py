@@ -169,6 +169,20 @@ def test_verification_weighs_shingles_and_odd_rows_are_defined(spark, large_scal
     assert kept.columns == docs.columns and sorted(row[0] for row in rows_of(kept)) == [2, 4, 5, 6]
 
 
+def test_windows_and_shingles_share_a_pass_if_the_index_has_room(spark):
+    # A made-up item, quoted with words deliberately replaced, beside odd rows.
+    item = random_words(random.Random(10), 60)
+    whole, edited = " ".join(item), " ".join([*item[:29], "x", "y", *item[31:]])
+    docs = documents(spark, [(1, whole), *[(2, edited)] * 2, (2, None), (None, whole), (3, "")])
+    expected = [(1, 0, 0), (2, 0, None), (None, 0, 0)]
+    for index_rows, passes in ((1000, 1), (52, 2)):
+        plans = []
+        with watching_checkpoints(plans.append):
+            found = find_contamination(docs, frame(spark, ITEMS, [(0, whole)]), radius=0, index_rows=index_rows)
+        assert_same_rows(found.where("n_words = 60").select("doc.id", "first_word", "distance"), expected)
+        assert sum("doc_id" in plan for plan in plans) == passes
+
+
 def test_empty_tables_give_no_matches(spark):
     assert find_contamination(documents(spark, [(1, "some words")]), frame(spark, ITEMS, [])).count() == 0
     assert find_contamination(documents(spark, []), frame(spark, ITEMS, [(1, "some words")])).count() == 0
